@@ -116,41 +116,44 @@ class Tables:
         spark: SparkSession,
         open_source: Callable[[str], DataFrame],
         as_of: datetime = AS_OF,
-        given: Mapping[str, DataFrame] | None = None,
+        given: Mapping[str, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = spark
         self.as_of = as_of
         self._open_source = cache(open_source)
         self._given = dict(given or {})
-        self._known = dict(self._given)
+        self._known: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> "Tables":
-        """Tables over a folder of Parquet sources."""
-        return cls(spark, partial(read_source, spark, data_dir), as_of)
-
-    @classmethod
-    def from_warehouse(cls, warehouse: Warehouse, as_of: datetime = AS_OF) -> "Tables":
-        """Tables over the raw tables that the loaders have stored."""
+        """Tables over the raw sources in a folder: `<name>.parquet` files, or the tables that a load stored there."""
+        loaded = Warehouse(spark, data_dir)
 
         def open_source(name: str) -> DataFrame:
-            return read_stored_tab(warehouse, name) if name in TABS else conform(warehouse.read(name), name)
+            if not loaded.exists(name):
+                return read_source(spark, data_dir, name)
+            return read_stored_tab(loaded, name) if name in TABS else conform(loaded.read(name), name)
 
-        return cls(warehouse.spark, open_source, as_of)
+        return cls(spark, open_source, as_of)
 
     def using(self, given: Mapping[str, DataFrame]) -> "Tables":
         """The same tables with some replaced. Models that depend on those are derived from them afresh."""
-        return Tables(self.spark, self._open_source, self.as_of, self._given | dict(given))
+        openers = {name: partial(dict(given).get, name) for name in given}
+        return Tables(self.spark, self._open_source, self.as_of, self._given | openers)
 
     def using_stored(self, warehouse: Warehouse, names: Iterable[str] = MARTS) -> "Tables":
         """The same tables, reading the published version of each of `names` that has one."""
-        versions = [version for version in map(warehouse.current, names) if version]
-        return self.using({version.table: warehouse.open(version) for version in versions})
+        stored = {name: partial(warehouse.read, name) for name in warehouse.published(names)}
+        return Tables(self.spark, self._open_source, self.as_of, self._given | stored)
 
     def using_stored_tabs(self, warehouse: Warehouse) -> "Tables":
         """The same tables, reading the sheet as the last load stored it."""
         return self.using({tab: read_stored_tab(warehouse, tab) for tab in TABS})
 
+    def is_given(self, name: str) -> bool:
+        """Whether a table is read as it was given rather than derived."""
+        return name in self._given
+
     def pick(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
         return {name: self[name] for name in names}
@@ -162,12 +165,16 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
-            self._known[name] = self._open_source(name) if name in SOURCES else self._derive(name)
+            self._known[name] = self._open(name)
         return self._known[name]
 
-    def _derive(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]()
+        if name in SOURCES:
+            return self._open_source(name)
         model = MODELS[name]
-        if name in SHORTCUTS and not self._given.keys() >= set(model.inputs):
+        if name in SHORTCUTS and not all(map(self.is_given, model.inputs)):
             model = SHORTCUTS[name]
         context = {argument: getattr(self, argument) for argument in model.context}
         return model.build(*[self[table] for table in model.inputs], **context)

@@ -1,11 +1,11 @@
 """The daily job: load the sheet, build the marts under their checks, then scan the raw layer.
 
 It leaves two tables, both stored by the date of the run: `run_log`, with each stage's status and timing and
-the status of the whole run, and `failed_checks` for alerting. Starting a day's run again carries on after
-the last stage that succeeded.
+the status of the whole run, and `failed_checks` for alerting. A run that was interrupted carries on after
+the last stage that succeeded. One that ended, even on failed checks, starts afresh and so picks up corrections.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 
@@ -16,6 +16,7 @@ from storemart.models.catalog import MODELS, Tables
 from storemart.plans.gates import build_checked
 from storemart.quality.scan import scan
 from storemart.session import small_frame
+from storemart.sources.schemas import TABS
 from storemart.sources.sheets import load_sheets
 from storemart.sources.warehouse import Warehouse
 
@@ -58,11 +59,11 @@ def _utc_now() -> datetime:
 
 
 class DailyRun:
-    """The run for the date of `tables.as_of`. `grids` are the sheet tabs as the operations team has them now."""
+    """The run for the date of `tables.as_of`. The sheet's tabs are loaded from `sheets_dir`."""
 
-    def __init__(self, tables: Tables, grids: Mapping[str, DataFrame], warehouse: Warehouse, by_date: bool = False):
+    def __init__(self, tables: Tables, sheets_dir: str, warehouse: Warehouse, by_date: bool = False):
         self._tables = tables
-        self._grids = grids
+        self._sheets_dir = sheets_dir
         self._warehouse = warehouse
         self._by_date = by_date
         self._stages: dict[str, Callable[[], StageResult]] = {
@@ -77,7 +78,7 @@ class DailyRun:
 
         Failed checks end the run normally. An error is logged against its stage and then raised.
         """
-        done = self._succeeded_earlier() if resume else {}
+        done = self._done_before_stop() if resume else {}
         log = [done.get(stage) or StageLog(number, stage) for number, stage in enumerate(self._stages, start=1)]
         for entry in log:
             if entry.stage not in done:
@@ -94,8 +95,8 @@ class DailyRun:
         return self._warehouse.read(RUN_LOG, [self.run_date])
 
     def _load_sheets(self) -> StageResult:
-        stored = load_sheets(self._warehouse, self._grids)
-        return StageResult(len(stored), len(self._grids) - len(stored), succeeded=True)
+        stored = load_sheets(self._warehouse, self._sheets_dir)
+        return StageResult(len(stored), len(TABS) - len(stored), succeeded=True)
 
     def _build(self) -> StageResult:
         report = build_checked(self._tables.using_stored_tabs(self._warehouse), self._warehouse, by_date=self._by_date)
@@ -129,11 +130,12 @@ class DailyRun:
             return "failed"
         return "succeeded" if statuses == {"succeeded"} else "running"
 
-    def _succeeded_earlier(self) -> dict[str, StageLog]:
-        if not self._warehouse.exists(RUN_LOG):
-            return {}
-        rows = self.log().where(F.col("status") == "succeeded").drop("run_date", "run_status").collect()
-        return {row.stage: StageLog(**row.asDict()) for row in rows}
+    def _done_before_stop(self) -> dict[str, StageLog]:
+        """The stages that an interrupted attempt finished. One that reached a verdict leaves nothing to resume."""
+        rows = self.log().drop("run_date", "run_status").collect() if self._warehouse.exists(RUN_LOG) else []
+        log = [StageLog(**row.asDict()) for row in rows]
+        interrupted = self._run_status(log) == "running" or any(entry.error for entry in log)
+        return {entry.stage: entry for entry in log if interrupted and entry.status == "succeeded"}
 
     def _store_log(self, log: list[StageLog]) -> None:
         rows = [(self.run_date, self._run_status(log), *astuple(entry)) for entry in log]

@@ -20,10 +20,10 @@ from storemart.plans.batches import Batch
 from storemart.plans.daily import DailyRun
 from storemart.quality.checks import AcceptedValues
 from storemart.session import concurrently, small_frame
-from storemart.sources.exports import load_exports
+from storemart.sources.exports import column_types, control_totals, load_exports
 from storemart.sources.parquet import read_as_found
 from storemart.sources.schemas import SOURCES, conform, require_values_fit
-from storemart.sources.sheets import load_sheets, read_grids
+from storemart.sources.sheets import load_sheets, stored_cells
 from storemart.sources.warehouse import Warehouse
 
 # The dimensions that come from the operations sheet, with the tab of each.
@@ -34,6 +34,27 @@ OPS_DIMENSIONS = {
 }
 
 
+def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True) -> DataFrame:
+    """Replace the nine raw tables from their CSV exports, and return control totals for each stored column."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return control_totals({table: warehouse.read(table) for table in load_exports(warehouse, csv_dir, multiline=multiline)})
+
+
+def infer_csv_types(
+    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Replace the raw tables from CSV exports without declared schemas, and return each column's detected type."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return column_types(warehouse, load_exports(warehouse, csv_dir, detect=True, multiline=multiline))
+
+
+def load_ops_sheets(spark: SparkSession, sheets_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace the three all-text raw tables from the sheet's tabs, and list the stored cells, one per row."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_sheets(warehouse, sheets_dir)
+    return stored_cells(warehouse)
+
+
 def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and clean the twelve sources, offer them and their staging models in SQL, and count their rows."""
 
@@ -70,8 +91,9 @@ def rebuild_from_files(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     load_exports(warehouse, csv_dir)
-    load_sheets(warehouse, read_grids(spark, sheets_dir))
-    return build.refresh_marts(Tables.from_warehouse(warehouse, as_of), warehouse)["published_daily_metrics"]
+    load_sheets(warehouse, sheets_dir)
+    tables = Tables.from_folder(spark, warehouse.root, as_of).using_stored_tabs(warehouse)
+    return build.refresh_marts(tables, warehouse)["published_daily_metrics"]
 
 
 def write_partitioned_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -94,11 +116,11 @@ def gated_build(
     return small_frame(spark, report.outcomes(), "mart string, status string, failed_staging_checks bigint, row_count bigint")
 
 
-def refresh_ops_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refresh_ops_dimensions(spark: SparkSession, sheets_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the operations sheet, and replace those of its three dimensions that pass their checks."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load_sheets(warehouse, read_grids(spark, data_dir))
-    tables = Tables.from_warehouse(warehouse)
+    load_sheets(warehouse, sheets_dir)
+    tables = Tables.from_folder(spark, warehouse.root).using_stored_tabs(warehouse)
     report = gates.build_checked(tables, warehouse, OPS_DIMENSIONS)
 
     sizes = row_counts(tables.pick([*OPS_DIMENSIONS, *OPS_DIMENSIONS.values()]))
@@ -115,13 +137,14 @@ def daily_run(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    sheets_dir: str | None = None,
     by_date: bool = False,
     resume: bool = True,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Load the sheet, run the gated build and scan the raw layer, and return the status of each stage."""
     tables = Tables.from_folder(spark, data_dir, as_of)
-    job = DailyRun(tables, read_grids(spark, data_dir), Warehouse(spark, warehouse_dir), by_date)
+    job = DailyRun(tables, sheets_dir or data_dir, Warehouse(spark, warehouse_dir), by_date)
     job.run(resume)
     return job.log().select("stage_no", "stage", "status", "good_count", "bad_count").orderBy("stage_no")
 

@@ -117,13 +117,17 @@ def load_in_order(warehouse: Warehouse, tables: list[str], read: Callable[[str],
 def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False, multiline: bool = True) -> list[str]:
     """Replace the nine raw tables from the CSV exports in a folder and return the names of those replaced.
 
-    A missing export is skipped. With `detect`, types come from the text rather than the declared schemas.
+    A missing export is skipped, but a folder without any is taken for a wrong path. With `detect`, types come
+    from the text rather than the declared schemas.
     """
     spark = warehouse.spark
-    present = Folder(spark, csv_dir).names()
+    folder = Folder(spark, csv_dir)
+    present = [table for table in EXPORTS if folder.holds(export_name(table))]
+    if not present:
+        raise LoadError(f"{csv_dir} holds none of the exports")
 
     def read(table: str) -> DataFrame | None:
-        if export_name(table) not in present:
+        if table not in present:
             return None
         return load_csv(spark, f"{csv_dir}/{export_name(table)}", None if detect else EXPORTS[table], multiline)
 

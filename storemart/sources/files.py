@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name is inside."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._path, name))

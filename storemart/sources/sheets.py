@@ -4,7 +4,7 @@ A grid has one row per sheet row: its position `row_no` and the array of its `ce
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +48,11 @@ def read_tab_csv(spark: SparkSession, path: str) -> DataFrame:
     return padded.withColumn("cells", F.slice("cells", 1, width))
 
 
-def read_grids(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The grids of the three tabs in a folder, each from `<tab>.csv` if that exists, else `<tab>.parquet`."""
-    present = Folder(spark, folder).names()
-    return {
-        tab: read_tab_csv(spark, f"{folder}/{tab}.csv") if f"{tab}.csv" in present else read_tab_table(spark, folder, tab)
-        for tab in TABS
-    }
+def read_grid(spark: SparkSession, folder: str, tab: str) -> DataFrame:
+    """The grid of a tab in a folder: from `<tab>.csv` if that exists, else from `<tab>.parquet`."""
+    if Folder(spark, folder).holds(f"{tab}.csv"):
+        return read_tab_csv(spark, f"{folder}/{tab}.csv")
+    return read_tab_table(spark, folder, tab)
 
 
 def sanitize_headers(headers: Sequence[str | None]) -> list[str]:
@@ -85,12 +83,16 @@ def load_sheet(grid: DataFrame, header_row: int) -> DataFrame | None:
     return None if rows.isEmpty() else rows
 
 
-def load_sheets(warehouse: Warehouse, grids: Mapping[str, DataFrame]) -> list[str]:
-    """Replace the raw table of each tab and return the names of those replaced.
+def load_sheets(warehouse: Warehouse, sheets_dir: str) -> list[str]:
+    """Replace the raw table of each of the three tabs and return the names of those replaced.
 
     A tab that someone has emptied keeps its old table.
     """
-    return load_in_order(warehouse, list(grids), lambda tab: load_sheet(grids[tab], HEADER_ROWS[tab]))
+
+    def read(tab: str) -> DataFrame | None:
+        return load_sheet(read_grid(warehouse.spark, sheets_dir, tab), HEADER_ROWS[tab])
+
+    return load_in_order(warehouse, list(TABS), read)
 
 
 def read_stored_tab(warehouse: Warehouse, tab: str) -> DataFrame:
@@ -107,15 +109,12 @@ def read_stored_tab(warehouse: Warehouse, tab: str) -> DataFrame:
     return stored.select(SHEET_ROW, *cells).toDF("row_no", *wanted)
 
 
-def load_ops_sheets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the three tabs into all-text raw tables and list the stored cells, one per row."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_sheets(warehouse, read_grids(spark, data_dir))
+def stored_cells(warehouse: Warehouse) -> DataFrame:
+    """Every cell of the stored tabs as a row of its own, so that tabs of any width fit one listing."""
     cells = {
         tab: warehouse.read(tab).unpivot(SHEET_ROW, None, "column_name", "cell_value")
-        for tab in TABS
-        if warehouse.exists(tab)
+        for tab in warehouse.published(TABS)
     }
     if not cells:
-        return small_frame(spark, [], "tab string, row_no bigint, column_name string, cell_value string")
+        return small_frame(warehouse.spark, [], "tab string, row_no bigint, column_name string, cell_value string")
     return labelled("tab", cells).withColumnRenamed(SHEET_ROW, "row_no")

@@ -13,7 +13,7 @@ what it may remove. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -66,6 +66,11 @@ class Warehouse:
         """Whether the table has been published."""
         return bool(self._version_files(table))
 
+    def published(self, tables: Iterable[str]) -> list[str]:
+        """Those of `tables` that have been published."""
+        root = Folder(self.spark, self.root)
+        return [table for table in tables if root.holds(table) and self.exists(table)]
+
     def read(self, table: str, days: Collection[date | None] | None = None) -> DataFrame:
         """The published table, or only some days of it."""
         version = self.current(table)

@@ -5,7 +5,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from storemart.session import small_frame
 from storemart.sources.schemas import SOURCES
+from storemart.sources.warehouse import Version, Warehouse
 
 _READERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal(18,2)": Decimal}
 _DUCKDB_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
@@ -119,3 +122,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final one if the DataFrame has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Within the block, a job dies just as it is about to publish `table`, once it has done so `after` times."""
+    publish, seen = Warehouse.publish, count()
+
+    def dying(self: Warehouse, version: Version, **notes: str) -> None:
+        if version.table == table and next(seen) >= after:
+            raise Stopped(table)
+        publish(self, version, **notes)
+
+    with patch.object(Warehouse, "publish", dying):
+        yield
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The fewest insertions, deletions and substitutions that turn one text into the other."""
+    costs = list(range(len(right) + 1))
+    for row, letter in enumerate(left, start=1):
+        above, costs = costs, [row]
+        for column, other in enumerate(right):
+            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[column] + 1))
+    return costs[-1]
