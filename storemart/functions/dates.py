@@ -24,34 +24,33 @@ CENTURY_PIVOT = 69
 class DateForm(Enum):
     """The ways in which people type a date, as patterns with one group per part."""
 
-    ISO = r"(\d{4})-(\d{2})-(\d{2})"
-    DAY_FIRST = rf"(\d{{2}})/(\d{{2}})/(\d{{4}}){SPACE}*\z"
-    SHORT_YEAR = rf"(\d{{2}})-(\d{{2}})-(\d{{2}}){SPACE}*\z"
-    MONTH_NAME = rf"([A-Za-z]{{3,9}}) (\d{{1,2}}){SPACE}*\z"
+    ISO = r"(\d{4})-(\d{2})-(\d{2})(?s:.*)"
+    DAY_FIRST = r"(\d{2})/(\d{2})/(\d{4})"
+    SHORT_YEAR = r"(\d{2})-(\d{2})-(\d{2})"
+    MONTH_NAME = r"([A-Za-z]{3,9}) (\d{1,2})"
 
 
 def _as_iso_text(text: Column, form: DateForm, default_year: int | None) -> Column:
     """Rewrite text of one form as year-month-day; null if it has another form."""
-    pattern = rf"\A{SPACE}*+{form.value}"
+    pattern = rf"\A{SPACE}*+{form.value}{SPACE}*\z"
 
-    def part(number: int) -> Column:
-        return F.regexp_extract(text, pattern, number)
+    def parts(template: str) -> Column:
+        return F.regexp_replace(text, pattern, template)
 
     if form is DateForm.ISO:
-        year, month, day = part(1), part(2), part(3)
+        iso = parts("$1-$2-$3")
     elif form is DateForm.DAY_FIRST:
-        year, month, day = part(3), part(2), part(1)
+        iso = parts("$3-$2-$1")
     elif form is DateForm.SHORT_YEAR:
-        century = F.when(part(3) >= str(CENTURY_PIVOT), "19").otherwise("20")
-        year, month, day = F.concat(century, part(3)), part(2), part(1)
+        iso = F.when(parts("$3") >= str(CENTURY_PIVOT), parts("19$3-$2-$1")).otherwise(parts("20$3-$2-$1"))
     else:
-        numbers = {
-            spelling.lower(): str(number)
+        months = {
+            spelling.lower(): f"-{number}-"
             for number, name in enumerate(MONTH_NAMES, start=1)
             for spelling in (name, name[:3])
         }
-        year, month, day = F.lit(default_year).cast("string"), look_up(F.lower(part(1)), numbers), part(2)
-    return F.when(text.rlike(pattern), F.concat(year, F.lit("-"), month, F.lit("-"), day))
+        iso = F.concat(F.lit(default_year).cast("string"), look_up(F.lower(parts("$1")), months), parts("$2"))
+    return F.when(text.rlike(pattern), iso)
 
 
 def parse_mixed_date(
@@ -59,8 +58,8 @@ def parse_mixed_date(
 ) -> Column:
     """Read a hand-typed date in any of `forms`. Other text and impossible dates give null, never an error."""
     iso = F.coalesce(*[_as_iso_text(as_column(text), form, default_year) for form in forms])
-    # Spark knows a year 0; the calendar does not.
-    return F.regexp_replace(iso, r"\A0000-.*", "").try_cast("date")
+    # Spark knows a year 0 and the calendar does not, so that year is made unreadable.
+    return F.replace(iso, F.lit("0000"), F.lit("none")).try_cast("date")
 
 
 def instant(moment: datetime | date) -> Column:

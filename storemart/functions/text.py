@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from storemart.functions.columns import ColumnOrName, as_column
 
+# Unicode white space, as a pattern and as the characters themselves.
 SPACE = r"\p{IsWhite_Space}"
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# The look-behind keeps the match linear on long inner runs of spaces.
-_OUTER_SPACE = rf"\A{SPACE}+|(?<!{SPACE}){SPACE}++\z"
 _WORD_START = rf"(?<=[{SPACE}\p{{Punct}}&&[^']])"
 
 # Spellings of "yes" in the sheets.
@@ -20,7 +23,7 @@ TRUTHY = ("Y", "YES", "TRUE", "1")
 
 def trim_space(text: ColumnOrName) -> Column:
     """Strip outer Unicode white space. Spark's `trim` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(text: ColumnOrName) -> Column:

@@ -22,7 +22,7 @@ from storemart.session import materialize
 
 # What it takes for "buyers of one product also buy another" to count as a rule rather than as noise.
 MIN_RULE_BASKETS = 5
-MIN_RULE_CONFIDENCE = 0.01
+MIN_RULE_CONFIDENCE = 0.05
 MIN_RULE_LIFT = 2
 
 # Someone who has so far not followed a rule is less likely to than the average buyer, so rules are damped.

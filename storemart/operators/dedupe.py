@@ -43,4 +43,4 @@ def dedupe_most_complete(
 
 def drop_junk_rows(df: DataFrame, key: str, header_pattern: str) -> DataFrame:
     """Drop sheet rows whose cleaned key is null, empty or matches the header that people paste in again."""
-    return df.where((F.col(key) != "") & ~F.col(key).rlike(header_pattern))
+    return df.where(~F.col(key).rlike(rf"\A\z|{header_pattern}"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**24
@@ -20,15 +20,25 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
+def _join_on_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    listed = other.select([F.col(key).alias(f"_listed_{key}") for key in keys]).coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return table.join(listed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table whose key is in `wanted`.
+    """The rows of a large stored table whose key is in `wanted`. Null matches null, except in the first key.
 
-    The range of the wanted keys is pushed into the scan. Ids grow with time, so a recent batch skips the
-    older row groups unread.
+    The range of the first key is pushed into the scan. Ids grow with time, so a recent batch skips the
+    older files unread.
     """
     leading = keys[0]
     in_range = F.col(leading).between(wanted.agg(F.min(leading)).scalar(), wanted.agg(F.max(leading)).scalar())
-    return attach(table.where(in_range), wanted.select(*keys), keys, "left_semi")
+    return _join_on_keys(table.where(in_range), wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `unwanted`. Null matches null."""
+    return _join_on_keys(table, unwanted, keys, "left_anti")
 
 
 def flag_unknown_reference(rows: DataFrame, known: DataFrame, column: str, known_column: str, flag: str) -> DataFrame:
@@ -38,28 +48,21 @@ def flag_unknown_reference(rows: DataFrame, known: DataFrame, column: str, known
     return matched.select(*rows.columns, F.col("_known").isNull().alias(flag))
 
 
-def last_state_before(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], event_day: str, state_day: str
-) -> DataFrame:
-    """For each key and day of `events`, the row of `states` with the latest strictly earlier day.
+def states_in_force(states: DataFrame, keys: Sequence[str], since: str, days: DataFrame, keep: Column) -> DataFrame:
+    """Each state that satisfies `keep`, once for each of `days` on which it is the last strictly earlier one.
 
-    This is the lookup half of an as-of join: `attach` the result to the events on the keys and `event_day`.
-    `states` has one row per key and day, and events are reduced to their distinct days first, so a key's
-    timeline has at most two rows per calendar day however many events it has.
+    This turns an as-of join into an equality join on the keys and the day, so that events are never sorted or
+    compared with a key's whole history. `states` has one row per key and date `since`, and `days` has a single
+    date column, so the calendar bounds both the window and the list of days.
     """
-    values = [name for name in states.columns if name not in keys]
-    questions = events.select(*keys, F.col(event_day).alias("_day")).dropna().distinct()
-    answers = states.dropna(subset=[*keys, state_day]).select(
-        *keys, F.col(state_day).alias("_day"), F.struct(*values).alias("_state")
-    )
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy("_day", F.col("_state").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    (day,) = days.columns
+    start, until = F.col(since), F.col("_until")
+    covered = F.when(until == F.date_add(start, 1), F.array(until)).otherwise(
+        F.filter("_days", lambda candidate: (candidate > start) & (until.isNull() | (candidate <= until)))
     )
     return (
-        questions.unionByName(answers, allowMissingColumns=True)
-        .withColumn("_last", F.last("_state", ignorenulls=True).over(so_far))
-        .where(F.col("_state").isNull() & F.col("_last").isNotNull())
-        .select(*keys, F.col("_day").alias(event_day), "_last.*")
+        states.withColumn("_until", F.lead(since).over(Window.partitionBy(*keys).orderBy(since)))
+        .where(keep)
+        .withColumn("_days", days.agg(F.collect_set(day)).scalar())
+        .select(*states.columns, F.explode(covered).alias(day))
     )

@@ -31,10 +31,9 @@ STOCK_MOVEMENTS = KeyedTable("inventory_movements", SNAPSHOT_KEY, dated_by="snap
 
 def merge_order_batch(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, **notes: str) -> None:
     """Upsert the orders that a batch adds or changes, or whose lines it adds, changes or moves elsewhere."""
-    new_lines = CURRENT_LINES.draft_upsert(warehouse, lines).version
+    new_lines, _, superseded = CURRENT_LINES.draft_upsert(warehouse, lines)
     headers, all_lines = orders, warehouse.open(new_lines)
     if warehouse.exists(CURRENT_ORDERS.name):
-        superseded = rows_with_keys(CURRENT_LINES.read(warehouse, lines.schema), lines, CURRENT_LINES.keys)
         touched = materialize(union_all(rows.select("order_id") for rows in (orders, lines, superseded)).distinct())
         stored = rows_with_keys(CURRENT_ORDERS.read(warehouse), touched, ["order_id"])
         headers = orders.unionByName(stored.select(orders.columns))

@@ -27,20 +27,35 @@ def lines_of(orders: DataFrame, lines: DataFrame, *order_columns: str | Column)
 
 
 def category_margins(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and margin by month and category, with a subtotal per month and a grand total."""
-    sold = lines_of(dated_sales(orders), lines, F.trunc("order_date", "month").alias("month"))
-    grain = F.when(F.grouping("month") == 1, "total").when(F.grouping("category") == 1, "month").otherwise("category")
-    levels = (
-        sold.join(products.select("product_id", "category"), "product_id", "left")
-        .rollup("month", "category")
+    """Revenue and margin by month and category, with a subtotal per month and a grand total.
+
+    Lines are first reduced to one row per order and category, of which one stands for the order in the
+    subtotals. Distinct orders thus become a plain count, and only the small result is rolled up.
+    """
+    amounts = {"units": F.col("quantity"), "revenue": F.col("line_total"), "cost": line_cost()}
+    parts = (
+        lines.join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("order_id", "category")
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    )
+    cells = (
+        parts.join(dated_sales(orders).select("order_id", F.trunc("order_date", "month").alias("month")), "order_id")
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+        .groupBy("month", "category")
         .agg(
-            grain.alias("grain"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("quantity").alias("units"),
-            money_total("line_total").alias("revenue"),
-            (money_total("line_total") - money_total(line_cost())).alias("gross_margin"),
+            F.count("*").alias("orders_in_category"),
+            F.count_if("is_first").alias("orders"),
+            *[F.sum(name).alias(name) for name in amounts],
         )
     )
+    by_category = F.grouping("category") == 0
+    levels = cells.rollup("month", "category").agg(
+        F.when(by_category, "category").when(F.grouping("month") == 0, "month").otherwise("total").alias("grain"),
+        F.when(by_category, F.sum("orders_in_category")).otherwise(F.sum("orders")).alias("order_count"),
+        total("units").alias("units"),
+        money_total("revenue").alias("revenue"),
+        (money_total("revenue") - money_total("cost")).alias("gross_margin"),
+    )
     return levels.select("grain", *levels.drop("grain").columns, ratio("gross_margin", "revenue").alias("margin_rate"))
 
 

@@ -12,10 +12,9 @@ from storemart.functions.aggregates import total
 from storemart.functions.numbers import or_zero, ratio
 from storemart.models.facts import is_sale, is_stockout, supplier_lead_times
 from storemart.operators.dedupe import first_per_group
-from storemart.operators.joins import attach, last_state_before
+from storemart.operators.joins import attach, states_in_force
 from storemart.operators.series import consecutive_day_run
 from storemart.reports.sales import lines_of
-from storemart.session import materialize
 from storemart.sources.schemas import SNAPSHOT_KEY, STOCK_SERIES
 
 SALES_RATE_DAYS = 28
@@ -84,11 +83,12 @@ def days_of_cover(
 
 def sold_out_of_stock(orders: DataFrame, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The lines taken when the warehouse's last count of the product, on an earlier day, showed no stock."""
-    columns = ["order_item_id", "order_id", "product_id", "quantity", "warehouse_id", "order_date", "order_status"]
-    taken = materialize(lines_of(orders, lines, "warehouse_id", "order_date", "order_status").select(columns))
+    order_columns = ["warehouse_id", "order_date", "order_status"]
     counts = snapshots.select(*SNAPSHOT_KEY, "qty_available")
-    empty_days = last_state_before(taken, counts, STOCK_SERIES, "order_date", "snapshot_date").where(is_stockout())
-    return attach(taken, empty_days, [*STOCK_SERIES, "order_date"]).select(*columns, "snapshot_date", "qty_available")
+    empty_days = states_in_force(counts, STOCK_SERIES, "snapshot_date", orders.select("order_date"), is_stockout())
+    return attach(lines_of(orders, lines, *order_columns), empty_days, [*STOCK_SERIES, "order_date"]).select(
+        "order_item_id", "order_id", "product_id", "quantity", *order_columns, "snapshot_date", "qty_available"
+    )
 
 
 def supplier_scorecard(suppliers: DataFrame, supplier_orders: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The nine CSV exports: loading them into raw tables, with declared or detected types."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_PREVIEW_ROWS = 100
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
 # The types that can be detected, most specific first, with the text that each accepts.
@@ -69,25 +72,28 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return text.select([quoted(name).cast(kind).alias(name) for name, kind in detect_types(text).items()])
 
 
-def _fitting_types(text: Column) -> Column:
-    """One bit for each detectable type that a value fits; null for an empty value."""
-    bits = [
-        F.when(text.rlike(rf"\A{pattern}\z") & text.try_cast(kind).isNotNull(), 1 << position).otherwise(0)
-        for position, (kind, pattern) in enumerate(DETECTABLE_TYPES.items())
-    ]
-    return F.when(text != "", sum(bits))
+def _fits(name: str, kind: str) -> Column:
+    """Whether a value is of a type; null for an empty one."""
+    text = quoted(name)
+    return F.when(text != "", text.rlike(rf"\A{DETECTABLE_TYPES[kind]}\z") & text.try_cast(kind).isNotNull())
 
 
 def detect_types(text: DataFrame) -> dict[str, str]:
-    """For each text column, the first type that all of its values fit, found in one pass over every row.
+    """For each text column, the first type that all of its values fit, or `string`.
 
+    A look at the first rows rules out most types. Those left are then tested against every row in one pass.
     Spark's own inference is not used because it also takes `NaN`, `1d` and `12:30` for numbers and times.
     """
-    masks = text.agg(*[F.bit_and(_fitting_types(quoted(name))) for name in text.columns]).first()
-    return {
-        name: next((kind for position, kind in enumerate(DETECTABLE_TYPES) if (mask or 0) >> position & 1), "string")
-        for name, mask in zip(text.columns, masks, strict=True)
-    }
+    first_rows = text.take(_PREVIEW_ROWS)
+    candidates = [
+        (name, kind)
+        for name in text.columns
+        for kind, pattern in DETECTABLE_TYPES.items()
+        if all(re.fullmatch(pattern, row[name], re.ASCII) for row in first_rows if row[name])
+    ]
+    verdicts = text.agg(*[F.every(_fits(*candidate)) for candidate in candidates]).first() if candidates else []
+    confirmed = list(compress(candidates, verdicts))
+    return {name: next((kind for column, kind in confirmed if column == name), "string") for name in text.columns}
 
 
 def load_in_order(warehouse: Warehouse, tables: list[str], read: Callable[[str], DataFrame | None]) -> list[str]:

@@ -103,17 +103,18 @@ class Warehouse:
     ) -> Version:
         """Write a whole new version that no reader sees yet.
 
-        `partition_by` names a date column. Rows are then spread by ranges of day and `cluster_by`, which
-        gives a small day one file and a hot day or key many, and lets readers skip row groups by that key.
+        `partition_by` names a date column. With `cluster_by`, rows are spread by ranges of day and that key,
+        which gives a small day one file and a hot day or key many, and lets readers skip row groups by the key.
         """
         folder = f"write_id=w{uuid.uuid4().hex}"
         path = f"{self._data(table)}/{folder}"
         if partition_by is None:
             df.write.parquet(path)
             return Version(table, df.schema.jsonValue(), [folder])
-        layout = [partition_by, *cluster_by]
-        ranges = df.repartitionByRange(*layout, F.spark_partition_id()).sortWithinPartitions(*layout)
-        ranges.write.partitionBy(partition_by).parquet(path)
+        if cluster_by:
+            layout = [partition_by, *cluster_by]
+            df = df.repartitionByRange(*layout, F.spark_partition_id()).sortWithinPartitions(*layout)
+        df.write.partitionBy(partition_by).parquet(path)
         days = [name for name in Folder(self.spark, path).names() if name.startswith(f"{partition_by}=")]
         return Version(table, df.schema.jsonValue(), [f"{folder}/{day}" for day in days], partition_by)
 

@@ -12,7 +12,7 @@ from storemart.operators.combine import side_by_side
 from storemart.operators.components import link_groups
 from storemart.operators.dedupe import dedupe_most_complete, latest_rows
 from storemart.operators.fuzzy import close_matches
-from storemart.operators.joins import attach, flag_unknown_reference, last_state_before, rows_with_keys
+from storemart.operators.joins import attach, flag_unknown_reference, rows_with_keys, states_in_force
 from storemart.operators.pairs import frequent_pairs
 from storemart.operators.ranking import rank_with_running_share
 from storemart.operators.series import HOT_ROWS_SETTING, Series
@@ -72,8 +72,13 @@ def test_the_last_state_is_strictly_earlier_however_old(spark):
     day = [date(2026, 1, 1) + timedelta(days=offset) for offset in range(400)]
     states = small_frame(spark, [("a", day[1], 5), ("a", day[3], None), ("b", None, 1)], "key string, at date, value int")
     asked = [("a", day[n]) for n in (0, 1, 2, 2, 3, 399)] + [("b", day[5]), ("a", None), (None, day[5])]
-    found = last_state_before(small_frame(spark, asked, "key string, day date"), states, ["key"], "day", "at")
-    assert rows_of(found) == [("a", day[2], day[1], 5), ("a", day[3], day[1], 5), ("a", day[399], day[3], None)]
+    events = small_frame(spark, asked, "key string, day date")
+    in_force = states_in_force(states, ["key"], "at", events.select("day"), keep=F.lit(True))
+    assert rows_of(attach(events, in_force, ["key", "day"])) == [
+        *[("a", day[2], day[1], 5)] * 2,
+        ("a", day[3], day[1], 5),
+        ("a", day[399], day[3], None),
+    ]
 
 
 @pytest.mark.parametrize("descending", [False, True])
