@@ -71,7 +71,7 @@ def _popular_candidates(habits: DataFrame, popularity: DataFrame, count: int) ->
 def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """For everyone who bought before `cutoff`, the `count` best products new to them, numbered by `pick_no`."""
     past = orders.where(is_sale() & (F.col("order_date") < cutoff))
-    purchases = materialize(lines_of(past, lines, "customer_id").select("customer_id", "order_id", "product_id").dropna().distinct())
+    purchases = materialize(lines_of(past, lines.select("order_id", "product_id").distinct(), "customer_id").dropna())
     popularity = materialize(_popularity(purchases))
     customers = purchases.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"), F.count_distinct("product_id").alias("products")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.dates import days_between, minutes_between
 from storemart.functions.numbers import MONEY_TOTAL, money_or_zero, or_zero, ratio
-from storemart.operators.joins import attach
+from storemart.operators.joins import salted_join
 from storemart.operators.series import Series
 from storemart.sources.schemas import SNAPSHOT_KEY, STOCK_QUANTITIES, STOCK_SERIES
 
@@ -46,7 +46,7 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum(line_cost()).alias("items_cost"),
     )
     return (
-        attach(orders, sums, "order_id", "left")
+        salted_join(orders, sums, "order_id", "left", unique_right=True)
         .withColumns({name: or_zero(name) for name in ("item_count", "total_quantity")})
         .withColumns({name: money_or_zero(name) for name in ("items_subtotal", "items_cost")})
         .withColumn("gross_margin", F.col("items_subtotal") - F.col("items_cost"))
@@ -61,7 +61,7 @@ def orders_between(orders: DataFrame, start: date | None = None, end: date | Non
 def order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with its cost, its margin and its order's details. A line without an order stays."""
     details = ["order_date", "order_status", "channel", "customer_id"]
-    return lines.join(orders.select("order_id", *details), "order_id", "left").select(
+    return salted_join(lines, orders.select("order_id", *details), "order_id", "left").select(
         "order_item_id",
         "order_id",
         "product_id",

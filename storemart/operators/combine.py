@@ -25,19 +25,17 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
-def _records(records: Iterable[Record]) -> Column:
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
-    return F.array(*structs)
-
-
 def as_rows(records: Iterable[Record]) -> Column:
     """A generator that turns each input row into one row per record. Plain values are literals."""
-    return F.inline(_records(records))
+    records = list(records)
+    names = list(records[0])
+    values = [record[name] for record in records for name in names]
+    return F.stack(*map(F.lit, [len(records), *values])).alias(*names)
 
 
 def measure_rows(df: DataFrame, records: Iterable[Record]) -> DataFrame:
     """One row per record of aggregates, all computed in a single pass, even over an empty table."""
-    return df.agg(_records(records).alias("records")).select(F.inline("records"))
+    return df.agg(as_rows(records))
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:

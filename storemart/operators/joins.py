@@ -1,10 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a hot key by its size in bytes, and `attach` makes sure that it can. A raw feed may
+also hold floods of exact copies, which compress too well to be noticed that way, so `salted_join` counts rows.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storemart.operators.skew import HotKeys, find_hot_keys
+
 _ANY_NUMBER_OF_PARTITIONS = 2**24
 
 
@@ -20,6 +26,39 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
+def _salt(hot_side: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's rows out over its salts, and repeat the other side's rows for each of them.
+
+    The salt comes from the source partition, so a task that is run again deals its rows the same way.
+    """
+    dealt = hot_side.withColumn(salt, F.spark_partition_id() % hot.ways)
+    return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.ways - 1)))
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", unique_right: bool = False) -> DataFrame:
+    """An `inner`, `left` or `left_anti` join that salts the hot keys of either side, and only those.
+
+    Runs one counting job per side, or only for the left if `unique_right` promises one row per key there.
+    """
+    hot_left = find_hot_keys(left, [key])
+    hot_right = None if unique_right else find_hot_keys(right.where(F.col(key).isNotNull()), [key])
+    salted_left, salted_right, salts = left, right, []
+    if hot_left:
+        salts.append("_left_salt")
+        salted_left, salted_right = _salt(salted_left, salted_right, hot_left, salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        salted_right, salted_left = _salt(salted_right, salted_left, hot_right, salts[-1])
+    if not hot_right or how == "inner":
+        return salted_left.join(salted_right, [key, *salts], how).drop(*salts)
+
+    # A repeated left row cannot tell whether another of its repeats found a partner, so ask that separately.
+    unmatched = salted_join(left, right.select(key).distinct(), key, "left_anti", unique_right=True)
+    if how == "left_anti":
+        return unmatched
+    return salted_left.join(salted_right, [key, *salts]).drop(*salts).unionByName(unmatched, allowMissingColumns=True)
+
+
 def _join_on_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     listed = other.select([F.col(key).alias(f"_listed_{key}") for key in keys]).coalesce(_ANY_NUMBER_OF_PARTITIONS)
     return table.join(listed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)

@@ -12,30 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storemart.functions.columns import ColumnOrName, as_column
+from storemart.operators.skew import find_hot_keys
 from storemart.session import materialize
 
-# Session setting: a key with fewer rows than this is never treated as hot.
-HOT_ROWS_SETTING = "spark.storemart.hotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
-
-_BUCKETS = 8192
-_SKEW_FACTOR = 8
 _PIECE = "_piece"
 _CARRIED = "_carried"
 
 
-def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for all rows of every hot key, or None if no key is hot.
-
-    Rows are counted in a fixed number of hash buckets, which reads only the key columns and shuffles next
-    to nothing. A key that is not caught holds under a thousandth of the rows.
-    """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = dict(df.groupBy(bucket).count().collect())
-    least = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    limit = max(least, _SKEW_FACTOR * sum(sizes.values()) / _BUCKETS)
-    hot = [number for number, rows in sizes.items() if rows > limit]
-    return bucket.isin(hot) if hot else None
+def _as_pieces(ranges: DataFrame) -> DataFrame:
+    """Range bounds differ from run to run, so the pieces are stored and every later reader sees the same."""
+    return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
 
 
 @dataclass(frozen=True)
@@ -56,12 +42,15 @@ class Series:
 
     def split(self, df: DataFrame) -> DataFrame:
         """Cut oversized series into pieces. Runs one counting job, and stores the rows that it cuts."""
+        # The source partition breaks ties, so even a flood of exact copies spans many ranges.
+        position = [*self.keys, *self.order, F.spark_partition_id()]
         if not self.keys:
-            return self._cut(df)
-        is_hot = hot_key_filter(df, self.keys)
-        if is_hot is None:
+            return _as_pieces(df.repartitionByRange(*position))
+        hot = find_hot_keys(df, self.keys)
+        if hot is None:
             return df
-        return df.where(~is_hot).unionByName(self._cut(df.where(is_hot)), allowMissingColumns=True)
+        pieces = _as_pieces(df.where(hot.ways > 1).repartitionByRange(hot.pieces, *position))
+        return df.where(hot.ways == 1).unionByName(pieces, allowMissingColumns=True)
 
     def previous(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add, under each keyword, that value on the row before; null on the first row."""
@@ -82,12 +71,6 @@ class Series:
             look=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         )
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        # The source partition breaks ties, so even a flood of exact copies spans many ranges. Range bounds
-        # differ from run to run; storing the result gives every later reader the same pieces.
-        ranges = df.repartitionByRange(*self.keys, *self.order, F.spark_partition_id())
-        return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
-
     def _sorted(self, columns: Sequence[ColumnOrName]) -> list[Column]:
         return [F.desc(column) if self.descending else F.asc(column) for column in columns]
 

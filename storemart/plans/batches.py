@@ -33,10 +33,15 @@ class Batch(NamedTuple):
         """A feed's rows in this batch and all before it."""
         return feed.where(F.col("loaded_at") < instant(self.end)) if self.end else feed
 
-    def progress(self) -> dict[str, str]:
-        """The note to publish together with the batch's rows."""
-        resume_at = self.resume_at or self.end
-        return {_PROGRESS_NOTE: resume_at.isoformat()} if resume_at else {}
+    def is_applied(self, warehouse: Warehouse, table: str) -> bool:
+        """Whether a table has already got past the end of this batch."""
+        reached = resume_point(warehouse, table)
+        return bool(self.end and reached and self.end <= reached)
+
+    def progress(self, warehouse: Warehouse, table: str) -> dict[str, str]:
+        """The note to publish together with the batch's rows. Replaying a batch never sets a table back."""
+        marks = [mark for mark in (*self, resume_point(warehouse, table)) if mark]
+        return {_PROGRESS_NOTE: max(marks).isoformat()} if marks else {}
 
 
 def resume_point(warehouse: Warehouse, table: str) -> datetime | None:

@@ -1,7 +1,7 @@
 """Keeping the order fact and the stock movements current batch by batch.
 
 Both tables hold each key's latest row only, and end up as a rebuild from the latest rows would, however the
-feeds are cut into batches and in whatever order those come.
+feeds are cut into batches.
 """
 
 from collections.abc import Sequence
@@ -12,45 +12,52 @@ from pyspark.sql import functions as F
 
 from storemart.models.catalog import Tables
 from storemart.models.facts import MOVEMENT_COLUMNS, order_totals, with_stock_change
-from storemart.operators.combine import union_all
 from storemart.operators.dedupe import first_per_group, latest_rows
 from storemart.operators.joins import rows_with_keys
-from storemart.plans.batches import pending_batches
+from storemart.plans.batches import Batch, pending_batches
 from storemart.session import materialize
 from storemart.sources.keyed import KeyedTable
 from storemart.sources.schemas import SNAPSHOT_KEY, STOCK_SERIES
 from storemart.sources.warehouse import Warehouse
 
 CURRENT_ORDERS = KeyedTable("fct_orders_current", ["order_id"], dated_by="order_date")
+STOCK_MOVEMENTS = KeyedTable("inventory_movements", SNAPSHOT_KEY, dated_by="snapshot_date")
 
-# Every line's latest row, kept because a line may change, or arrive long before its order.
-CURRENT_LINES = KeyedTable("order_items_current", ["order_item_id"], dated_by="loaded_at", newest_by="loaded_at")
 
-STOCK_MOVEMENTS = KeyedTable("inventory_movements", SNAPSHOT_KEY, dated_by="snapshot_date")
+def _rows_of_touched_orders(orders: DataFrame, lines: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+    """Narrow both feeds to what bears on the orders that a batch touches.
 
+    A line can be sent again under another order. It then touches the order that it left as well, and an order's
+    lines can only be settled by looking at every version of each.
+    """
+    line_id = ["order_item_id"]
+    line_versions = rows_with_keys(lines, batch.rows_of(lines), line_id)
+    touched = materialize(batch.rows_of(orders).select("order_id").union(line_versions.select("order_id")).distinct())
+    their_lines = materialize(rows_with_keys(lines, touched, ["order_id"]).select(line_id))
+    return rows_with_keys(orders, touched, ["order_id"]), rows_with_keys(lines, their_lines, line_id)
 
-def merge_order_batch(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, **notes: str) -> None:
-    """Upsert the orders that a batch adds or changes, or whose lines it adds, changes or moves elsewhere."""
-    new_lines, _, superseded = CURRENT_LINES.draft_upsert(warehouse, lines)
-    headers, all_lines = orders, warehouse.open(new_lines)
-    if warehouse.exists(CURRENT_ORDERS.name):
-        touched = materialize(union_all(rows.select("order_id") for rows in (orders, lines, superseded)).distinct())
-        stored = rows_with_keys(CURRENT_ORDERS.read(warehouse), touched, ["order_id"])
-        headers = orders.unionByName(stored.select(orders.columns))
-        all_lines = rows_with_keys(all_lines, touched, ["order_id"])
 
-    # The lines are published last. Until then the old ones still show which orders lost a line, so a batch
-    # that stopped half way can simply be applied again.
-    CURRENT_ORDERS.upsert(warehouse, materialize(order_totals(latest_rows(headers, "order_id"), all_lines)))
-    warehouse.publish(new_lines, **notes)
+def merge_order_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
+    """Upsert the orders that a batch adds or changes, or whose lines it adds, changes or moves elsewhere.
+
+    Their earlier rows are looked up in the feeds, so the lines need no second copy. The batch is recorded in
+    the same step as its rows, and one that is already recorded is passed over.
+    """
+    if batch.is_applied(warehouse, CURRENT_ORDERS.name):
+        return
+    orders, lines = batch.rows_so_far(tables["raw_orders"]), batch.rows_so_far(tables["raw_order_items"])
+    if batch.start:
+        orders, lines = _rows_of_touched_orders(orders, lines, batch)
+    changes = order_totals(latest_rows(orders, "order_id").drop("loaded_at"), latest_rows(lines, "order_item_id"))
+    CURRENT_ORDERS.upsert(warehouse, materialize(changes), **batch.progress(warehouse, CURRENT_ORDERS.name))
 
 
 def merge_orders(tables: Tables, warehouse: Warehouse, cutoffs: Sequence[datetime] = ()) -> DataFrame:
     """Apply the orders and lines that have arrived since the last run, and return the current order fact."""
-    orders, lines = tables["raw_orders"], tables["raw_order_items"]
-    for batch in pending_batches(warehouse, CURRENT_LINES.name, [orders, lines], cutoffs):
-        merge_order_batch(warehouse, batch.rows_of(orders), batch.rows_of(lines), **batch.progress())
-    return CURRENT_ORDERS.read(warehouse).drop("loaded_at")
+    feeds = [tables["raw_orders"], tables["raw_order_items"]]
+    for batch in pending_batches(warehouse, CURRENT_ORDERS.name, feeds, cutoffs):
+        merge_order_batch(tables, warehouse, batch)
+    return CURRENT_ORDERS.read(warehouse)
 
 
 def merge_stock_batch(warehouse: Warehouse, snapshots: DataFrame, **notes: str) -> None:
@@ -89,5 +96,5 @@ def merge_stock(tables: Tables, warehouse: Warehouse, cutoffs: Sequence[datetime
     """Apply the snapshots that have arrived since the last run, and return the current stock movements."""
     snapshots = tables["raw_inventory_snapshots"]
     for batch in pending_batches(warehouse, STOCK_MOVEMENTS.name, [snapshots], cutoffs):
-        merge_stock_batch(warehouse, batch.rows_of(snapshots), **batch.progress())
+        merge_stock_batch(warehouse, batch.rows_of(snapshots), **batch.progress(warehouse, STOCK_MOVEMENTS.name))
     return STOCK_MOVEMENTS.read(warehouse).select(*MOVEMENT_COLUMNS)

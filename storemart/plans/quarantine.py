@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.operators.joins import attach
+from storemart.operators.joins import salted_join
 from storemart.operators.series import Series
 from storemart.session import concurrently, materialize
 from storemart.sources.warehouse import Warehouse
@@ -26,7 +26,8 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         .when(F.col("has_product").isNull(), "unknown_product")
         .otherwise("accepted")
     )
-    matched = attach(compared, known_orders, "order_id", "left").join(known_products, "product_id", "left")
+    matched = salted_join(compared, known_orders, "order_id", "left", unique_right=True)
+    matched = salted_join(matched, known_products, "product_id", "left", unique_right=True)
     return matched.select(*lines.columns, verdict.alias("verdict"))
 
 

@@ -41,7 +41,7 @@ def restate_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
         feeds[_LINES] = rows_with_keys(feeds[_LINES], feeds["raw_orders"], ["order_id"])
         untouched = warehouse.read(DATED_METRICS).where(~on_days("metric_date", days))
         metrics = untouched.unionByName(tables.using(feeds)["metrics_daily"])
-    warehouse.publish(warehouse.draft(DATED_METRICS, metrics), **batch.progress())
+    warehouse.publish(warehouse.draft(DATED_METRICS, metrics), **batch.progress(warehouse, DATED_METRICS))
 
 
 def refresh_metrics(tables: Tables, warehouse: Warehouse) -> DataFrame:

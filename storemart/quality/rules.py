@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.numbers import MONEY_TOTAL
 from storemart.models.facts import is_completed
-from storemart.operators.joins import attach
+from storemart.operators.joins import salted_join
 from storemart.operators.series import consecutive_day_run
 from storemart.sources.schemas import SNAPSHOT_KEY, STOCK_QUANTITIES
 
@@ -36,7 +36,7 @@ def any_negative(*columns: str) -> Column:
 def delivery_timing(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Deliveries that left before their order was placed or arrived before they left."""
     placed, left, arrived = F.col("order_timestamp"), F.col("dispatch_at"), F.col("delivered_at")
-    trips = deliveries.join(orders.select("order_id", placed), "order_id")
+    trips = salted_join(deliveries, orders.select("order_id", placed), "order_id")
     return trips.where((left < placed) | (arrived < left)).select("delivery_id", "order_id", placed, left, arrived)
 
 
@@ -58,7 +58,7 @@ def metric_bounds(metrics: DataFrame) -> DataFrame:
 def order_totals(orders: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Order-fact rows whose subtotal is not what the line fact adds up to: a sign of stale or repeated rows."""
     sums = lines.groupBy("order_id").agg(F.sum("line_total").cast(MONEY_TOTAL).alias("summed_line_total"))
-    compared = attach(orders.select("order_id", "items_subtotal"), sums, "order_id")
+    compared = salted_join(orders.select("order_id", "items_subtotal"), sums, "order_id", unique_right=True)
     return compared.where(F.abs(F.col("items_subtotal") - F.col("summed_line_total")) > tolerance)
 
 
@@ -67,7 +67,7 @@ def overpayment(payments: DataFrame, orders: DataFrame, tolerance: Decimal = TOL
     paid = payments.where(F.col("status") == "paid").select("payment_id", "order_id", F.col("amount").alias("paid_amount"))
     owed = orders.select("order_id", F.col("net_revenue").alias("order_net_revenue"))
     excess = F.col("paid_amount") - F.col("order_net_revenue")
-    return paid.join(owed, "order_id").where(excess > tolerance).select(*paid.columns, "order_net_revenue")
+    return salted_join(paid, owed, "order_id").where(excess > tolerance).select(*paid.columns, "order_net_revenue")
 
 
 def over_receipt(supplier_orders: DataFrame) -> DataFrame:

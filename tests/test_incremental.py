@@ -24,23 +24,41 @@ def test_only_batches_after_the_recorded_one_are_pending(spark, warehouse):
     feed = source(spark, "raw_orders", {"loaded_at": "2026-07-01"}, {"loaded_at": newest})
     cutoffs = [SEPTEMBER, AUGUST, datetime(2027, 1, 1)]
     assert pending_batches(warehouse, "t", [feed], cutoffs) == [*BATCHES[:2], Batch(SEPTEMBER, None, newest)]
-    warehouse.publish(warehouse.draft("t", feed), **BATCHES[0].progress())
+    warehouse.publish(warehouse.draft("t", feed), **BATCHES[0].progress(warehouse, "t"))
     assert pending_batches(warehouse, "t", [feed], cutoffs) == [BATCHES[1], Batch(SEPTEMBER, None, newest)]
 
 
-def test_order_batches_may_come_twice_and_out_of_order(spark, messy_dir, warehouse):
-    tables = Tables.from_folder(spark, messy_dir)
-    for batch in SHUFFLED:
-        incremental.merge_order_batch(warehouse, batch.rows_of(tables["raw_orders"]), batch.rows_of(tables["raw_order_items"]))
-    merged = incremental.CURRENT_ORDERS.read(warehouse).drop("loaded_at")
-    assert_matches_sql(merged, messy_dir, crosscheck.sql("merge_fct_orders"))
-
-
-def test_a_merge_stopped_between_its_two_tables_resumes(spark, messy_dir, warehouse):
-    with stop_before_publishing(incremental.CURRENT_LINES.name, after=1), pytest.raises(Stopped):
+def test_a_stopped_merge_resumes_even_with_other_cuts_and_an_old_batch_changes_nothing(spark, messy_dir, warehouse):
+    fact = incremental.CURRENT_ORDERS
+    with stop_before_publishing(fact.name, after=1), pytest.raises(Stopped):
         jobs.merge_fct_orders(spark, messy_dir, warehouse.root)
-    assert resume_point(warehouse, incremental.CURRENT_LINES.name) == AUGUST
-    assert_matches_sql(jobs.merge_fct_orders(spark, messy_dir, warehouse.root), messy_dir, crosscheck.sql("merge_fct_orders"))
+    assert resume_point(warehouse, fact.name) == AUGUST
+
+    merged = jobs.merge_fct_orders(spark, messy_dir, warehouse.root, cutoffs=[datetime(2026, 9, 20)])
+    assert_matches_sql(merged, messy_dir, crosscheck.sql("merge_fct_orders"))
+    for batch in reversed(BATCHES):
+        incremental.merge_order_batch(Tables.from_folder(spark, messy_dir), warehouse, batch)
+    assert rows_of(fact.read(warehouse)) == rows_of(merged)
+
+
+def test_a_line_may_come_early_and_later_move_to_another_order(spark, warehouse):
+    july, august, september = "2026-07-01", "2026-08-10", "2026-09-10"
+    sent = [("O1", july), ("O2", september), ("O1", september)]
+    line = {"order_item_id": "L1", "quantity": 3}
+    feeds = {
+        "raw_orders": source(spark, "raw_orders", *[{"order_id": order, "loaded_at": at} for order, at in sent]),
+        "raw_order_items": source(
+            spark,
+            "raw_order_items",
+            line | {"order_id": "O1", "loaded_at": july},
+            line | {"order_id": "O2", "loaded_at": august},
+        ),
+    }
+    states = []
+    for batch in BATCHES:
+        incremental.merge_order_batch(Tables(spark, feeds.get), warehouse, batch)
+        states.append(dict(rows_of(incremental.CURRENT_ORDERS.read(warehouse), "order_id", "total_quantity")))
+    assert states == [{"O1": 3}, {"O1": 0}, {"O1": 0, "O2": 3}]
 
 
 def test_stock_batches_may_come_twice_and_out_of_order(spark, messy_dir, warehouse):

@@ -6,16 +6,18 @@ from datetime import date, timedelta
 from itertools import accumulate, combinations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.combine import side_by_side
 from storemart.operators.components import link_groups
 from storemart.operators.dedupe import dedupe_most_complete, latest_rows
 from storemart.operators.fuzzy import close_matches
-from storemart.operators.joins import attach, flag_unknown_reference, rows_with_keys, states_in_force
+from storemart.operators.joins import attach, flag_unknown_reference, rows_with_keys, salted_join, states_in_force
 from storemart.operators.pairs import frequent_pairs
 from storemart.operators.ranking import rank_with_running_share
-from storemart.operators.series import HOT_ROWS_SETTING, Series
+from storemart.operators.series import Series
+from storemart.operators.skew import HOT_ROWS_SETTING
 from storemart.session import materialize, small_frame
 from tests.support import edit_distance, plan_of, rows_of, settings
 
@@ -61,6 +63,26 @@ def test_attach_lets_spark_split_a_hot_key_that_a_plain_join_cannot(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_row_whichever_side_is_hot(spark, how):
+    def table(value: str, hot_keys: list) -> DataFrame:
+        keys = [*hot_keys * 120, "left", "right", f"only {value}", *map(str, range(20))]
+        return small_frame(spark, [(key, n % 7) for n, key in enumerate(keys)], f"key string, {value} int").repartition(5)
+
+    left, right = table("a", ["left", "both", "orphan", None]), table("b", ["right", "both", None])
+    with settings(spark, MANY_PIECES):
+        salted = salted_join(left, right, "key", how)
+        assert "_left_salt" in plan_of(salted)
+        assert rows_of(salted) == rows_of(left.join(right, "key", how))
+
+
+def test_salting_spreads_exact_copies_over_many_tasks(spark):
+    copies = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS id")
+    with settings(spark, MANY_PIECES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(copies, spark.range(8000), "id", unique_right=True)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+
 def test_rows_with_keys_ignores_repeats_nulls_and_an_empty_wish(spark):
     table = spark.range(10).toDF("key")
     wanted = small_frame(spark, [(7,), (7,), (2,), (None,), (40,)], "key long")

@@ -6,11 +6,22 @@ import pytest
 
 from storemart import crosscheck
 from storemart.cli import COMMANDS
-from storemart.operators.series import HOT_ROWS_SETTING
+from storemart.operators.skew import HOT_ROWS_SETTING
 from tests.support import assert_matches_sql, settings
 
 CHECKED = [name for name in COMMANDS if name in crosscheck.SQL_FILES]
 
+WITH_HOT_KEYS = [
+    "fct_orders",
+    "fct_order_items",
+    "fct_inventory_snapshots",
+    "check_delivery_timing",
+    "check_order_totals",
+    "check_overpayment",
+    "order_status_history",
+    "quarantine_order_lines",
+]
+
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_query_matches_its_sql(spark, name, sample_dir, messy_dir, empty_dir):
@@ -23,7 +34,7 @@ def test_query_matches_its_sql(spark, name, sample_dir, messy_dir, empty_dir):
     assert sample_rows and messy_rows, "two empty results would agree without showing anything"
 
 
-@pytest.mark.parametrize("name", ["fct_inventory_snapshots", "order_status_history", "quarantine_order_lines"])
+@pytest.mark.parametrize("name", WITH_HOT_KEYS)
 def test_splitting_hot_keys_changes_no_result(spark, name, messy_dir):
     with settings(spark, {HOT_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_sql(COMMANDS[name](spark, messy_dir), messy_dir, crosscheck.sql(name))
