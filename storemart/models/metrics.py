@@ -12,6 +12,9 @@ from storemart.functions.numbers import or_zero, ratio
 from storemart.models.facts import is_completed, is_sale
 from storemart.operators.combine import side_by_side
 
+# The column that puts a feed's row on a day of the metrics. An order line counts on the day of its order.
+DATED_BY = {"raw_orders": "order_date", "raw_deliveries": "delivered_at", "raw_inventory_snapshots": "snapshot_date"}
+
 # These have no value on a day without activity; every other metric is then 0.
 RATIOS = ("average_order_value", "on_time_delivery_rate", "avg_delivery_minutes")
 

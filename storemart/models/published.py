@@ -17,8 +17,8 @@ def customers_summary(customers: DataFrame) -> DataFrame:
 
 
 def _unrounded_mean(amount: Column) -> Column:
-    """Spark's `avg` would round a decimal mean to six places."""
-    return ratio(F.sum(amount), F.count(amount))
+    """Spark's `avg` would round to six places. Dividing whole cents makes equal means tie exactly."""
+    return ratio(F.sum(amount) * 100, F.count(amount) * 100)
 
 
 def products_summary(products: DataFrame) -> DataFrame:

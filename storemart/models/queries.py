@@ -97,6 +97,26 @@ def stg_ops_vehicle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "stg_ops_vehicle_log")
 
 
+def int_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows with the sums of their lines: what the order fact stores."""
+    return _table(spark, data_dir, "int_order_totals")
+
+
+def int_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery rows with their timings: what the delivery fact stores."""
+    return _table(spark, data_dir, "int_delivery_times")
+
+
+def int_inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with their movements: what the inventory fact stores."""
+    return _table(spark, data_dir, "int_inventory_movements")
+
+
+def int_supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase orders with their lead times: what the purchase-order fact stores."""
+    return _table(spark, data_dir, "int_supplier_lead_times")
+
+
 def fct_orders(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Every order row with its line totals and margin; only a range of days if both bounds are given."""
     return facts.orders_between(_table(spark, data_dir, "fct_orders"), start, end)

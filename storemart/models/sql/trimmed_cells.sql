@@ -2,7 +2,9 @@
 SELECT
     tab,
     row_no,
-    list_transform(cells, lambda c: regexp_replace(coalesce(c, ''), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g')) AS cell
+    list_transform(
+        cells, lambda text: regexp_replace(coalesce(text, ''), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g')
+    ) AS cell
 FROM (
     SELECT 'ops_zone_master' AS tab, row_no, [zone_id, zone_name, county, dispatch_hub, active] AS cells
     FROM ops_zone_master

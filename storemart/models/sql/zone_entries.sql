@@ -15,7 +15,9 @@ FROM (
         list_transform(cell, lambda text: array_to_string(list_transform(
             string_split(lower(text), ''),
             lambda letter, i: if(
-                i = 1 OR text[i - 1] SIMILAR TO '[\s\pZ\x0B\x85[:punct:]]' AND text[i - 1] <> '''', upper(letter), letter
+                i = 1 OR text[i - 1] SIMILAR TO '[\s\pZ\x0B\x85[:punct:]]' AND text[i - 1] <> '''',
+                upper(letter),
+                letter
             )
         ), '')) AS titled
     FROM {{trimmed_cells}}

@@ -4,7 +4,6 @@ Exports keep every row, so that the checks can see repeats. An unreadable sheet
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storemart.functions.contacts import normalize_phone
 from storemart.functions.dates import DateForm, parse_mixed_date

@@ -31,6 +31,7 @@ def _segments(texts: DataFrame, column: str, parts: int, slack: int) -> DataFram
 def close_matches(spellings: DataFrame, names: DataFrame, spelling: str, name: str, max_distance: int) -> DataFrame:
     """Every distinct `spelling` and `name` at most `max_distance` edits apart, with their `distance`."""
     parts = max_distance + 1
-    candidates = _segments(spellings, spelling, parts, max_distance).join(_segments(names, name, parts, 0), _SEGMENT_KEY)
+    probes = _segments(spellings, spelling, parts, slack=max_distance)
+    candidates = probes.join(_segments(names, name, parts, slack=0), _SEGMENT_KEY)
     distance = F.levenshtein(spelling, name, max_distance).cast("long")
     return candidates.select(spelling, name, distance.alias("distance")).where(F.col("distance") >= 0).distinct()

@@ -35,7 +35,9 @@ def _salt(hot_side: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tup
     return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.ways - 1)))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", unique_right: bool = False) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", unique_right: bool = False
+) -> DataFrame:
     """An `inner`, `left` or `left_anti` join that salts the hot keys of either side, and only those.
 
     Runs one counting job per side, or only for the left if `unique_right` promises one row per key there.
@@ -83,7 +85,8 @@ def rows_without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]
 def flag_unknown_reference(rows: DataFrame, known: DataFrame, column: str, known_column: str, flag: str) -> DataFrame:
     """Keep every row once and flag those whose `column` is empty or, ignoring case, not in the lookup table."""
     names = known.select(F.upper(known_column).alias("_name")).where(F.col("_name") != "").distinct()
-    matched = attach(rows.withColumn("_name", F.upper(column)), names.withColumn("_known", F.lit(True)), "_name", "left")
+    named = rows.withColumn("_name", F.upper(column))
+    matched = attach(named, names.withColumn("_known", F.lit(True)), "_name", "left")
     return matched.select(*rows.columns, F.col("_known").isNull().alias(flag))
 
 

@@ -52,7 +52,8 @@ def _count(pairs: DataFrame) -> DataFrame:
 def _shared_set_aside(seen: DataFrame, set_aside: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
     """One row per seen pair and basket that holds both items but was set aside by either."""
     lists = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-    candidates = attach(attach(seen, lists.toDF("item_a", "aside_a"), "item_a"), lists.toDF("item_b", "aside_b"), "item_b")
+    candidates = attach(seen, lists.toDF("item_a", "aside_a"), "item_a")
+    candidates = attach(candidates, lists.toDF("item_b", "aside_b"), "item_b")
     unseen = F.array_union("aside_a", "aside_b")
     probes = candidates.where(F.col("baskets") + F.size(unseen) >= min_baskets).select(
         *_PAIR, F.explode(unseen).alias("basket")

@@ -5,21 +5,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from storemart.models.catalog import Tables
-from storemart.plans.build import DATE_LAYOUTS
+from storemart.plans.build import DATE_LAYOUTS, is_stored_by_date
 from storemart.sources.warehouse import Warehouse
 
 
 def backfill(tables: Tables, warehouse: Warehouse, fact: str, start: date, end: date) -> DataFrame:
     """Replace the days from `start` to `end` with what the sources now say, and return the stored table.
 
-    Other days and undated rows are neither read nor rewritten. A day in the range that no longer has rows
-    ends up empty.
+    A day in the range that no longer has rows ends up empty. Other days and undated rows are neither read nor
+    rewritten, except once if the fact was not yet stored by date.
     """
     if start > end:
         raise ValueError(f"The start of a backfill ({start}) must not be after its end ({end}).")
     if fact not in DATE_LAYOUTS:
         raise ValueError(f"Only {', '.join(DATE_LAYOUTS)} can be backfilled by date, not {fact}.")
     layout = DATE_LAYOUTS[fact]
+    if warehouse.exists(fact) and not is_stored_by_date(warehouse, fact):
+        warehouse.replace(fact, layout.dated(warehouse.read(fact)), layout.partition_by, [layout.cluster_by])
     days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
     version = warehouse.draft_days(fact, layout.dated(tables[fact]), layout.partition_by, days, [layout.cluster_by])
     warehouse.publish(version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.aggregates import money_total
 from storemart.functions.numbers import MONEY_TOTAL
-from storemart.models.catalog import MARTS, PUBLISHED, STAGING, Tables, upstream
+from storemart.models.catalog import MARTS, PUBLISHED, Tables, upstream
 from storemart.models.staging import staging_name
 from storemart.operators.combine import labelled, side_by_side
 from storemart.session import concurrently
@@ -78,11 +78,17 @@ def in_layers(marts: Collection[str]) -> Iterator[list[str]]:
         yield layer
 
 
+def is_stored_by_date(warehouse: Warehouse, fact: str) -> bool:
+    """Whether the published version of a fact is partitioned by day."""
+    version = warehouse.current(fact)
+    return bool(version and version.partition_by)
+
+
 def draft_marts(tables: Tables, warehouse: Warehouse, marts: list[str], by_date: bool = False) -> dict[str, Version]:
     """Write independent marts side by side, without publishing them."""
 
     def draft(mart: str) -> Version:
-        if not (by_date and mart in DATE_LAYOUTS):
+        if mart not in DATE_LAYOUTS or not (by_date or is_stored_by_date(warehouse, mart)):
             return warehouse.draft(mart, tables[mart])
         layout = DATE_LAYOUTS[mart]
         return warehouse.draft(mart, layout.dated(tables[mart]), layout.partition_by, [layout.cluster_by])
@@ -96,10 +102,13 @@ def offer_published_views(tables: Tables, warehouse: Warehouse) -> None:
     tables.using_stored(warehouse, views.values()).register(views)
 
 
-def refresh_marts(tables: Tables, warehouse: Warehouse, marts: Collection[str] = MARTS, by_date: bool = False) -> Tables:
+def refresh_marts(
+    tables: Tables, warehouse: Warehouse, marts: Collection[str] = MARTS, by_date: bool = False
+) -> Tables:
     """Replace the chosen marts in full and return tables that read them. Other stored marts are reused.
 
     With `by_date`, the order, line and delivery facts are partitioned by day, at the cost of one more shuffle.
+    A fact that is stored that way stays so.
     """
     tables = tables.using_stored(warehouse, MARTS.keys() - set(marts))
     for layer in in_layers(marts):

@@ -101,12 +101,14 @@ class DailyRun:
     def _build(self) -> StageResult:
         report = build_checked(self._tables.using_stored_tabs(self._warehouse), self._warehouse, by_date=self._by_date)
         held_back = len(report.marts) - len(report.published_rows)
-        alerts = tuple((row.model, row.check_name, row.column_name, float(row.failures)) for row in report.failing(MODELS))
+        failed = report.failing(MODELS)
+        alerts = tuple((row.model, row.check_name, row.column_name, float(row.failures)) for row in failed)
         return StageResult(len(report.published_rows), held_back, not held_back, alerts)
 
     def _scan(self) -> StageResult:
         results: list[Row] = scan(self._tables).collect()
-        alerts = tuple((row.table_name, row.check_name, None, float(row.measured)) for row in results if row.status == "fail")
+        failed = [row for row in results if row.status == "fail"]
+        alerts = tuple((row.table_name, row.check_name, None, float(row.measured)) for row in failed)
         return StageResult(len(results) - len(alerts), len(alerts), not alerts, alerts)
 
     def _run_stage(self, entry: StageLog) -> None:

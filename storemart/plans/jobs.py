@@ -34,10 +34,13 @@ OPS_DIMENSIONS = {
 }
 
 
-def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True) -> DataFrame:
+def load_raw_csv(
+    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Replace the nine raw tables from their CSV exports, and return control totals for each stored column."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return control_totals({table: warehouse.read(table) for table in load_exports(warehouse, csv_dir, multiline=multiline)})
+    loaded = load_exports(warehouse, csv_dir, multiline=multiline)
+    return control_totals({table: warehouse.read(table) for table in loaded})
 
 
 def infer_csv_types(
@@ -78,7 +81,8 @@ def build_marts(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Replace all marts, or some, without checks, and return each one's row count and control total."""
-    stored = build.refresh_marts(Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir), marts, by_date)
+    tables, warehouse = Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir)
+    stored = build.refresh_marts(tables, warehouse, marts, by_date)
     return build.mart_summary(stored.pick(marts))
 
 
@@ -112,8 +116,9 @@ def gated_build(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Build the marts under their checks, and report which were published, failed or were skipped."""
-    report = gates.build_checked(Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir), marts, by_date)
-    return small_frame(spark, report.outcomes(), "mart string, status string, failed_staging_checks bigint, row_count bigint")
+    tables, warehouse = Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir)
+    outcomes = gates.build_checked(tables, warehouse, marts, by_date).outcomes()
+    return small_frame(spark, outcomes, "mart string, status string, failed_staging_checks bigint, row_count bigint")
 
 
 def refresh_ops_dimensions(spark: SparkSession, sheets_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storemart.functions.dates import on_days
 from storemart.functions.numbers import or_zero
 from storemart.models.catalog import Tables
+from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import union_all
 from storemart.operators.joins import rows_with_keys
 from storemart.plans.batches import Batch, pending_batches
@@ -18,13 +19,11 @@ DATED_METRICS = "metrics_by_date"
 
 HEADLINE_METRICS = ("total_orders", "net_revenue", "total_gross_margin", "deliveries_delivered", "stockout_products")
 
-# The column that puts a feed's row on a day. An order line counts on the day of its order.
-_DATED_BY = {"raw_orders": "order_date", "raw_deliveries": "delivered_at", "raw_inventory_snapshots": "snapshot_date"}
 _LINES = "raw_order_items"
 
 
 def _affected_days(tables: Tables, batch: Batch) -> list[date]:
-    arrived = [batch.rows_of(tables[feed]).select(F.to_date(column).alias("day")) for feed, column in _DATED_BY.items()]
+    arrived = [batch.rows_of(tables[feed]).select(F.to_date(column).alias("day")) for feed, column in DATED_BY.items()]
     with_new_lines = rows_with_keys(tables["raw_orders"], batch.rows_of(tables[_LINES]), ["order_id"])
     days = union_all([*arrived, with_new_lines.select(F.col("order_date").alias("day"))])
     return [row.day for row in days.dropna().distinct().collect()]
@@ -32,12 +31,12 @@ def _affected_days(tables: Tables, batch: Batch) -> list[date]:
 
 def restate_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
     """Upsert the days that a batch's rows fall on, recomputed from all rows so far. Other days stay."""
-    feeds = {feed: batch.rows_so_far(tables[feed]) for feed in (*_DATED_BY, _LINES)}
+    feeds = {feed: batch.rows_so_far(tables[feed]) for feed in (*DATED_BY, _LINES)}
     if batch.start is None:
         metrics = tables.using(feeds)["metrics_daily"].dropna(subset=["metric_date"])
     else:
         days = _affected_days(tables, batch)
-        feeds |= {feed: feeds[feed].where(on_days(F.to_date(column), days)) for feed, column in _DATED_BY.items()}
+        feeds |= {feed: feeds[feed].where(on_days(F.to_date(column), days)) for feed, column in DATED_BY.items()}
         feeds[_LINES] = rows_with_keys(feeds[_LINES], feeds["raw_orders"], ["order_id"])
         untouched = warehouse.read(DATED_METRICS).where(~on_days("metric_date", days))
         metrics = untouched.unionByName(tables.using(feeds)["metrics_daily"])
@@ -46,7 +45,7 @@ def restate_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
 
 def refresh_metrics(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Take in the rows that have arrived since the last refresh, and return the stored metrics."""
-    for batch in pending_batches(warehouse, DATED_METRICS, tables.pick([*_DATED_BY, _LINES]).values()):
+    for batch in pending_batches(warehouse, DATED_METRICS, tables.pick([*DATED_BY, _LINES]).values()):
         restate_batch(tables, warehouse, batch)
     return warehouse.read(DATED_METRICS)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storemart.functions.aggregates import total
 from storemart.models.catalog import Tables
 from storemart.operators.combine import Record, as_rows, measure_rows, union_all
+from storemart.session import concurrently
 
 RESULT_SCHEMA = "model string, check_name string, column_name string, failures bigint, status string"
 
@@ -31,8 +32,8 @@ class ColumnCheck:
         """The models in which the column's values must be counted."""
         return (self.model,)
 
-    def failures(self, value: Column, rows: Mapping[str, Column]) -> Column:
-        """How many failures one distinct value makes, given the rows that hold it in each model."""
+    def failures(self, rows: Mapping[str, str]) -> Column:
+        """How many failures one distinct `value` makes. `rows` names its row counter for each model."""
         raise NotImplementedError
 
 
@@ -41,8 +42,8 @@ class Unique(ColumnCheck):
 
     name = "unique"
 
-    def failures(self, value: Column, rows: Mapping[str, Column]) -> Column:
-        return F.when(value.isNotNull() & (rows[self.model] > 1), 1)
+    def failures(self, rows: Mapping[str, str]) -> Column:
+        return F.expr(f"if(value IS NOT NULL AND {rows[self.model]} > 1, 1, 0)")
 
 
 class NotNull(ColumnCheck):
@@ -50,8 +51,8 @@ class NotNull(ColumnCheck):
 
     name = "not_null"
 
-    def failures(self, value: Column, rows: Mapping[str, Column]) -> Column:
-        return F.when(value.isNull(), rows[self.model])
+    def failures(self, rows: Mapping[str, str]) -> Column:
+        return F.expr(f"if(value IS NULL, {rows[self.model]}, 0)")
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class AcceptedValues(ColumnCheck):
     name = "accepted_values"
     accepted: tuple[str, ...]
 
-    def failures(self, value: Column, rows: Mapping[str, Column]) -> Column:
-        return F.when(~value.isin(*self.accepted) & (rows[self.model] > 0), 1)
+    def failures(self, rows: Mapping[str, str]) -> Column:
+        return F.when(~F.col("value").isin(*self.accepted) & (F.col(rows[self.model]) > 0), 1)
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,8 @@ class Relationship(ColumnCheck):
     def models(self) -> tuple[str, ...]:
         return (self.model, self.parent)
 
-    def failures(self, value: Column, rows: Mapping[str, Column]) -> Column:
-        return F.when(value.isNotNull() & (rows[self.parent] == 0), rows[self.model])
+    def failures(self, rows: Mapping[str, str]) -> Column:
+        return F.expr(f"if(value IS NOT NULL AND {rows[self.parent]} = 0, {rows[self.model]}, 0)")
 
 
 @dataclass(frozen=True)
@@ -101,39 +102,46 @@ def _result(check: Check, failures: Column) -> Record:
     return {"model": check.model, "check_name": check.name, "column_name": check.column, "failures": failures}
 
 
-def _run_column_checks(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
-    # Every checked column name gets a number, and every model that holds it a counter under that number.
+def _holders(checks: Sequence[ColumnCheck]) -> dict[str, list[str]]:
+    """For each checked column name, the models in which its values must be counted."""
     holders: dict[str, list[str]] = {}
     for check in checks:
         known = holders.setdefault(check.column, [])
         known.extend(model for model in check.models() if model not in known)
-    numbers = {column: number for number, column in enumerate(holders)}
+    return holders
+
 
-    def cells(model: str) -> DataFrame:
-        records = [
-            {"column_no": numbers[column], "holder": models.index(model), "value": F.col(column).cast("string")}
-            for column, models in holders.items()
-            if model in models
-        ]
-        return tables[model].select(as_rows(records))
+def _count_values(tables: Tables, holders: dict[str, list[str]]) -> DataFrame:
+    """One row per `column_no` and `value`, with its rows in that column's first holder as `rows_0` and so on."""
+    cells: dict[str, list[Record]] = {}
+    for number, (column, models) in enumerate(holders.items()):
+        value = F.col(column).cast("string")
+        for holder, model in enumerate(models):
+            cells.setdefault(model, []).append({"column_no": number, "holder": holder, "value": value})
+    counters = [F.expr(f"count_if(holder = {n}) AS rows_{n}") for n in range(max(map(len, holders.values())))]
+    stacked = union_all(tables[model].select(as_rows(records)) for model, records in cells.items())
+    return stacked.groupBy("column_no", "value").agg(*counters)
+
+
+def _run_column_checks(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
+    holders = _holders(checks)
+    in_column = {column: F.expr(f"column_no = {number}") for number, column in enumerate(holders)}
 
     def failures(check: ColumnCheck) -> Column:
-        rows = {model: F.col(f"rows_{holders[check.column].index(model)}") for model in check.models()}
-        return total(F.when(F.col("column_no") == numbers[check.column], check.failures(F.col("value"), rows)))
+        rows = {model: f"rows_{holder}" for holder, model in enumerate(holders[check.column])}
+        return total(F.when(in_column[check.column], check.failures(rows)))
 
-    models = dict.fromkeys(model for check in checks for model in check.models())
-    counters = [F.count_if(F.col("holder") == n).alias(f"rows_{n}") for n in range(max(map(len, holders.values())))]
-    counts = union_all(map(cells, models)).groupBy("column_no", "value").agg(*counters)
-    return measure_rows(counts, [_result(check, failures(check)) for check in checks])
+    return measure_rows(_count_values(tables, holders), [_result(check, failures(check)) for check in checks])
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and `pass` or `fail`. A failure hides no other result."""
+
+    def count_offenders(rule: Rule) -> DataFrame:
+        return measure_rows(rule.offending_rows(tables), [_result(rule, F.count("*"))])
+
     column_checks = [check for check in checks if isinstance(check, ColumnCheck)]
     results = [_run_column_checks(tables, column_checks)] if column_checks else []
-    results += [
-        measure_rows(rule.offending_rows(tables), [_result(rule, F.count("*"))])
-        for rule in checks
-        if isinstance(rule, Rule)
-    ]
+    # A rule that joins first looks for hot keys, and those jobs need not wait for one another.
+    results += concurrently(tables.spark, count_offenders, [check for check in checks if isinstance(check, Rule)])
     return union_all(results).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.functions.aggregates import total
-from storemart.functions.dates import instant, minutes_between
+from storemart.functions.dates import days_between, instant, minutes_between
 from storemart.models.dimensions import dim_dates
 from storemart.operators.combine import labelled
 from storemart.sources.schemas import FEEDS, require_declared_schema
@@ -18,8 +18,8 @@ FRESHNESS_LIMIT_HOURS = {"raw_orders": 24, "raw_inventory_snapshots": 6}
 # Feed columns that stay empty until something has happened. All others are required.
 OPTIONAL_COLUMNS = ("paid_at", "delivered_at", "received_qty", "received_at")
 
-# The business date by which each watched feed's volume is counted.
-VOLUME_DATES = {"raw_orders": "order_date", "raw_inventory_snapshots": "snapshot_date"}
+# The feeds whose daily volume is watched, and how far it may stray from that of the weeks before.
+VOLUME_FEEDS = ("raw_orders", "raw_inventory_snapshots")
 BASELINE_WEEKS = 4
 VOLUME_TOLERANCE_PERCENT = 25
 
@@ -81,6 +81,20 @@ def volume_anomalies(feed: DataFrame, day: str, first: date, last: date) -> Data
     )
 
 
+def arrival_delays(feed: DataFrame, happened: str) -> DataFrame:
+    """How many rows arrived how many days after the day they count on, and the share that was in by then.
+
+    This shows how far back a backfill or restatement has to reach. There is one row per distinct delay.
+    """
+    delays = (
+        feed.dropna(subset=[happened])
+        .groupBy(days_between(happened, "loaded_at").alias("days_late"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    so_far, all_rows = Window.orderBy("days_late"), Window.partitionBy()
+    return delays.withColumn("share_arrived", F.sum("row_count").over(so_far) / F.sum("row_count").over(all_rows))
+
+
 def costliest_jobs(job_log: DataFrame, as_of: datetime, days: int = 7, count: int = 20) -> DataFrame:
     """The most expensive recent queries of a job log.
 

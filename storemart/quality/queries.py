@@ -9,6 +9,7 @@ from storemart.defaults import AS_OF, TRADING_START
 from storemart.functions.text import key_text
 from storemart.models import staging
 from storemart.models.catalog import Tables
+from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import labelled, union_all
 from storemart.quality import identities, monitoring, rules, sheet_review, suites, violations
 from storemart.quality.checks import quality_report
@@ -87,6 +88,19 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.ORDER_TOTALS.offending_rows(Tables.from_folder(spark, data_dir))
 
 
+def check_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose net revenue, as last sent, is not gross less discount plus delivery fee."""
+    return rules.net_revenue(Tables.from_folder(spark, data_dir)["latest_orders"])
+
+
+def check_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone ids in orders and deliveries that do not join to the operations sheet."""
+    tables = Tables.from_folder(spark, data_dir)
+    columns = {"raw_orders": "delivery_zone_id", "raw_deliveries": "zone_id"}
+    zones = tables["dim_delivery_zones"]
+    return labelled("table_name", {feed: rules.unlisted_zones(tables[feed], columns[feed], zones) for feed in columns})
+
+
 def check_overpayment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single paid payments that exceed their order's net revenue."""
     return suites.OVERPAYMENT.offending_rows(Tables.from_folder(spark, data_dir))
@@ -133,6 +147,13 @@ def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("table_name", days)
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows behind the daily metrics arrive, to tell when a day's figures have settled."""
+    tables = Tables.from_folder(spark, data_dir)
+    delays = {feed: monitoring.arrival_delays(tables[feed], happened) for feed, happened in DATED_BY.items()}
+    return labelled("table_name", delays)
+
+
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, trading_start: date = TRADING_START
 ) -> DataFrame:
@@ -140,8 +161,7 @@ def daily_volume_anomalies(
     tables = Tables.from_folder(spark, data_dir)
     first, last = trading_start + timedelta(weeks=monitoring.BASELINE_WEEKS), as_of.date() - timedelta(days=1)
     days = {
-        feed: monitoring.volume_anomalies(tables[feed], day, first, last)
-        for feed, day in monitoring.VOLUME_DATES.items()
+        feed: monitoring.volume_anomalies(tables[feed], DATED_BY[feed], first, last) for feed in monitoring.VOLUME_FEEDS
     }
     return labelled("table_name", days)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.numbers import MONEY_TOTAL
+from storemart.functions.text import reconcile_id
 from storemart.models.facts import is_completed
 from storemart.operators.joins import salted_join
 from storemart.operators.series import consecutive_day_run
@@ -62,9 +63,29 @@ def order_totals(orders: DataFrame, lines: DataFrame, tolerance: Decimal = TOLER
     return compared.where(F.abs(F.col("items_subtotal") - F.col("summed_line_total")) > tolerance)
 
 
+def net_revenue(orders: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Orders whose net revenue is not gross less discount plus fee. The metrics sum it as it was sent."""
+    expected = (F.col("gross_amount") - F.col("discount_amount") + F.col("delivery_fee")).cast(MONEY_TOTAL)
+    return orders.where(F.abs(F.col("net_revenue") - expected) > tolerance).select(
+        "order_id", "order_date", "order_status", "net_revenue", expected.alias("expected_net_revenue")
+    )
+
+
+def unlisted_zones(rows: DataFrame, column: str, zones: DataFrame) -> DataFrame:
+    """A feed's zone ids that the sheet lacks even after the prefix is rewritten, with their rows.
+
+    `listed_as` is the sheet's id where the two differ only in case, which makes it the sender's to fix.
+    """
+    used = rows.dropna(subset=[column]).groupBy(F.col(column).alias("zone_id")).agg(F.count("*").alias("row_count"))
+    listed = zones.select(F.col("zone_id").alias("listed_as"))
+    unlisted = used.join(listed, reconcile_id("zone_id") == F.col("listed_as"), "left_anti")
+    return unlisted.join(listed, reconcile_id(F.upper("zone_id")) == F.col("listed_as"), "left")
+
+
 def overpayment(payments: DataFrame, orders: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Single paid payments that exceed their order's net revenue. Payments are not added up."""
-    paid = payments.where(F.col("status") == "paid").select("payment_id", "order_id", F.col("amount").alias("paid_amount"))
+    settled = payments.where(F.col("status") == "paid")
+    paid = settled.select("payment_id", "order_id", F.col("amount").alias("paid_amount"))
     owed = orders.select("order_id", F.col("net_revenue").alias("order_net_revenue"))
     excess = F.col("paid_amount") - F.col("order_net_revenue")
     return salted_join(paid, owed, "order_id").where(excess > tolerance).select(*paid.columns, "order_net_revenue")

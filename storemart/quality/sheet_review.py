@@ -18,7 +18,11 @@ def repeated_entries(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     counts = (
         entries.dropna(subset=list(key))
         .groupBy(*key)
-        .agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
+        )
     )
     repeated = counts.where(F.col("row_count") > 1)
     return repeated.select(key_text(key).alias("key_text"), "row_count", "first_row_no", "last_row_no")

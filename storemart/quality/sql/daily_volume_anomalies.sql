@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT 'raw_orders' AS table_name, day::DATE AS day, (SELECT count(*) FROM raw_orders WHERE order_date = day) AS n
     FROM generate_series(DATE '2026-04-04', DATE '2026-09-30', INTERVAL 1 DAY) AS days (day)
     UNION ALL
-    SELECT 'raw_inventory_snapshots', day::DATE, (SELECT count(*) FROM raw_inventory_snapshots WHERE snapshot_date = day)
+    SELECT 'raw_inventory_snapshots', day::DATE,
+        (SELECT count(*) FROM raw_inventory_snapshots WHERE snapshot_date = day)
     FROM generate_series(DATE '2026-04-04', DATE '2026-09-30', INTERVAL 1 DAY) AS days (day)
 )
 SELECT

@@ -4,7 +4,8 @@ SELECT
     date_sub('minute', last_loaded_at, TIMESTAMP '2026-10-01 03:00:00') AS age_minutes,
     limit_hours,
     CASE
-        WHEN limit_hours IS NULL OR last_loaded_at + to_hours(limit_hours) >= TIMESTAMP '2026-10-01 03:00:00' THEN 'pass'
+        WHEN limit_hours IS NULL THEN 'pass'
+        WHEN last_loaded_at + to_hours(limit_hours) >= TIMESTAMP '2026-10-01 03:00:00' THEN 'pass'
         ELSE 'fail'
     END AS status
 FROM (

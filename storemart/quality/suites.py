@@ -92,4 +92,9 @@ MART_CHECKS = (
     NotNull("published_products_summary", "category"),
 )
 
-ALL_CHECKS = (*STAGING_CHECKS, *INTERMEDIATE_CHECKS, *MART_CHECKS, *_primary_key("published_daily_metrics", "metric_date"))
+ALL_CHECKS = (
+    *STAGING_CHECKS,
+    *INTERMEDIATE_CHECKS,
+    *MART_CHECKS,
+    *_primary_key("published_daily_metrics", "metric_date"),
+)

@@ -12,7 +12,7 @@ FROM (
         sum(if(date_day = order_date AND amount IS NOT NULL, amount, 0)) AS net_revenue,
         coalesce(sum(amount) FILTER (date_day - order_date BETWEEN 0 AND 6), 0) AS revenue_7d,
         coalesce(sum(amount) FILTER (date_day - order_date BETWEEN 0 AND 27), 0) AS revenue_28d,
-        coalesce(sum(amount) FILTER (order_date BETWEEN date_trunc('month', date_day) AND date_day), 0) AS month_to_date,
+        coalesce(sum(amount) FILTER (date_day - order_date BETWEEN 0 AND day(date_day) - 1), 0) AS month_to_date,
         sum(amount) FILTER (date_day - order_date BETWEEN 7 AND 13) AS week_before
     FROM (
         SELECT *, unnest(generate_series(DATE '2026-04-04', DATE '2026-09-30', INTERVAL 1 DAY))::DATE AS date_day

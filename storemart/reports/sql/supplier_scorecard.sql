@@ -10,7 +10,10 @@ SELECT
     count(*) FILTER (days > lead_time_days) AS late_orders
 FROM raw_suppliers
 LEFT JOIN (
-    SELECT DISTINCT *, received_at::DATE - ordered_at::DATE AS days, received_qty IS NOT NULL AND ordered_qty > 0 AS fillable
+    SELECT DISTINCT
+        *,
+        received_at::DATE - ordered_at::DATE AS days,
+        received_qty IS NOT NULL AND ordered_qty > 0 AS fillable
     FROM raw_supplier_orders
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY supplier_order_id)
 ) USING (supplier_id)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,12 +29,28 @@ SESSION_SETTINGS = {
 CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("storemart").config(map=SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("storemart").config(map=SESSION_SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared one that the cluster sets in `spark.checkpoint.dir`."""
     context = spark.sparkContext

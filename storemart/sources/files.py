@@ -19,6 +19,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob pattern, if any does."""
+        matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._hadoop_path(self._path, name))

@@ -149,7 +149,8 @@ def retyped_columns(df: DataFrame, table: str) -> dict[str, str]:
     missing = [name for name in SOURCES[table].names if name not in found]
     if missing:
         raise SchemaError(f"{table} lacks the declared column(s) {', '.join(missing)}")
-    return {field.name: found[field.name] for field in SOURCES[table] if found[field.name] != field.dataType.simpleString()}
+    declared = {field.name: field.dataType.simpleString() for field in SOURCES[table]}
+    return {name: found[name] for name in declared if found[name] != declared[name]}
 
 
 def require_declared_schema(df: DataFrame, table: str) -> None:

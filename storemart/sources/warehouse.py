@@ -29,6 +29,8 @@ from storemart.sources.files import Folder
 # What Spark calls the partition of rows without a date.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSION_FILES = "*.json"
+
 
 class MissingTableError(LookupError):
     """No version of the table has been published."""
@@ -59,17 +61,17 @@ class Warehouse:
 
     def current(self, table: str) -> Version | None:
         """The version that readers see, if there is one."""
-        files = self._version_files(table)
-        return Version(**json.loads(self._versions(table).read_text(files[-1]))) if files else None
+        versions = self._versions(table)
+        latest = versions.last_name(_VERSION_FILES)
+        return Version(**json.loads(versions.read_text(latest))) if latest else None
 
     def exists(self, table: str) -> bool:
         """Whether the table has been published."""
-        return bool(self._version_files(table))
+        return self._versions(table).last_name(_VERSION_FILES) is not None
 
     def published(self, tables: Iterable[str]) -> list[str]:
         """Those of `tables` that have been published."""
-        root = Folder(self.spark, self.root)
-        return [table for table in tables if root.holds(table) and self.exists(table)]
+        return [table for table in tables if self.exists(table)]
 
     def read(self, table: str, days: Collection[date | None] | None = None) -> DataFrame:
         """The published table, or only some days of it."""
@@ -126,29 +128,22 @@ class Warehouse:
         days: Collection[date | None],
         cluster_by: Sequence[str] = (),
     ) -> Version:
-        """Draft a version in which `days` hold exactly their rows of `df` and all other days stay as they are.
-
-        A table that was not yet stored by this date column is rewritten that way once.
-        """
-        replaced = on_days(partition_by, days)
-        rows = df.where(replaced)
+        """Draft a version in which `days` hold exactly their rows of `df` and all other days stay as they are."""
         old = self.current(table)
-        if old is None:
-            return self.draft(table, rows, partition_by, cluster_by)
-        if old.partition_by != partition_by:
-            return self.draft(table, self.open(old).where(~replaced).unionByName(rows), partition_by, cluster_by)
-        if StructType.fromJson(old.schema).simpleString() != df.schema.simpleString():
+        if old and old.partition_by != partition_by:
+            raise ValueError(f"{table} is not stored by {partition_by}; rebuild it in full.")
+        if old and StructType.fromJson(old.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"The columns of {table} have changed; rebuild it in full.")
-        new = self.draft(table, rows, partition_by, cluster_by)
-        kept = set(old.folders) - set(old.folders_of(days))
+        new = self.draft(table, df.where(on_days(partition_by, days)), partition_by, cluster_by)
+        kept = set(old.folders) - set(old.folders_of(days)) if old else set()
         return replace(new, folders=sorted(kept) + new.folders)
 
     def publish(self, version: Version, **notes: str) -> None:
         """Make a draft the table that readers see, in one step."""
-        files = self._version_files(version.table)
-        number = int(files[-1].removesuffix(".json")) + 1 if files else 1
-        content = json.dumps(asdict(replace(version, notes=notes)))
-        self._versions(version.table).create_text(f"{number:010d}.json", content)
+        versions = self._versions(version.table)
+        latest = versions.last_name(_VERSION_FILES)
+        number = int(latest.removesuffix(".json")) + 1 if latest else 1
+        versions.create_text(f"{number:010d}.json", json.dumps(asdict(replace(version, notes=notes))))
 
     def replace(
         self, table: str, df: DataFrame, partition_by: str | None = None, cluster_by: Sequence[str] = ()
@@ -170,6 +165,3 @@ class Warehouse:
 
     def _versions(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{table}/versions")
-
-    def _version_files(self, table: str) -> list[str]:
-        return [name for name in self._versions(table).names() if name.endswith(".json")]

@@ -1,38 +1,32 @@
 """Starting a stream so that it can be stopped and resumed without losing or doubling rows."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storemart.session import materialize
+from storemart.session import materialize, settings
 from storemart.sources.warehouse import Warehouse
 
+# Session setting: the number of state partitions, which is fixed at a stream's first start. Batch queries
+# coalesce surplus shuffle partitions and streams cannot, so the default is one per core instead.
+STATE_PARTITIONS_SETTING = "spark.storemart.statePartitions"
+
 # State never expires, so it is kept on the executors' disks rather than on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping a row count would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that a stream copies as it starts, unless the session has its own.
-
-    State partitions are fixed for a stream's life and never coalesced, so the default is one per core.
-    """
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream copies from the session as it starts. The session's own choice of store wins."""
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    store = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    return store | {"spark.sql.shuffle.partitions": partitions}
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
@@ -41,12 +35,16 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str
     With `every`, such as "1 minute", it runs until it is stopped. Without, it takes in what has arrived and ends.
     """
     writer = writer.option("checkpointLocation", f"{warehouse.root}/{table}/checkpoint")
-    with _stream_defaults(warehouse.spark):
+    with settings(warehouse.spark, _state_settings(warehouse.spark)):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_upserts(
-    changes: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Warehouse, DataFrame], None], every: str | None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    apply: Callable[[Warehouse, DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
     """Call `apply` with each micro-batch of `changes`. It must bear being given a batch again after a stop."""
 

@@ -28,7 +28,13 @@ def clean_shop() -> dict[str, list[dict]]:
             {"product_id": "P1", "category": "Dairy", "unit_cost": "6.00", "unit_price": "10.00", "supplier_id": "S1"}
         ],
         "raw_customers": [
-            {"customer_id": "C1", "first_name": "Amani", "email": "amani@mail.test", "phone": "0700000001", "segment": "new"}
+            {
+                "customer_id": "C1",
+                "first_name": "Amani",
+                "email": "amani@mail.test",
+                "phone": "0700000001",
+                "segment": "new",
+            }
         ],
         "raw_orders": [
             {
@@ -55,7 +61,9 @@ def clean_shop() -> dict[str, list[dict]]:
             }
             for n in days
         ],
-        "raw_payments": [{"payment_id": f"Y{n}", "order_id": f"O{n}", "amount": "20.00", "status": "paid"} for n in days],
+        "raw_payments": [
+            {"payment_id": f"Y{n}", "order_id": f"O{n}", "amount": "20.00", "status": "paid"} for n in days
+        ],
         "raw_deliveries": [
             {
                 "delivery_id": f"D{n}",
@@ -113,7 +121,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
 
     def tab(name: str, top: list, count: int, *pools: Sequence) -> list[dict]:
         grid = [list(draw(dict(enumerate(pools))).values())[: rng.choice([3, 5, 5, 5, 6, 7])] for _ in range(count)]
-        return tab_rows(name, [*top, *grid, top[-1], ["", " ", " "], *grid[:3]])
+        return tab_rows(name, [*top, *grid, top[-1], ["", " ", "\xa0"], *grid[:3]])
 
     edges = ["03-08", "03-31", "04-04", "07-02", "07-03", "08-31", "09-01", "09-02", "09-03", "09-16", "09-17"]
     days = [date.fromisoformat(f"2026-{day}") for day in [*edges, "09-23", "09-24", "09-30", "10-01", "10-02"]]
@@ -121,20 +129,23 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
     offsets = [timedelta(seconds=seconds) for seconds in (0, 30, 899.5, 900, 3600, 3600.5, 9000, 12600, 86399)]
     times = [datetime.combine(day, datetime.min.time()) + offset for day in days for offset in offsets]
     one_morning = times[: len(offsets)]
-    arrivals = ["05-01T00:00", "07-31T23:59:59", "08-01T00:00", "08-20T10:05", "09-01T00:00", "09-15T00:00", "09-30T21:00"]
+    arrivals = "05-01T00:00 07-31T23:59:59 08-01T00:00 08-20T10:05 09-01T00:00 09-15T00:00 09-30T21:00".split()
     loads = [datetime.fromisoformat(f"2026-{moment}") for moment in arrivals]
     money = ["0.00", "10.00", "10.01", "10.02", "20.00", "-15.50", "999999.99"]
     counts = [-1, 0, 0, 1, 2, 7, 40]
     suppliers, products, customers, orders = ids("S", 6), ids("P", 16), ids("C", 40), ids("O", 90)
     warehouses, zones = ["W1", "W1", "W2", "w1 "], ["ZN001", "ZN001", "Z002", "zn001", "ZN003", "AZN1", "ZN999"]
     texts = ["Plain", "plain", "", " padded ", 'says "hi", twice', "back\\slash", "two\nlines", "Crème 🌿", "x" * 5000]
-    zone_names = ["hill view", "HILL VIEW\t", "south-b", "king's park", "Sũfélé", "Sufele", "Hil Veiw", "ab", "", " a/b"]
+    zone_names = [
+        *["hill view", "HILL VIEW\t", "south-b", "king's park"],
+        *["Sũfélé", "Sufele", "Hil Veiw", "ab", "", " a/b"],
+    ]
     typed_dates = [
         *["2026-09-01", " 2026-09-01 08:00", "01/09/2026", "1/9/2026", "31/02/2026", "2026-13-01", "0000-01-01"],
         *["Sep 1", "SEPTEMBER 02", "Sept 1", "feb 29", "May  3", "01-09-26", "01-02-69", "tbc", "", "02/09/2026\n"],
     ]
     phones = [
-        *["0700 000 001", "+254700000001", "700000002", " +254 (100) 000-003", "+2540700000001", "800000004"],
+        *["0700 000 001", "+254700000001", "700000002", "\xa0+254 (100) 000-003", "+2540700000001", "800000004"],
         *["254700000005", "0700000006", "07000", "no phone", ""],
     ]
     return {
@@ -233,7 +244,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
             "ops_zone_master",
             ZONE_TOP,
             24,
-            ["Z001", " Z001", "z001", "Z002", "Z003 ", "Z004", "", "zone id"],
+            ["Z001", " Z001", "z001", "Z002", "Z003\xa0", "Z004", "", "zone id"],
             zone_names,
             ["NBO", "nairobi ", "kia", "KBU", "tosi-marefu", ""],
             ["North", " south ", ""],
@@ -258,7 +269,10 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
             ["QAA 001A", "qaa-001 a", "QBB002B", "QÉC 3", "--", "", "vehicle reg", *ids("QD", 9)],
             ["old canter, replaces HIACE", "NPR truck", "nv200", " Probox", "carry", "bike", ""],
             typed_dates,
-            ["KES 15,000", "15K", "1.5k ", "-200", "Ksh. 15,000", "1.2.3", "n/a", ".", "7.", "0.005", "1.0000049K", "9" * 17, ""],
+            [
+                *["KES 15,000", "15K", "1.5k ", "-200", "Ksh. 15,000", "1.2.3", "n/a"],
+                *[".", "7.", "0.005", "1.0000049K", "9" * 17, ""],
+            ],
             texts,
             texts,
         ),

@@ -103,22 +103,6 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
     return len(expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final one if the DataFrame has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -7,7 +7,7 @@ import pytest
 from storemart import crosscheck
 from storemart.models.catalog import MARTS, Tables
 from storemart.plans import gates, jobs, quarantine
-from storemart.plans.build import in_layers
+from storemart.plans.build import in_layers, is_stored_by_date
 from storemart.plans.daily import FAILED_CHECKS, RUN_LOG
 from storemart.reports import queries as reports
 from storemart.sources.exports import LoadError, export_name, write_csv
@@ -135,6 +135,15 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, clean_dir, wareho
     assert warehouse.read("fct_orders", [DAY_1]).inputFiles() == untouched
 
 
+def test_a_backfill_stores_a_fact_by_date_and_later_builds_keep_it_so(spark, messy_dir, warehouse):
+    jobs.build_marts(spark, messy_dir, warehouse.root, ["fct_deliveries"])
+    assert not is_stored_by_date(warehouse, "fct_deliveries")
+    stored = jobs.backfill_fact(spark, messy_dir, warehouse.root, DAY_1, DAY_2, "fct_deliveries")
+    assert_matches_sql(stored.drop("delivered_date"), messy_dir, crosscheck.sql("fct_deliveries"))
+    jobs.build_marts(spark, messy_dir, warehouse.root, ["fct_deliveries"])
+    assert is_stored_by_date(warehouse, "fct_deliveries")
+
+
 def test_a_backwards_range_is_rejected_before_anything_is_written(spark, clean_dir, tmp_path):
     with pytest.raises(ValueError, match="must not be after"):
         jobs.backfill_fact(spark, clean_dir, str(tmp_path), DAY_2, DAY_1)

@@ -30,7 +30,8 @@ def test_a_backfill_takes_its_range_from_the_options(clean_dir, warehouse):
 def test_a_result_can_be_written_for_a_given_clock(spark, clean_dir, tmp_path):
     output = str(tmp_path / "health")
     assert main(["mart_health", "--data-dir", clean_dir, "--as-of", "2026-10-05T06:00", "--output", output]) == 0
-    assert rows_of(spark.read.parquet(output), "checked_at", "metric_freshness_lag_days") == [(datetime(2026, 10, 5, 6), 5)]
+    health = spark.read.parquet(output)
+    assert rows_of(health, "checked_at", "metric_freshness_lag_days") == [(datetime(2026, 10, 5, 6), 5)]
 
 
 @pytest.mark.parametrize("command", ["raw_quality_scan", "check_over_receipt"])

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from storemart.plans import jobs
-from storemart.session import small_frame
+from storemart.session import settings, small_frame
 from storemart.sources.exports import LoadError, control_totals, load_csv, load_exports, write_csv
 from storemart.sources.schemas import EXPORTS, SchemaError, conform, require_values_fit
-from tests.support import rows_of, settings, source
+from tests.support import rows_of, source
 
 SUPPLIERS = "supplier_id,supplier_name,lead_time_days,payment_terms,country\n"
 PAYMENTS = "payment_id,order_id,method,amount,status,paid_at,loaded_at\n"
@@ -18,7 +18,8 @@ PRODUCTS = ",".join(EXPORTS["raw_products"].names) + "\n"
 
 AWKWARD_TEXTS = [
     *["a,b", 'say "hi"', '"', '""', '"quoted"', "back\\slash", "ends\\", '\\"', "#comment", "null", "NaN", "007"],
-    *[" padded ", " ", "\t", "two\nlines", "\n", "cr\rlf\r\nend", "\r", "Crème 🌿", "﻿mark", "a\x00b", "x" * 70_000],
+    *[" padded ", " ", "\t", "two\nlines", "\n", "cr\rlf\r\nend", "\r"],
+    *["Crème 🌿", "\ufeffmark", "a\x00b", "x" * 70_000],
 ]
 
 
@@ -27,7 +28,8 @@ def test_every_text_survives_the_round_trip_and_empty_text_becomes_null(spark, t
     table = small_frame(spark, rows, "first string, number bigint, last string")
     write_csv(table, str(tmp_path / "t.csv"))
     loaded = load_csv(spark, str(tmp_path / "t.csv"), table.schema)
-    assert rows_of(loaded, "number", "first", "last") == [(number, text or None, text or None) for text, number, _ in rows]
+    expected = [(number, text or None, text or None) for text, number, _ in rows]
+    assert rows_of(loaded, "number", "first", "last") == expected
 
 
 def test_typed_values_survive_the_round_trip(spark, tmp_path):
@@ -72,8 +74,9 @@ def test_a_load_replaces_tables_and_keeps_those_whose_file_is_missing(warehouse,
     for name in ("monday", "tuesday"):
         (tmp_path / name).mkdir()
     (tmp_path / "monday/suppliers.csv").write_text(SUPPLIERS + "S1,Old,1,,\n")
-    (tmp_path / "monday/payments.csv").write_text(PAYMENTS + "Y1,O1,card,5,paid,2026-09-01 10:00:00,2026-09-01T11:00:00\n")
-    (tmp_path / "tuesday/suppliers.csv").write_bytes(("﻿" + SUPPLIERS + "S2,New,2,,\n" * 2).replace("\n", "\r\n").encode())
+    payment = "Y1,O1,card,5,paid,2026-09-01 10:00:00,2026-09-01T11:00:00\n"
+    (tmp_path / "monday/payments.csv").write_text(PAYMENTS + payment)
+    (tmp_path / "tuesday/suppliers.csv").write_text(SUPPLIERS + "S2,New,2,,\n" * 2, "utf-8-sig", newline="\r\n")
 
     assert load_exports(warehouse, str(tmp_path / "monday")) == ["raw_suppliers", "raw_payments"]
     for _ in range(2):

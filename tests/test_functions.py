@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +75,13 @@ def test_text_styles(apply, style, expected):
     assert apply(lambda cell: text.normalize_text(cell, style), expected) == expected
 
 
+def test_exactly_the_unicode_white_space_is_trimmed(apply):
+    characters = [chr(code) for code in [*range(1, 0x3001), 0xFEFF]]
+    trimmed = apply(lambda cell: text.trim_space(cell) == "", characters)
+    assert trimmed == apply(lambda cell: cell.rlike(text.SPACE), characters)
+    assert trimmed["\xa0"] and not trimmed["\u200b"]
+
+
 def test_aliases_ignore_case_and_fall_back(apply):
     counties = {"NBO": "Nairobi", "kia": "Kiambu", "machakos": "Machakos", None: None}
     assert apply(lambda cell: text.canonicalize(cell, staging.COUNTY_ALIASES, text.title_case), counties) == counties
@@ -102,7 +110,8 @@ def test_minutes_truncate_and_seconds_round_down_even_in_a_daylight_saving_gap(a
     expected = {start + timedelta(seconds=seconds): result for seconds, result in cases.items()}
 
     def both(end):
-        return F.struct(dates.minutes_between(dates.instant(start), end), dates.seconds_between(dates.instant(start), end))
+        since = dates.instant(start)
+        return F.struct(dates.minutes_between(since, end), dates.seconds_between(since, end))
 
     assert apply(both, expected, "timestamp_ntz") == expected
 
@@ -110,7 +119,7 @@ def test_minutes_truncate_and_seconds_round_down_even_in_a_daylight_saving_gap(a
 def test_on_days_is_never_null(apply):
     days = [MARCH_5, date(2026, 3, 6), None]
     for listed in ([], [MARCH_5], [None], days):
-        assert apply(lambda day, listed=listed: dates.on_days(day, listed), days, "date") == {d: d in listed for d in days}
+        assert apply(partial(dates.on_days, days=listed), days, "date") == {day: day in listed for day in days}
 
 
 def test_latest_non_null_skips_nulls_and_ranks_undated_values_last(spark):

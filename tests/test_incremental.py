@@ -72,7 +72,7 @@ def test_stock_batches_may_come_twice_and_out_of_order(spark, messy_dir, warehou
 def test_a_late_snapshot_repairs_the_next_and_leaves_older_history_untouched(spark, warehouse):
     def merge(quantities: dict[str, int]) -> None:
         series = {"product_id": "P1", "warehouse_id": "W1"}
-        rows = [series | {"snapshot_date": f"2026-{day}", "qty_on_hand": quantity} for day, quantity in quantities.items()]
+        rows = [series | {"snapshot_date": f"2026-{day}", "qty_on_hand": units} for day, units in quantities.items()]
         incremental.merge_stock_batch(warehouse, source(spark, "raw_inventory_snapshots", *rows))
 
     merge({"01-15": 1, "03-15": 10, "07-15": 100, "09-15": 1000})

@@ -48,7 +48,8 @@ def test_late_deliveries_are_ranked_well_and_beat_the_base_rate(spark, sample_di
 def test_a_probability_does_not_depend_on_how_the_trip_ended(spark, messy_dir):
     trips = Tables.from_folder(spark, messy_dir)["latest_deliveries"]
     instant_arrival = F.when(F.to_date("dispatch_at") >= TRAINING_CUTOFF, F.col("dispatch_at"))
-    altered = trips.dropna(subset="delivered_at").withColumn("delivered_at", F.coalesce(instant_arrival, "delivered_at"))
+    arrived = trips.dropna(subset="delivered_at")
+    altered = arrived.withColumn("delivered_at", F.coalesce(instant_arrival, "delivered_at"))
     before, after = (
         dict(rows_of(late_probabilities(rows, TRAINING_CUTOFF), "delivery_id", "late_probability"))
         for rows in (trips, altered)
@@ -144,7 +145,8 @@ def test_recommendations_are_new_complete_and_keep_up_with_the_best_sellers(spar
 def test_a_companion_of_a_bought_product_outranks_a_more_popular_stranger(spark):
     baskets = [["tea", "milk"]] * 6 + [["soap"]] * 8 + [["rice"]] * 7 + [["tea"]]
     sale = {"order_status": "delivered", "order_date": "2026-06-01"}
-    orders = source(spark, "raw_orders", *[sale | {"order_id": str(n), "customer_id": str(n)} for n in range(len(baskets))])
+    sales = [sale | {"order_id": str(n), "customer_id": str(n)} for n in range(len(baskets))]
+    orders = source(spark, "raw_orders", *sales)
     rows = [{"order_id": str(n), "product_id": product} for n, basket in enumerate(baskets) for product in basket]
     picks = recommend(orders, source(spark, "raw_order_items", *rows), TRAINING_CUTOFF)
     tea_drinker = picks.where(picks.customer_id == str(len(baskets) - 1))
@@ -153,7 +155,12 @@ def test_a_companion_of_a_bought_product_outranks_a_more_popular_stranger(spark)
 
 @pytest.mark.parametrize(
     "query",
-    [queries.predict_late_deliveries, queries.forecast_product_demand, queries.cluster_customers, queries.recommend_products],
+    [
+        queries.predict_late_deliveries,
+        queries.forecast_product_demand,
+        queries.cluster_customers,
+        queries.recommend_products,
+    ],
 )
 def test_no_data_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

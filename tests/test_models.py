@@ -53,14 +53,16 @@ def test_thirty_seconds_late_is_late_by_zero_minutes(spark):
 
 
 def test_stock_changes_against_the_previous_snapshot_whatever_the_gap(spark):
-    counts = [count(date(2026, 9, day), "W1", quantity) for day, quantity in {1: 10, 2: 7, 20: 7, 21: 0, 22: None}.items()]
+    quantities = {1: 10, 2: 7, 20: 7, 21: 0, 22: None}
+    counts = [count(date(2026, 9, day), "W1", quantity) for day, quantity in quantities.items()]
     movements = facts.inventory_movements(source(spark, "raw_inventory_snapshots", *counts))
     found = [row[1:] for row in rows_of(movements, "snapshot_date", "qty_change_day", "stockout_flag")]
     assert found == [(None, False), (-3, False), (0, False), (-7, True), (None, False)]
 
 
 def test_lead_days_count_calendar_dates(spark):
-    overnight = {"ordered_at": "2026-09-01T23:59", "received_at": "2026-09-02T00:01", "ordered_qty": 100, "received_qty": 90}
+    times = {"ordered_at": "2026-09-01T23:59", "received_at": "2026-09-02T00:01"}
+    overnight = times | {"ordered_qty": 100, "received_qty": 90}
     orders = source(spark, "raw_supplier_orders", overnight, {"ordered_qty": 0, "received_qty": 5})
     assert rows_of(facts.supplier_lead_times(orders), "actual_lead_days", "fill_rate") == [(1, 0.9), (None, None)]
 
@@ -76,7 +78,8 @@ def test_a_vehicle_keeps_its_last_recorded_cost(spark):
 def test_the_date_dimension_agrees_with_the_calendar(spark):
     days = map(date.fromordinal, range(date(2025, 1, 1).toordinal(), date(2028, 1, 1).toordinal()))
     assert rows_of(dimensions.dim_dates(spark)) == [
-        (d, d.year, (d.month + 2) // 3, d.month, int(f"{d:%U}"), d.day, f"{d:%A}", f"{d:%B}", d.weekday() >= 5) for d in days
+        (d, d.year, (d.month + 2) // 3, d.month, int(f"{d:%U}"), d.day, f"{d:%A}", f"{d:%B}", d.weekday() >= 5)
+        for d in days
     ]
 
 
@@ -92,7 +95,8 @@ def daily(spark):
         {"delivery_status": "delivered"},
     )
     later = date(2026, 10, 1)
-    stock = source(spark, "raw_inventory_snapshots", count(later, "W1", 0), count(later, "W2", -1), count(None, "W1", 0))
+    counts = [count(later, "W1", 0), count(later, "W2", -1), count(None, "W1", 0)]
+    stock = source(spark, "raw_inventory_snapshots", *counts)
     orders = facts.order_totals(source(spark, "raw_orders"), source(spark, "raw_order_items"))
     return metrics.metrics_daily(orders, facts.delivery_times(deliveries), facts.stock_levels(stock))
 
@@ -107,7 +111,8 @@ def test_a_day_with_only_stock_has_zero_sums_and_no_ratios(daily):
 
 
 def test_each_series_keeps_its_own_undated_row(daily):
-    assert rows_of(daily.where(daily.metric_date.isNull()), "deliveries_delivered", "stockout_products") == [(0, 1), (1, 0)]
+    undated = daily.where(daily.metric_date.isNull())
+    assert rows_of(undated, "deliveries_delivered", "stockout_products") == [(0, 1), (1, 0)]
 
 
 def test_the_dashboard_averages_days_while_the_weekly_rate_divides_sums(daily):
@@ -124,7 +129,8 @@ def test_no_fact_or_published_view_holds_personal_data(spark, clean_dir):
 
 def test_masked_customers_are_offered_under_their_own_name(spark, clean_dir):
     assert queries.masked_customers(spark, clean_dir).dtypes == queries.dim_customers(spark, clean_dir).dtypes
-    assert rows_of(spark.table("masked_customers")) == [("C1", "A***", None, "a***@***", "***01", None, None, None, "new")]
+    (customer,) = rows_of(spark.table("masked_customers"))
+    assert customer == ("C1", "A***", None, "a***@***", "***01", None, None, None, "new")
 
 
 def test_a_model_depends_on_everything_behind_it():

@@ -18,8 +18,8 @@ from storemart.operators.pairs import frequent_pairs
 from storemart.operators.ranking import rank_with_running_share
 from storemart.operators.series import Series
 from storemart.operators.skew import HOT_ROWS_SETTING
-from storemart.session import materialize, small_frame
-from tests.support import edit_distance, plan_of, rows_of, settings
+from storemart.session import materialize, settings, small_frame
+from tests.support import edit_distance, plan_of, rows_of
 
 MANY_PIECES = {HOT_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -67,7 +67,8 @@ def test_attach_lets_spark_split_a_hot_key_that_a_plain_join_cannot(spark):
 def test_salting_changes_no_row_whichever_side_is_hot(spark, how):
     def table(value: str, hot_keys: list) -> DataFrame:
         keys = [*hot_keys * 120, "left", "right", f"only {value}", *map(str, range(20))]
-        return small_frame(spark, [(key, n % 7) for n, key in enumerate(keys)], f"key string, {value} int").repartition(5)
+        rows = [(key, n % 7) for n, key in enumerate(keys)]
+        return small_frame(spark, rows, f"key string, {value} int").repartition(5)
 
     left, right = table("a", ["left", "both", "orphan", None]), table("b", ["right", "both", None])
     with settings(spark, MANY_PIECES):
@@ -92,7 +93,8 @@ def test_rows_with_keys_ignores_repeats_nulls_and_an_empty_wish(spark):
 
 def test_the_last_state_is_strictly_earlier_however_old(spark):
     day = [date(2026, 1, 1) + timedelta(days=offset) for offset in range(400)]
-    states = small_frame(spark, [("a", day[1], 5), ("a", day[3], None), ("b", None, 1)], "key string, at date, value int")
+    known = [("a", day[1], 5), ("a", day[3], None), ("b", None, 1)]
+    states = small_frame(spark, known, "key string, at date, value int")
     asked = [("a", day[n]) for n in (0, 1, 2, 2, 3, 399)] + [("b", day[5]), ("a", None), (None, day[5])]
     events = small_frame(spark, asked, "key string, day date")
     in_force = states_in_force(states, ["key"], "at", events.select("day"), keep=F.lit(True))
@@ -108,7 +110,8 @@ def test_a_hot_series_is_cut_into_pieces_with_the_same_result(spark, descending)
     rng = random.Random(3)
     values = {step: rng.choice([None, 1, 2, 3]) for step in [None, *range(120)]}
     steps = [*values, *[7] * 60]
-    rows = [(rng.choice(["hot", "hot", None, f"k{n % 30}"]), step := rng.choice(steps), values[step]) for n in range(900)]
+    drawn = [(rng.choice(["hot", "hot", None, f"k{n % 30}"]), rng.choice(steps)) for n in range(900)]
+    rows = [(key, step, values[step]) for key, step in drawn]
 
     expected = Counter()
     for key in {row[0] for row in rows}:
@@ -139,7 +142,8 @@ def test_global_ranks_and_running_shares_span_pieces(spark):
     ordered = sorted(rows, key=lambda row: (-row[1], row[0]))
     reached = list(accumulate(value for _, value in ordered))
     with settings(spark, MANY_PIECES):
-        ranked = rank_with_running_share(small_frame(spark, rows, "id string, value int"), "value", "id", "rank", "share")
+        table = small_frame(spark, rows, "id string, value int")
+        ranked = rank_with_running_share(table, "value", "id", "rank", "share")
         found = rows_of(ranked, "rank", "id", "share")
     assert found == [(n + 1, row[0], reached[n] / reached[-1]) for n, row in enumerate(ordered)]
 
@@ -182,7 +186,8 @@ def test_close_matches_finds_exactly_the_pairs_within_the_distance(spark, max_di
 @pytest.mark.parametrize(("min_baskets", "ordinary_size"), [(5, 100), (5, 6), (3, 2), (1, 6)])
 def test_pair_counts_are_exact_whatever_counts_as_oversized(spark, min_baskets, ordinary_size):
     rng = random.Random(11)
-    baskets = [rng.sample(range(40), size) for size in [40, 40, 35, 20, 20, 12, 9, 7, 7, *rng.choices(range(1, 7), k=90)]]
+    sizes = [40, 40, 35, 20, 20, 12, 9, 7, 7, *rng.choices(range(1, 7), k=90)]
+    baskets = [rng.sample(range(40), size) for size in sizes]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     members = [(number, item) for number, items in enumerate(baskets) for item in items]
     found = frequent_pairs(small_frame(spark, members, "basket int, item int"), min_baskets, ordinary_size)

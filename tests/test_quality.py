@@ -26,7 +26,9 @@ def test_a_warning_does_not_fail_the_scan_but_a_failure_does(spark, clean_dir, m
     assert scan.verdict(queries.raw_quality_scan(spark, messy_dir).collect()) == "fail"
 
 
-@pytest.mark.parametrize(("rows", "status"), [(0, "warn"), (99, "warn"), (100, "pass"), (10_000, "pass"), (10_001, "warn")])
+@pytest.mark.parametrize(
+    ("rows", "status"), [(0, "warn"), (99, "warn"), (100, "pass"), (10_000, "pass"), (10_001, "warn")]
+)
 def test_the_row_count_band_includes_its_bounds(spark, rows, status):
     tables = Tables(spark, lambda _: spark.range(rows))
     assert scan.scan(tables, [scan.scan_row_count("raw_orders", 100, 10_000)]).first().status == status
@@ -91,7 +93,8 @@ def test_the_costliest_jobs_are_recent_queries_with_a_known_cost(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 def test_zone_suggestions_are_those_of_comparing_every_pair(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    zones = fetch(data_dir, crosscheck.expand("SELECT zone_id, zone_name FROM {{dim_delivery_zones}} WHERE zone_name > ''"))
+    named = "SELECT zone_id, zone_name FROM {{dim_delivery_zones}} WHERE zone_name > ''"
+    zones = fetch(data_dir, crosscheck.expand(named))
     unknown = "SELECT zone_raw, count(*) FROM {{stg_ops_driver_roster}} WHERE zone_unknown_flag GROUP BY ALL"
     expected = []
     for typed, rows in fetch(data_dir, crosscheck.expand(unknown)):

@@ -7,7 +7,8 @@ import pytest
 from storemart import crosscheck
 from storemart.cli import COMMANDS
 from storemart.operators.skew import HOT_ROWS_SETTING
-from tests.support import assert_matches_sql, settings
+from storemart.session import settings
+from tests.support import assert_matches_sql
 
 CHECKED = [name for name in COMMANDS if name in crosscheck.SQL_FILES]
 

@@ -70,4 +70,5 @@ def test_a_suite_scans_a_table_once_for_all_its_column_checks(cluster, clean_dir
 def test_a_date_filter_prunes_the_partitions_of_a_stored_fact(spark, clean_dir, warehouse):
     jobs.build_marts(spark, clean_dir, warehouse.root, ["fct_orders"], by_date=True)
     orders = warehouse.read("fct_orders")
-    assert re.search(r"PartitionFilters: \[.*= 2026-09-30", plan_of(orders.where(orders.order_date == date(2026, 9, 30))))
+    one_day = orders.where(orders.order_date == date(2026, 9, 30))
+    assert re.search(r"PartitionFilters: \[.*= 2026-09-30", plan_of(one_day))

@@ -55,7 +55,8 @@ def test_a_running_stream_works_off_a_backlog_in_bounded_batches(spark, warehous
     finally:
         query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == ARRIVALS
-    assert_matches_sql(deliveries.CURRENT_DELIVERIES.read(warehouse), str(tmp_path), crosscheck.sql("latest_deliveries"))
+    current = deliveries.CURRENT_DELIVERIES.read(warehouse)
+    assert_matches_sql(current, str(tmp_path), crosscheck.sql("latest_deliveries"))
 
 
 def test_an_order_that_moves_or_is_returned_leaves_its_day(spark, warehouse, tmp_path):
@@ -64,7 +65,8 @@ def test_an_order_that_moves_or_is_returned_leaves_its_day(spark, warehouse, tmp
     for arrival, (day, status) in enumerate(states):
         order = {"order_id": "O1", "order_date": day, "order_status": status, "loaded_at": f"2026-08-0{arrival + 1}"}
         land(tmp_path, "raw_orders", arrival, [order])
-        months.append([row.order_date.month for row in jobs.stream_order_metrics(spark, str(tmp_path), warehouse.root).collect()])
+        days = jobs.stream_order_metrics(spark, str(tmp_path), warehouse.root).collect()
+        months.append([row.order_date.month for row in days])
     assert months == [[6], [7], []]
 
 

@@ -47,9 +47,8 @@ def test_only_superseded_folders_are_listed_as_unused(spark, warehouse):
     assert all(unused in path for path in old.inputFiles())
 
 
-@pytest.mark.parametrize("partition_by", ["day", None])
-def test_replacing_days_keeps_the_others_and_clears_those_without_rows(spark, warehouse, partition_by):
-    warehouse.replace("t", dated(spark, ("a", JAN, 1), ("b", FEB, 1), ("c", MAR, 1), ("d", None, 1)), partition_by)
+def test_replacing_days_keeps_the_others_and_clears_those_without_rows(spark, warehouse):
+    warehouse.replace("t", dated(spark, ("a", JAN, 1), ("b", FEB, 1), ("c", MAR, 1), ("d", None, 1)), "day")
     warehouse.publish(warehouse.draft_days("t", dated(spark, ("e", FEB, 2), ("ignored", JAN, 2)), "day", [FEB, MAR]))
     assert rows_of(warehouse.read("t")) == [("a", JAN, 1), ("d", None, 1), ("e", FEB, 2)]
     assert rows_of(warehouse.read("t", [None])) == [("d", None, 1)]
