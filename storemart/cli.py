@@ -61,7 +61,6 @@ OPTIONS = {
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch at this interval, such as '1 minute'"},
     "by_date": _SWITCH | {"help": "partition the order, line and delivery facts by day"},
     "resume": _SWITCH | {"help": "carry on where an interrupted run of this day stopped (default)"},
-    "multiline": _SWITCH | {"help": "allow line breaks in values (default); without, large files are split"},
 }
 
 

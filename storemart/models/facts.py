@@ -37,17 +37,23 @@ def line_cost() -> Column:
     return (F.col("quantity") * F.col("unit_cost")).cast(MONEY_TOTAL)
 
 
-def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order row with the count, units, value, cost and margin of its lines; zeros if it has none."""
+def order_totals(orders: DataFrame, lines: DataFrame, unique_orders: bool = False) -> DataFrame:
+    """Each order row with the count, units, value, cost and margin of its lines; zeros if it has none.
+
+    Pass `unique_orders` if `orders` has one row per id, which spares the search for a hot one.
+    """
     sums = lines.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("line_total").alias("items_subtotal"),
         F.sum(line_cost()).alias("items_cost"),
     )
+    if unique_orders:
+        joined = orders.join(sums, "order_id", "left")
+    else:
+        joined = salted_join(orders, sums, "order_id", "left", unique_right=True)
     return (
-        salted_join(orders, sums, "order_id", "left", unique_right=True)
-        .withColumns({name: or_zero(name) for name in ("item_count", "total_quantity")})
+        joined.withColumns({name: or_zero(name) for name in ("item_count", "total_quantity")})
         .withColumns({name: money_or_zero(name) for name in ("items_subtotal", "items_cost")})
         .withColumn("gross_margin", F.col("items_subtotal") - F.col("items_cost"))
     )

@@ -48,7 +48,8 @@ def merge_order_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> Non
     orders, lines = batch.rows_so_far(tables["raw_orders"]), batch.rows_so_far(tables["raw_order_items"])
     if batch.start:
         orders, lines = _rows_of_touched_orders(orders, lines, batch)
-    changes = order_totals(latest_rows(orders, "order_id").drop("loaded_at"), latest_rows(lines, "order_item_id"))
+    headers = latest_rows(orders, "order_id").drop("loaded_at")
+    changes = order_totals(headers, latest_rows(lines, "order_item_id"), unique_orders=True)
     CURRENT_ORDERS.upsert(warehouse, materialize(changes), **batch.progress(warehouse, CURRENT_ORDERS.name))
 
 

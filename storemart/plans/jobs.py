@@ -34,21 +34,17 @@ OPS_DIMENSIONS = {
 }
 
 
-def load_raw_csv(
-    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True
-) -> DataFrame:
+def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the nine raw tables from their CSV exports, and return control totals for each stored column."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loaded = load_exports(warehouse, csv_dir, multiline=multiline)
+    loaded = load_exports(warehouse, csv_dir)
     return control_totals({table: warehouse.read(table) for table in loaded})
 
 
-def infer_csv_types(
-    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, multiline: bool = True
-) -> DataFrame:
+def infer_csv_types(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables from CSV exports without declared schemas, and return each column's detected type."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return column_types(warehouse, load_exports(warehouse, csv_dir, detect=True, multiline=multiline))
+    return column_types(warehouse, load_exports(warehouse, csv_dir, detect=True))
 
 
 def load_ops_sheets(spark: SparkSession, sheets_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+LARGE_FILE_BYTES = 256 * 2**20
+
 _PREVIEW_ROWS = 100
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
@@ -58,13 +60,27 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
-    """Read headed CSV with a declared schema, or else with the types detected in it. Empty text is null.
+def _should_split(spark: SparkSession, path: str, large_file_bytes: int) -> bool:
+    """Whether an export has files too large for one task each, and can be cut at any line end.
+
+    It can unless a value holds a line break, which shows as a line with an odd number of quotes.
+    """
+    if Folder(spark, path).mean_file_size() <= large_file_bytes:
+        return False
+    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return True
+    log.warning("%s has line breaks inside values and cannot be split; send it as many part files.", path)
+    return False
+
+
+def load_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Read a headed CSV file, or a folder of them, with a declared schema or else with detected types.
 
-    A malformed row, or a header that differs from the schema, fails the read. Because values may hold line
-    breaks, each file is one task: deliver a large export as many part files, or pass `multiline=False` for
-    one without line breaks, which Spark can then split.
+    Empty text is null. A malformed row, or a header that differs from the schema, fails the read.
     """
+    multiline = not _should_split(spark, path, large_file_bytes)
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -120,7 +136,7 @@ def load_in_order(warehouse: Warehouse, tables: list[str], read: Callable[[str],
     return loaded
 
 
-def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False, multiline: bool = True) -> list[str]:
+def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False) -> list[str]:
     """Replace the nine raw tables from the CSV exports in a folder and return the names of those replaced.
 
     A missing export is skipped, but a folder without any is taken for a wrong path. With `detect`, types come
@@ -135,7 +151,7 @@ def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False, multi
     def read(table: str) -> DataFrame | None:
         if table not in present:
             return None
-        return load_csv(spark, f"{csv_dir}/{export_name(table)}", None if detect else EXPORTS[table], multiline)
+        return load_csv(spark, f"{csv_dir}/{export_name(table)}", None if detect else EXPORTS[table])
 
     return load_in_order(warehouse, list(EXPORTS), read)
 

@@ -32,6 +32,21 @@ def test_every_text_survives_the_round_trip_and_empty_text_becomes_null(spark, t
     assert rows_of(loaded, "number", "first", "last") == expected
 
 
+@pytest.mark.parametrize(("value", "split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path, value, split):
+    path = tmp_path / "t.csv"
+    path.write_text("number,value\n" + "".join(f'{number},"{value}"\n' for number in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = load_csv(spark, str(path), large_file_bytes=1000)
+        assert rows_of(loaded) == [(number, value.replace('""', '"')) for number in range(500)]
+        assert (loaded.selectExpr("spark_partition_id()").distinct().count() > 1) == split
+
+
+def test_one_odd_value_far_down_a_file_makes_its_column_text(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b,c\n" + "1,1,\n" * 5000 + "n/a,1.5,true\n")
+    assert load_csv(spark, str(tmp_path / "t.csv")).dtypes == [("a", "string"), ("b", "double"), ("c", "boolean")]
+
+
 def test_typed_values_survive_the_round_trip(spark, tmp_path):
     rows = [
         (Decimal("-9999999999999999.99"), date(1969, 12, 31), datetime(2026, 3, 8, 2, 30, 0, 1), True, -(2**63)),

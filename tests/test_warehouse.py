@@ -1,7 +1,6 @@
 """Stored tables are replaced whole or not at all, and upserts touch only what they must."""
 
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -83,15 +82,21 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "première"
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert Path(scratch_folder(spark, "step")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+def cluster_session(shared_folder: str | None) -> Mock:
+    session = Mock(**{"conf.get.return_value": shared_folder, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    return session
+
+
+def test_scratch_folders_are_new_and_lie_in_the_shared_folder():
+    session = cluster_session("hdfs:///shared/")
+    first, second = scratch_folder(session, "step"), scratch_folder(session, "step")
+    assert first.startswith("hdfs:///shared/storemart-") and first != second
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "step")
+        scratch_folder(cluster_session(None), "step")
 
 
 def test_concurrent_jobs_yield_in_order_up_to_the_first_failure(spark):
