@@ -62,6 +62,11 @@ def parse_mixed_date(
     return F.replace(iso, F.lit("0000"), F.lit("none")).try_cast("date")
 
 
+def day_literal(day: date | None) -> Column:
+    """A date literal. `lit` fails on years below 1000, which sources use as placeholders."""
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")
+
+
 def instant(moment: datetime | date) -> Column:
     """A zone-less timestamp literal. `lit` would read the value in the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -112,5 +117,5 @@ def calendar_days(first: date, last: date) -> Column:
 def on_days(day: ColumnOrName, days: Collection[date | None]) -> Column:
     """Whether a date is one of `days`, where `None` stands for a missing date. Never null."""
     day = as_column(day)
-    listed = day.isNotNull() & day.isin([value for value in days if value is not None])
+    listed = day.isNotNull() & day.isin([day_literal(value) for value in days if value is not None])
     return listed | day.isNull() if None in days else listed

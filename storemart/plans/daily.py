@@ -9,12 +9,12 @@ from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.models.catalog import MODELS, Tables
 from storemart.plans.gates import build_checked
-from storemart.quality.scan import scan
+from storemart.quality.scan import scan, verdict
 from storemart.session import small_frame
 from storemart.sources.schemas import TABS
 from storemart.sources.sheets import load_sheets
@@ -106,10 +106,10 @@ class DailyRun:
         return StageResult(len(report.published_rows), held_back, not held_back, alerts)
 
     def _scan(self) -> StageResult:
-        results: list[Row] = scan(self._tables).collect()
+        results = scan(self._tables).collect()
         failed = [row for row in results if row.status == "fail"]
         alerts = tuple((row.table_name, row.check_name, None, float(row.measured)) for row in failed)
-        return StageResult(len(results) - len(alerts), len(alerts), not alerts, alerts)
+        return StageResult(len(results) - len(alerts), len(alerts), verdict(results) == "pass", alerts)
 
     def _run_stage(self, entry: StageLog) -> None:
         entry.status, entry.started_at = "failed", _utc_now()

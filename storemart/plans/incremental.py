@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storemart.functions.dates import day_literal
 from storemart.models.catalog import Tables
 from storemart.models.facts import MOVEMENT_COLUMNS, order_totals, with_stock_change
 from storemart.operators.dedupe import first_per_group, latest_rows
@@ -68,7 +69,7 @@ def merge_stock_batch(warehouse: Warehouse, snapshots: DataFrame, **notes: str)
     found by a plain filter, and older history is never shuffled.
     """
     incoming = snapshots.dropna(subset=list(SNAPSHOT_KEY))
-    earliest = F.lit(incoming.agg(F.min("snapshot_date")).first()[0])
+    earliest = day_literal(incoming.agg(F.min("snapshot_date")).first()[0])
     rows = incoming.withColumns(
         {
             "prev_qty_on_hand": F.lit(None).cast("long"),

@@ -18,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tables are too small for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on it.

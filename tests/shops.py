@@ -99,7 +99,7 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def ids(prefix: str, count: int) -> list[str]:
-        return [f"{prefix}{number:03d}" for number in range(count)]
+        return [f"{prefix}{number:03d}" if number != 2 else "" for number in range(count)]
 
     def hot(values: list) -> list:
         return values + values[:1] * (len(values) // 2)
@@ -125,13 +125,14 @@ def messy_shop(seed: int = 1) -> dict[str, list[dict]]:
 
     edges = ["03-08", "03-31", "04-04", "07-02", "07-03", "08-31", "09-01", "09-02", "09-03", "09-16", "09-17"]
     days = [date.fromisoformat(f"2026-{day}") for day in [*edges, "09-23", "09-24", "09-30", "10-01", "10-02"]]
+    days += [date(1, 2, 1), date(1969, 12, 31), date(9999, 12, 31)]
     # 02:30 on 8 March does not exist in the session's time zone.
     offsets = [timedelta(seconds=seconds) for seconds in (0, 30, 899.5, 900, 3600, 3600.5, 9000, 12600, 86399)]
     times = [datetime.combine(day, datetime.min.time()) + offset for day in days for offset in offsets]
     one_morning = times[: len(offsets)]
     arrivals = "05-01T00:00 07-31T23:59:59 08-01T00:00 08-20T10:05 09-01T00:00 09-15T00:00 09-30T21:00".split()
     loads = [datetime.fromisoformat(f"2026-{moment}") for moment in arrivals]
-    money = ["0.00", "10.00", "10.01", "10.02", "20.00", "-15.50", "999999.99"]
+    money = ["0.00", "10.00", "10.01", "10.02", "20.00", "-15.50", "99999999999999.99"]
     counts = [-1, 0, 0, 1, 2, 7, 40]
     suppliers, products, customers, orders = ids("S", 6), ids("P", 16), ids("C", 40), ids("O", 90)
     warehouses, zones = ["W1", "W1", "W2", "w1 "], ["ZN001", "ZN001", "Z002", "zn001", "ZN003", "AZN1", "ZN999"]

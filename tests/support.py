@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -108,6 +109,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A new session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """A plan made without automatic broadcasts needs no Python, no cross join and no forced broadcast."""
+    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|BroadcastExchange", plan_of(df))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -12,7 +12,7 @@ from storemart.plans.daily import FAILED_CHECKS, RUN_LOG
 from storemart.reports import queries as reports
 from storemart.sources.exports import LoadError, export_name, write_csv
 from storemart.sources.schemas import EXPORTS, TABS
-from tests.shops import ZONE_TOP, clean_shop, tab_rows
+from tests.shops import ZONE_TOP, clean_shop, messy_shop, tab_rows
 from tests.support import Stopped, assert_matches_sql, fetch, rows_of, source, stop_before_publishing, write_sources
 
 DAY_1, DAY_2 = date(2026, 9, 29), date(2026, 9, 30)
@@ -25,22 +25,28 @@ def test_marts_are_built_after_those_they_read():
         list(in_layers(["fct_typo"]))
 
 
-def test_passing_through_files_changes_no_figure_and_reports_read_the_result(spark, messy_dir, warehouse, tmp_path):
-    for table, rows in Tables.from_folder(spark, messy_dir).pick(EXPORTS).items():
+def test_passing_through_files_changes_no_figure_and_reports_read_the_result(spark, warehouse, tmp_path):
+    # CSV cannot tell empty text from null, so this shop has a space in its place.
+    shop = {
+        table: [{name: " " if value == "" else value for name, value in row.items()} for row in rows]
+        for table, rows in messy_shop().items()
+    }
+    data_dir = write_sources(tmp_path / "shop", shop)
+    for table, rows in Tables.from_folder(spark, data_dir).pick(EXPORTS).items():
         write_csv(rows, str(tmp_path / export_name(table)))
     with stop_before_publishing("metrics_daily"), pytest.raises(Stopped):
-        jobs.rebuild_from_files(spark, str(tmp_path), messy_dir, warehouse.root)
-    published = jobs.rebuild_from_files(spark, str(tmp_path), messy_dir, warehouse.root)
+        jobs.rebuild_from_files(spark, str(tmp_path), data_dir, warehouse.root)
+    published = jobs.rebuild_from_files(spark, str(tmp_path), data_dir, warehouse.root)
 
     assert warehouse.published(MARTS) == list(MARTS)
     for metrics in (published, spark.table("published_daily_metrics")):
-        assert_matches_sql(metrics, messy_dir, crosscheck.sql("metrics_daily"))
+        assert_matches_sql(metrics, data_dir, crosscheck.sql("metrics_daily"))
     for mart in ("mart_health", "dim_drivers", "fct_inventory_snapshots"):
-        assert_matches_sql(warehouse.read(mart), messy_dir, crosscheck.sql(mart))
+        assert_matches_sql(warehouse.read(mart), data_dir, crosscheck.sql(mart))
     for report in (reports.finance_kpis, reports.operations_kpis):
         result = report(spark, warehouse.root)
         assert all("/metrics_daily/" in path for path in result.inputFiles())
-        assert_matches_sql(result, messy_dir, crosscheck.sql(report.__name__))
+        assert_matches_sql(result, data_dir, crosscheck.sql(report.__name__))
 
 
 def test_nothing_is_built_when_a_load_fails(spark, clean_dir, warehouse, tmp_path):

@@ -123,7 +123,7 @@ def test_recommendations_are_new_complete_and_keep_up_with_the_best_sellers(spar
     data_dir = request.getfixturevalue(folder)
     before, after = defaultdict(set), defaultdict(set)
     for customer, product, day, _ in fetch(data_dir, SOLD_LINES):
-        if customer:
+        if customer is not None:
             (before if day < TRAINING_CUTOFF else after)[customer].add(product)
     buyers = Counter(product for products in before.values() for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))

@@ -1,6 +1,6 @@
 """Every query that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +8,7 @@ from storemart import crosscheck
 from storemart.cli import COMMANDS
 from storemart.operators.skew import HOT_ROWS_SETTING
 from storemart.session import settings
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan, without_broadcasts
 
 CHECKED = [name for name in COMMANDS if name in crosscheck.SQL_FILES]
 
@@ -24,14 +24,27 @@ WITH_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_query_matches_its_sql(spark, name, sample_dir, messy_dir, empty_dir):
-    def compare(data_dir: str) -> int:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, messy_dir, empty_dir) -> dict[str, list[Future]]:
+    """The outcome of each selected query on three data sets. They run side by side, as none fills the machine."""
+
+    def compare(name: str, data_dir: str) -> int:
         # A session each, because some queries register views.
-        return assert_matches_sql(COMMANDS[name](spark.newSession(), data_dir), data_dir, crosscheck.sql(name))
+        session = spark.newSession() if data_dir != messy_dir else without_broadcasts(spark)
+        result = COMMANDS[name](session, data_dir)
+        if data_dir == messy_dir:
+            assert_scalable_plan(result)
+        return assert_matches_sql(result, data_dir, crosscheck.sql(name))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = [sample_dir, messy_dir, empty_dir]
+    with ThreadPoolExecutor(8) as pool:
+        return {name: [pool.submit(compare, name, folder) for folder in folders] for name in selected}
 
-    with ThreadPoolExecutor() as pool:
-        sample_rows, messy_rows, _ = pool.map(compare, [sample_dir, messy_dir, empty_dir])
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_matches_its_sql(comparisons, name):
+    sample_rows, messy_rows, _ = (outcome.result() for outcome in comparisons[name])
     assert sample_rows and messy_rows, "two empty results would agree without showing anything"
 
 

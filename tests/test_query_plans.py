@@ -5,33 +5,34 @@ from datetime import date
 
 import pytest
 
+from storemart import crosscheck
 from storemart.cli import COMMANDS
 from storemart.models import queries as models
 from storemart.plans import jobs
 from storemart.quality import queries as quality
 from storemart.reports import queries as reports
-from tests.support import plan_of
+from tests.support import assert_scalable_plan, plan_of, without_broadcasts
 
-READ_ONLY = [name for name, query in COMMANDS.items() if query.__module__.endswith(".queries")]
+# The plans of the queries that have SQL are checked as they are compared with it.
+WITHOUT_SQL = [
+    name
+    for name, query in COMMANDS.items()
+    if query.__module__.endswith(".queries") and name not in crosscheck.SQL_FILES
+]
 
 
 @pytest.fixture(scope="module")
 def cluster(spark):
-    """A session that plans as if no table were small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
+    return without_broadcasts(spark)
 
 
 def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_no_query_needs_python_a_cross_join_or_a_forced_broadcast(cluster, clean_dir, name):
-    plan = plan_of(COMMANDS[name](cluster, clean_dir))
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|BroadcastExchange", plan)
+    assert_scalable_plan(COMMANDS[name](cluster, clean_dir))
 
 
 def test_daily_metrics_scan_each_feed_once_and_only_the_columns_they_need(cluster, clean_dir):
