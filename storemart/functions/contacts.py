@@ -14,6 +14,11 @@ MOBILE_FIRST_DIGITS = "17"
 HIDDEN = "***"
 
 
+def _last(text: Column, length: int) -> Column:
+    """The end of a text. Spark's `right` would compute its argument twice."""
+    return F.substring(text, -length, length)
+
+
 def normalize_phone(phone: ColumnOrName, country: str = COUNTRY_CODE) -> Column:
     """Bring a hand-typed number into international form, or null if it is not a valid one.
 
@@ -23,14 +28,14 @@ def normalize_phone(phone: ColumnOrName, country: str = COUNTRY_CODE) -> Column:
     digits = digits_only(phone)
     complete = digits.rlike(rf"\A(?:{country}|0|(?=[{MOBILE_FIRST_DIGITS}]))\d{{{SUBSCRIBER_DIGITS}}}\z")
     both_prefixes = trim_space(phone).startswith(f"+{country}0")
-    subscriber = F.right(digits, F.lit(SUBSCRIBER_DIGITS))
+    subscriber = _last(digits, SUBSCRIBER_DIGITS)
     return F.when(complete & ~both_prefixes, F.concat(F.lit(f"+{country}"), subscriber))
 
 
 def phone_key(phone: ColumnOrName) -> Column:
     """The subscriber number, which all formats of one phone share; null if the number is cut short."""
     digits = digits_only(phone)
-    return F.when(F.length(digits) >= SUBSCRIBER_DIGITS, F.right(digits, F.lit(SUBSCRIBER_DIGITS)))
+    return F.when(F.length(digits) >= SUBSCRIBER_DIGITS, _last(digits, SUBSCRIBER_DIGITS))
 
 
 def email_key(email: ColumnOrName) -> Column:
@@ -56,4 +61,4 @@ def mask_email(email: ColumnOrName) -> Column:
 
 def mask_phone(phone: ColumnOrName) -> Column:
     """Keep only the last two digits: `***78`."""
-    return _mask(phone, F.concat(F.lit(HIDDEN), F.right(digits_only(phone), F.lit(2))))
+    return _mask(phone, F.concat(F.lit(HIDDEN), _last(digits_only(phone), 2)))

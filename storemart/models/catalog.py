@@ -108,7 +108,7 @@ class Tables:
     """Any source or model by name, as a lazy DataFrame: `tables["fct_orders"]`.
 
     A table that was given, usually because it has been stored, is used as it is. Any other is derived from
-    its inputs, and only the sources that it needs are opened.
+    its inputs. Only the sources that it needs are opened, and the only jobs run are searches for hot keys.
     """
 
     def __init__(

@@ -66,15 +66,19 @@ def _join_on_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return table.join(listed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table whose key is in `wanted`. Null matches null, except in the first key.
+def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table from the least to the greatest key of `wanted`. Runs one job to find those.
 
-    The range of the first key is pushed into the scan. Ids grow with time, so a recent batch skips the
-    older files unread.
+    The range is pushed into the scan. Ids grow with time, so looking for recent ones skips older files unread.
     """
-    leading = keys[0]
-    in_range = F.col(leading).between(wanted.agg(F.min(leading)).scalar(), wanted.agg(F.max(leading)).scalar())
-    return _join_on_keys(table.where(in_range), wanted.select(*keys).distinct(), keys, "left_semi")
+    bounds = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return table.where(F.col(key).between(*[F.lit(bound).cast(table.schema[key].dataType) for bound in bounds]))
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key is in `wanted`. Null matches null, except in the first key."""
+    candidates = within_key_range(table, wanted, keys[0])
+    return _join_on_keys(candidates, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def rows_without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -195,7 +195,7 @@ def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def quarantine_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store good order lines apart from bad ones, and return the verdict on every row of the feed."""
     tables = Tables.from_folder(spark, data_dir)
-    judged = quarantine.quarantine_lines(
+    stored = quarantine.quarantine_lines(
         Warehouse(spark, warehouse_dir), tables["raw_order_items"], tables["raw_orders"], tables["raw_products"]
     )
-    return judged.select("order_item_id", "order_id", "product_id", "loaded_at", "verdict")
+    return stored.select("order_item_id", "order_id", "product_id", "loaded_at", "verdict")

@@ -12,7 +12,7 @@ ACCEPTED_LINES = "order_items_accepted"
 QUARANTINED_LINES = "order_items_quarantine"
 
 
-def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_verdicts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every row of the line feed, once, with the `verdict` `accepted` or the first reason to set it aside."""
     newest_first = Series(["order_item_id"], ["loaded_at"], descending=True)
     compared = newest_first.preceding(newest_first.split(lines), F.max, newest_rival="loaded_at")
@@ -36,9 +36,9 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame,
 
     Both are written before either is published.
     """
-    judged = materialize(judge_lines(lines, orders, products))
+    sorted_out = materialize(with_verdicts(lines, orders, products))
     accepted = F.col("verdict") == "accepted"
-    parts = {ACCEPTED_LINES: judged.where(accepted).drop("verdict"), QUARANTINED_LINES: judged.where(~accepted)}
+    parts = {ACCEPTED_LINES: sorted_out.where(accepted).drop("verdict"), QUARANTINED_LINES: sorted_out.where(~accepted)}
     for draft in list(concurrently(warehouse.spark, lambda table: warehouse.draft(table, parts[table]), parts)):
         warehouse.publish(draft)
     good = warehouse.read(ACCEPTED_LINES).withColumn("verdict", F.lit("accepted"))

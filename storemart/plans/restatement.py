@@ -31,15 +31,15 @@ def _affected_days(tables: Tables, batch: Batch) -> list[date]:
 
 def restate_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
     """Upsert the days that a batch's rows fall on, recomputed from all rows so far. Other days stay."""
-    feeds = {feed: batch.rows_so_far(tables[feed]) for feed in (*DATED_BY, _LINES)}
+    if batch.is_applied(warehouse, DATED_METRICS):
+        return
+    so_far = tables.using({feed: batch.rows_so_far(tables[feed]) for feed in (*DATED_BY, _LINES)})
     if batch.start is None:
-        metrics = tables.using(feeds)["metrics_daily"].dropna(subset=["metric_date"])
+        metrics = so_far["metrics_daily"].dropna(subset=["metric_date"])
     else:
         days = _affected_days(tables, batch)
-        feeds |= {feed: feeds[feed].where(on_days(F.to_date(column), days)) for feed, column in DATED_BY.items()}
-        feeds[_LINES] = rows_with_keys(feeds[_LINES], feeds["raw_orders"], ["order_id"])
         untouched = warehouse.read(DATED_METRICS).where(~on_days("metric_date", days))
-        metrics = untouched.unionByName(tables.using(feeds)["metrics_daily"])
+        metrics = untouched.unionByName(narrowed_to_days(so_far, "metrics_daily", days))
     warehouse.publish(warehouse.draft(DATED_METRICS, metrics), **batch.progress(warehouse, DATED_METRICS))
 
 

@@ -91,6 +91,15 @@ def test_rows_with_keys_ignores_repeats_nulls_and_an_empty_wish(spark):
     assert rows_of(rows_with_keys(table, wanted.limit(0), ["key"])) == []
 
 
+def test_rows_with_keys_does_not_read_files_outside_the_wanted_range(spark):
+    table = materialize(spark.range(10_000, 90_000, numPartitions=8).selectExpr("concat('O', id) AS key"))
+    found = rows_with_keys(table, materialize(small_frame(spark, [("O85000",), ("O85010",)], "key string")), ["key"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 < scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
 def test_the_last_state_is_strictly_earlier_however_old(spark):
     day = [date(2026, 1, 1) + timedelta(days=offset) for offset in range(400)]
     known = [("a", day[1], 5), ("a", day[3], None), ("b", None, 1)]
