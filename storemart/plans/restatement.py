@@ -11,6 +11,7 @@ from storemart.models.catalog import Tables
 from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import union_all
 from storemart.operators.joins import rows_with_keys
+from storemart.plans.backfill import narrowed_to_days
 from storemart.plans.batches import Batch, pending_batches
 from storemart.sources.warehouse import Warehouse
 
