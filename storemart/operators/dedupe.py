@@ -1,7 +1,8 @@
 """Choosing rows: the latest version of a key, the most complete entry, the best few of a group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,20 @@ def dedupe_most_complete(
     return first_per_group(df, keys, [filled.desc(), *tiebreak, *fields])
 
 
+def drop_streamed_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    Unlike a batch `distinct`, a streaming one combines nothing before its shuffle, so a flood of copies would
+    all go to one task. They are therefore first thinned out within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def drop_junk_rows(df: DataFrame, key: str, header_pattern: str) -> DataFrame:
     """Drop sheet rows whose cleaned key is null, empty or matches the header that people paste in again."""
     return df.where(~F.col(key).rlike(rf"\A\z|{header_pattern}"))

@@ -2,7 +2,7 @@
 
 The text is checked by what Spark resolves it to rather than by how it reads, so aliases, comments, subqueries
 and computed identifiers cannot smuggle in another table. This guards against mistakes. Against a hostile
-caller, also run it under an account that can read nothing else.
+caller, also restrict access in the storage layer.
 """
 
 from collections.abc import Iterator

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storemart.models.facts import delivery_times, is_completed
 from storemart.models.metrics import delivery_measures, named
 from storemart.models.staging import with_sheet_zone_ids
+from storemart.operators.dedupe import drop_streamed_copies
 from storemart.sources.keyed import KeyedTable
 from storemart.sources.warehouse import Warehouse
 from storemart.streaming.runner import start_upserts
@@ -32,10 +33,9 @@ def keep_current_deliveries(reports: DataFrame, warehouse: Warehouse, every: str
 
 def keep_delivery_windows(reports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the completed and on-time reports of each zone and quarter hour. Copies of a report count once."""
+    completed = _timed(reports.where(is_completed() & F.col("delivered_at").isNotNull()))
     windows = (
-        _timed(reports.where(is_completed() & F.col("delivered_at").isNotNull()))
-        .select("delivery_id", "loaded_at", "zone_id", "delivered_at", "on_time_flag")
-        .dropDuplicates(["delivery_id", "loaded_at"])
+        drop_streamed_copies(completed.select("delivery_id", "loaded_at", "zone_id", "delivered_at", "on_time_flag"))
         .groupBy("zone_id", F.window("delivered_at", WINDOW_LENGTH)["start"].alias("window_start"))
         .agg(*named(delivery_measures(), WINDOW_METRICS))
         .withColumnRenamed("on_time_delivery_rate", "on_time_rate")
