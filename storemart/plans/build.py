@@ -10,9 +10,9 @@ from storemart.functions.aggregates import money_total
 from storemart.functions.numbers import MONEY_TOTAL
 from storemart.models.catalog import MARTS, PUBLISHED, Tables, upstream
 from storemart.models.staging import staging_name
-from storemart.operators.combine import labelled, side_by_side
+from storemart.operators.combine import labelled
 from storemart.session import concurrently
-from storemart.sources.schemas import SOURCES, TABS
+from storemart.sources.schemas import SOURCES
 from storemart.sources.warehouse import Version, Warehouse
 
 
@@ -54,16 +54,17 @@ CONTROL_COLUMNS = {
 
 def staging_summary(tables: Tables) -> DataFrame:
     """Rows in, rows out and distinct keys of each staging model. Only the sheet models drop rows."""
-
-    def summary(source: str) -> DataFrame:
-        model = staging_name(source)
-        key = SUMMARY_KEYS.get(model, tables[model].columns[0])
-        staged = tables[model].agg(F.count("*").alias("staged_rows"), F.count_distinct(key).alias("distinct_keys"))
-        if source in TABS:
-            return side_by_side(tables[source].agg(F.count("*").alias("source_rows")), staged)
-        return staged.select(F.col("staged_rows").alias("source_rows"), "*")
-
-    return labelled("model", {staging_name(source): summary(source) for source in SOURCES})
+    sizes = {staging_name(source): tables[source].agg(F.count("*").alias("source_rows")) for source in SOURCES}
+    keys = {
+        model: rows.select(F.col(SUMMARY_KEYS.get(model, rows.columns[0])).alias("key"))
+        for model, rows in tables.pick(sizes).items()
+    }
+    staged = (
+        labelled("model", keys)
+        .groupBy("model")
+        .agg(F.count("*").alias("staged_rows"), F.count_distinct("key").alias("distinct_keys"))
+    )
+    return labelled("model", sizes).join(staged, "model", "left").fillna(0)
 
 
 def in_layers(marts: Collection[str]) -> Iterator[list[str]]:
