@@ -41,6 +41,14 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("edges") > 1)).isEmpty()
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from `high` to `low` into one edge from every node to the least node of its component."""
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
 def link_groups(records: DataFrame, links: DataFrame, record_id: str, group: str) -> DataFrame:
     """Add to `records` the smallest id that each is chained to, in a column called `group`.
 
@@ -56,9 +64,5 @@ def link_groups(records: DataFrame, links: DataFrame, record_id: str, group: str
         .where(F.col("holders") > 1)
     )
     spokes = attach(links, hubs, shared).select(F.col(record_id).alias("high"), "low")
-    edges = materialize(spokes.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-
-    centres = edges.select(F.col("high").alias(record_id), F.col("low").alias(group))
+    centres = as_stars(spokes).select(F.col("high").alias(record_id), F.col("low").alias(group))
     return records.join(centres, record_id, "left").withColumn(group, F.coalesce(group, record_id))

@@ -14,16 +14,20 @@ from storemart.operators.skew import HotKeys, find_hot_keys
 _ANY_NUMBER_OF_PARTITIONS = 2**24
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a summary that was just grouped or deduplicated by the join key.
+def splittable(summary: DataFrame) -> DataFrame:
+    """A summary that was just grouped or deduplicated by a key, made ready for a join on that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle.
     A plain join would reuse the summary's partitioning and so send the whole key to one task. Coalescing
     to more partitions than there are merges none, but makes Spark forget that partitioning. The summary
     then gets a shuffle of its own, or is broadcast if Spark measures it as small.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    return summary.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def attach(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a summary by its key, in a way that lets adaptive execution split a hot key."""
+    return rows.join(splittable(summary), [on] if isinstance(on, str) else list(on), how)
 
 
 def _salt(hot_side: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +66,7 @@ def salted_join(
 
 
 def _join_on_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    listed = other.select([F.col(key).alias(f"_listed_{key}") for key in keys]).coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    listed = splittable(other.select([F.col(key).alias(f"_listed_{key}") for key in keys]))
     return table.join(listed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
 
 
