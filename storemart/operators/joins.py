@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemart.operators.skew import HotKeys, find_hot_keys
+from storemart.operators.skew import COPY, HotKeys, find_hot_keys, number_copies
 
 _ANY_NUMBER_OF_PARTITIONS = 2**24
 
@@ -31,11 +31,10 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
 
 
 def _salt(hot_side: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal a hot key's rows out over its salts, and repeat the other side's rows for each of them.
-
-    The salt comes from the source partition, so a task that is run again deals its rows the same way.
-    """
-    dealt = hot_side.withColumn(salt, F.spark_partition_id() % hot.ways)
+    """Deal a hot key's rows out over its salts, and repeat the other side's rows for each of them."""
+    numbered = number_copies(hot_side.where(hot.ways > 1))
+    spread = numbered.withColumn(salt, F.pmod(F.hash(*hot_side.columns) + F.col(COPY), hot.ways).cast("int"))
+    dealt = hot_side.where(hot.ways == 1).withColumn(salt, F.lit(0)).unionByName(spread.drop(COPY))
     return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.ways - 1)))
 
 

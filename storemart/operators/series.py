@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storemart.functions.columns import ColumnOrName, as_column
-from storemart.operators.skew import find_hot_keys
+from storemart.operators.skew import COPY, find_hot_keys, number_copies
 from storemart.session import materialize
 
 _PIECE = "_piece"
@@ -21,15 +21,15 @@ _CARRIED = "_carried"
 
 def _as_pieces(ranges: DataFrame) -> DataFrame:
     """Range bounds differ from run to run, so the pieces are stored and every later reader sees the same."""
-    return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
+    return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()).drop(COPY))
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows that share `keys`, sorted by `order` with nulls first. With no keys, the table is one series.
 
-    Rows that tie in `order` must be interchangeable. Call `split` first, then any of the other methods,
-    and select the wanted columns at the end.
+    Rows that tie in `order` must be interchangeable, and without keys they should be few. Call `split` first,
+    then any of the other methods, and select the wanted columns at the end.
     """
 
     keys: Sequence[str]
@@ -42,14 +42,14 @@ class Series:
 
     def split(self, df: DataFrame) -> DataFrame:
         """Cut oversized series into pieces. Runs one counting job, and stores the rows that it cuts."""
-        # The source partition breaks ties, so even a flood of exact copies spans many ranges.
-        position = [*self.keys, *self.order, F.spark_partition_id()]
         if not self.keys:
-            return _as_pieces(df.repartitionByRange(*position))
+            return _as_pieces(df.repartitionByRange(*self.order))
         hot = find_hot_keys(df, self.keys)
         if hot is None:
             return df
-        pieces = _as_pieces(df.where(hot.ways > 1).repartitionByRange(hot.pieces, *position))
+        # Ties are broken, so even a flood of exact copies spans many ranges.
+        position = [*self.keys, *self.order, F.hash(*df.columns, COPY)]
+        pieces = _as_pieces(number_copies(df.where(hot.ways > 1)).repartitionByRange(hot.pieces, *position))
         return df.where(hot.ways == 1).unionByName(pieces, allowMissingColumns=True)
 
     def previous(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and telling their exact copies apart."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -13,7 +13,10 @@ from storemart.functions.text import look_up
 HOT_ROWS_SETTING = "spark.storemart.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
 
+COPY = "_copy"
+
 _BUCKETS = 8192
+_COPIES_PER_BUNDLE = 10_000
 _HOT_SHARE = 1 / 1024
 
 
@@ -40,3 +43,20 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not ways:
         return None
     return HotKeys(F.when(bucket.isin(*ways), look_up(bucket, ways)).otherwise(1), sum(ways.values()))
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """The same rows, with the exact copies of each numbered from 0 in the column `COPY`.
+
+    Copies usually come in one load, so nothing about where they lie would spread them. They are counted instead,
+    and the counts are dealt out in bundles and expanded again. As the numbers follow from the values alone, a task
+    that is run again gives the same ones, and filters still reach the scan.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    return (
+        df.groupBy(df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BUNDLE))))
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *df.columns, first)
+        .select(*df.columns, F.explode(F.sequence(first, F.least(first + _COPIES_PER_BUNDLE, copies) - 1)).alias(COPY))
+    )

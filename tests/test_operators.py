@@ -77,11 +77,12 @@ def test_salting_changes_no_row_whichever_side_is_hot(spark, how):
         assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
-def test_salting_spreads_exact_copies_over_many_tasks(spark):
-    copies = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS id")
+def test_salting_spreads_exact_copies_from_one_file_over_many_tasks(spark):
+    copies = materialize(spark.range(64_000, numPartitions=1).selectExpr("greatest(id - 60000, 0) AS id"))
     with settings(spark, MANY_PIECES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = salted_join(copies, spark.range(8000), "id", unique_right=True)
-        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+        joined = salted_join(copies, spark.range(4000), "id", unique_right=True)
+        tasks = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 64_000 and max(tasks) < 16_000
 
 
 def test_rows_with_keys_ignores_repeats_nulls_and_an_empty_wish(spark):
