@@ -6,12 +6,14 @@ caller, also restrict access in the storage layer.
 """
 
 from collections.abc import Iterator
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.models.catalog import PUBLISHED
+from storemart.session import settings
 
 MAX_ROWS = 100
 
@@ -19,6 +21,9 @@ MAX_ROWS = 100
 _TABLELESS = {"OneRowRelation", "LocalRelation", "CTERelationRef"}
 _OUTSIDE_CODE = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
 
+# Callers take turns, so that none restores a session setting while another's text is being parsed.
+_PARSING = Lock()
+
 
 class RejectedQueryError(ValueError):
     """The text is not a single SELECT over the published views."""
@@ -53,9 +58,11 @@ def _runs_outside_code(node: JavaObject, is_plan: bool = True) -> bool:
 def query_published(spark: SparkSession, text: str, max_rows: int = MAX_ROWS) -> DataFrame:
     """Run one SELECT over the registered published views and return at most its first `max_rows` rows."""
     try:
-        # `spark.sql` runs a command as soon as it sees one, so the text must first pass as a plain query.
-        spark._jsparkSession.sessionState().sqlParser().parseQuery(text.rstrip("; \t\r\n"))
-        result = spark.sql(text)
+        # Spark would otherwise replace `${env:NAME}` in the text by the value of that variable.
+        with _PARSING, settings(spark, {"spark.sql.variable.substitute": "false"}):
+            # `spark.sql` runs a command as soon as it sees one, so the text must first pass as a plain query.
+            spark._jsparkSession.sessionState().sqlParser().parseQuery(text.rstrip("; \t\r\n").replace("${", "$ {"))
+            result = spark.sql(text)
     except AnalysisException as error:
         raise RejectedQueryError(f"Expected one SELECT over the published views: {error}") from error
 

@@ -64,3 +64,8 @@ def test_anything_else_is_rejected_without_effect(session, sample_dir, tmp_path,
         query_published(session, text.format(data=sample_dir, scratch=tmp_path / "out"))
     assert session.catalog.tableExists("published_daily_metrics")
     assert list(tmp_path.iterdir()) == []
+
+
+def test_variables_of_the_process_are_not_substituted(session):
+    texts = ("${env:HOME}", "${system:user.name}", "${spark.app.name}")
+    assert tuple(query_published(session, f"SELECT {str(texts)[1:-1]} FROM published_customers_summary").first()) == texts
