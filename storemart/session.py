@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storemart.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +35,8 @@ SESSION_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_temporary_copies: ContextVar[list[str]] = ContextVar("temporary_copies")
+
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Leave `master` unset under spark-submit."""
@@ -75,9 +80,23 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
+    _temporary_copies.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the copies that this thread made in it with `materialize`, and nothing else."""
+    made: list[str] = []
+    token = _temporary_copies.set(made)
+    try:
+        yield
+    finally:
+        _temporary_copies.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a job's few status rows into a DataFrame without starting Python workers."""
     if isinstance(schema, str):

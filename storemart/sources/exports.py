@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,10 @@ from storemart.functions.columns import quoted
 from storemart.functions.dates import epoch_seconds
 from storemart.functions.numbers import MONEY_TOTAL
 from storemart.operators.combine import Record, labelled, measure_rows
-from storemart.session import concurrently, small_frame
+from storemart.session import concurrently, small_frame, temporary_copies
 from storemart.sources.files import Folder
-from storemart.sources.schemas import EXPORTS
+from storemart.sources.records import read_records
+from storemart.sources.schemas import EXPORTS, FEEDS, LOAD_DATE, strict_cast
 from storemart.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-LARGE_FILE_BYTES = 256 * 2**20
-
 _PREVIEW_ROWS = 100
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
@@ -60,31 +59,33 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
-def _should_split(spark: SparkSession, path: str, large_file_bytes: int) -> bool:
-    """Whether an export has files too large for one task each, and can be cut at any line end.
+def _text_columns(spark: SparkSession, path: str, declared: list[str] | None) -> DataFrame:
+    """The records below the headers, with a text column per header cell."""
+    records, cells = read_records(spark, path), F.col("cells")
+    headers = [row.cells for row in records.where(F.col("line") == 0).select(cells).distinct().take(2)]
+    if not headers:
+        raise LoadError(f"{path} has no header")
+    names = declared or headers[0]
+    for header in headers:
+        if [name.lower() for name in header] != [name.lower() for name in names]:
+            raise LoadError(f"{path} has the header {header} where {names} is expected")
 
-    It can unless a value holds a line break, which shows as a line with an odd number of quotes.
-    """
-    if Folder(spark, path).mean_file_size() <= large_file_bytes:
-        return False
-    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return True
-    log.warning("%s has line breaks inside values and cannot be split; send it as many part files.", path)
-    return False
+    message = F.format_string(f"%s has %d cells, not {len(names)}, at line %d", "file", F.size(cells), F.col("line") + 1)
+    blank = (F.size(cells) == 1) & (F.trim(cells[0]) == "")
+    row = F.when(F.size(cells) == len(names), F.array(cells)).when(~blank, F.raise_error(message))
+    rows = records.where(F.col("line") > 0).select(F.explode(row).alias("cells"))
+    return rows.select([F.nullif(cells[number], F.lit("")).alias(name) for number, name in enumerate(names)])
 
 
-def load_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV file, or a folder of them, with a declared schema or else with detected types.
 
-    Empty text is null. A malformed row, or a header that differs from the schema, fails the read.
+    Empty text is null, and blank lines are skipped. A malformed row, a value that its type cannot hold exactly
+    or a header that differs from the schema fails the read.
     """
-    multiline = not _should_split(spark, path, large_file_bytes)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    text = reader.csv(path)
+    text = _text_columns(spark, path, schema and schema.names)
+    if schema:
+        return text.select([strict_cast(text, field, path) for field in schema])
     return text.select([quoted(name).cast(kind).alias(name) for name, kind in detect_types(text).items()])
 
 
@@ -112,17 +113,26 @@ def detect_types(text: DataFrame) -> dict[str, str]:
     return {name: next((kind for column, kind in confirmed if column == name), "string") for name in text.columns}
 
 
-def load_in_order(warehouse: Warehouse, tables: list[str], read: Callable[[str], DataFrame | None]) -> list[str]:
+def draft_by_load_date(warehouse: Warehouse, feed: str, rows: DataFrame) -> Version:
+    """Write rows of a feed by the day of their arrival, so that a job can skip or expire old loads."""
+    return warehouse.draft(feed, rows.withColumn(LOAD_DATE, F.to_date("loaded_at")).hint("rebalance", LOAD_DATE), LOAD_DATE)
+
+
+def load_in_order(
+    warehouse: Warehouse, tables: list[str], read: Callable[[str], DataFrame | None], by_date: Collection[str] = ()
+) -> list[str]:
     """Replace each table by what `read` returns for it, and return the names of those replaced.
 
     The tables are written side by side but published in order, up to the first that fails. One for which
-    `read` returns None is passed over.
+    `read` returns None is passed over. Those in `by_date` are stored by load date.
     """
 
     def draft(table: str) -> Version | None:
         try:
-            rows = read(table)
-            return None if rows is None else warehouse.draft(table, rows)
+            with temporary_copies(warehouse.spark):
+                if (rows := read(table)) is None:
+                    return None
+                return draft_by_load_date(warehouse, table, rows) if table in by_date else warehouse.draft(table, rows)
         except Exception as error:
             raise LoadError(f"Could not load {table}") from error
 
@@ -136,11 +146,11 @@ def load_in_order(warehouse: Warehouse, tables: list[str], read: Callable[[str],
     return loaded
 
 
-def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False) -> list[str]:
+def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False, by_date: bool = False) -> list[str]:
     """Replace the nine raw tables from the CSV exports in a folder and return the names of those replaced.
 
     A missing export is skipped, but a folder without any is taken for a wrong path. With `detect`, types come
-    from the text rather than the declared schemas.
+    from the text rather than the declared schemas. With `by_date`, the six feeds are stored by load date.
     """
     spark = warehouse.spark
     folder = Folder(spark, csv_dir)
@@ -153,7 +163,7 @@ def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False) -> li
             return None
         return load_csv(spark, f"{csv_dir}/{export_name(table)}", None if detect else EXPORTS[table])
 
-    return load_in_order(warehouse, list(EXPORTS), read)
+    return load_in_order(warehouse, list(EXPORTS), read, FEEDS if by_date else ())
 
 
 def _control_value(field: T.StructField) -> Column:

@@ -28,10 +28,9 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
-    def mean_file_size(self) -> float:
-        """The mean size in bytes of the files inside, or the size of the file that the path names."""
-        contents = self._files.getContentSummary(self._path)
-        return contents.getLength() / max(contents.getFileCount(), 1)
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only for a folder that this very run has written."""
+        self._files.delete(self._path, True)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,8 +1,9 @@
-"""Raw sources that lie in one folder as `<name>.parquet`, each a file or a folder of files."""
+"""The raw sources of a data folder: the tables that a load stored there, or else `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.sources.schemas import FEEDS, conform
+from storemart.sources.warehouse import Warehouse
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that each survive a restart.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -10,7 +11,8 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 
 def read_as_found(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A source with the columns and types that its files have."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    loaded = Warehouse(spark, data_dir)
+    return loaded.read(table) if loaded.exists(table) else spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,7 +21,11 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """A feed as a stream of arriving files, read with its declared schema."""
+    """A feed as a stream of arriving files, read with its declared schema.
+
+    Of a loaded feed it sees what was published when it started, so start it again after each load.
+    """
+    reader = spark.readStream.schema(FEEDS[feed]).options(maxBytesPerTrigger=max_bytes, recursiveFileLookup=True)
+    loaded = Warehouse(spark, data_dir)
     # The braces make the path a pattern, which lets Spark stream a single file as well as a folder.
-    pattern = f"{data_dir}/{{{feed}.parquet}}"
-    return spark.readStream.schema(FEEDS[feed]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
+    return reader.parquet(loaded.path_pattern(feed) if loaded.exists(feed) else f"{data_dir}/{{{feed}.parquet}}")

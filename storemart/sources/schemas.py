@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storemart.functions.columns import quoted
 from storemart.functions.numbers import MONEY
 
 TEXT, COUNT, FLAG, DAY, TIME = T.StringType(), T.LongType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()
@@ -109,6 +110,9 @@ FEEDS = {
 
 EXPORTS = MASTER_TABLES | FEEDS
 
+# The day of `loaded_at`, by which a stored feed may be partitioned.
+LOAD_DATE = "load_date"
+
 # The cells of each sheet tab that the models read, left to right.
 TAB_COLUMNS = {
     "ops_zone_master": ("zone_id", "zone_name", "county", "dispatch_hub", "active"),
@@ -163,19 +167,37 @@ def require_declared_schema(df: DataFrame, table: str) -> None:
         raise SchemaError("; ".join(problems))
 
 
-def _strict_cast(table: str, field: T.StructField) -> Column:
-    """A cast that fails on a value that does not fit, whether or not the session is in ANSI mode."""
-    value = F.col(field.name)
+def _keeps_value(value: Column, typed: Column, found: T.DataType, declared: T.DataType) -> Column:
+    """Whether a cast lost nothing. Spark's own rounds numbers, and ignores what follows a date or a time."""
+    if found != TEXT:
+        return F.lit(True) if declared == TEXT else typed.try_cast(found) == value
+    day = r"\A\s*[+-]?\d{4,}-\d\d?-\d\d?"
+    match declared:
+        case T.DecimalType():
+            return typed == value.try_cast(T.DecimalType(38, 38 - declared.precision + declared.scale))
+        case T.DateType():
+            return value.rlike(day + r"(?:[ T][0:.]+)?\s*\z")
+        case T.TimestampNTZType():
+            return value.rlike(day + r"(?:[ T][\d:]+(?:\.\d{0,6}0*)?(?:Z| ?UTC|\+00:?00)?)?\s*\z")
+        case _:
+            return F.lit(True)
+
+
+def strict_cast(df: DataFrame, field: T.StructField, table: str) -> Column:
+    """A column in its declared type. It fails on a value that does not fit exactly, in ANSI mode or not."""
+    value, found = quoted(field.name), df.schema[field.name].dataType
+    if found.simpleString() == field.dataType.simpleString():
+        return value
     typed = value.try_cast(field.dataType)
+    fits = value.isNull() | typed.isNotNull() & _keeps_value(value, typed, found, field.dataType)
     message = f"{table}.{field.name} holds a value that is not {field.dataType.simpleString()}: "
-    misfit = F.raise_error(F.concat(F.lit(message), value.cast("string")))
-    return F.when(value.isNotNull() & typed.isNull(), misfit).otherwise(typed).alias(field.name)
+    return F.when(fits, typed).otherwise(F.raise_error(F.concat(F.lit(message), value.cast(TEXT)))).alias(field.name)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns in their declared types. Columns that already fit are left alone."""
     retyped = retyped_columns(df, table)
-    return df.select([_strict_cast(table, field) if field.name in retyped else field.name for field in SOURCES[table]])
+    return df.select([strict_cast(df, field, table) if field.name in retyped else field.name for field in SOURCES[table]])
 
 
 def require_values_fit(df: DataFrame, table: str) -> None:

@@ -10,13 +10,15 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storemart.functions.numbers import or_zero
 from storemart.functions.text import SPACE
 from storemart.operators.combine import labelled
+from storemart.operators.series import Series
 from storemart.session import small_frame
-from storemart.sources.exports import CSV_DIALECT, load_in_order
+from storemart.sources.exports import load_in_order
 from storemart.sources.files import Folder
-from storemart.sources.parquet import read_source
-from storemart.sources.schemas import TAB_COLUMNS, TABS
+from storemart.sources.records import read_records
+from storemart.sources.schemas import TAB_COLUMNS, TABS, SchemaError, conform
 from storemart.sources.warehouse import Warehouse
 
 # The position of each tab's header, from 0. The zone tab starts with a title and a blank row.
@@ -25,27 +27,18 @@ HEADER_ROWS = {"ops_zone_master": 2, "ops_driver_roster": 0, "ops_vehicle_log":
 # Where a stored row stood in its tab. No cleaned header starts with an underscore, so it cannot clash.
 SHEET_ROW = "_row_no"
 
-# Columns A to ZZ.
-MAX_SHEET_COLUMNS = 702
-
 
 def read_tab_table(spark: SparkSession, data_dir: str, tab: str) -> DataFrame:
     """The grid of a tab that was exported to Parquet as five cells and a list of further ones."""
     cells = F.concat(F.array(*TAB_COLUMNS[tab]), F.coalesce("extra_cells", F.array()))
-    return read_source(spark, data_dir, tab).select("row_no", cells.alias("cells"))
+    return conform(spark.read.parquet(f"{data_dir}/{tab}.parquet"), tab).select("row_no", cells.alias("cells"))
 
 
 def read_tab_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The grid of a tab that was downloaded as one CSV file, which a spreadsheet's own limits keep small.
-
-    A blank sheet row is a line of commas and counts; an entirely empty line is not a row.
-    """
-    names = [f"cell_{position}" for position in range(MAX_SHEET_COLUMNS)]
-    reader = spark.read.options(**CSV_DIALECT | {"header": False, "multiLine": True})
-    rows = reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
-    padded = rows.select(F.monotonically_increasing_id().alias("row_no"), F.expr("array(*)").alias("cells"))
-    width = F.array_max(F.transform("cells", lambda cell, position: F.when(cell.isNull(), 0).otherwise(position + 1)))
-    return padded.withColumn("cells", F.slice("cells", 1, width))
+    """The grid of a tab that was downloaded as one CSV file. Every record is a row, even an empty line."""
+    top_down = Series(keys=(), order=["file", "line"])
+    numbered = top_down.preceding(top_down.split(read_records(spark, path)), F.sum, rows_above=F.lit(1))
+    return numbered.select(or_zero("rows_above").alias("row_no"), "cells")
 
 
 def read_grid(spark: SparkSession, folder: str, tab: str) -> DataFrame:
@@ -95,17 +88,28 @@ def load_sheets(warehouse: Warehouse, sheets_dir: str) -> list[str]:
     return load_in_order(warehouse, list(TABS), read)
 
 
-def read_stored_tab(warehouse: Warehouse, tab: str) -> DataFrame:
-    """A stored tab with the columns that the models expect; empty if it was never loaded.
+def match_columns(found: Sequence[str], wanted: Sequence[str], tab: str) -> list[str | None]:
+    """The stored column for each wanted one, or None if it was deleted.
 
-    Columns are found by name, so they may be moved. If a header was retyped, they are taken by position.
+    Columns are found by name, so they may be moved. A retyped header is recognised by its position if no column
+    has moved, or as the only name left over. Anything else would be a guess, and raises.
     """
+    missing, spare = [name for name in wanted if name not in found], [name for name in found if name not in wanted]
+    if all(name in missing or found.index(name) == position for position, name in enumerate(wanted)):
+        return [*found, *[None] * len(wanted)][: len(wanted)]
+    if missing and spare and len(missing) + len(spare) > 2:
+        raise SchemaError(f"{tab} has moved columns, and lacks {', '.join(missing)} but has {', '.join(spare)}")
+    stand_ins = dict(zip(missing, spare, strict=False))
+    return [stand_ins.get(name) if name in missing else name for name in wanted]
+
+
+def read_stored_tab(warehouse: Warehouse, tab: str) -> DataFrame:
+    """A stored tab with the columns that the models expect; empty if it was never loaded."""
     wanted = TAB_COLUMNS[tab]
     if not warehouse.exists(tab):
         return small_frame(warehouse.spark, [], TABS[tab]).select("row_no", *wanted)
     stored = warehouse.read(tab)
-    found = stored.drop(SHEET_ROW).columns
-    cells = wanted if set(wanted) <= set(found) else (found + [F.lit("")] * len(wanted))[: len(wanted)]
+    cells = [name or F.lit("") for name in match_columns(stored.drop(SHEET_ROW).columns, wanted, tab)]
     return stored.select(SHEET_ROW, *cells).toDF("row_no", *wanted)
 
 

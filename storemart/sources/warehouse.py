@@ -7,8 +7,8 @@ goes to a new folder, and a small version file, created last, says which folders
     <root>/<table>/versions/<number>.json
 
 So a stopped job leaves readers on the old table, a draft can be checked before it is published, and single
-days can be replaced without copying the rest. Nothing is ever deleted; `unused_folders` tells a retention job
-what it may remove. A table has one writer at a time.
+days can be replaced without copying the rest. What an earlier run wrote is never deleted; `unused_folders` tells
+a retention job what it may remove. A table has one writer at a time.
 """
 
 import json
@@ -36,6 +36,11 @@ class MissingTableError(LookupError):
     """No version of the table has been published."""
 
 
+def day_folder(column: str, day: date | None) -> str:
+    """The name of a day's folder inside a write."""
+    return f"{column}={day or _NO_DAY}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `notes` is published with the data, for a job to record its progress in."""
@@ -48,7 +53,7 @@ class Version:
 
     def folders_of(self, days: Collection[date | None]) -> list[str]:
         """The folders that hold these days of a partitioned table."""
-        wanted = {f"{self.partition_by}={day or _NO_DAY}" for day in days}
+        wanted = {day_folder(self.partition_by, day) for day in days}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
 
@@ -58,6 +63,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self._written: set[str] = set()
 
     def current(self, table: str) -> Version | None:
         """The version that readers see, if there is one."""
@@ -73,12 +79,20 @@ class Warehouse:
         """Those of `tables` that have been published."""
         return [table for table in tables if self.exists(table)]
 
-    def read(self, table: str, days: Collection[date | None] | None = None) -> DataFrame:
-        """The published table, or only some days of it."""
+    def require(self, table: str) -> Version:
+        """The version that readers see. Raises, naming the table, if there is none."""
         version = self.current(table)
         if version is None:
             raise MissingTableError(f"{table} has not been published under {self.root}")
-        return self.open(version, days)
+        return version
+
+    def read(self, table: str, days: Collection[date | None] | None = None) -> DataFrame:
+        """The published table, or only some days of it."""
+        return self.open(self.require(table), days)
+
+    def path_pattern(self, table: str) -> str:
+        """A glob pattern for exactly the folders of the published table."""
+        return f"{self._data(table)}/{{{','.join(self.require(table).folders) or 'none'}}}"
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The published table, or no rows of `schema` before its first write."""
@@ -112,12 +126,16 @@ class Warehouse:
         path = f"{self._data(table)}/{folder}"
         if partition_by is None:
             df.write.parquet(path)
+            self._written.add(path)
             return Version(table, df.schema.jsonValue(), [folder])
         if cluster_by:
             layout = [partition_by, *cluster_by]
-            df = df.repartitionByRange(*layout, F.spark_partition_id()).sortWithinPartitions(*layout)
+            # Only exact copies from one source partition stay together, and those have fitted into a task before.
+            ties = [F.xxhash64(*map(quoted, df.columns)), F.spark_partition_id()]
+            df = df.repartitionByRange(*layout, *ties).sortWithinPartitions(*layout)
         df.write.partitionBy(partition_by).parquet(path)
         days = [name for name in Folder(self.spark, path).names() if name.startswith(f"{partition_by}=")]
+        self._written.update([path, *(f"{path}/{day}" for day in days)])
         return Version(table, df.schema.jsonValue(), [f"{folder}/{day}" for day in days], partition_by)
 
     def draft_days(
@@ -143,7 +161,7 @@ class Warehouse:
         versions = self._versions(version.table)
         latest = versions.last_name(_VERSION_FILES)
         number = int(latest.removesuffix(".json")) + 1 if latest else 1
-        versions.create_text(f"{number:010d}.json", json.dumps(asdict(replace(version, notes=notes))))
+        versions.create_text(f"{number:010d}.json", json.dumps(asdict(replace(version, notes=version.notes | notes))))
 
     def replace(
         self, table: str, df: DataFrame, partition_by: str | None = None, cluster_by: Sequence[str] = ()
@@ -154,11 +172,23 @@ class Warehouse:
         return self.open(version)
 
     def unused_folders(self, table: str) -> list[str]:
-        """The write folders that the published version has no rows in: old versions and unpublished drafts."""
+        """The folders that the published version has no rows in: old versions, replaced days and drafts."""
         version = self.current(table)
-        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
-        base = self._data(table)
-        return [f"{base}/{name}" for name in Folder(self.spark, base).names() if name not in used]
+        used = set(version.folders) if version else set()
+        base, partly_used, unused = self._data(table), {folder.partition("/")[0] for folder in used} - used, []
+        for write in Folder(self.spark, base).names():
+            if write in partly_used:
+                unused += [f"{write}/{day}" for day in Folder(self.spark, f"{base}/{write}").names() if "=" in day]
+            else:
+                unused.append(write)
+        return [f"{base}/{folder}" for folder in unused if folder not in used]
+
+    def free_own_folders(self, table: str) -> list[str]:
+        """Delete the unused folders that this very object wrote, and return the other unused ones."""
+        unused = self.unused_folders(table)
+        for path in self._written.intersection(unused):
+            Folder(self.spark, path).remove()
+        return [path for path in unused if path not in self._written]
 
     def _data(self, table: str) -> str:
         return f"{self.root}/{table}/data"

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storemart.plans import jobs
 from storemart.session import settings, small_frame
@@ -32,14 +34,36 @@ def test_every_text_survives_the_round_trip_and_empty_text_becomes_null(spark, t
     assert rows_of(loaded, "number", "first", "last") == expected
 
 
-@pytest.mark.parametrize(("value", "split"), [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path, value, split):
-    path = tmp_path / "t.csv"
-    path.write_text("number,value\n" + "".join(f'{number},"{value}"\n' for number in range(500)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loaded = load_csv(spark, str(path), large_file_bytes=1000)
-        assert rows_of(loaded) == [(number, value.replace('""', '"')) for number in range(500)]
-        assert (loaded.selectExpr("spark_partition_id()").distinct().count() > 1) == split
+@pytest.mark.parametrize("block_bytes", ["700", "128m"])
+def test_a_file_reads_alike_in_one_block_and_in_many_even_if_values_span_them(spark, tmp_path, block_bytes):
+    values = ['a "b", c', "two\r\nlines", "plain", "plain"] * 100 + ['1,"\n' * 500] + ["plain"] * 300
+    lines = [f'{number},"{value.replace(chr(34), chr(34) * 2)}"' for number, value in enumerate(values)]
+    (tmp_path / "t.csv").write_bytes("\r\n".join(["number,value", *lines[:9], "   ", "", *lines[9:]]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        loaded = load_csv(spark, str(tmp_path / "t.csv"))
+    assert rows_of(loaded) == list(enumerate(values))
+    assert (len(loaded.inputFiles()) > 10) == (block_bytes == "700")
+
+
+@pytest.mark.parametrize(
+    ("kind", "cell"),
+    [
+        *[("decimal(18,2)", '"1,5"'), ("decimal(18,2)", "12.345"), ("bigint", "2.9"), ("date", "2026-09-01 noon")],
+        *[("timestamp_ntz", "2026-09-01T10:00:00+03:00"), ("string", '5" nail\n2,7" nail'), ("string", '"open')],
+    ],
+)
+def test_a_value_that_would_be_altered_fails_the_read(spark, tmp_path, kind, cell):
+    (tmp_path / "t.csv").write_text(f"id,value\n1,{cell}\n")
+    with pytest.raises(PySparkException, match="holds a value that is not|misplaced quote at line 2"):
+        load_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(f"id int, value {kind}")).collect()
+
+
+@pytest.mark.parametrize(("column", "fits", "misfit"), [("quantity", 2.0, 2.9), ("unit_price", 1.23, 1.239), ("unit_price", "1.230", "1.239")])
+def test_staging_takes_another_type_only_if_the_value_stays_the_same(spark, column, fits, misfit):
+    line = source(spark, "raw_order_items", {})
+    assert rows_of(conform(line.withColumn(column, F.lit(fits)), "raw_order_items"), column) == [(Decimal(str(fits)),)]
+    with pytest.raises(PySparkException, match=f"{column} holds a value"):
+        require_values_fit(line.withColumn(column, F.lit(misfit)), "raw_order_items")
 
 
 def test_one_odd_value_far_down_a_file_makes_its_column_text(spark, tmp_path):

@@ -5,8 +5,16 @@ import pytest
 from storemart.plans import jobs
 from storemart.session import small_frame
 from storemart.sources.exports import LoadError
-from storemart.sources.schemas import TABS
-from storemart.sources.sheets import HEADER_ROWS, load_sheet, load_sheets, read_stored_tab, sanitize_headers
+from storemart.sources.schemas import TAB_COLUMNS, TABS, SchemaError
+from storemart.sources.sheets import (
+    HEADER_ROWS,
+    load_sheet,
+    load_sheets,
+    match_columns,
+    read_stored_tab,
+    read_tab_csv,
+    sanitize_headers,
+)
 from tests.shops import ROSTER_TOP, clean_shop, tab_rows
 from tests.support import fetch, rows_of, write_sources
 
@@ -66,3 +74,21 @@ def test_a_downloaded_csv_tab_is_read_by_name_or_else_by_position(warehouse, tmp
         (5, "Z2", "B", "nbo", "", "y"),
     ]
     assert rows_of(read_stored_tab(warehouse, "ops_vehicle_log")) == [(1, "QAA 1", "van", "", "", "")]
+
+
+def test_a_csv_tab_counts_empty_lines_and_keeps_its_whole_width(spark, tmp_path):
+    header, row = [*(f"h{number}" for number in range(709)), ""], [str(number) for number in range(710)]
+    (tmp_path / "tab.csv").write_text("\n".join(["Title", "", ",".join(header), ",".join(row)]))
+    table = load_sheet(read_tab_csv(spark, str(tmp_path / "tab.csv")), header_row=2)
+    assert table.columns == ["_row_no", *header[:-1], "col"] and rows_of(table) == [(3, *row)]
+
+
+def test_a_retyped_header_is_matched_only_where_no_guess_is_needed():
+    def matched(found: str) -> list[str | None]:
+        return match_columns(found.split(), TAB_COLUMNS["ops_driver_roster"], "roster")
+
+    assert matched("day driver_name mobile zone status notes") == ["day", "driver_name", "mobile", "zone", "status"]
+    assert matched("date zone driver_name mobile status") == ["date", "driver_name", "mobile", "zone", "status"]
+    assert matched("date driver_name zone status") == ["date", "driver_name", None, "zone", "status"]
+    with pytest.raises(SchemaError, match="lacks driver_name, phone"):
+        matched("date zone driver mobile status")
