@@ -33,6 +33,7 @@ STATUS_COMMANDS = (
     "staging_check_report",
     "mart_check_report",
     "full_check_report",
+    "audit_marts",
     "source_freshness",
     "source_contract_check",
 )
@@ -54,12 +55,15 @@ OPTIONS = {
     "cutoff": _DAY | {"help": "learn only from what happened before this day"},
     "cutoffs": _TIME | {"nargs": "*", "help": "arrival times at which to cut the feeds into batches"},
     "close": _TIME | {"help": "report changes to the days before this time"},
-    "days": {"type": int, "help": "number of days to forecast"},
+    "days": {"type": int, "help": "number of days to report on or to forecast"},
+    "periods": {"type": int, "nargs": "+", "metavar": "DAYS", "help": "report periods in days"},
+    "keep_days": {"type": int, "help": "expire loads older than this (default: 90)"},
     "marts": {"nargs": "+", "metavar": "MART", "help": "build only these marts"},
     "fact": {"help": "the fact to backfill (default: fct_orders)"},
     "text": {"help": "one SELECT over the published views"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "by_date": _SWITCH | {"help": "partition the order, line and delivery facts by day"},
+    "by_date": _SWITCH | {"help": "partition the feeds, and the order, line and delivery facts, by day"},
+    "dependants": _SWITCH | {"help": "also rebuild the stored marts that read the fact (default)"},
     "resume": _SWITCH | {"help": "carry on where an interrupted run of this day stopped (default)"},
 }
 

@@ -15,5 +15,8 @@ TRADING_START = date(2026, 4, 4)
 # Month-end closes, by arrival time. Incremental jobs catch up one close at a time.
 MONTH_CLOSES = (datetime(2026, 8, 1), datetime(2026, 9, 1))
 
+# The report periods, in days, that the dashboards offer.
+DASHBOARD_PERIODS = (7, 30, 90, 365)
+
 # Learned models see only what happened before this day.
 TRAINING_CUTOFF = date(2026, 9, 1)

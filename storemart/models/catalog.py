@@ -5,13 +5,15 @@ from datetime import datetime
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storemart.defaults import AS_OF
 from storemart.models import dimensions, facts, metrics, published, staging
 from storemart.operators.dedupe import latest_rows
+from storemart.operators.joins import within_key_range
 from storemart.sources.parquet import read_source
-from storemart.sources.schemas import EXPORTS, FEEDS, KEYS, SOURCES, TABS, conform
+from storemart.sources.schemas import EXPORTS, FEEDS, KEYS, SOURCES, TABS
 from storemart.sources.sheets import read_stored_tab
 from storemart.sources.warehouse import Warehouse
 
@@ -57,12 +59,14 @@ INTERMEDIATE = {
     "int_supplier_lead_times": Model(facts.supplier_lead_times, ["stg_supplier_orders"]),
     "int_stock_levels": Model(facts.stock_levels, ["fct_inventory_snapshots"]),
     "int_line_tallies": Model(facts.line_tallies, ["fct_order_items"]),
+    "int_order_times": Model(facts.order_times, ["fct_orders"]),
 }
 
 # Cheaper ways to the same figures, taken while the mart that a model reads has not been stored.
 SHORTCUTS = {
     "int_stock_levels": Model(facts.stock_levels, ["stg_inventory_snapshots"]),
     "int_line_tallies": Model(facts.line_tallies_from_staging, ["stg_order_items", "stg_orders"]),
+    "int_order_times": Model(facts.order_times, ["stg_orders"]),
     "published_products_summary": Model(published.products_summary, ["stg_products"]),
 }
 
@@ -130,12 +134,27 @@ class Tables:
         loaded = Warehouse(spark, data_dir)
 
         def open_source(name: str) -> DataFrame:
-            if not loaded.exists(name):
-                return read_source(spark, data_dir, name)
-            return read_stored_tab(loaded, name) if name in TABS else conform(loaded.read(name), name)
+            is_loaded_tab = name in TABS and loaded.exists(name)
+            return read_stored_tab(loaded, name) if is_loaded_tab else read_source(spark, data_dir, name)
 
         return cls(spark, open_source, as_of)
 
+    @classmethod
+    def as_served(cls, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> "Tables":
+        """Tables as readers of a folder see them: its stored marts, and any other derived from its sources."""
+        return cls.from_folder(spark, data_dir, as_of).using_stored(Warehouse(spark, data_dir))
+
+    def for_days(self, model: str, wanted: Callable[[Column], Column]) -> DataFrame:
+        """A model derived only from the feed rows that count on the `wanted` days, and complete only for those.
+
+        Order lines have no date, so they are narrowed to the id range of the wanted orders, which takes one job.
+        """
+        needed = upstream(model)
+        feeds = {feed: self[feed].where(wanted(F.to_date(day))) for feed, day in metrics.DATED_BY.items() if feed in needed}
+        if "raw_order_items" in needed:
+            feeds["raw_order_items"] = within_key_range(self["raw_order_items"], feeds["raw_orders"], "order_id")
+        return self.using(feeds)[model]
+
     def using(self, given: Mapping[str, DataFrame]) -> "Tables":
         """The same tables with some replaced. Models that depend on those are derived from them afresh."""
         openers = {name: partial(dict(given).get, name) for name in given}

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.aggregates import latest_non_null
@@ -52,15 +52,17 @@ def dim_vehicles(services: DataFrame) -> DataFrame:
     )
 
 
+def date_parts(day: Column) -> dict[str, Column]:
+    """The columns by which the date dimension describes a day. Weeks start on Sunday."""
+    numbers = {"year": F.year, "quarter": F.quarter, "month": F.month, "week": sunday_week, "day": F.dayofmonth}
+    return {name: part(day).cast("long") for name, part in numbers.items()} | {
+        "day_of_week": F.date_format(day, "EEEE"),
+        "month_name": F.date_format(day, "MMMM"),
+        "is_weekend": F.weekday(day) >= _SATURDAY,
+    }
+
+
 def dim_dates(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """One row per calendar day. Weeks start on Sunday."""
-    day = F.col("date_day")
+    """One row per calendar day."""
     days = spark.range(1, numPartitions=1).select(F.explode(calendar_days(start, end)).alias("date_day"))
-    parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "week": sunday_week, "day": F.dayofmonth}
-    return days.select(
-        day,
-        *[part(day).cast("long").alias(name) for name, part in parts.items()],
-        F.date_format(day, "EEEE").alias("day_of_week"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        (F.weekday(day) >= _SATURDAY).alias("is_weekend"),
-    )
+    return days.withColumns(date_parts(F.col("date_day")))

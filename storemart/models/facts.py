@@ -1,7 +1,5 @@
 """The business logic of the five facts. None of it removes repeated rows; the checks report those."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +57,9 @@ def order_totals(orders: DataFrame, lines: DataFrame, unique_orders: bool = Fals
     )
 
 
-def orders_between(orders: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The orders of an inclusive date range, or all of them unless both bounds are given."""
-    return orders.where(F.col("order_date").between(start, end)) if start and end else orders
+def order_times(orders: DataFrame) -> DataFrame:
+    """When each order row was placed."""
+    return orders.select("order_id", "order_timestamp")
 
 
 def order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ DATED_BY = {"raw_orders": "order_date", "raw_deliveries": "delivered_at", "raw_i
 # These have no value on a day without activity; every other metric is then 0.
 RATIOS = ("average_order_value", "on_time_delivery_rate", "avg_delivery_minutes")
 
-# The order metrics that need no order lines.
-HEADER_METRICS = ("total_orders", "gmv", "net_revenue", "total_discount", "total_delivery_fees", "average_order_value")
+# The order metrics that can be added up and need no order lines.
+HEADER_SUMS = ("total_orders", "gmv", "net_revenue", "total_discount", "total_delivery_fees")
 
 
 def order_measures() -> dict[str, Column]:

@@ -1,4 +1,7 @@
-"""Each model computed straight from a folder of raw sources, without storing anything."""
+"""Each model computed straight from a folder of raw sources, without storing anything.
+
+The health row and the published views describe what readers see, so they read the folder's stored marts.
+"""
 
 from datetime import date, datetime
 
@@ -8,9 +11,10 @@ from storemart.defaults import AS_OF
 from storemart.functions.contacts import normalize_phone
 from storemart.functions.dates import parse_mixed_date
 from storemart.functions.numbers import parse_amount
-from storemart.models import dimensions, facts, metrics, published, staging
-from storemart.models.catalog import Tables
+from storemart.models import dimensions, metrics, published, staging
+from storemart.models.catalog import MARTS, Tables
 from storemart.operators.combine import labelled
+from storemart.sources.warehouse import Warehouse
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,7 +123,8 @@ def int_supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Every order row with its line totals and margin; only a range of days if both bounds are given."""
-    return facts.orders_between(_table(spark, data_dir, "fct_orders"), start, end)
+    tables = Tables.from_folder(spark, data_dir)
+    return tables.for_days("fct_orders", lambda day: day.between(start, end)) if start and end else tables["fct_orders"]
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,26 +204,27 @@ def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One row with the marts' latest dates, freshness lag and row counts."""
-    return Tables.from_folder(spark, data_dir, as_of)["mart_health"]
+    tables = Tables.from_folder(spark, data_dir, as_of)
+    return tables.using_stored(Warehouse(spark, data_dir), MARTS.keys() - {"mart_health"})["mart_health"]
 
 
 def published_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics as they are offered for ad-hoc queries."""
-    return _table(spark, data_dir, "published_daily_metrics")
+    return Tables.as_served(spark, data_dir)["published_daily_metrics"]
 
 
 def published_customers_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer counts by segment and acquisition channel."""
-    return _table(spark, data_dir, "published_customers_summary")
+    return Tables.as_served(spark, data_dir)["published_customers_summary"]
 
 
 def published_products_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product counts and average price, cost and margin per category."""
-    return _table(spark, data_dir, "published_products_summary")
+    return Tables.as_served(spark, data_dir)["published_products_summary"]
 
 
 def masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with personal columns masked, also offered in SQL as `masked_customers`."""
-    masked = published.masked_customers(_table(spark, data_dir, "dim_customers"))
+    masked = published.masked_customers(Tables.as_served(spark, data_dir)["dim_customers"])
     masked.createOrReplaceTempView("masked_customers")
     return masked

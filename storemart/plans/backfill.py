@@ -1,31 +1,14 @@
 """Rebuilding a range of days in a stored fact."""
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storemart.functions.dates import on_days
-from storemart.models.catalog import Tables, upstream
-from storemart.models.metrics import DATED_BY
-from storemart.operators.joins import within_key_range
+from storemart.models.catalog import Tables
 from storemart.plans.build import DATE_LAYOUTS, is_stored_by_date
 from storemart.sources.warehouse import Warehouse
 
 
-def narrowed_to_days(tables: Tables, model: str, days: Collection[date]) -> DataFrame:
-    """A model derived only from the parts of the feeds that can count on `days`, and complete only for those."""
-    feeds = {
-        feed: tables[feed].where(on_days(F.to_date(column), days))
-        for feed, column in DATED_BY.items()
-        if feed in upstream(model)
-    }
-    if "raw_orders" in feeds:
-        feeds["raw_order_items"] = within_key_range(tables["raw_order_items"], feeds["raw_orders"], "order_id")
-    return tables.using(feeds)[model]
-
-
 def backfill(tables: Tables, warehouse: Warehouse, fact: str, start: date, end: date) -> DataFrame:
     """Replace the days from `start` to `end` with what the sources now say, and return the stored table.
 
@@ -40,7 +23,7 @@ def backfill(tables: Tables, warehouse: Warehouse, fact: str, start: date, end:
     if warehouse.exists(fact) and not is_stored_by_date(warehouse, fact):
         warehouse.replace(fact, layout.dated(warehouse.read(fact)), layout.partition_by, [layout.cluster_by])
     days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
-    rows = layout.dated(narrowed_to_days(tables, fact, days))
+    rows = layout.dated(tables.for_days(fact, lambda day: day.between(start, end)))
     version = warehouse.draft_days(fact, rows, layout.partition_by, days, [layout.cluster_by])
     warehouse.publish(version)
     return warehouse.open(version)

@@ -1,6 +1,9 @@
-"""Cutting feeds into batches by arrival time, and remembering how far a stored table has got."""
+"""Cutting feeds into batches by arrival time, and remembering how far a stored table has got in each feed.
 
-from collections.abc import Iterable, Sequence
+Feeds load at different intervals and any of them may fall behind, so each has a resume point of its own.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.dates import instant
-from storemart.operators.combine import union_all
+from storemart.operators.combine import labelled
 from storemart.sources.warehouse import Warehouse
 
-_PROGRESS_NOTE = "resume_at"
+_PROGRESS_NOTE = "resume_at.{}"
 
 
-class Batch(NamedTuple):
-    """The rows loaded from `start` up to but not including `end`; either may be open.
+class Loads(NamedTuple):
+    """The rows of a feed loaded from `start` up to but not including `end`; either may be open.
 
-    `resume_at` is where the next batch starts once this one is applied.
+    `resume_at` is where the feed is taken up again once these rows are applied.
     """
 
     start: datetime | None
@@ -25,44 +28,58 @@ class Batch(NamedTuple):
     resume_at: datetime | None = None
 
     def rows_of(self, feed: DataFrame) -> DataFrame:
-        """A feed's rows in this batch."""
+        """The feed's rows in these loads."""
         rows = self.rows_so_far(feed)
         return rows.where(F.col("loaded_at") >= instant(self.start)) if self.start else rows
 
     def rows_so_far(self, feed: DataFrame) -> DataFrame:
-        """A feed's rows in this batch and all before it."""
+        """The feed's rows in these loads and all before them."""
         return feed.where(F.col("loaded_at") < instant(self.end)) if self.end else feed
 
-    def is_applied(self, warehouse: Warehouse, table: str) -> bool:
-        """Whether a table has already got past the end of this batch."""
-        reached = resume_point(warehouse, table)
-        return bool(self.end and reached and self.end <= reached)
 
-    def progress(self, warehouse: Warehouse, table: str) -> dict[str, str]:
-        """The note to publish together with the batch's rows. Replaying a batch never sets a table back."""
-        marks = [mark for mark in (*self, resume_point(warehouse, table)) if mark]
-        return {_PROGRESS_NOTE: max(marks).isoformat()} if marks else {}
+# The loads of each feed, by its name, that are applied in one step. They share their `end`.
+Batch = Mapping[str, Loads]
 
 
-def resume_point(warehouse: Warehouse, table: str) -> datetime | None:
-    """The arrival time from which rows still have to be applied to a table; None if all do."""
+def resume_points(warehouse: Warehouse, table: str, feeds: Iterable[str]) -> dict[str, datetime | None]:
+    """For each feed, the arrival time from which rows still have to be applied to a table; None if all do."""
     version = warehouse.current(table)
-    noted = version.notes.get(_PROGRESS_NOTE) if version else None
-    return datetime.fromisoformat(noted) if noted else None
+    noted = {feed: version and version.notes.get(_PROGRESS_NOTE.format(feed)) for feed in feeds}
+    return {feed: datetime.fromisoformat(text) if text else None for feed, text in noted.items()}
+
+
+def is_first(batch: Batch) -> bool:
+    """Whether a batch takes every feed from its beginning."""
+    return not any(loads.start for loads in batch.values())
+
+
+def is_outdated(batch: Batch, warehouse: Warehouse, table: str) -> bool:
+    """Whether a table has already had rows from after the end of a batch, which applying it would undo."""
+    reached = resume_points(warehouse, table, batch)
+    return any(loads.end and reached[feed] and loads.end < reached[feed] for feed, loads in batch.items())
+
+
+def progress(batch: Batch, warehouse: Warehouse, table: str) -> dict[str, str]:
+    """The notes to publish together with a batch's rows. Replaying a batch never sets a table back."""
+    reached = resume_points(warehouse, table, batch)
+    marks = {feed: [mark for mark in (loads.resume_at, reached[feed]) if mark] for feed, loads in batch.items()}
+    return {_PROGRESS_NOTE.format(feed): max(known).isoformat() for feed, known in marks.items() if known}
 
 
 def pending_batches(
-    warehouse: Warehouse, table: str, feeds: Iterable[DataFrame], cutoffs: Sequence[datetime] = ()
+    warehouse: Warehouse, table: str, feeds: Mapping[str, DataFrame], cutoffs: Sequence[datetime] = ()
 ) -> list[Batch]:
-    """The batches that `table` has not had yet: one up to each cut-off still ahead, then the rest.
+    """The batches that `table` has not had yet: one up to each cut-off still ahead of all feeds, then the rest.
 
-    The newest load may still be landing, so the next run takes it again. Applying rows twice is harmless.
+    A feed's newest load may still be landing, so the next run takes it again. Applying rows twice is harmless.
     """
-    start = resume_point(warehouse, table)
-    arrivals = union_all(Batch(start, None).rows_of(feed).select("loaded_at") for feed in feeds)
-    newest = arrivals.agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return [Batch(start, None, start)]
-    ends = sorted(cutoff for cutoff in cutoffs if (start is None or start < cutoff) and cutoff <= newest)
-    starts = [start, *ends]
-    return [*map(Batch, starts, ends), Batch(starts[-1], None, newest)]
+    starts = resume_points(warehouse, table, feeds)
+    arrivals = {name: Loads(starts[name], None).rows_of(feed).agg(F.max("loaded_at")) for name, feed in feeds.items()}
+    newest = {name: moment for name, moment in labelled("feed", arrivals).collect() if moment}
+    ahead = [cut for cut in cutoffs if all(start < cut for start in starts.values() if start)]
+    batches = []
+    for end in [*sorted(cut for cut in ahead if any(cut <= moment for moment in newest.values())), None]:
+        reached = starts | {name: min(moment, end or moment) for name, moment in newest.items()}
+        batches.append({name: Loads(starts[name], end, reached[name]) for name in feeds})
+        starts = reached
+    return batches

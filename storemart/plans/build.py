@@ -121,6 +121,11 @@ def refresh_marts(
     return tables
 
 
+def refresh_dependants(tables: Tables, warehouse: Warehouse, mart: str) -> Tables:
+    """Rebuild, from the stored marts, those stored marts that read `mart` directly or not. No other changes."""
+    return refresh_marts(tables, warehouse, warehouse.published(name for name in MARTS if mart in upstream(name)))
+
+
 def mart_summary(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The row count of each mart and, for those that compute a figure, its sum."""
 

@@ -15,8 +15,8 @@ from storemart.models.catalog import Tables
 from storemart.models.facts import MOVEMENT_COLUMNS, order_totals, with_stock_change
 from storemart.operators.dedupe import first_per_group, latest_rows
 from storemart.operators.joins import rows_with_keys
-from storemart.plans.batches import Batch, pending_batches
-from storemart.session import materialize
+from storemart.plans.batches import Batch, is_first, is_outdated, pending_batches, progress
+from storemart.session import materialize, temporary_copies
 from storemart.sources.keyed import KeyedTable
 from storemart.sources.schemas import SNAPSHOT_KEY, STOCK_SERIES
 from storemart.sources.warehouse import Warehouse
@@ -24,6 +24,8 @@ from storemart.sources.warehouse import Warehouse
 CURRENT_ORDERS = KeyedTable("fct_orders_current", ["order_id"], dated_by="order_date")
 STOCK_MOVEMENTS = KeyedTable("inventory_movements", SNAPSHOT_KEY, dated_by="snapshot_date")
 
+_ORDERS, _LINES, _SNAPSHOTS = "raw_orders", "raw_order_items", "raw_inventory_snapshots"
+
 
 def _rows_of_touched_orders(orders: DataFrame, lines: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
     """Narrow both feeds to what bears on the orders that a batch touches.
@@ -32,8 +34,8 @@ def _rows_of_touched_orders(orders: DataFrame, lines: DataFrame, batch: Batch) -
     lines can only be settled by looking at every version of each.
     """
     line_id = ["order_item_id"]
-    line_versions = rows_with_keys(lines, batch.rows_of(lines), line_id)
-    touched = materialize(batch.rows_of(orders).select("order_id").union(line_versions.select("order_id")).distinct())
+    arrived, line_versions = batch[_ORDERS].rows_of(orders), rows_with_keys(lines, batch[_LINES].rows_of(lines), line_id)
+    touched = materialize(arrived.select("order_id").union(line_versions.select("order_id")).distinct())
     their_lines = materialize(rows_with_keys(lines, touched, ["order_id"]).select(line_id))
     return rows_with_keys(orders, touched, ["order_id"]), rows_with_keys(lines, their_lines, line_id)
 
@@ -42,22 +44,22 @@ def merge_order_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> Non
     """Upsert the orders that a batch adds or changes, or whose lines it adds, changes or moves elsewhere.
 
     Their earlier rows are looked up in the feeds, so the lines need no second copy. The batch is recorded in
-    the same step as its rows, and one that is already recorded is passed over.
+    the same step as its rows, and one that the table has already gone past is passed over.
     """
-    if batch.is_applied(warehouse, CURRENT_ORDERS.name):
+    if is_outdated(batch, warehouse, CURRENT_ORDERS.name):
         return
-    orders, lines = batch.rows_so_far(tables["raw_orders"]), batch.rows_so_far(tables["raw_order_items"])
-    if batch.start:
-        orders, lines = _rows_of_touched_orders(orders, lines, batch)
-    headers = latest_rows(orders, "order_id").drop("loaded_at")
-    changes = order_totals(headers, latest_rows(lines, "order_item_id"), unique_orders=True)
-    CURRENT_ORDERS.upsert(warehouse, materialize(changes), **batch.progress(warehouse, CURRENT_ORDERS.name))
+    orders, lines = (batch[feed].rows_so_far(tables[feed]) for feed in (_ORDERS, _LINES))
+    with temporary_copies(warehouse.spark):
+        if not is_first(batch):
+            orders, lines = _rows_of_touched_orders(orders, lines, batch)
+        headers = latest_rows(orders, "order_id").drop("loaded_at")
+        changes = order_totals(headers, latest_rows(lines, "order_item_id"), unique_orders=True)
+        CURRENT_ORDERS.upsert(warehouse, materialize(changes), **progress(batch, warehouse, CURRENT_ORDERS.name))
 
 
 def merge_orders(tables: Tables, warehouse: Warehouse, cutoffs: Sequence[datetime] = ()) -> DataFrame:
     """Apply the orders and lines that have arrived since the last run, and return the current order fact."""
-    feeds = [tables["raw_orders"], tables["raw_order_items"]]
-    for batch in pending_batches(warehouse, CURRENT_ORDERS.name, feeds, cutoffs):
+    for batch in pending_batches(warehouse, CURRENT_ORDERS.name, tables.pick([_ORDERS, _LINES]), cutoffs):
         merge_order_batch(tables, warehouse, batch)
     return CURRENT_ORDERS.read(warehouse)
 
@@ -96,7 +98,8 @@ def merge_stock_batch(warehouse: Warehouse, snapshots: DataFrame, **notes: str)
 
 def merge_stock(tables: Tables, warehouse: Warehouse, cutoffs: Sequence[datetime] = ()) -> DataFrame:
     """Apply the snapshots that have arrived since the last run, and return the current stock movements."""
-    snapshots = tables["raw_inventory_snapshots"]
-    for batch in pending_batches(warehouse, STOCK_MOVEMENTS.name, [snapshots], cutoffs):
-        merge_stock_batch(warehouse, batch.rows_of(snapshots), **batch.progress(warehouse, STOCK_MOVEMENTS.name))
+    for batch in pending_batches(warehouse, STOCK_MOVEMENTS.name, tables.pick([_SNAPSHOTS]), cutoffs):
+        snapshots = batch[_SNAPSHOTS].rows_of(tables[_SNAPSHOTS])
+        with temporary_copies(warehouse.spark):
+            merge_stock_batch(warehouse, snapshots, **progress(batch, warehouse, STOCK_MOVEMENTS.name))
     return STOCK_MOVEMENTS.read(warehouse).select(*MOVEMENT_COLUMNS)

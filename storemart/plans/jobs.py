@@ -10,19 +10,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.defaults import AS_OF, MONTH_CLOSES
+from storemart.defaults import AS_OF, DASHBOARD_PERIODS, MONTH_CLOSES
 from storemart.models.catalog import MARTS, STAGING, Tables
 from storemart.models.staging import staging_name
 from storemart.operators.combine import row_counts
-from storemart.plans import build, gates, history, incremental, quarantine, restatement
+from storemart.plans import build, catalogue, gates, history, incremental, quarantine, repair, restatement, retention
 from storemart.plans.backfill import backfill
-from storemart.plans.batches import Batch
 from storemart.plans.daily import DailyRun
 from storemart.quality.checks import AcceptedValues
+from storemart.reports import dashboards
 from storemart.session import concurrently, small_frame
 from storemart.sources.exports import column_types, control_totals, load_exports
 from storemart.sources.parquet import read_as_found
-from storemart.sources.schemas import SOURCES, conform, require_values_fit
+from storemart.sources.schemas import EXPORTS, FEEDS, LOAD_DATE, SOURCES, require_values_fit
 from storemart.sources.sheets import load_sheets, stored_cells
 from storemart.sources.warehouse import Warehouse
 
@@ -34,11 +34,11 @@ OPS_DIMENSIONS = {
 }
 
 
-def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, by_date: bool = False) -> DataFrame:
     """Replace the nine raw tables from their CSV exports, and return control totals for each stored column."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loaded = load_exports(warehouse, csv_dir)
-    return control_totals({table: warehouse.read(table) for table in loaded})
+    loaded = load_exports(warehouse, csv_dir, by_date=by_date)
+    return control_totals({table: warehouse.read(table).drop(LOAD_DATE) for table in loaded})
 
 
 def infer_csv_types(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -54,16 +54,30 @@ def load_ops_sheets(spark: SparkSession, sheets_dir: str, warehouse_dir: str | N
     return stored_cells(warehouse)
 
 
-def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type and clean the twelve sources, offer them and their staging models in SQL, and count their rows."""
+def append_and_expire_raw(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    cutoffs: Sequence[datetime] = MONTH_CLOSES,
+    keep_days: int = retention.KEEP_DAYS,
+) -> DataFrame:
+    """Append the feeds' new loads to the stored raw tables, expire old loads, and report on each run and feed.
+
+    There is one run at each cut-off before the clock, with the rows loaded by then, and a last one with the rest.
+    """
+    feeds, warehouse = Tables.from_folder(spark, data_dir).pick(FEEDS), Warehouse(spark, warehouse_dir)
+    if warehouse.root == data_dir.rstrip("/"):
+        raise ValueError("The feeds must land outside the warehouse that they are appended to.")
+    runs = [*[(cutoff.date(), cutoff) for cutoff in sorted(cutoffs) if cutoff < as_of], (as_of.date(), None)]
+    rows = [row for day, until in runs for row in retention.append_and_expire(feeds, warehouse, day, keep_days, until)]
+    return small_frame(spark, rows, retention.REPORT_SCHEMA)
 
-    def typed(source: str) -> DataFrame:
-        found = read_as_found(spark, data_dir, source)
-        require_values_fit(found, source)
-        return conform(found, source)
 
-    sources = dict(zip(SOURCES, concurrently(spark, typed, SOURCES), strict=True))
-    tables = Tables(spark, sources.__getitem__)
+def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and clean the twelve sources, offer them and their staging models in SQL, and count their rows."""
+    list(concurrently(spark, lambda table: require_values_fit(read_as_found(spark, data_dir, table), table), EXPORTS))
+    tables = Tables.from_folder(spark, data_dir)
     tables.register([*SOURCES, *STAGING])
     return build.staging_summary(tables)
 
@@ -82,18 +96,38 @@ def build_marts(
     return build.mart_summary(stored.pick(marts))
 
 
+def repair_and_build_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, by_date: bool = False, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Set superseded and faulty export rows aside, build all marts from the rest, and count each export's rows.
+
+    The accepted rows and the tabs are stored under `accepted`, which other jobs take as a data folder, and the
+    faulty rows with their reasons under `quarantine`.
+    """
+    tables, warehouse = Tables.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    accepted, set_aside = (Warehouse(spark, f"{warehouse.root}/{name}") for name in ("accepted", "quarantine"))
+    repair.repair_sources(tables, accepted, set_aside)
+    marts = build.refresh_marts(Tables.from_folder(spark, accepted.root, as_of), warehouse, by_date=by_date)
+    return repair.repair_summary(tables, accepted, set_aside, marts)
+
+
 def rebuild_from_files(
-    spark: SparkSession, csv_dir: str, sheets_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    csv_dir: str,
+    sheets_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    by_date: bool = False,
 ) -> DataFrame:
     """Load the CSV exports and sheet tabs, rebuild every mart from them and return the published daily metrics.
 
     If a load fails, nothing is built.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_exports(warehouse, csv_dir)
+    load_exports(warehouse, csv_dir, by_date=by_date)
     load_sheets(warehouse, sheets_dir)
     tables = Tables.from_folder(spark, warehouse.root, as_of).using_stored_tabs(warehouse)
-    return build.refresh_marts(tables, warehouse)["published_daily_metrics"]
+    return build.refresh_marts(tables, warehouse, by_date=by_date)["published_daily_metrics"]
 
 
 def write_partitioned_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -151,10 +185,21 @@ def daily_run(
 
 
 def backfill_fact(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, start: date, end: date, fact: str = "fct_orders"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    start: date,
+    end: date,
+    fact: str = "fct_orders",
+    dependants: bool = True,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Rebuild an inclusive range of days in a stored fact, and return the whole fact."""
-    return backfill(Tables.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir), fact, start, end)
+    """Rebuild an inclusive range of days in a stored fact, then the stored marts that read it; return the fact."""
+    tables, warehouse = Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir)
+    rows = backfill(tables, warehouse, fact, start, end)
+    if dependants:
+        build.refresh_dependants(tables, warehouse, fact)
+    return rows
 
 
 def merge_fct_orders(
@@ -172,16 +217,20 @@ def incremental_inventory_movements(
 
 
 def restate_late_metrics(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, close: datetime = MONTH_CLOSES[-1]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    close: datetime = MONTH_CLOSES[-1],
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Refresh the stored daily metrics, and list the days before `close` whose headline figures this changed.
+    """Refresh the served daily metrics, and list the days before `close` whose headline figures this changed.
 
     If no metrics are stored yet, they are first stored as they stood at the close.
     """
-    tables, warehouse = Tables.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.exists(restatement.DATED_METRICS):
-        restatement.restate_batch(tables, warehouse, Batch(None, close))
-    old = warehouse.read(restatement.DATED_METRICS)
+    tables, warehouse = Tables.from_folder(spark, data_dir, as_of), Warehouse(spark, warehouse_dir)
+    if not warehouse.exists(restatement.METRICS):
+        restatement.store_metrics_as_at(tables, warehouse, close)
+    old = warehouse.read(restatement.METRICS)
     new = restatement.refresh_metrics(tables, warehouse)
     return restatement.changed_days(old, new).where(F.col("metric_date") < close.date())
 
@@ -199,3 +248,40 @@ def quarantine_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: st
         Warehouse(spark, warehouse_dir), tables["raw_order_items"], tables["raw_orders"], tables["raw_products"]
     )
     return stored.select("order_item_id", "order_id", "product_id", "loaded_at", "verdict")
+
+
+def serve_dashboard_periods(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    periods: Sequence[int] = DASHBOARD_PERIODS,
+) -> DataFrame:
+    """The figures of three dashboards for each period, from the stored daily metrics alone.
+
+    The metrics are first stored if they are not yet. Each period's daily rows are offered in SQL as
+    `dashboard_charts`.
+    """
+    warehouse = _with_marts(spark, data_dir, warehouse_dir, ["metrics_daily"], as_of)
+    metrics = warehouse.read("metrics_daily")
+    dashboards.period_charts(metrics, as_of, periods).createOrReplaceTempView("dashboard_charts")
+    return dashboards.period_kpis(metrics, as_of, periods)
+
+
+def build_data_catalogue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Describe every column of the stored marts, first building any that is missing, and store the catalogue."""
+    return catalogue.publish_catalogue(_with_marts(spark, data_dir, warehouse_dir, MARTS, as_of))
+
+
+def _with_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, marts: Collection[str], as_of: datetime
+) -> Warehouse:
+    """A warehouse that holds these marts; without `warehouse_dir`, the data folder itself if it does."""
+    if warehouse_dir is None and len(Warehouse(spark, data_dir).published(marts)) == len(marts):
+        warehouse_dir = data_dir
+    warehouse = Warehouse(spark, warehouse_dir)
+    if missing := [mart for mart in marts if not warehouse.exists(mart)]:
+        build.refresh_marts(Tables.from_folder(spark, data_dir, as_of), warehouse, missing)
+    return warehouse

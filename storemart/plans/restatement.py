@@ -1,6 +1,6 @@
 """Bringing stored daily metrics up to date after late rows, and telling readers which past days changed."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,51 +11,65 @@ from storemart.models.catalog import Tables
 from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import union_all
 from storemart.operators.joins import rows_with_keys
-from storemart.plans.backfill import narrowed_to_days
-from storemart.plans.batches import Batch, pending_batches
+from storemart.plans.batches import Batch, is_first, is_outdated, pending_batches, progress
+from storemart.plans.build import refresh_dependants
 from storemart.sources.warehouse import Warehouse
 
-# The daily metrics without their undated rows, so that `metric_date` is a key.
-DATED_METRICS = "metrics_by_date"
+# The table that reports and the published view read.
+METRICS = "metrics_daily"
 
 HEADLINE_METRICS = ("total_orders", "net_revenue", "total_gross_margin", "deliveries_delivered", "stockout_products")
 
 _LINES = "raw_order_items"
 
 
-def _affected_days(tables: Tables, batch: Batch) -> list[date]:
-    arrived = [batch.rows_of(tables[feed]).select(F.to_date(column).alias("day")) for feed, column in DATED_BY.items()]
-    with_new_lines = rows_with_keys(tables["raw_orders"], batch.rows_of(tables[_LINES]), ["order_id"])
-    days = union_all([*arrived, with_new_lines.select(F.col("order_date").alias("day"))])
-    return [row.day for row in days.dropna().distinct().collect()]
+def _affected_days(tables: Tables, batch: Batch) -> list[date | None]:
+    new = {feed: loads.rows_of(tables[feed]) for feed, loads in batch.items()}
+    days = [new[feed].select(F.to_date(column).alias("day")) for feed, column in DATED_BY.items()]
+    with_new_lines = rows_with_keys(tables["raw_orders"], new[_LINES], ["order_id"])
+    days.append(with_new_lines.select(F.col("order_date").alias("day")))
+    return [row.day for row in union_all(days).distinct().collect()]
 
 
 def restate_batch(tables: Tables, warehouse: Warehouse, batch: Batch) -> None:
-    """Upsert the days that a batch's rows fall on, recomputed from all rows so far. Other days stay."""
-    if batch.is_applied(warehouse, DATED_METRICS):
+    """Upsert the days that a batch's rows fall on, recomputed from all rows so far. Other days stay.
+
+    The undated rows are treated as one more day.
+    """
+    if is_outdated(batch, warehouse, METRICS):
         return
-    so_far = tables.using({feed: batch.rows_so_far(tables[feed]) for feed in (*DATED_BY, _LINES)})
-    if batch.start is None:
-        metrics = so_far["metrics_daily"].dropna(subset=["metric_date"])
+    so_far = tables.using({feed: loads.rows_so_far(tables[feed]) for feed, loads in batch.items()})
+    if is_first(batch):
+        metrics = so_far[METRICS]
     else:
         days = _affected_days(tables, batch)
-        untouched = warehouse.read(DATED_METRICS).where(~on_days("metric_date", days))
-        metrics = untouched.unionByName(narrowed_to_days(so_far, "metrics_daily", days))
-    warehouse.publish(warehouse.draft(DATED_METRICS, metrics), **batch.progress(warehouse, DATED_METRICS))
+        untouched = warehouse.read(METRICS).where(~on_days("metric_date", days))
+        metrics = untouched.unionByName(so_far.for_days(METRICS, lambda day: on_days(day, days)))
+    warehouse.publish(warehouse.draft(METRICS, metrics), **progress(batch, warehouse, METRICS))
+
+
+def store_metrics_as_at(tables: Tables, warehouse: Warehouse, close: datetime) -> None:
+    """Store the first metrics from the rows that had arrived before `close`."""
+    restate_batch(tables, warehouse, pending_batches(warehouse, METRICS, tables.pick([*DATED_BY, _LINES]), [close])[0])
 
 
 def refresh_metrics(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Take in the rows that have arrived since the last refresh, and return the stored metrics."""
-    for batch in pending_batches(warehouse, DATED_METRICS, tables.pick([*DATED_BY, _LINES]).values()):
+    """Take in the rows that have arrived since the last refresh, and return the served metrics.
+
+    A build or a backfill does not note which rows it saw, so the first refresh after one recomputes every day.
+    """
+    for batch in pending_batches(warehouse, METRICS, tables.pick([*DATED_BY, _LINES])):
         restate_batch(tables, warehouse, batch)
-    return warehouse.read(DATED_METRICS)
+    refresh_dependants(tables, warehouse, METRICS)
+    return warehouse.read(METRICS)
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days on which a headline metric differs between two states. An absent day counts as zeros."""
 
     def prefixed(metrics: DataFrame, state: str) -> DataFrame:
-        return metrics.select("metric_date", *[F.col(name).alias(f"{state}_{name}") for name in HEADLINE_METRICS])
+        dated = metrics.dropna(subset=["metric_date"])
+        return dated.select("metric_date", *[F.col(name).alias(f"{state}_{name}") for name in HEADLINE_METRICS])
 
     pairs = [(f"old_{name}", f"new_{name}") for name in HEADLINE_METRICS]
     both = prefixed(old, "old").join(prefixed(new, "new"), "metric_date", "full")

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.functions.aggregates import total
-from storemart.functions.dates import days_between, instant, minutes_between
+from storemart.functions.dates import days_between, instant, minutes_between, week_start
+from storemart.functions.numbers import ratio
 from storemart.models.dimensions import dim_dates
+from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import labelled
+from storemart.operators.joins import attach
 from storemart.sources.schemas import FEEDS, require_declared_schema
 
 # How old a feed's last load may be. Other feeds have no limit.
@@ -23,6 +26,13 @@ VOLUME_FEEDS = ("raw_orders", "raw_inventory_snapshots")
 BASELINE_WEEKS = 4
 VOLUME_TOLERANCE_PERCENT = 25
 
+# When the event took place that a feed's row reports: the first of these columns that has a value.
+HAPPENED_AT = {feed: (column,) for feed, column in DATED_BY.items()} | {
+    "raw_order_items": ("order_date",),
+    "raw_payments": ("paid_at",),
+    "raw_supplier_orders": ("received_at", "ordered_at"),
+}
+
 
 def freshness(
     feeds: Mapping[str, DataFrame], as_of: datetime, limit_hours: Mapping[str, int] = FRESHNESS_LIMIT_HOURS
@@ -81,18 +91,21 @@ def volume_anomalies(feed: DataFrame, day: str, first: date, last: date) -> Data
     )
 
 
-def arrival_delays(feed: DataFrame, happened: str) -> DataFrame:
-    """How many rows arrived how many days after the day they count on, and the share that was in by then.
+def arrival_delays(feeds: Mapping[str, DataFrame], latest_orders: DataFrame) -> DataFrame:
+    """How many rows of each feed arrived how many days after their event, and the share that was in by then.
 
-    This shows how far back a backfill or restatement has to reach. There is one row per distinct delay.
+    This shows how far back a backfill or restatement has to reach. A line is dated by its order as last sent, and
+    rows without a date are left out. There is one row per feed and distinct delay.
     """
-    delays = (
-        feed.dropna(subset=[happened])
-        .groupBy(days_between(happened, "loaded_at").alias("days_late"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    so_far, all_rows = Window.orderBy("days_late"), Window.partitionBy()
-    return delays.withColumn("share_arrived", F.sum("row_count").over(so_far) / F.sum("row_count").over(all_rows))
+    lines = attach(feeds["raw_order_items"], latest_orders.select("order_id", "order_date"), "order_id")
+    days_late = {
+        name: feed.select(days_between(F.coalesce(*HAPPENED_AT[name]), "loaded_at").alias("days_late"))
+        for name, feed in (dict(feeds) | {"raw_order_items": lines}).items()
+    }
+    delays = labelled("table_name", days_late).dropna().groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
+    all_rows = Window.partitionBy("table_name")
+    arrived = F.sum("row_count").over(all_rows.orderBy("days_late"))
+    return delays.withColumn("share_arrived", arrived / F.sum("row_count").over(all_rows))
 
 
 def costliest_jobs(job_log: DataFrame, as_of: datetime, days: int = 7, count: int = 20) -> DataFrame:
@@ -108,3 +121,32 @@ def costliest_jobs(job_log: DataFrame, as_of: datetime, days: int = 7, count: in
         .orderBy(billed.desc(), "job_id", "creation_time", F.asc_nulls_last("query_text"))
         .limit(count)
     )
+
+
+def cost_by_team(job_log: DataFrame) -> DataFrame:
+    """The bytes that each team's queries were billed per week, with the part that dashboards caused.
+
+    A job that was logged twice counts once. Weeks start on Sunday. Untagged and undated jobs form groups of their
+    own, so that no cost is lost, and of equally costly dashboards the one that sorts first is named.
+    """
+    jobs = job_log.where(F.col("job_type") == "QUERY").select(
+        "job_id",
+        week_start(F.to_date("creation_time")).alias("week_start"),
+        *["team", "dashboard", "total_bytes_billed", "total_bytes_processed"],
+    )
+    billed, by_dashboard = F.col("billed"), F.col("dashboard").isNotNull()
+    teams = (
+        jobs.distinct()
+        .groupBy("week_start", "team", "dashboard")
+        .agg(F.count("*").alias("jobs"), *[total(f"total_bytes_{kind}").alias(kind) for kind in ("billed", "processed")])
+        .groupBy("week_start", "team")
+        .agg(
+            F.sum("jobs").alias("query_jobs"),
+            F.sum(billed).alias("bytes_billed"),
+            F.sum("processed").alias("bytes_processed"),
+            total(F.when(by_dashboard, billed)).alias("dashboard_bytes_billed"),
+            F.min(F.when(by_dashboard, F.struct(-billed, "dashboard")))["dashboard"].alias("costliest_dashboard"),
+        )
+    )
+    whole_week = F.sum("bytes_billed").over(Window.partitionBy("week_start"))
+    return teams.withColumn("share_of_week", ratio("bytes_billed", whole_week))

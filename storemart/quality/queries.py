@@ -1,4 +1,7 @@
-"""Each check and quality report, run straight on a folder of raw sources."""
+"""Each check and quality report on a folder.
+
+A check on a mart reads the mart as it is stored there, and derives it from the raw sources only if it is not.
+"""
 
 from datetime import date, datetime, timedelta
 
@@ -11,11 +14,12 @@ from storemart.models import staging
 from storemart.models.catalog import Tables
 from storemart.models.metrics import DATED_BY
 from storemart.operators.combine import labelled, union_all
-from storemart.quality import identities, monitoring, rules, sheet_review, suites, violations
+from storemart.quality import audit, identities, monitoring, rules, sheet_review, suites, violations
 from storemart.quality.checks import quality_report
 from storemart.quality.scan import scan
 from storemart.sources.parquet import read_as_found
 from storemart.sources.schemas import FEEDS, FOREIGN_KEYS, KEYS
+from storemart.sources.warehouse import Warehouse
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +74,22 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_delivery_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that left before their order was placed or arrived before they left."""
-    return suites.DELIVERY_TIMING.offending_rows(Tables.from_folder(spark, data_dir))
+    return suites.DELIVERY_TIMING.offending_rows(Tables.as_served(spark, data_dir))
 
 
 def check_inventory_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshots with a negative quantity."""
-    return suites.NEGATIVE_INVENTORY.offending_rows(Tables.from_folder(spark, data_dir))
+    return suites.NEGATIVE_INVENTORY.offending_rows(Tables.as_served(spark, data_dir))
 
 
 def check_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a daily metric is outside its valid range."""
-    return suites.METRIC_BOUNDS.offending_rows(Tables.from_folder(spark, data_dir))
+    return suites.METRIC_BOUNDS.offending_rows(Tables.as_served(spark, data_dir))
 
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders on whose subtotal the order fact and the line fact disagree."""
-    return suites.ORDER_TOTALS.offending_rows(Tables.from_folder(spark, data_dir))
+    return suites.ORDER_TOTALS.offending_rows(Tables.as_served(spark, data_dir))
 
 
 def check_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +112,12 @@ def check_overpayment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_over_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase orders on which more arrived than was ordered."""
-    return suites.OVER_RECEIPT.offending_rows(Tables.from_folder(spark, data_dir))
+    return suites.OVER_RECEIPT.offending_rows(Tables.as_served(spark, data_dir))
 
 
 def check_stuck_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more days with an on-time rate of exactly 100%, per zone and overall."""
-    return rules.stuck_on_time_rate(Tables.from_folder(spark, data_dir)["fct_deliveries"])
+    return rules.stuck_on_time_rate(Tables.as_served(spark, data_dir)["fct_deliveries"])
 
 
 def staging_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +127,17 @@ def staging_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every check on the marts and the published summaries."""
-    return quality_report(Tables.from_folder(spark, data_dir), suites.MART_CHECKS)
+    return quality_report(audit.with_facts_computed(Tables.as_served(spark, data_dir)), suites.MART_CHECKS)
 
 
 def full_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every check in every layer, which shows where along the way a fault first appears."""
-    return quality_report(Tables.from_folder(spark, data_dir), suites.ALL_CHECKS)
+    return quality_report(audit.with_facts_computed(Tables.as_served(spark, data_dir)), suites.ALL_CHECKS)
+
+
+def audit_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The result of every mart check on a warehouse alone. A mart that is not stored there is an error."""
+    return audit.audit(Warehouse(spark, warehouse_dir)).results
 
 
 def raw_quality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +157,14 @@ def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the rows behind the daily metrics arrive, to tell when a day's figures have settled."""
+    """How late the rows of each of the six feeds arrive, to tell when a day's figures have settled."""
     tables = Tables.from_folder(spark, data_dir)
-    delays = {feed: monitoring.arrival_delays(tables[feed], happened) for feed, happened in DATED_BY.items()}
-    return labelled("table_name", delays)
+    return monitoring.arrival_delays(tables.pick(FEEDS), tables["latest_orders"])
+
+
+def query_cost_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes billed to each team per week, and what its dashboards caused, from the folder's `job_log`."""
+    return monitoring.cost_by_team(read_as_found(spark, data_dir, "job_log"))
 
 
 def daily_volume_anomalies(

@@ -34,11 +34,26 @@ def any_negative(*columns: str) -> Column:
     return reduce(operator.or_, [F.col(name) < 0 for name in columns])
 
 
+def is_mistimed() -> Column:
+    """Whether a delivery, beside its order, left before that was placed or arrived before it left."""
+    return (F.col("dispatch_at") < F.col("order_timestamp")) | (F.col("delivered_at") < F.col("dispatch_at"))
+
+
+def is_overpayment(tolerance: Decimal = TOLERANCE) -> Column:
+    """Whether a payment, beside its order, is paid and exceeds the net revenue."""
+    return (F.col("status") == "paid") & (F.col("amount") - F.col("net_revenue") > tolerance)
+
+
+def is_over_received() -> Column:
+    """Whether more of a purchase order arrived than was ordered."""
+    return F.col("received_qty") > F.col("ordered_qty")
+
+
 def delivery_timing(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Deliveries that left before their order was placed or arrived before they left."""
-    placed, left, arrived = F.col("order_timestamp"), F.col("dispatch_at"), F.col("delivered_at")
-    trips = salted_join(deliveries, orders.select("order_id", placed), "order_id")
-    return trips.where((left < placed) | (arrived < left)).select("delivery_id", "order_id", placed, left, arrived)
+    trips = deliveries.select("delivery_id", "order_id", "dispatch_at", "delivered_at")
+    mistimed = salted_join(trips, orders.select("order_id", "order_timestamp"), "order_id").where(is_mistimed())
+    return mistimed.select("delivery_id", "order_id", "order_timestamp", "dispatch_at", "delivered_at")
 
 
 def negative_inventory(snapshots: DataFrame) -> DataFrame:
@@ -84,16 +99,14 @@ def unlisted_zones(rows: DataFrame, column: str, zones: DataFrame) -> DataFrame:
 
 def overpayment(payments: DataFrame, orders: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Single paid payments that exceed their order's net revenue. Payments are not added up."""
-    settled = payments.where(F.col("status") == "paid")
-    paid = settled.select("payment_id", "order_id", F.col("amount").alias("paid_amount"))
-    owed = orders.select("order_id", F.col("net_revenue").alias("order_net_revenue"))
-    excess = F.col("paid_amount") - F.col("order_net_revenue")
-    return salted_join(paid, owed, "order_id").where(excess > tolerance).select(*paid.columns, "order_net_revenue")
+    paid = payments.where(F.col("status") == "paid").select("payment_id", "order_id", "status", "amount")
+    excessive = salted_join(paid, orders.select("order_id", "net_revenue"), "order_id").where(is_overpayment(tolerance))
+    return excessive.selectExpr("payment_id", "order_id", "amount AS paid_amount", "net_revenue AS order_net_revenue")
 
 
 def over_receipt(supplier_orders: DataFrame) -> DataFrame:
     """Purchase orders on which more arrived than was ordered."""
-    return supplier_orders.where(F.col("received_qty") > F.col("ordered_qty"))
+    return supplier_orders.where(is_over_received())
 
 
 def stuck_on_time_rate(deliveries: DataFrame, min_days: int = 3) -> DataFrame:

@@ -33,7 +33,7 @@ ACCEPTED_VALUES = (
 
 OVERPAYMENT = Rule("stg_payments", "overpayment", rules.overpayment, ("stg_payments", "stg_orders"), "amount")
 DELIVERY_TIMING = Rule(
-    "fct_deliveries", "check_delivery_timing", rules.delivery_timing, ("fct_deliveries", "stg_orders")
+    "fct_deliveries", "check_delivery_timing", rules.delivery_timing, ("fct_deliveries", "int_order_times")
 )
 NEGATIVE_INVENTORY = Rule(
     "fct_inventory_snapshots", "check_inventory_non_negative", rules.negative_inventory, ("int_stock_levels",)

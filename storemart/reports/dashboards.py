@@ -4,14 +4,17 @@ A headline average is the plain mean of the daily figures, each day weighing the
 is a ratio of sums.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.aggregates import money_total, total
 from storemart.functions.numbers import or_zero, ratio
-from storemart.operators.combine import side_by_side
+from storemart.models.dimensions import date_parts
+from storemart.models.metrics import named
+from storemart.operators.combine import side_by_side, union_all
 from storemart.operators.ranking import label_rank, label_share
 
 DASHBOARD_DAYS = 90
@@ -23,33 +26,60 @@ def recent_daily_metrics(metrics: DataFrame, as_of: datetime, days: int = DASHBO
     return metrics.where(F.col("metric_date") >= as_of.date() - timedelta(days=days))
 
 
+def headline_figures() -> dict[str, Column]:
+    """The dashboards' figures for a group of days. The margin is a fraction of revenue, and 0 without any."""
+    return {
+        "total_orders": total("total_orders"),
+        "total_gmv": money_total("gmv"),
+        "total_net_revenue": money_total("net_revenue"),
+        "total_discount": money_total("total_discount"),
+        "total_delivery_fees": money_total("total_delivery_fees"),
+        "total_units": total("total_units"),
+        "total_gross_margin": money_total("total_gross_margin"),
+        "avg_order_value": F.avg("average_order_value"),
+        "avg_on_time_rate": F.avg("on_time_delivery_rate"),
+        "avg_delivery_minutes": F.avg("avg_delivery_minutes"),
+        "avg_stockouts": F.avg("stockout_products"),
+        "margin_pct": or_zero(ratio(F.sum("total_gross_margin"), F.sum("net_revenue"))),
+    }
+
+
 def operations_kpis(metrics: DataFrame) -> DataFrame:
     """Orders, and the average day's on-time rate, travel time and stockouts."""
-    return metrics.agg(
-        total("total_orders").alias("total_orders"),
-        F.avg("on_time_delivery_rate").alias("avg_on_time_rate"),
-        F.avg("avg_delivery_minutes").alias("avg_delivery_minutes"),
-        F.avg("stockout_products").alias("avg_stockouts"),
-    )
+    shown = ("total_orders", "avg_on_time_rate", "avg_delivery_minutes", "avg_stockouts")
+    return metrics.agg(*named(headline_figures(), shown))
 
 
 def commercial_kpis(metrics: DataFrame) -> DataFrame:
     """Gross and net sales, units, and the average day's order value."""
-    return metrics.agg(
-        money_total("gmv").alias("total_gmv"),
-        money_total("net_revenue").alias("total_net_revenue"),
-        total("total_units").alias("total_units"),
-        F.avg("average_order_value").alias("avg_order_value"),
-    )
+    return metrics.agg(*named(headline_figures(), ("total_gmv", "total_net_revenue", "total_units", "avg_order_value")))
 
 
 def finance_kpis(metrics: DataFrame) -> DataFrame:
-    """Revenue, discounts, fees and margin, with the margin as a fraction of revenue (0 without revenue)."""
-    totals = metrics.agg(
-        money_total("net_revenue").alias("total_net_revenue"),
-        *[money_total(name).alias(name) for name in ("total_discount", "total_delivery_fees", "total_gross_margin")],
+    """Revenue, discounts, fees and margin."""
+    shown = ("total_net_revenue", "total_discount", "total_delivery_fees", "total_gross_margin", "margin_pct")
+    return metrics.agg(*named(headline_figures(), shown))
+
+
+def period_kpis(metrics: DataFrame, as_of: datetime, periods: Iterable[int] = (DASHBOARD_DAYS,)) -> DataFrame:
+    """The figures of all three dashboards for each period of so many days, even for one without data."""
+    return union_all(
+        recent_daily_metrics(metrics, as_of, days).agg(
+            F.lit(days).cast("long").alias("period_days"),
+            F.date_sub(F.lit(as_of.date()), days).alias("from_date"),
+            F.count("*").alias("metric_days"),
+            *named(headline_figures()),
+        )
+        for days in sorted(set(periods))
     )
-    return totals.withColumn("margin_pct", or_zero(ratio("total_gross_margin", "total_net_revenue")))
+
+
+def period_charts(metrics: DataFrame, as_of: datetime, periods: Iterable[int] = (DASHBOARD_DAYS,)) -> DataFrame:
+    """The daily rows of each period, by `period_days` and date."""
+    return union_all(
+        recent_daily_metrics(metrics, as_of, days).select(F.lit(days).cast("long").alias("period_days"), "*")
+        for days in set(periods)
+    ).orderBy("period_days", "metric_date")
 
 
 def on_time_rate(metrics: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -100,9 +130,9 @@ def top_categories_by_margin(products_summary: DataFrame) -> DataFrame:
     return products_summary.orderBy("margin_rank").select("category", "avg_margin")
 
 
-def weekly_trading(metrics: DataFrame, dates: DataFrame) -> DataFrame:
-    """The daily metrics rolled up along the date dimension: each week's weekdays beside its weekend."""
-    days = metrics.join(dates.withColumnRenamed("date_day", "metric_date"), "metric_date")
+def weekly_trading(metrics: DataFrame) -> DataFrame:
+    """Every dated day of the metrics, rolled up into each week's weekdays and its weekend."""
+    days = metrics.dropna(subset=["metric_date"]).withColumns(date_parts(F.col("metric_date")))
     return days.groupBy("year", "week", "is_weekend").agg(
         F.min("metric_date").alias("first_date"),
         F.count("*").alias("trading_days"),

@@ -1,6 +1,7 @@
 """Each report on a folder: a warehouse, whose stored marts it reads, or just the raw sources."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from storemart.defaults import AS_OF, TRADING_START
 from storemart.models import metrics
 from storemart.models.catalog import PUBLISHED, Tables
 from storemart.reports import adhoc, customers, dashboards, estimates, logistics, sales, stock
-from storemart.sources.warehouse import Warehouse
+from storemart.reports.dashboards import DASHBOARD_DAYS
 
 BEST_DAYS = """
 SELECT metric_date, total_orders, net_revenue, on_time_delivery_rate
@@ -18,144 +19,142 @@ ORDER BY net_revenue DESC, metric_date
 """
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables.from_folder(spark, data_dir).using_stored(Warehouse(spark, data_dir))
+def _recent(spark: SparkSession, data_dir: str, as_of: datetime, days: int, *series: str) -> DataFrame:
+    """The last `days` of the stored metrics or, failing that, of only the named series.
 
-
-def _recent(spark: SparkSession, data_dir: str, as_of: datetime, *series: str) -> DataFrame:
-    """The last 90 days of the stored metrics or, failing that, of only the named series.
-
-    Each series is cut before they are aligned, because a filter cannot pass a full join to reach the scans.
+    The feeds are cut first, because a filter cannot pass the joins to reach all of their scans.
     """
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     if tables.is_given("metrics_daily"):
-        return dashboards.recent_daily_metrics(tables["metrics_daily"], as_of)
+        return dashboards.recent_daily_metrics(tables["metrics_daily"], as_of, days)
+    recent = partial(tables.for_days, wanted=lambda day: day >= as_of.date() - timedelta(days=days))
     derive = {
-        "orders": lambda: metrics.order_metrics_daily(tables["fct_orders"]),
-        "order_counts": lambda: metrics.order_metrics_daily(tables["stg_orders"], only=["total_orders"]),
-        "deliveries": lambda: metrics.delivery_metrics_daily(tables["fct_deliveries"]),
-        "stockouts": lambda: metrics.stockouts_daily(tables["int_stock_levels"]),
+        "orders": lambda: metrics.order_metrics_daily(recent("fct_orders")),
+        "order_counts": lambda: metrics.order_metrics_daily(recent("stg_orders"), only=["total_orders"]),
+        "deliveries": lambda: metrics.delivery_metrics_daily(recent("fct_deliveries")),
+        "stockouts": lambda: metrics.stockouts_daily(recent("int_stock_levels")),
     }
-    return metrics.align_by_date(*[dashboards.recent_daily_metrics(derive[name](), as_of) for name in series])
+    return metrics.align_by_date(*[dashboards.recent_daily_metrics(derive[name](), as_of, days) for name in series])
 
 
-def recent_daily_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The daily metrics of the last 90 days, for the dashboards' charts."""
-    return _recent(spark, data_dir, as_of, "orders", "deliveries", "stockouts").orderBy("metric_date")
+def recent_daily_metrics(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS
+) -> DataFrame:
+    """The daily metrics of the last 90 days, or so many `days`, for the dashboards' charts."""
+    return _recent(spark, data_dir, as_of, days, "orders", "deliveries", "stockouts").orderBy("metric_date")
 
 
-def operations_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The headline figures of the operations dashboard for the last 90 days."""
-    return dashboards.operations_kpis(_recent(spark, data_dir, as_of, "order_counts", "deliveries", "stockouts"))
+def operations_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS) -> DataFrame:
+    """The headline figures of the operations dashboard for the last 90 days, or so many `days`."""
+    return dashboards.operations_kpis(_recent(spark, data_dir, as_of, days, "order_counts", "deliveries", "stockouts"))
 
 
-def commercial_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The headline figures of the commercial dashboard for the last 90 days."""
-    return dashboards.commercial_kpis(_recent(spark, data_dir, as_of, "orders"))
+def commercial_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS) -> DataFrame:
+    """The headline figures of the commercial dashboard for the last 90 days, or so many `days`."""
+    return dashboards.commercial_kpis(_recent(spark, data_dir, as_of, days, "orders"))
 
 
-def finance_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The headline figures of the finance dashboard for the last 90 days."""
-    return dashboards.finance_kpis(_recent(spark, data_dir, as_of, "orders"))
+def finance_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS) -> DataFrame:
+    """The headline figures of the finance dashboard for the last 90 days, or so many `days`."""
+    return dashboards.finance_kpis(_recent(spark, data_dir, as_of, days, "orders"))
 
 
-def on_time_rate_last_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The share of the last week's completed deliveries that were on time."""
-    return dashboards.on_time_rate(_recent(spark, data_dir, as_of, "deliveries"), as_of)
+def on_time_rate_last_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """The share of the completed deliveries of the last week, or so many `days`, that were on time."""
+    return dashboards.on_time_rate(_recent(spark, data_dir, as_of, days, "deliveries"), as_of, days)
 
 
 def weekly_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and punctuality per week of the date dimension, weekdays apart from the weekend."""
-    tables = _tables(spark, data_dir)
-    return dashboards.weekly_trading(tables["metrics_daily"], tables["dim_dates"])
+    """Orders, revenue and punctuality per calendar week, weekdays apart from the weekend."""
+    return dashboards.weekly_trading(Tables.as_served(spark, data_dir)["metrics_daily"])
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment, largest first, with each segment's share."""
-    return dashboards.segment_share(_tables(spark, data_dir)["published_customers_summary"])
+    return dashboards.segment_share(Tables.as_served(spark, data_dir)["published_customers_summary"])
 
 
 def customer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per acquisition channel, largest first."""
-    summary = _tables(spark, data_dir)["published_customers_summary"]
+    summary = Tables.as_served(spark, data_dir)["published_customers_summary"]
     return dashboards.customers_per(summary, "acquisition_channel")
 
 
 def signups_by_month(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Customer signups per month over the last 24 months."""
-    return dashboards.signups_by_month(_tables(spark, data_dir)["dim_customers"], as_of).orderBy("month")
+    return dashboards.signups_by_month(Tables.as_served(spark, data_dir)["dim_customers"], as_of).orderBy("month")
 
 
 def customer_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The headline figures of the customer dashboard."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     signups = dashboards.signups_by_month(tables["dim_customers"], as_of)
     return dashboards.customer_kpis(tables["published_customers_summary"], signups)
 
 
 def top_categories_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product categories from the highest average margin down."""
-    return dashboards.top_categories_by_margin(_tables(spark, data_dir)["published_products_summary"])
+    return dashboards.top_categories_by_margin(Tables.as_served(spark, data_dir)["published_products_summary"])
 
 
 def query_published_views(spark: SparkSession, data_dir: str, text: str = BEST_DAYS) -> DataFrame:
     """Offer the published views and answer one SELECT over them; by default, the days with most revenue."""
-    _tables(spark, data_dir).register(PUBLISHED)
+    Tables.as_served(spark, data_dir).register(PUBLISHED)
     return adhoc.query_published(spark, text)
 
 
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and gross margin by month and category, with subtotals."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return sales.category_margins(tables["latest_orders"], tables["latest_order_items"], tables["stg_products"])
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest delivered revenue in each category."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return sales.top_products(tables["latest_orders"], tables["latest_order_items"], tables["stg_products"])
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are bought together, with confidence and lift."""
-    return sales.pair_affinity(_tables(spark, data_dir)["latest_order_items"])
+    return sales.pair_affinity(Tables.as_served(spark, data_dir)["latest_order_items"])
 
 
 def rolling_revenue_trend(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, trading_start: date = TRADING_START
 ) -> DataFrame:
     """Daily net revenue per channel up to yesterday, with trailing sums and week-over-week growth."""
-    orders = _tables(spark, data_dir)["latest_orders"]
+    orders = Tables.as_served(spark, data_dir)["latest_orders"]
     return sales.revenue_trend(orders, trading_start, as_of.date() - timedelta(days=1))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's summed payments against what it owes."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return sales.reconcile_payments(tables["latest_orders"], tables["latest_payments"])
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each signup month's customers who buy in each later month."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return customers.cohort_retention(tables["dim_customers"], tables["latest_orders"])
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recency, frequency and spend per customer, ranked to show how concentrated revenue is."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return customers.value_summary(tables["dim_customers"], tables["latest_orders"], as_of)
 
 
 def zone_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly delivery performance per zone, with its county and dispatch hub."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return logistics.zone_performance(tables["latest_deliveries"], tables["dim_delivery_zones"])
 
 
 def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers rostered in each zone and day against the deliveries dispatched there."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return logistics.roster_coverage(
         tables["stg_ops_driver_roster"], tables["dim_delivery_zones"], tables["latest_deliveries"]
     )
@@ -163,18 +162,18 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's fill rate and actual against agreed lead time."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return stock.supplier_scorecard(tables["dim_suppliers"], tables["latest_supplier_orders"])
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a product was out of stock in a warehouse."""
-    return stock.stockout_episodes(_tables(spark, data_dir)["latest_inventory_snapshots"])
+    return stock.stockout_episodes(Tables.as_served(spark, data_dir)["latest_inventory_snapshots"])
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Days of stock left per product and warehouse, flagged against the supplier's lead time."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return stock.days_of_cover(
         tables["raw_inventory_snapshots"],
         tables["latest_orders"],
@@ -187,7 +186,7 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def lines_sold_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines taken while the last known stock of the product was zero or less."""
-    tables = _tables(spark, data_dir)
+    tables = Tables.as_served(spark, data_dir)
     return stock.sold_out_of_stock(
         tables["latest_orders"], tables["latest_order_items"], tables["latest_inventory_snapshots"]
     )
@@ -195,14 +194,14 @@ def lines_sold_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per day and over the trailing 30 days."""
-    return estimates.active_customers(_tables(spark, data_dir)["stg_orders"])
+    return estimates.active_customers(Tables.as_served(spark, data_dir)["stg_orders"])
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of delivery minutes per zone."""
-    return estimates.delivery_percentiles(_tables(spark, data_dir)["fct_deliveries"])
+    return estimates.delivery_percentiles(Tables.as_served(spark, data_dir)["fct_deliveries"])
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that hold a notable share of all order lines, with estimated counts."""
-    return estimates.best_sellers(_tables(spark, data_dir)["stg_order_items"])
+    return estimates.best_sellers(Tables.as_served(spark, data_dir)["stg_order_items"])

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storemart.session import materialize, settings
+from storemart.session import materialize, settings, temporary_copies
 from storemart.sources.warehouse import Warehouse
 
 # Session setting: the number of state partitions, which is fixed at a stream's first start. Batch queries
@@ -43,12 +43,13 @@ def start_upserts(
     changes: DataFrame,
     warehouse: Warehouse,
     table: str,
-    apply: Callable[[Warehouse, DataFrame], None],
+    apply: Callable[[Warehouse, DataFrame], object],
     every: str | None,
 ) -> StreamingQuery:
     """Call `apply` with each micro-batch of `changes`. It must bear being given a batch again after a stop."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(warehouse, materialize(batch, warehouse.spark))
+        with temporary_copies(warehouse.spark):
+            apply(warehouse, materialize(batch, warehouse.spark))
 
     return start(changes.writeStream.outputMode("update").foreachBatch(on_batch), warehouse, table, every)

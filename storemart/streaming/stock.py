@@ -14,42 +14,71 @@ from storemart.streaming.runner import start_upserts
 
 # Every day's latest count, kept because a recount of any past day can lengthen or cut a stockout.
 LIVE_COUNTS = KeyedTable("stock_counts_live", SNAPSHOT_KEY, dated_by="snapshot_date", newest_by="loaded_at")
+# Where each series stands, so that a new count needs no look at its history.
+SERIES_STATES = KeyedTable("stock_series_live", STOCK_SERIES, dated_by="last_snapshot_date", period="month")
 STOCKOUT_ALERTS = "stockout_alerts_live"
 
 
-def open_stockouts(counts: DataFrame) -> DataFrame:
-    """The products whose newest count in a warehouse shows no stock, with the unbroken run of such counts.
+def _as_states(counts: DataFrame) -> DataFrame:
+    """Each count as the state of a series that had no other."""
+    day, out = F.col("snapshot_date"), is_stockout()
+    return counts.select(
+        *STOCK_SERIES,
+        day.alias("last_snapshot_date"),
+        "qty_available",
+        F.when(out, day).alias("out_since"),
+        out.cast("long").alias("snapshots_out"),
+        F.when(~out, day).alias("last_stocked"),
+    )
 
-    `counts` has one row per day, so the calendar bounds the window.
-    """
-    newest_first = Window.partitionBy(*STOCK_SERIES).orderBy(F.desc("snapshot_date"))
+
+def _combine(states: DataFrame) -> DataFrame:
+    """Merge the states of separate stretches of each series. The calendar bounds their number, and so the window."""
+    stocked = F.col("last_stocked")
+    ever_since = stocked.isNull() | (F.col("out_since") > stocked)
     return (
-        counts.withColumn("out_ever_since", F.every(is_stockout()).over(newest_first))
-        .where("out_ever_since")
+        states.withColumn("last_stocked", F.max(stocked).over(Window.partitionBy(*STOCK_SERIES)))
         .groupBy(*STOCK_SERIES)
         .agg(
-            F.max("snapshot_date").alias("last_snapshot_date"),
-            F.max_by("qty_available", "snapshot_date").alias("qty_available"),
-            F.min("snapshot_date").alias("out_since"),
-            F.count("*").alias("snapshots_out"),
+            F.max("last_snapshot_date").alias("last_snapshot_date"),
+            F.max_by("qty_available", "last_snapshot_date").alias("qty_available"),
+            F.min(F.when(ever_since, F.col("out_since"))).alias("out_since"),
+            F.sum(F.when(ever_since, F.col("snapshots_out")).otherwise(0)).alias("snapshots_out"),
+            F.max(stocked).alias("last_stocked"),
         )
     )
 
 
-def apply_stock_batch(warehouse: Warehouse, counts: DataFrame) -> None:
-    """Upsert a batch of counts, then open, update or withdraw the alerts that they bear on.
+def _advance(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    """The new state of every series that has one of these counts, which are already stored.
 
-    Counts that show stock cannot open an alert, so history is read only for the few series that the batch
-    shows out of stock or that have an alert already.
+    A count after a series' newest extends its state, and one before its last day with stock cannot matter.
+    History is read only for a series with a late count or a recount between the two.
     """
-    LIVE_COUNTS.upsert(warehouse, counts)
-    history = LIVE_COUNTS.read(warehouse)
-    series = list(STOCK_SERIES)
-    alerts = warehouse.read_or_empty(STOCKOUT_ALERTS, open_stockouts(history).schema)
-    recounted_alerts = alerts.select(series).join(counts, series, "left_semi")
-    suspects = materialize(counts.where(is_stockout()).select(series).union(recounted_alerts).distinct())
-    fresh = open_stockouts(rows_with_keys(history, suspects, series))
-    warehouse.replace(STOCKOUT_ALERTS, alerts.join(suspects, series, "left_anti").unionByName(fresh))
+    if not warehouse.exists(SERIES_STATES.name):
+        return _combine(_as_states(counts))
+    series, day = list(STOCK_SERIES), F.col("snapshot_date")
+    known = materialize(rows_with_keys(SERIES_STATES.read(warehouse), counts, series))
+    placed = counts.join(known.select(*series, "last_snapshot_date", "last_stocked"), series, "left")
+    extends = F.coalesce(day > F.col("last_snapshot_date"), F.lit(True))
+    extended = _combine(known.unionByName(_as_states(placed.where(extends))))
+
+    stocked = F.col("last_stocked")
+    matters = stocked.isNull() | (day > stocked) | ((day == stocked) & is_stockout())
+    unsettled = materialize(placed.where(~extends & matters).select(series).distinct())
+    if unsettled.isEmpty():
+        return extended
+    recounted = _combine(_as_states(rows_with_keys(LIVE_COUNTS.read(warehouse), unsettled, series)))
+    return extended.join(unsettled, series, "left_anti").unionByName(recounted)
+
+
+def apply_stock_batch(warehouse: Warehouse, counts: DataFrame) -> None:
+    """Upsert a batch of counts, then open, update or withdraw the alerts of their series."""
+    states = materialize(_advance(warehouse, LIVE_COUNTS.upsert(warehouse, counts).added))
+    SERIES_STATES.upsert(warehouse, states)
+    fresh = states.where(F.col("snapshots_out") > 0).drop("last_stocked")
+    others = warehouse.read_or_empty(STOCKOUT_ALERTS, fresh.schema).join(states, list(STOCK_SERIES), "left_anti")
+    warehouse.replace(STOCKOUT_ALERTS, others.unionByName(fresh).hint("rebalance"))
 
 
 def keep_stockout_alerts(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -9,30 +9,53 @@ from storemart import crosscheck
 from storemart.models.catalog import Tables
 from storemart.models.facts import MOVEMENT_COLUMNS
 from storemart.plans import incremental, jobs, restatement
-from storemart.plans.batches import Batch, pending_batches, resume_point
+from storemart.plans.batches import Loads, pending_batches, progress, resume_points
+from tests.shops import clean_shop
 from tests.support import Stopped, assert_matches_sql, rows_of, source, stop_before_publishing
 
 AUGUST, SEPTEMBER = datetime(2026, 8, 1), datetime(2026, 9, 1)
-BATCHES = [Batch(*bounds) for bounds in pairwise([None, AUGUST, SEPTEMBER, None])]
+MONTHS = [Loads(start, end, end) for start, end in pairwise([None, AUGUST, SEPTEMBER, None])]
+BATCHES = [dict.fromkeys(["raw_orders", "raw_order_items"], loads) for loads in MONTHS]
 
 # Out of order, and one of them twice.
-SHUFFLED = [BATCHES[number] for number in (1, 2, 0, 1)]
+SHUFFLED = [MONTHS[number] for number in (1, 2, 0, 1)]
 
 
-def test_only_batches_after_the_recorded_one_are_pending(spark, warehouse):
-    newest = datetime(2026, 9, 5)
-    feed = source(spark, "raw_orders", {"loaded_at": "2026-07-01"}, {"loaded_at": newest})
+def test_each_feed_resumes_from_its_own_newest_load(spark, warehouse):
+    july, newest = datetime(2026, 7, 1), datetime(2026, 9, 5)
+    feeds = {"fast": source(spark, "raw_orders", {"loaded_at": newest}), "slow": source(spark, "raw_orders", {"loaded_at": july})}
     cutoffs = [SEPTEMBER, AUGUST, datetime(2027, 1, 1)]
-    assert pending_batches(warehouse, "t", [feed], cutoffs) == [*BATCHES[:2], Batch(SEPTEMBER, None, newest)]
-    warehouse.publish(warehouse.draft("t", feed), **BATCHES[0].progress(warehouse, "t"))
-    assert pending_batches(warehouse, "t", [feed], cutoffs) == [BATCHES[1], Batch(SEPTEMBER, None, newest)]
+    batches = pending_batches(warehouse, "t", feeds, cutoffs)
+    assert [batch["fast"] for batch in batches] == [*MONTHS[:2], Loads(SEPTEMBER, None, newest)]
+    assert [batch["slow"] for batch in batches] == [(None, AUGUST, july), (july, SEPTEMBER, july), (july, None, july)]
+    warehouse.publish(warehouse.draft("t", feeds["fast"]), **progress(batches[0], warehouse, "t"))
+    assert pending_batches(warehouse, "t", feeds, cutoffs) == batches[1:]
+
+
+@pytest.mark.parametrize(
+    ("refresh", "model", "lagging"),
+    [
+        *[(incremental.merge_orders, "fct_orders", feed) for feed in BATCHES[0]],
+        *[(restatement.refresh_metrics, "metrics_daily", feed) for feed in (*BATCHES[0], "raw_deliveries", "raw_inventory_snapshots")],
+    ],
+)
+def test_a_feed_that_was_a_day_behind_loses_no_rows(spark, warehouse, refresh, model, lagging):
+    def feed(name: str, caught_up: bool):
+        first, second = clean_shop()[name]
+        if name != lagging:
+            return source(spark, name, first | {"loaded_at": "2026-06-03"}, second)
+        return source(spark, name, first, *[second | {"loaded_at": "2026-06-02"}] * caught_up)
+
+    refresh(Tables(spark, lambda name: feed(name, False)), warehouse)
+    complete = Tables(spark, lambda name: feed(name, True))
+    assert rows_of(refresh(complete, warehouse)) == rows_of(complete[model])
 
 
 def test_a_stopped_merge_resumes_even_with_other_cuts_and_an_old_batch_changes_nothing(spark, messy_dir, warehouse):
     fact = incremental.CURRENT_ORDERS
     with stop_before_publishing(fact.name, after=1), pytest.raises(Stopped):
         jobs.merge_fct_orders(spark, messy_dir, warehouse.root)
-    assert resume_point(warehouse, fact.name) == AUGUST
+    assert resume_points(warehouse, fact.name, BATCHES[0]) == dict.fromkeys(BATCHES[0], AUGUST)
 
     merged = jobs.merge_fct_orders(spark, messy_dir, warehouse.root, cutoffs=[datetime(2026, 9, 20)])
     assert_matches_sql(merged, messy_dir, crosscheck.sql("merge_fct_orders"))
@@ -85,11 +108,11 @@ def test_a_late_snapshot_repairs_the_next_and_leaves_older_history_untouched(spa
 
 
 def test_restated_metrics_equal_a_rebuild_and_a_second_refresh_changes_nothing(spark, sample_dir, warehouse):
-    rebuilt = crosscheck.expand("FROM {{metrics_daily}} WHERE metric_date IS NOT NULL")
+    rebuilt = crosscheck.sql("metrics_daily")
     assert not jobs.restate_late_metrics(spark, sample_dir, warehouse.root).isEmpty()
-    assert_matches_sql(warehouse.read(restatement.DATED_METRICS), sample_dir, rebuilt)
+    assert_matches_sql(warehouse.read("metrics_daily"), sample_dir, rebuilt)
     assert jobs.restate_late_metrics(spark, sample_dir, warehouse.root).isEmpty()
-    assert_matches_sql(warehouse.read(restatement.DATED_METRICS), sample_dir, rebuilt)
+    assert_matches_sql(warehouse.read("metrics_daily"), sample_dir, rebuilt)
 
 
 def test_a_rerun_adds_no_status_version(spark, messy_dir, warehouse):

@@ -11,7 +11,7 @@ from storemart.models.catalog import Tables
 from storemart.quality import monitoring, queries, rules, scan, suites
 from storemart.session import small_frame
 from storemart.sources.schemas import SchemaError
-from tests.support import edit_distance, fetch, rows_of, source
+from tests.support import assert_matches_sql, edit_distance, fetch, rows_of, source
 
 
 def test_a_clean_shop_passes_every_check(spark, clean_dir):
@@ -102,3 +102,24 @@ def test_zone_suggestions_are_those_of_comparing_every_pair(spark, request, fold
         if typed:
             expected.append((typed, rows, *([zone_id, name, distance] if distance <= 2 else [None] * 3)))
     assert rows_of(queries.suggest_zone_names(spark, data_dir)) == sorted(expected)
+
+
+def test_query_cost_matches_its_sql_also_with_ties_nulls_and_copies(spark, sample_dir, tmp_path):
+    saturday, sunday = datetime(2026, 9, 5, 23, 59, 59, 999_999), datetime(2026, 9, 6)
+    log = [
+        *[(1, saturday, "QUERY", "a", "z", 5, 1)] * 2,
+        *[(2, saturday, "QUERY", "a", "y", 5, None), (3, saturday, "QUERY", "a", None, 10, 2)],
+        *[(4, saturday, "QUERY", None, None, 60, 3), (5, sunday, "QUERY", "a", "x", None, None)],
+        *[(6, None, "QUERY", "a", None, 7, 7), (7, sunday, "query", "a", None, 9, 9)],
+    ]
+    schema = "job_id long, creation_time timestamp_ntz, job_type string, team string, dashboard string"
+    schema += ", total_bytes_billed long, total_bytes_processed long"
+    small_frame(spark, log, schema).write.parquet(str(tmp_path / "job_log.parquet"))
+    assert rows_of(queries.query_cost_by_team(spark, str(tmp_path))) == [
+        (date(2026, 8, 30), "a", 3, 20, 3, 10, "y", 0.25),
+        (date(2026, 8, 30), None, 1, 60, 3, 0, None, 0.75),
+        (date(2026, 9, 6), "a", 1, 0, 0, 0, "x", None),
+        (None, "a", 1, 7, 7, 0, None, 1.0),
+    ]
+    for folder in (str(tmp_path), sample_dir):
+        assert_matches_sql(queries.query_cost_by_team(spark, folder), folder, crosscheck.sql("query_cost_by_team"))

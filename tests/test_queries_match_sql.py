@@ -10,7 +10,8 @@ from storemart.operators.skew import HOT_ROWS_SETTING
 from storemart.session import settings
 from tests.support import assert_matches_sql, assert_scalable_plan, without_broadcasts
 
-CHECKED = [name for name in COMMANDS if name in crosscheck.SQL_FILES]
+# The job log is not one of a shop's sources, so its query is compared in the quality tests.
+CHECKED = [name for name in COMMANDS if name in crosscheck.SQL_FILES and name != "query_cost_by_team"]
 
 WITH_HOT_KEYS = [
     "fct_orders",
@@ -56,4 +57,4 @@ def test_splitting_hot_keys_changes_no_result(spark, name, messy_dir):
 
 def test_every_sql_file_is_used():
     included = "".join(path.read_text(encoding="utf-8") for path in crosscheck.SQL_FILES.values())
-    assert [name for name in crosscheck.SQL_FILES if name not in CHECKED and f"{{{{{name}}}}}" not in included] == []
+    assert [name for name in crosscheck.SQL_FILES if name not in COMMANDS and f"{{{{{name}}}}}" not in included] == []

@@ -8,16 +8,20 @@ import pytest
 from storemart import crosscheck
 from storemart.cli import COMMANDS
 from storemart.models import queries as models
+from storemart.operators.skew import HOT_ROWS_SETTING
 from storemart.plans import jobs
 from storemart.quality import queries as quality
 from storemart.reports import queries as reports
-from tests.support import assert_scalable_plan, plan_of, without_broadcasts
+from storemart.session import settings
+from storemart.sources.schemas import FEEDS
+from tests.shops import clean_shop
+from tests.support import assert_scalable_plan, plan_of, without_broadcasts, write_sources
 
-# The plans of the queries that have SQL are checked as they are compared with it.
+# The plans of the queries that have SQL are checked as they are compared with it. An audit needs stored marts.
 WITHOUT_SQL = [
     name
     for name, query in COMMANDS.items()
-    if query.__module__.endswith(".queries") and name not in crosscheck.SQL_FILES
+    if query.__module__.endswith(".queries") and name not in (*crosscheck.SQL_FILES, "audit_marts")
 ]
 
 
@@ -48,6 +52,23 @@ def test_the_dashboard_period_reaches_the_scans(cluster, clean_dir):
         assert f"GreaterThanOrEqual({column},2026-07-03" in plan
 
 
+def test_a_period_reaches_the_order_and_line_scans_even_with_a_hot_order(cluster, tmp_path):
+    shop = clean_shop()
+    folder = write_sources(tmp_path, shop | {"raw_orders": shop["raw_orders"] * 30})
+    with settings(cluster, {HOT_ROWS_SETTING: "20"}):
+        results = reports.finance_kpis(cluster, folder, days=1), models.fct_orders(cluster, folder, *[date(2026, 9, 30)] * 2)
+    for plan in map(plan_of, results):
+        assert "_left_salt" in plan
+        assert all("GreaterThanOrEqual(order_date,2026-09-30)" in scan for scan in scans(plan, "raw_orders"))
+        assert all("GreaterThanOrEqual(order_id,O2)" in scan for scan in scans(plan, "raw_order_items"))
+
+
+@pytest.mark.parametrize(("report", "most"), [(quality.mart_check_report, 0), (quality.full_check_report, 2)])
+def test_the_check_reports_do_not_derive_a_fact_again_for_each_check(cluster, clean_dir, report, most):
+    plan = plan_of(report(cluster, clean_dir))
+    assert max(len(scans(plan, feed)) for feed in FEEDS) == most
+
+
 def test_order_lines_are_not_read_for_a_check_that_needs_no_totals(cluster, clean_dir):
     assert not scans(plan_of(quality.check_delivery_timing(cluster, clean_dir)), "raw_order_items")
 

@@ -2,11 +2,15 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from storemart import crosscheck
+from storemart.session import scratch_folder
+from storemart.sources.files import Folder
+from storemart.sources.keyed import KeyedTable
 from storemart.sources.parquet import stream_feed
 from storemart.streaming import deliveries, jobs, orders, stock
 from tests.shops import messy_shop
@@ -78,3 +82,17 @@ def test_recounts_open_shorten_and_withdraw_an_alert(spark, warehouse, tmp_path)
         land(tmp_path, "raw_inventory_snapshots", arrival, rows)
         alerts.append(rows_of(jobs.stream_stockout_alerts(spark, str(tmp_path), warehouse.root), "snapshots_out"))
     assert alerts == [[(3,)], [(1,)], []]
+
+
+def test_new_counts_extend_an_alert_without_its_history_and_leave_no_copies_behind(spark, warehouse, tmp_path):
+    scratch = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    before = scratch.names()
+    with patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+        for arrival, counts in enumerate([{2: 5, 3: 0}, {1: 0, 4: 0, 5: -1}]):
+            series = {"product_id": "P1", "warehouse_id": "W1"}
+            rows = [series | {"snapshot_date": f"2026-06-0{day}", "qty_available": left} for day, left in counts.items()]
+            land(tmp_path, "raw_inventory_snapshots", arrival, rows)
+            alerts = jobs.stream_stockout_alerts(spark, str(tmp_path), warehouse.root)
+    assert rows_of(alerts, "qty_available", "snapshots_out") == [(-1, 3)]
+    assert [call.args[0] for call in read.call_args_list] == [stock.SERIES_STATES]
+    assert scratch.names() == before

@@ -1,13 +1,15 @@
 """Stored tables are replaced whole or not at all, and upserts touch only what they must."""
 
+import random
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from storemart.session import concurrently, scratch_folder, small_frame
+from storemart.session import concurrently, materialize, scratch_folder, small_frame, temporary_copies
 from storemart.sources.files import Folder
 from storemart.sources.keyed import KeyedTable
 from storemart.sources.warehouse import MissingTableError, Warehouse
@@ -74,6 +76,37 @@ def test_an_upsert_moves_keys_ignores_older_rows_and_rewrites_no_other_period(sp
     assert january and set(january) <= set(table.read(warehouse).inputFiles())
 
 
+def test_a_small_late_batch_writes_only_its_own_rows(spark, warehouse):
+    table = KeyedTable("t", ["id"], dated_by="day", newest_by="version")
+    table.upsert(warehouse, dated(spark, *[(str(number), (JAN, FEB, MAR)[number % 3], 1) for number in range(3000)]))
+    before = set(warehouse.read("t").inputFiles())
+    table.upsert(warehouse, dated(spark, ("0", JAN, 2), ("1", MAR, 2), ("2", MAR, 0), ("new", FEB, 1)))
+    # Three changed rows, and one that marks where a key has left.
+    assert spark.read.parquet(*set(warehouse.read("t").inputFiles()) - before).count() == 4
+    assert table.read(warehouse).count() == 3001
+
+
+def test_many_upserts_equal_a_dictionary_and_leave_few_folders(spark, warehouse):
+    table, expected, draw = KeyedTable("t", ["id"], dated_by="day"), {}, random.Random(0)
+    for version, size in enumerate([90, 9, 2, 2, 3, 9, 1, 40, 3]):
+        batch = {key: (key, draw.choice([JAN, FEB, None]), version) for key in map(str, draw.sample(range(100), size))}
+        table.upsert(warehouse, dated(spark, *batch.values()))
+        expected |= batch
+        assert rows_of(table.read(warehouse)) == sorted(expected.values())
+    assert len(warehouse.current("t").folders) <= 3 * 3
+
+
+def test_only_copies_made_inside_a_block_are_removed_with_it(spark):
+    def exists(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(3)).inputFiles()
+    with temporary_copies(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_version_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "première")
