@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns of their input. The operators say what becomes of nulls, empty texts and repeated rows, and an
 empty input gives an empty output at every stage.
+
+    python corpus_pipeline.py <data folder> <new folder for the shards>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.llm import mixing
@@ -13,7 +17,7 @@ from storemart.llm.line_chunks import remove_repeated_chunks
 from storemart.llm.near_duplicates import drop_near_duplicates
 from storemart.llm.queries import mix_targets, toxicity_model
 from storemart.llm.toxicity import drop_toxic
-from storemart.session import materialize
+from storemart.session import build_session, scratch_folder, temporary_copies
 from storemart.sources.parquet import read_as_found
 
 
@@ -55,6 +59,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
     docs = read_as_found(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_copies(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into shards of a training mix.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    mixing.write_shards(run(build_session(), arguments.data_dir), arguments.output)

@@ -16,7 +16,7 @@ from math import ceil, floor, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storemart.llm.arrays import places_in_runs, scramble
@@ -214,7 +214,7 @@ def pack(sized: DataFrame, layout: Layout = Layout()) -> PackedCorpus:
     rows = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     rows = rows.withColumn("lane", F.pmod(F.xxhash64(lot, "size"), F.col("lanes")))
 
-    def preceding(window: Window) -> Column:
+    def preceding(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     lanes = rows.groupBy("source", "source_no", "lane").agg(F.sum("size").alias("size"))
@@ -224,3 +224,8 @@ def pack(sized: DataFrame, layout: Layout = Layout()) -> PackedCorpus:
     placed = rows.withColumns({"rank": F.row_number().over(in_lane), "offset": preceding(in_lane)})
     placed = placed.join(lanes.drop("source", "size"), ["source_no", "lane"])
     return PackedCorpus(placed.withColumn("offset", F.col("offset") + F.col("lane_offset")), source_sizes(lanes), layout)
+
+
+def write_shards(blocks: DataFrame, path: str) -> None:
+    """Write a mix as a new Parquet folder with one file per shard, in slot order."""
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

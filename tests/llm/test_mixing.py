@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -70,6 +71,13 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitions_or_row_order(spark):
     assert first != mix(docs, Layout(8, 5, seed=1))
 
 
+def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
+    blocks = pack(with_sizes(corpus(spark, ROWS, "source string")), Layout(8, 100)).blocks(TARGETS)
+    mixing.write_shards(blocks, str(tmp_path / "mix"))
+    slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.glob("mix/shard=*/*.parquet")]
+    assert len(slots) == 4 and all(own == list(range(len(own))) for own in slots)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashing_columns(corpus(spark, [*[(*row, None) for row in ODD_ROWS], (9, "", "blank")], "source string"))
     packed = pack(with_sizes(docs))
