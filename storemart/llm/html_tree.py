@@ -29,12 +29,15 @@ IMPLIED_ENDS = {
 CHROME_TAGS = frozenset(
     "nav aside footer header form menu dialog button select svg template canvas video audio object".split()
 )
-CHROME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
+CHROME_ROLES = frozenset(
+    "navigation banner contentinfo complementary search dialog alertdialog alert menu form".split()
+)
 CHROME_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar header masthead footer "
     "foot sidebar side aside rail widget related recommended trending share sharing social cookie cookies consent "
     "gdpr notice alert banner popup modal newsletter subscribe signup login ad ads adv advert adverts advertisement "
-    "promo sponsor sponsored copyright legal disclaimer comment comments commentlist reply replies respond disqus".split()
+    "promo sponsor sponsored copyright legal disclaimer comment comments commentlist reply replies respond "
+    "disqus".split()
 )
 
 _MARKUP = re.compile(
@@ -44,7 +47,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
+# Classes such as "has-sidebar" or "tag-cookies" say nothing about what the element itself is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _COMMENTS_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments?|responses|replies)(?: \(\d+\))?:?|leave a (?:reply|comment)", re.I
@@ -92,8 +96,8 @@ def _describe(tag: str, source: str, parent: Element) -> Element:
         element.classes = re.sub(r"\d+", "", attributes.get("class", ""))
         element.is_article |= attributes.get("itemprop") == "articleBody" or attributes.get("role") == "article"
         element.is_main |= attributes.get("role") == "main"
-        names = [name for name in f"{element.classes} {attributes.get('id', '')}".split() if not _STATE_CLASS.match(name)]
-        signs |= {word.lower() for word in _CLASS_WORD.findall(" ".join(names))} & CHROME_WORDS
+        names = _STATE_CLASS.sub("", f"{element.classes} {attributes.get('id', '')}")
+        signs |= {word.lower() for word in _CLASS_WORD.findall(names)} & CHROME_WORDS
         signs |= {attributes.get("role")} & CHROME_ROLES
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             signs.add("hidden")

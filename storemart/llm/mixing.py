@@ -190,9 +190,8 @@ class PackedCorpus:
 
     def usage(self, targets: Mapping[Source, float]) -> DataFrame:
         """For every row: `doc_id`, `source`, `size`, and the tokens `taken` from it by the mix, repeats counted."""
-        pieces = self._pieces(self.placed, targets, "left")
-        taken = pieces.groupBy("source_no", "lane", "rank", "doc_id", "source", "size").agg(F.sum("taken").alias("taken"))
-        return taken.select("doc_id", "source", "size", "taken")
+        rows = self._pieces(self.placed, targets, "left").groupBy("source", "lane", "rank", "doc_id", "size")
+        return rows.agg(F.sum("taken").alias("taken")).select("doc_id", "source", "size", "taken")
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -223,7 +222,8 @@ def pack(sized: DataFrame, layout: Layout = Layout()) -> PackedCorpus:
     in_lane = Window.partitionBy("source_no", "lane").orderBy(lot, "size", *ties)
     placed = rows.withColumns({"rank": F.row_number().over(in_lane), "offset": preceding(in_lane)})
     placed = placed.join(lanes.drop("source", "size"), ["source_no", "lane"])
-    return PackedCorpus(placed.withColumn("offset", F.col("offset") + F.col("lane_offset")), source_sizes(lanes), layout)
+    placed = placed.withColumn("offset", F.col("offset") + F.col("lane_offset"))
+    return PackedCorpus(placed, source_sizes(lanes), layout)
 
 
 def write_shards(blocks: DataFrame, path: str) -> None:

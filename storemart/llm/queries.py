@@ -121,6 +121,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, and whether it is in the quarter that was held out from learning."""
-    docs = read_as_found(spark, data_dir, "documents")
-    found = languages.identify_languages(docs, languages.learn_profiles(docs.where(~_in_fold(4, 2))))
-    return found.select("doc_id", _in_fold(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "distance")
+    docs, held_out = read_as_found(spark, data_dir, "documents"), _in_fold(4, 2)
+    found = languages.identify_languages(docs, languages.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "distance")

@@ -91,7 +91,9 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
     """Each literal once, under the best-scoring name that it flows into."""
-    scored = [(weight * plausibility(value), name, value) for name, value in bindings(text) if (weight := sensitivity(name))]
+    scored = [
+        (weight * plausibility(value), name, value) for name, value in bindings(text) if (weight := sensitivity(name))
+    ]
     reported: set[Constant] = set()
     for score, name, value in sorted(scored, key=lambda entry: -entry[0]):
         pending = [(value, "literal")] if score >= min_score else []

@@ -20,7 +20,9 @@ PLANTED = {
 
 def _write(spark, folder, rows, labels, items):
     documents = [(doc_id, text, [None, "a", "b"][(doc_id or 0) % 3], text and len(text) or 0) for doc_id, text in rows]
-    with_clashing_columns(corpus(spark, documents, "source string, n_chars long")).write.parquet(f"{folder}/documents.parquet")
+    with_clashing_columns(
+        corpus(spark, documents, "source string, n_chars long")
+    ).write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -60,9 +60,13 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_bytes):
 
 def test_case_punctuation_and_short_items(spark):
     items = [(1, "What is the capital of Île-de-France?"), (2, "Yes."), (3, "今日はとても良い天気ですね"), (4, "?!"), (5, None)]
-    texts = ["Q: WHAT is\nthe capital, of île de France", "yes", "yes and no", "「今日はとても悪い天気ですね」", "what is the", "capital of"]
+    texts = [
+        "Q: WHAT is\nthe capital, of île de France", "yes", "yes and no", "「今日はとても悪い天気ですね」", "what is the", "capital of"
+    ]
     found = rows_of(find_leaks(corpus(spark, enumerate(texts)), small_frame(spark, items, ITEMS)))
-    assert [list(map(tuple, leaks)) for _, leaks in found] == [[(1, 0, 3, 40)], [(2, 0, 0, 3)], [], [(3, 1, 1, 14)], [], []]
+    assert [list(map(tuple, leaks)) for _, leaks in found] == [
+        [(1, 0, 3, 40)], [(2, 0, 0, 3)], [], [(3, 1, 1, 14)], [], []
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 200])

@@ -22,13 +22,17 @@ def test_order_and_blank_lines_do_not_matter_but_content_and_multiplicity_do(spa
 def test_paragraphs_can_be_inserted_and_deleted_through_the_stored_form(spark):
     whole, part, rest = (fingerprint(F.lit(text)) for text in ("a\nb\nb\nc", "b\nc", "b\na"))
     stored = from_hex(to_hex(whole))
-    assert tuple(spark.range(1).select(add(part, rest) == whole, subtract(stored, part) == rest).first()) == (True, True)
+    assert tuple(
+        spark.range(1).select(add(part, rest) == whole, subtract(stored, part) == rest).first()
+    ) == (True, True)
 
 
 def test_a_revised_fingerprint_equals_a_fresh_one(spark):
     pairs = [("a\nb\nc", "a\nx\nc"), ("a\nb", "x\na\nb"), ("a\na\nb", "a"), (None, "a"), ("a", None), ("a", "a")]
     revised = fingerprints.revise(fingerprint("old"), "old", "new")
-    assert rows_of(small_frame(spark, pairs, "old string, new string").select(revised == fingerprint("new"))) == [(True,)] * 6
+    assert rows_of(
+        small_frame(spark, pairs, "old string, new string").select(revised == fingerprint("new"))
+    ) == [(True,)] * 6
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
@@ -44,7 +48,9 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
 
 def test_a_group_has_the_fingerprint_of_its_paragraphs_however_they_are_packed(spark):
-    docs = corpus(spark, [(1, "a\nb", "x"), (2, "c", "x"), (3, "c\na", None), (4, "b", None), (5, None, None)], "lane string")
+    docs = corpus(
+        spark, [(1, "a\nb", "x"), (2, "c", "x"), (3, "c\na", None), (4, "b", None), (5, None, None)], "lane string"
+    )
     (whole,) = _of(spark, "a\nb\nc")
     assert rows_of(fingerprints.fingerprint_groups(docs, "lane")) == [("x", list(whole)), (None, list(whole))]
 

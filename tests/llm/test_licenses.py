@@ -60,7 +60,9 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_query_finds_every_place_of_the_family_names_without_python(spark, sample_dir, tmp_path):
-    edges = ["cc by cc by CC-BY", "mit", "MİT license, mit licenses, mit_license", LONG_TEXT + " Apache\nLicense", "", None]
+    edges = [
+        "cc by cc by CC-BY", "mit", "MİT license, mit licenses, mit_license", LONG_TEXT + " Apache\nLicense", "", None
+    ]
     corpus(spark, enumerate(edges)).write.parquet(str(tmp_path / "documents.parquet"))
     sql = files("storemart.llm").joinpath("sql/license_family_names.sql").read_text()
     for folder in (str(tmp_path), sample_dir):

@@ -39,7 +39,9 @@ def test_a_passage_goes_whole_at_any_offset_and_its_first_copy_stays(spark):
 
 
 def test_a_repeat_within_one_text_goes_but_single_lines_stay(spark):
-    texts = ["\n".join([*PASSAGE, "between", *PASSAGE]), "\n".join([PASSAGE[3], *_lines(70, 4), PASSAGE[9]]), PASSAGE[3]]
+    texts = [
+        "\n".join([*PASSAGE, "between", *PASSAGE]), "\n".join([PASSAGE[3], *_lines(70, 4), PASSAGE[9]]), PASSAGE[3]
+    ]
     found = rows_of(find_repeated_chunks(corpus(spark, enumerate(texts))), "doc_id", "text")
     assert found == [(0, "\n".join([*PASSAGE, "between"])), (1, texts[1]), (2, texts[2])]
 
@@ -78,8 +80,8 @@ def test_the_sample_corpus_matches_a_sequential_version(spark, sample_dir):
         again = [range(start, end) for start, end, c in large if seen.setdefault(c, (doc_id, start)) != (doc_id, start)]
         expected.append((lines, {number for span in again for number in span}))
 
-    earlier = set()
-    for (_, text, removed), (lines, repeated) in zip(rows_of(queries.repeated_lines(spark, sample_dir).drop("n_removed_lines")), expected, strict=True):
+    earlier, found = set(), rows_of(queries.repeated_lines(spark, sample_dir))
+    for (_, text, removed, _), (lines, repeated) in zip(found, expected, strict=True):
         assert repeated <= set(removed) and bool(repeated) == bool(removed)
         assert text == "\n".join(line for number, line in enumerate(lines) if number not in removed)
         for number, line in enumerate(lines):

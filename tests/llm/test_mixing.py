@@ -48,7 +48,9 @@ def test_blocks_are_consecutive_tokens_and_meet_the_targets(spark):
         assert all(after in ((doc, place + 1), (after[0], 0)) for (doc, place), after in zip(places, places[1:]))
 
     shards = Counter(block.shard for block in blocks)
-    assert {(block.shard, block.slot) for block in blocks} == {(n, s) for n in range(len(shards)) for s in range(shards[n])}
+    assert {(block.shard, block.slot) for block in blocks} == {
+        (n, s) for n in range(len(shards)) for s in range(shards[n])
+    }
     assert len(shards) > 64 and max(shards.values()) <= min(5, min(shards.values()) + 1)
     taken = [(doc_id, sum(uses[token] for token in text.split())) for doc_id, text, _ in ROWS]
     assert rows_of(packed.usage(TARGETS), "doc_id", "taken") == taken
@@ -79,7 +81,9 @@ def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    docs = with_clashing_columns(corpus(spark, [*[(*row, None) for row in ODD_ROWS], (9, "", "blank")], "source string"))
+    docs = with_clashing_columns(
+        corpus(spark, [*[(*row, None) for row in ODD_ROWS], (9, "", "blank")], "source string")
+    )
     packed = pack(with_sizes(docs))
     assert list(packed.sizes) == ["blank", None]
     usage = rows_of(packed.usage({None: 2 * packed.sizes[None], "blank": 5}), "size", "taken")

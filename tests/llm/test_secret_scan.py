@@ -92,7 +92,9 @@ def test_any_text_gives_spans_inside_it(parts):
     assert all(0 <= span.start < span.end <= len(text) and 0.5 <= span.score <= 1 for span in scan_text(text))
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "a = a + a\n", '"a="+', "<a>", "a.", "a-", "password ", "token=a\n", "--a "])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "a = a + a\n", '"a="+', "<a>", "a.", "a-", "password ", "token=a\n", "--a "]
+)
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     scan_text('a = "k3Vq9"\n' + unit * 40_000)

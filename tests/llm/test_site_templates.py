@@ -37,7 +37,10 @@ def _texts(spark, rows, **options):
         ('<div class="cookieNotice">c</div><div class="loaded">story</div><div id="ad-1">buy</div>', "story"),
         ('<main><p>story <span hidden>x</span></p></main><div class="comments"><article>hi</article></div>', "story"),
         ('<form><div class="has-sidebar"><h1>Title</h1><p>story</p></div></form>', "Title story"),
-        ('<div><a href="/">Home</a> | <a href="/a">About</a></div><p>a long story, <a href="/">see</a>', "a long story, see"),
+        (
+            '<div><a href="/">Home</a> | <a href="/a">About</a></div><p>a long story, <a href="/">see</a>',
+            "a long story, see",
+        ),
         ("<h1>Title</h1><p>story</p><h3>2 Comments</h3><p>first!</p>", "Title story"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></article>", "a b c d e"),
         ("plain text", "plain text"),
@@ -47,7 +50,9 @@ def test_what_the_markup_alone_leaves(source, text):
     assert _by_markup(source) == text
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div", ">", "</div>", "<!--", '="', "<a href>", "&#x0;", "x", " ", "<li>"])))
+@given(st.lists(
+    st.sampled_from(["<p>", "</p>", "<div", ">", "</div>", "<!--", '="', "<a href>", "&#x0;", "x", " ", "<li>"])
+))
 def test_any_markup_gives_a_trimmed_text(parts):
     text = _by_markup("".join(parts))
     assert text == " ".join(text.split())
@@ -70,7 +75,9 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, max_broadcast_bytes
         )
 
     rows = [(n, f"https://{'WWW.' * (n % 2)}one.example:80/{n}", page(n)) for n in range(40)]
-    found = _texts(spark, [*rows, (41, "http://two.example/", page(41))], use_markup=False, max_broadcast_bytes=max_broadcast_bytes)
+    found = _texts(
+        spark, [*rows, (41, "http://two.example/", page(41))], use_markup=False, max_broadcast_bytes=max_broadcast_bytes
+    )
     assert found[:40] == [prose(n, 20) + " A sentence that some articles share." * (n % 5 == 0) for n in range(40)]
     assert found[40] == f"Home News Offer 6 {prose(41, 20)} Follow us!"
 
@@ -88,7 +95,9 @@ def test_hosts(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, "http://a/", None), (2, None, "<p>x"), (3, "", ""), *[(4, "http://a/", "<p>y")] * 3, (None, "::", LONG_TEXT)]
+    rows = [
+        (1, "http://a/", None), (2, None, "<p>x"), (3, "", ""), *[(4, "http://a/", "<p>y")] * 3, (None, "::", LONG_TEXT)
+    ]
     assert _texts(spark, rows) == ["", "x", "", "y", "y", "y", LONG_TEXT.replace("\n", " ")]
     assert _texts(spark, []) == []
 

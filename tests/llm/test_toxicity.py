@@ -70,7 +70,9 @@ def test_the_decoder_finds_the_cheapest_path(model):
 def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, model):
     clean = prose(1000, 60)
     endings = ["", " idiot loser", " 1d10t l o s e r", " idiiiot l-0-s-3-r"]
-    scores = [score for _, score in rows_of(score_toxicity(corpus(spark, enumerate(clean + e for e in endings)), model))]
+    scores = [
+        score for _, score in rows_of(score_toxicity(corpus(spark, enumerate(clean + e for e in endings)), model))
+    ]
     assert scores[0] < 0.1 and scores[1] > 0.9 and scores[1] == scores[2] == scores[3]
 
 
@@ -92,5 +94,7 @@ def test_held_out_documents_are_judged_well(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir)
     assert scored.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
     held_out = scored.where("held_out").join(read_as_found(spark, sample_dir, "labels"), "doc_id")
-    caught, flagged, toxic = held_out.agg(*map(F.sum, [F.col("predicted") * F.col("toxic"), "predicted", "toxic"])).first()
+    caught, flagged, toxic = held_out.agg(
+        *map(F.sum, [F.col("predicted") * F.col("toxic"), "predicted", "toxic"])
+    ).first()
     assert caught / flagged >= 0.85 and caught / toxic >= 0.7
