@@ -150,7 +150,8 @@ class Tables:
         Order lines have no date, so they are narrowed to the id range of the wanted orders, which takes one job.
         """
         needed = upstream(model)
-        feeds = {feed: self[feed].where(wanted(F.to_date(day))) for feed, day in metrics.DATED_BY.items() if feed in needed}
+        dated = {feed: F.to_date(day) for feed, day in metrics.DATED_BY.items() if feed in needed}
+        feeds = {feed: self[feed].where(wanted(day)) for feed, day in dated.items()}
         if "raw_order_items" in needed:
             feeds["raw_order_items"] = within_key_range(self["raw_order_items"], feeds["raw_orders"], "order_id")
         return self.using(feeds)[model]

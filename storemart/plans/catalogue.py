@@ -13,7 +13,10 @@ DATA_CATALOGUE = "data_catalogue"
 
 # How the columns that describe people may be used. Others are not restricted.
 HANDLING = {
-    "dim_customers": dict.fromkeys(("first_name", "last_name", "email", "phone"), "personal") | {"city": "aggregate_only"},
+    "dim_customers": {
+        **dict.fromkeys(("first_name", "last_name", "email", "phone"), "personal"),
+        "city": "aggregate_only",
+    },
     "dim_drivers": dict.fromkeys(("driver_name", "phone_e164"), "internal"),
 }
 

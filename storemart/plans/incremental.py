@@ -34,7 +34,8 @@ def _rows_of_touched_orders(orders: DataFrame, lines: DataFrame, batch: Batch) -
     lines can only be settled by looking at every version of each.
     """
     line_id = ["order_item_id"]
-    arrived, line_versions = batch[_ORDERS].rows_of(orders), rows_with_keys(lines, batch[_LINES].rows_of(lines), line_id)
+    arrived = batch[_ORDERS].rows_of(orders)
+    line_versions = rows_with_keys(lines, batch[_LINES].rows_of(lines), line_id)
     touched = materialize(arrived.select("order_id").union(line_versions.select("order_id")).distinct())
     their_lines = materialize(rows_with_keys(lines, touched, ["order_id"]).select(line_id))
     return rows_with_keys(orders, touched, ["order_id"]), rows_with_keys(lines, their_lines, line_id)

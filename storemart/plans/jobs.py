@@ -34,7 +34,9 @@ OPS_DIMENSIONS = {
 }
 
 
-def load_raw_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, by_date: bool = False) -> DataFrame:
+def load_raw_csv(
+    spark: SparkSession, csv_dir: str, warehouse_dir: str | None = None, by_date: bool = False
+) -> DataFrame:
     """Replace the nine raw tables from their CSV exports, and return control totals for each stored column."""
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = load_exports(warehouse, csv_dir, by_date=by_date)

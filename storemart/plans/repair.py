@@ -1,4 +1,4 @@
-"""From dirty exports to sources with sound keys: each key's latest row, less the faulty ones and what refers to them."""
+"""From dirty exports to sound sources: each key's latest row, less the faulty ones and what refers to them."""
 
 from collections.abc import Iterator
 

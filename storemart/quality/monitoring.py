@@ -102,7 +102,8 @@ def arrival_delays(feeds: Mapping[str, DataFrame], latest_orders: DataFrame) ->
         name: feed.select(days_between(F.coalesce(*HAPPENED_AT[name]), "loaded_at").alias("days_late"))
         for name, feed in (dict(feeds) | {"raw_order_items": lines}).items()
     }
-    delays = labelled("table_name", days_late).dropna().groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
+    dated = labelled("table_name", days_late).dropna()
+    delays = dated.groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
     all_rows = Window.partitionBy("table_name")
     arrived = F.sum("row_count").over(all_rows.orderBy("days_late"))
     return delays.withColumn("share_arrived", arrived / F.sum("row_count").over(all_rows))
@@ -138,7 +139,11 @@ def cost_by_team(job_log: DataFrame) -> DataFrame:
     teams = (
         jobs.distinct()
         .groupBy("week_start", "team", "dashboard")
-        .agg(F.count("*").alias("jobs"), *[total(f"total_bytes_{kind}").alias(kind) for kind in ("billed", "processed")])
+        .agg(
+            F.count("*").alias("jobs"),
+            total("total_bytes_billed").alias("billed"),
+            total("total_bytes_processed").alias("processed"),
+        )
         .groupBy("week_start", "team")
         .agg(
             F.sum("jobs").alias("query_jobs"),

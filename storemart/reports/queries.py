@@ -44,12 +44,16 @@ def recent_daily_metrics(
     return _recent(spark, data_dir, as_of, days, "orders", "deliveries", "stockouts").orderBy("metric_date")
 
 
-def operations_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS) -> DataFrame:
+def operations_kpis(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS
+) -> DataFrame:
     """The headline figures of the operations dashboard for the last 90 days, or so many `days`."""
     return dashboards.operations_kpis(_recent(spark, data_dir, as_of, days, "order_counts", "deliveries", "stockouts"))
 
 
-def commercial_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS) -> DataFrame:
+def commercial_kpis(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DASHBOARD_DAYS
+) -> DataFrame:
     """The headline figures of the commercial dashboard for the last 90 days, or so many `days`."""
     return dashboards.commercial_kpis(_recent(spark, data_dir, as_of, days, "orders"))
 

@@ -70,7 +70,7 @@ def _text_columns(spark: SparkSession, path: str, declared: list[str] | None) ->
         if [name.lower() for name in header] != [name.lower() for name in names]:
             raise LoadError(f"{path} has the header {header} where {names} is expected")
 
-    message = F.format_string(f"%s has %d cells, not {len(names)}, at line %d", "file", F.size(cells), F.col("line") + 1)
+    message = F.format_string(f"%s, line %d: %d cells, not {len(names)}", "file", F.col("line") + 1, F.size(cells))
     blank = (F.size(cells) == 1) & (F.trim(cells[0]) == "")
     row = F.when(F.size(cells) == len(names), F.array(cells)).when(~blank, F.raise_error(message))
     rows = records.where(F.col("line") > 0).select(F.explode(row).alias("cells"))
@@ -115,7 +115,8 @@ def detect_types(text: DataFrame) -> dict[str, str]:
 
 def draft_by_load_date(warehouse: Warehouse, feed: str, rows: DataFrame) -> Version:
     """Write rows of a feed by the day of their arrival, so that a job can skip or expire old loads."""
-    return warehouse.draft(feed, rows.withColumn(LOAD_DATE, F.to_date("loaded_at")).hint("rebalance", LOAD_DATE), LOAD_DATE)
+    dated = rows.withColumn(LOAD_DATE, F.to_date("loaded_at"))
+    return warehouse.draft(feed, dated.hint("rebalance", LOAD_DATE), LOAD_DATE)
 
 
 def load_in_order(

@@ -197,7 +197,9 @@ def strict_cast(df: DataFrame, field: T.StructField, table: str) -> Column:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns in their declared types. Columns that already fit are left alone."""
     retyped = retyped_columns(df, table)
-    return df.select([strict_cast(df, field, table) if field.name in retyped else field.name for field in SOURCES[table]])
+    return df.select(
+        [strict_cast(df, field, table) if field.name in retyped else field.name for field in SOURCES[table]]
+    )
 
 
 def require_values_fit(df: DataFrame, table: str) -> None:

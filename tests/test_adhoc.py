@@ -68,4 +68,6 @@ def test_anything_else_is_rejected_without_effect(session, sample_dir, tmp_path,
 
 def test_variables_of_the_process_are_not_substituted(session):
     texts = ("${env:HOME}", "${system:user.name}", "${spark.app.name}")
-    assert tuple(query_published(session, f"SELECT {str(texts)[1:-1]} FROM published_customers_summary").first()) == texts
+    assert tuple(
+        query_published(session, f"SELECT {str(texts)[1:-1]} FROM published_customers_summary").first()
+    ) == texts

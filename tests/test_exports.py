@@ -58,7 +58,10 @@ def test_a_value_that_would_be_altered_fails_the_read(spark, tmp_path, kind, cel
         load_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(f"id int, value {kind}")).collect()
 
 
-@pytest.mark.parametrize(("column", "fits", "misfit"), [("quantity", 2.0, 2.9), ("unit_price", 1.23, 1.239), ("unit_price", "1.230", "1.239")])
+@pytest.mark.parametrize(
+    ("column", "fits", "misfit"),
+    [("quantity", 2.0, 2.9), ("unit_price", 1.23, 1.239), ("unit_price", "1.230", "1.239")],
+)
 def test_staging_takes_another_type_only_if_the_value_stays_the_same(spark, column, fits, misfit):
     line = source(spark, "raw_order_items", {})
     assert rows_of(conform(line.withColumn(column, F.lit(fits)), "raw_order_items"), column) == [(Decimal(str(fits)),)]

@@ -23,7 +23,10 @@ SHUFFLED = [MONTHS[number] for number in (1, 2, 0, 1)]
 
 def test_each_feed_resumes_from_its_own_newest_load(spark, warehouse):
     july, newest = datetime(2026, 7, 1), datetime(2026, 9, 5)
-    feeds = {"fast": source(spark, "raw_orders", {"loaded_at": newest}), "slow": source(spark, "raw_orders", {"loaded_at": july})}
+    feeds = {
+        "fast": source(spark, "raw_orders", {"loaded_at": newest}),
+        "slow": source(spark, "raw_orders", {"loaded_at": july}),
+    }
     cutoffs = [SEPTEMBER, AUGUST, datetime(2027, 1, 1)]
     batches = pending_batches(warehouse, "t", feeds, cutoffs)
     assert [batch["fast"] for batch in batches] == [*MONTHS[:2], Loads(SEPTEMBER, None, newest)]
@@ -36,7 +39,10 @@ def test_each_feed_resumes_from_its_own_newest_load(spark, warehouse):
     ("refresh", "model", "lagging"),
     [
         *[(incremental.merge_orders, "fct_orders", feed) for feed in BATCHES[0]],
-        *[(restatement.refresh_metrics, "metrics_daily", feed) for feed in (*BATCHES[0], "raw_deliveries", "raw_inventory_snapshots")],
+        *[
+            (restatement.refresh_metrics, "metrics_daily", feed)
+            for feed in (*BATCHES[0], "raw_deliveries", "raw_inventory_snapshots")
+        ],
     ],
 )
 def test_a_feed_that_was_a_day_behind_loses_no_rows(spark, warehouse, refresh, model, lagging):

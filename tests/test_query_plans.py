@@ -56,7 +56,9 @@ def test_a_period_reaches_the_order_and_line_scans_even_with_a_hot_order(cluster
     shop = clean_shop()
     folder = write_sources(tmp_path, shop | {"raw_orders": shop["raw_orders"] * 30})
     with settings(cluster, {HOT_ROWS_SETTING: "20"}):
-        results = reports.finance_kpis(cluster, folder, days=1), models.fct_orders(cluster, folder, *[date(2026, 9, 30)] * 2)
+        results = reports.finance_kpis(cluster, folder, days=1), models.fct_orders(
+            cluster, folder, *[date(2026, 9, 30)] * 2
+        )
     for plan in map(plan_of, results):
         assert "_left_salt" in plan
         assert all("GreaterThanOrEqual(order_date,2026-09-30)" in scan for scan in scans(plan, "raw_orders"))

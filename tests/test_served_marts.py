@@ -37,12 +37,16 @@ def built(spark, clean_dir, warehouse) -> Warehouse:
 
 def test_health_and_checks_follow_the_stored_marts_through_a_backfill(spark, built):
     def health() -> list[tuple]:
-        return rows_of(models.mart_health(spark, built.root, datetime(2026, 10, 31)), "metric_freshness_lag_days", "total_orders")
+        return rows_of(
+            models.mart_health(spark, built.root, datetime(2026, 10, 31)), "metric_freshness_lag_days", "total_orders"
+        )
 
     assert health() == [(31, 2)] and audit(built).passed
     before = {mart: built.current(mart) for mart in MARTS}
     jobs.backfill_fact(spark, built.root, built.root, date(2026, 9, 30), OCTOBER)
-    assert [mart for mart in MARTS if built.current(mart) != before[mart]] == ["fct_orders", "metrics_daily", "mart_health"]
+    assert [
+        mart for mart in MARTS if built.current(mart) != before[mart]
+    ] == ["fct_orders", "metrics_daily", "mart_health"]
     assert health() == [(11, 3)] and rows_of(built.read("mart_health"), "total_orders") == [(3,)]
     assert rows_of(reports.finance_kpis(spark, built.root), "total_net_revenue", "total_gross_margin") == [(60, 24)]
 
@@ -54,7 +58,9 @@ def test_health_and_checks_follow_the_stored_marts_through_a_backfill(spark, bui
 
 def test_a_restatement_reaches_the_dashboards_and_the_published_view(spark, built):
     changed = jobs.restate_late_metrics(spark, built.root, built.root, close=datetime(2026, 10, 1))
-    assert rows_of(changed, "metric_date", "old_total_gross_margin", "new_total_gross_margin") == [(date(2026, 9, 30), 8, 16)]
+    assert rows_of(
+        changed, "metric_date", "old_total_gross_margin", "new_total_gross_margin"
+    ) == [(date(2026, 9, 30), 8, 16)]
     assert rows_of(spark.table("published_daily_metrics")) == rows_of(models.metrics_daily(spark, built.root))
     assert rows_of(reports.finance_kpis(spark, built.root, days=1), "total_net_revenue") == [(Decimal(40),)]
 
@@ -68,11 +74,16 @@ def test_dashboard_periods_need_nothing_but_the_stored_metrics(spark, clean_dir,
     jobs.build_marts(spark, clean_dir, warehouse.root, ["metrics_daily"])
     served = jobs.serve_dashboard_periods(spark, warehouse.root, periods=[2, 0, 1, 2])
     assert rows_of(served, "period_days", "metric_days", "margin_pct") == [(0, 0, 0.0), (1, 1, 0.4), (2, 2, 0.4)]
-    assert [(row.period_days, row.metric_date.day) for row in spark.table("dashboard_charts").collect()] == [(1, 30), (2, 29), (2, 30)]
+    assert [
+        (row.period_days, row.metric_date.day) for row in spark.table("dashboard_charts").collect()
+    ] == [(1, 30), (2, 29), (2, 30)]
 
 
 def test_the_catalogue_profiles_every_stored_column(spark, sample_dir, warehouse):
-    catalogue = {(row.mart, row.column_name): row for row in jobs.build_data_catalogue(spark, sample_dir, warehouse.root).collect()}
+    catalogue = {
+        (row.mart, row.column_name): row
+        for row in jobs.build_data_catalogue(spark, sample_dir, warehouse.root).collect()
+    }
     assert spark.table("data_catalogue").count() == len(catalogue)
     assert sum(row.handling is not None for row in catalogue.values()) == 7
     for mart in MARTS:
@@ -80,7 +91,9 @@ def test_the_catalogue_profiles_every_stored_column(spark, sample_dir, warehouse
         for name, column in zip(stored.column_names, stored.columns, strict=True):
             row, distinct = catalogue.pop((mart, name)), len(column.drop_null().unique())
             assert (row.row_count, row.null_count) == (len(column), column.null_count)
-            assert row.distinct_count == (None if row.data_type == "double" else pytest.approx(distinct, rel=0.03, abs=1))
+            assert row.distinct_count == (
+                None if row.data_type == "double" else pytest.approx(distinct, rel=0.03, abs=1)
+            )
     assert not catalogue
 
 
@@ -92,17 +105,25 @@ def test_jobs_that_inspect_or_stream_the_sources_run_on_a_loaded_warehouse(spark
     warehouse.publish(draft_by_load_date(warehouse, "raw_orders", tables["raw_orders"]))
     warehouse.draft("raw_orders", tables["raw_orders"].withColumn("order_id", F.lit("never published")))
 
-    assert rows_of(jobs.build_staging_layer(spark, warehouse.root).where("model = 'stg_orders'")) == [("stg_orders", 2, 2, 2)]
-    assert rows_of(quality.source_contract_check(spark, warehouse.root)) == rows_of(quality.source_contract_check(spark, clean_dir))
+    assert rows_of(
+        jobs.build_staging_layer(spark, warehouse.root).where("model = 'stg_orders'")
+    ) == [("stg_orders", 2, 2, 2)]
+    assert rows_of(
+        quality.source_contract_check(spark, warehouse.root)
+    ) == rows_of(quality.source_contract_check(spark, clean_dir))
     assert rows_of(streams.stream_order_metrics(spark, warehouse.root), "total_orders") == [(1,), (1,)]
 
 
 def test_a_quarantined_order_takes_its_rows_along_and_the_rest_passes_the_gate(spark, warehouse, tmp_path):
     shop = clean_shop()
-    shop["raw_orders"] += [shop["raw_orders"][0], shop["raw_orders"][1] | {"customer_id": "C9", "loaded_at": "2026-07-01"}]
+    shop["raw_orders"] += [
+        shop["raw_orders"][0], shop["raw_orders"][1] | {"customer_id": "C9", "loaded_at": "2026-07-01"}
+    ]
     summary = jobs.repair_and_build_marts(spark, write_sources(tmp_path / "dirty", shop), warehouse.root)
     assert rows_of(summary.where("table_name = 'raw_orders'")) == [("raw_orders", 2, 1, 1, 8)]
     quarantine = Warehouse(spark, f"{warehouse.root}/quarantine")
-    reasons = [rows_of(quarantine.read(table), "reason") for table in ("raw_orders", "raw_order_items", "raw_deliveries")]
+    reasons = [
+        rows_of(quarantine.read(table), "reason") for table in ("raw_orders", "raw_order_items", "raw_deliveries")
+    ]
     assert reasons == [[("unknown_customer_id",)], [("unknown_order_id",)], [("unknown_order_id",)]]
     assert quality.staging_check_report(spark, f"{warehouse.root}/accepted").where("status = 'fail'").isEmpty()

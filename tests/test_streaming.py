@@ -90,7 +90,9 @@ def test_new_counts_extend_an_alert_without_its_history_and_leave_no_copies_behi
     with patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
         for arrival, counts in enumerate([{2: 5, 3: 0}, {1: 0, 4: 0, 5: -1}]):
             series = {"product_id": "P1", "warehouse_id": "W1"}
-            rows = [series | {"snapshot_date": f"2026-06-0{day}", "qty_available": left} for day, left in counts.items()]
+            rows = [
+                series | {"snapshot_date": f"2026-06-0{day}", "qty_available": left} for day, left in counts.items()
+            ]
             land(tmp_path, "raw_inventory_snapshots", arrival, rows)
             alerts = jobs.stream_stockout_alerts(spark, str(tmp_path), warehouse.root)
     assert rows_of(alerts, "qty_available", "snapshots_out") == [(-1, 3)]
