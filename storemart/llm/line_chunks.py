@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash is lower than at the
-line breaks around it. A cut thus depends on a few neighbouring lines only, and a passage is cut alike wherever it
-stands. Chunks are grouped by hash across the corpus, and each is compared byte by byte with the first of its group.
+A rolling hash runs over the hashes of a text's lines, and a line break at which it is even is a cut. A cut thus
+depends on two lines only, and a passage is cut alike wherever it stands. From every cut a chunk runs to the first
+cut that makes it large enough, so that this least size does not tie a chunk to what came before it either. Chunks
+are grouped by hash across the corpus, and each is compared byte by byte with the first of its group.
 
 A passage seldom begins and ends on a cut. Once a chunk is confirmed, the comparison therefore carries on line by
 line into the chunks on either side, so that the ragged ends of the passage go with it.
@@ -24,49 +25,56 @@ def _between(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, end - start)
 
 
-def chunk_bounds(lines: Column, min_lines: int) -> Column:
-    """The index of the first line of every chunk, followed by the number of lines.
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
 
-    The rolling hash at a line break is a cyclic polynomial over the two lines that meet there. Cuts lie at its
-    strict local minima, which keeps them `min_lines` apart without looking back to the cut before.
-    """
 
-    def rolling(hashes: Column) -> Column:
-        def at_break(gap: Column) -> Column:
-            rotated = F.shiftleft(hashes[gap], 1).bitwiseOR(F.shiftrightunsigned(hashes[gap], 63))
-            return rotated.bitwiseXOR(hashes[gap + 1])
+def cuts(lines: Column) -> Column:
+    """0, the index of every line that follows a cut, and the number of lines. No cut lies before a blank line.
 
-        return F.transform(_count_to(F.size(hashes) - 1), at_break)
+    The rolling hash at a line break is a cyclic polynomial over the two lines that meet there.
+    """
 
-    def cuts(breaks: Column) -> Column:
-        def is_lowest(gap: Column) -> Column:
-            around = [F.get(breaks, gap + step) for step in range(1 - min_lines, min_lines) if step]
-            return breaks[gap] < F.least(*around)
+    def inner_cuts(hashes: Column) -> Column:
+        def is_cut(gap: Column) -> Column:
+            rotated = F.shiftleft(hashes[gap], 1).bitwiseOR(F.shiftrightunsigned(hashes[gap], 63))
+            return (rotated.bitwiseXOR(hashes[gap + 1]) % 2 == 0) & _is_filled(lines[gap + 1])
 
-        inner = F.transform(_count_to(F.size(breaks) - 2 * (min_lines - 1)), lambda index: index + min_lines - 1)
-        return F.transform(F.filter(inner, is_lowest), lambda gap: gap + 1)
+        return F.transform(F.filter(_count_to(F.size(hashes) - 1), is_cut), lambda gap: gap + 1)
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return F.concat(F.array(F.lit(0)), let(let(hashes, rolling), cuts), F.array(F.size(lines)))
+    return F.concat(F.array(F.lit(0)), let(hashes, inner_cuts), F.array(F.size(lines)))
 
 
 def _chunks(lines: Column, min_lines: int, min_bytes: int) -> Column:
-    """The hash and line range of each chunk that is large enough, and how far its comparison may carry on."""
+    """The hash and line range of the chunk that starts at each cut, and how far its comparison may carry on."""
+
+    def from_cuts(bounds: Column) -> Column:
+        def closing_cut(first: Column) -> Column:
+            """The number of the first cut that ends a large enough chunk, if any. Each cut adds a filled line."""
 
-    def chunk(bounds: Column, index: Column) -> Column:
-        start, end = bounds[index], bounds[index + 1]
-        content = _between(lines, start, end)
-        large = (end - start >= min_lines) & (F.octet_length(F.array_join(content, "")) >= min_bytes)
-        # Where a passage ends, the cuts within `min_lines` of its edge may differ from one copy to the next.
-        floor = F.greatest(F.get(bounds, index - 1) - min_lines, F.lit(0))
-        ceiling = F.least(F.get(bounds, index + 2) + min_lines, F.size(lines))
-        extent = F.struct(start.alias("start"), end.alias("end"), floor.alias("floor"), ceiling.alias("ceiling"))
-        return F.when(large, F.struct(F.xxhash64(content).alias("chunk_hash"), extent.alias("extent")))
+            def search(found: Column, step: Column) -> Column:
+                content = _between(lines, bounds[first], bounds[first + step + 1])
+                large = F.octet_length(F.array_join(content, "")) >= min_bytes
+                return F.coalesce(found, F.when(large & (F.size(F.filter(content, _is_filled)) >= min_lines), step))
 
-    def all_chunks(bounds: Column) -> Column:
-        return F.array_compact(F.transform(_count_to(F.size(bounds) - 1), lambda index: chunk(bounds, index)))
+            steps = _count_to(F.least(F.size(bounds) - 1 - first, F.lit(max(min_lines, min_bytes) + 1)))
+            return first + 1 + F.aggregate(steps, F.lit(None).cast("int"), search)
 
-    return let(chunk_bounds(lines, min_lines), all_chunks)
+        def chunks(closing: Column) -> Column:
+            def chunk(last: Column, first: Column) -> Column:
+                start, end = bounds[first], bounds[last]
+                floor = F.coalesce(F.get(bounds, first - 1), F.lit(0))
+                ceiling = F.coalesce(bounds[closing[last]], F.size(lines))
+                extent = [start.alias("start"), end.alias("end"), floor.alias("floor"), ceiling.alias("ceiling")]
+                content = F.xxhash64(_between(lines, start, end)).alias("chunk_hash")
+                return F.when(last.isNotNull(), F.struct(content, F.struct(extent).alias("extent")))
+
+            return F.array_compact(F.transform(closing, chunk))
+
+        return let(F.transform(_count_to(F.size(bounds)), closing_cut), chunks)
+
+    return let(cuts(lines), from_cuts)
 
 
 def _beside(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
@@ -158,10 +166,13 @@ def _without_repeats(docs: DataFrame, min_lines: int, min_bytes: int) -> tuple[D
 def find_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_bytes: int = 40) -> DataFrame:
     """`doc_id`, the remaining `text`, and the numbers from 0 of its `removed_lines`, for every row.
 
-    Lines end at a line feed. A chunk counts if it has `min_lines` lines and `min_bytes` bytes without the line
-    feeds, so null, empty and one-line texts never change. The first occurrence stays: that in the smallest id,
-    null ids last, and within a text the earliest. Rows that share an id are ordered by a hash. Rows that are equal
-    throughout are one document and get the same result. A text that is repeated whole becomes empty.
+    Lines end at a line feed. A chunk has at least `min_lines` lines that are not blank and `min_bytes` bytes
+    without the line feeds, so null, empty and one-line texts never change. A passage is found if it holds a whole
+    chunk. Between other lines, that is so for half of those of five lines and 96% of those of ten.
+
+    The first occurrence stays: that in the smallest id, null ids last, and within a text the earliest. Rows that
+    share an id are ordered by a hash. Rows that are equal throughout are one document and get the same result. A
+    text that is repeated whole becomes empty.
     """
     texts = docs.select("doc_id", "text")
     rows, outcome = _without_repeats(texts, min_lines, min_bytes)

@@ -1,13 +1,11 @@
 """Removing repeated runs of lines."""
 
-from itertools import pairwise
 from unittest.mock import patch
 
-import pytest
 from pyspark.sql import functions as F
 
 from storemart.llm import line_chunks, queries
-from storemart.llm.line_chunks import chunk_bounds, find_repeated_chunks, remove_repeated_chunks
+from storemart.llm.line_chunks import cuts, find_repeated_chunks, remove_repeated_chunks
 from storemart.sources.parquet import read_as_found
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.support import plan_of, rows_of, without_broadcasts
@@ -20,13 +18,18 @@ def _lines(first, count):
 PASSAGE = _lines(0, 16)
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
-def test_cuts_move_with_the_content_and_keep_their_distance(spark, min_lines):
+def test_cuts_move_with_the_content(spark):
     docs = corpus(spark, [(shift, "\n".join(_lines(500, shift) + _lines(0, 100))) for shift in range(6)])
-    found = rows_of(docs.select("doc_id", chunk_bounds(F.split("text", "\n"), min_lines)))
-    assert len({tuple(cut - shift for cut in bounds if cut - shift >= min_lines) for shift, bounds in found}) == 1
-    assert all(end - start >= min_lines for _, bounds in found for start, end in pairwise(bounds))
-    assert len(found[0][1]) > 12
+    found = rows_of(docs.select("doc_id", cuts(F.split("text", "\n"))))
+    assert len({tuple(cut - shift for cut in bounds if cut > shift) for shift, bounds in found}) == 1
+    assert 35 < len(found[0][1]) < 65
+
+
+def test_menus_of_short_lines_and_floods_of_one_line_go_but_a_line_between_blank_ones_stays(spark):
+    menu, flood, quote = "\n".join(prose(1, 60).split()), "\n".join([PASSAGE[0]] * 5000), f"\n\n{PASSAGE[1]}\n\n"
+    texts = [menu, f"{menu}\nstory", quote, quote, flood, flood]
+    found = [text for _, text, _ in rows_of(find_repeated_chunks(corpus(spark, enumerate(texts))))]
+    assert found[:4] == [menu, "story", quote, quote] and found[4].startswith(PASSAGE[0]) and found[5] == ""
 
 
 def test_a_passage_goes_whole_at_any_offset_and_its_first_copy_stays(spark):
@@ -73,12 +76,15 @@ def test_odd_rows_keep_their_columns_and_whole_copies_go(spark):
 def test_the_sample_corpus_matches_a_sequential_version(spark, sample_dir):
     docs = read_as_found(spark, sample_dir, "documents")
     seen, expected = {}, []
-    for doc_id, text, bounds in rows_of(docs.select("doc_id", "text", chunk_bounds(F.split("text", "\n"), 2))):
+    for doc_id, text, bounds in rows_of(docs.select("doc_id", "text", cuts(F.split("text", "\n")))):
         lines = text.split("\n")
-        chunks = [(start, end, tuple(lines[start:end])) for start, end in pairwise(bounds) if end - start >= 2]
-        large = [chunk for chunk in chunks if len("".join(chunk[2]).encode()) >= 40]
-        again = [range(start, end) for start, end, c in large if seen.setdefault(c, (doc_id, start)) != (doc_id, start)]
-        expected.append((lines, {number for span in again for number in span}))
+        spans = [(start, end, tuple(lines[start:end])) for start in bounds for end in bounds[::-1] if end - start >= 2]
+        large = {span[0]: span for span in spans if len("".join(span[2]).encode()) >= 40}.values()
+        repeated = set()
+        for start, end, content in large:
+            first_id, first_end = seen.setdefault(content, (doc_id, end))
+            repeated.update(range(max(start, first_end) if first_id == doc_id else start, end))
+        expected.append((lines, repeated))
 
     earlier, found = set(), rows_of(queries.repeated_lines(spark, sample_dir))
     for (_, text, removed, _), (lines, repeated) in zip(found, expected, strict=True):
