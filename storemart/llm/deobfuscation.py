@@ -60,6 +60,9 @@ _NO_CONTEXT, _WORD_START = 1, _SYMBOLS + _BREAK
 
 # A longer span is decoded in stretches of this many characters, which bounds the number of array steps.
 _LATTICE_LENGTH = 96
+# So many characters are searched at once, each with so many of its cheapest states, which bounds the memory.
+_SEARCH_LENGTH = 2**17
+_BEAM = 64
 
 
 def _symbol(character: str) -> int:
@@ -170,6 +173,14 @@ def _arcs(spans: _Spans) -> tuple[np.ndarray, _Arcs]:
     return kinds[typed], _Arcs(np.cumsum(count) - count, count, *np.array(rows).T)
 
 
+def _within_beam(lattice: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The indexes of the cheapest states of each lattice. Only a run of wildcards has more than the beam holds."""
+    states = np.bincount(lattice)
+    if states.max() <= _BEAM:
+        return np.arange(len(lattice))
+    return np.argsort(lattice << 16 | cost, kind="stable")[places_in_runs(states) < _BEAM]
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """A character n-gram model as an automaton, with a row per context and a column per symbol: 6 MiB at most."""
@@ -213,8 +224,11 @@ class CharacterModel:
         ends = np.minimum(starts + _LATTICE_LENGTH, np.repeat(ends, stretches))
 
         points = spans.points.astype(np.uint32)
-        for positions, readings in self._best_paths(*_arcs(spans), starts, ends):
-            points[positions] = readings
+        kinds, arcs = _arcs(spans)
+        searches = run_starts(np.cumsum(ends - starts) // _SEARCH_LENGTH)[1:]
+        for lattices in zip(np.split(starts, searches), np.split(ends, searches)):
+            for positions, readings in self._best_paths(kinds, arcs, *lattices):
+                points[positions] = readings
         distinct = pc.ascii_trim(pa.array(points[points > 0].tobytes().decode("utf-32-le").split("\n")[1:-1]), " ")
         return pc.binary_join(pa.ListArray.from_arrays(spans.lists.offsets, distinct.take(spans.lists.values)), " ")
 
@@ -244,6 +258,7 @@ class CharacterModel:
             node = lattice[parent] * MAX_CONTEXTS + after
             cheapest_first = np.argsort(node << 16 | total, kind="stable")
             best = cheapest_first[run_starts(node[cheapest_first])]
+            best = best[_within_beam(lattice[parent[best]], total[best])]
             parent = parent[best]
             closed = kind[parent] == 0
             trail.append((position[parent], np.where(silent[best], 0, arcs.point[arc[best]]), origin[parent], closed))

@@ -1,6 +1,7 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -67,6 +68,14 @@ def test_the_decoder_finds_the_cheapest_path(model):
         assert restored in _cheapest_readings(model.characters, span)
 
 
+def test_a_flood_of_wildcards_is_decoded_to_its_end_in_bounded_memory(model):
+    tracemalloc.start()
+    (restored,) = model.characters.restore_texts(["*1" * 20_000 + " 1d10t"]).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert restored.endswith(" idiot") and peak < 100 * 2**20
+
+
 def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, model):
     clean = prose(1000, 60)
     endings = ["", " idiot loser", " 1d10t l o s e r", " idiiiot l-0-s-3-r"]
