@@ -1,8 +1,8 @@
-"""One web page as a tree of block elements with subtree hashes, and what its markup alone says about them."""
+"""One web page as a tree of block elements with subtree hashes, and what their tags and attributes say."""
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -50,9 +50,6 @@ _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" say nothing about what the element itself is.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies)(?: \(\d+\))?:?|leave a (?:reply|comment)", re.I
-)
 
 
 @dataclass(eq=False, slots=True)
@@ -74,8 +71,15 @@ class Element:
     place: int = 0
     subtree: int = 0
 
+    def lineage(self) -> Iterator["Element"]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """A run of text between two block-level tags, and how much of it is links."""
 
@@ -84,7 +88,8 @@ class Block:
     link_share: float
 
 
-def _hash(*parts: object) -> int:
+def hash_of(*parts: object) -> int:
+    """A signed 64-bit hash of several values."""
     return xxh3_64_intdigest("\0".join(map(str, parts))) - 2**63
 
 
@@ -189,10 +194,10 @@ class Page:
                     element.n_chars += child.n_chars
                     element.holds_title |= child.holds_title
                     element.holds_main |= child.holds_main
-            element.subtree = _hash(element.tag, element.classes, *parts)
+            element.subtree = hash_of(element.tag, element.classes, *parts)
         page_chars = self.elements[0].n_chars
         for element in self.elements[1:]:
-            element.place = _hash(element.parent.place, element.tag, element.classes)
+            element.place = hash_of(element.parent.place, element.tag, element.classes)
             # A form or a class such as "sidebar-layout" may wrap the article rather than stand beside it.
             wraps = element.holds_main or element.holds_title and 2 * element.n_chars > page_chars
             element.is_chrome &= element.tag in ("header", "nav") or not wraps
@@ -201,32 +206,10 @@ class Page:
         """The elements that hold any text."""
         return (element for element in self.elements[1:] if element.n_chars)
 
-    def blocks_outside(self, deleted: Collection[Element]) -> list[Block]:
-        """The blocks that are in none of these subtrees, in page order."""
-        gone = set(deleted)
+    def blocks_within(self, roots: Iterable[Element]) -> set[Block]:
+        """The blocks of these subtrees."""
+        inside = set(roots)
         for element in self.elements:
-            if element.parent in gone:
-                gone.add(element)
-        return [block for block in self.blocks if block.parent not in gone]
-
-    def article_blocks(self, deleted: Collection[Element] = ()) -> list[Block]:
-        """What the markup shows to be the article, among the blocks outside the `deleted` subtrees.
-
-        Marked chrome goes. If text is left in a marked article, or else in a marked main part, only that stays.
-        Outside a marked article, lists of links and all that follows a heading such as "3 Comments" go too.
-        """
-        blocks = self.blocks_outside([*deleted, *(element for element in self.elements if element.is_chrome)])
-        if article := [block for block in blocks if block.parent.in_article]:
-            return article
-        kept = []
-        for block in [block for block in blocks if block.parent.in_main] or blocks:
-            heading = block.parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-            if heading and kept and _COMMENTS_HEADING.fullmatch(block.text):
-                break
-            if block.link_share <= 0.6 or block.parent.tag == "h1":
-                kept.append(block)
-        return kept
-
-    def content_hash(self) -> int:
-        """Equal for pages that show the same article."""
-        return _hash(*(block.text for block in self.article_blocks()))
+            if element.parent in inside:
+                inside.add(element)
+        return {block for block in self.blocks if block.parent in inside}

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.llm.arrays import slices, text_function
-from storemart.llm.html_tree import Element, Page
+from storemart.llm.html_article import article_blocks
+from storemart.llm.html_tree import Element, Page, hash_of
 from storemart.operators.joins import attach
 from storemart.session import materialize
 
@@ -63,7 +64,7 @@ def _key(element: Element) -> int:
 def _outlines(sources: list[str]) -> pa.Array:
     def outline(page: Page) -> tuple:
         subtrees = {(element.place, _key(element), element.in_article) for element in page.subtrees()}
-        return page.content_hash(), sorted(subtrees)
+        return hash_of(*[block.text for block in article_blocks(page)]), sorted(subtrees)
 
     return pa.array([outline(Page(html)) for html in sources], _OUTLINE)
 
@@ -100,10 +101,9 @@ def _main_text(html: str, template: np.ndarray, use_markup: bool) -> tuple[str,
     subtrees = list(page.subtrees())
     keys = np.array([_key(element) for element in subtrees], np.int64)
     listed = np.searchsorted(template, keys, "right") > np.searchsorted(template, keys, "left")
-    deleted = [subtrees[index] for index in np.flatnonzero(listed)]
-    remaining = page.blocks_outside(deleted)
-    kept = page.article_blocks(deleted) if use_markup else remaining
-    return " ".join(block.text for block in kept), len(page.blocks) - len(remaining)
+    deleted = page.blocks_within(subtrees[index] for index in np.flatnonzero(listed))
+    kept = article_blocks(page, deleted) if use_markup else [block for block in page.blocks if block not in deleted]
+    return " ".join(block.text for block in kept), len(deleted)
 
 
 def extract_main_text(

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from storemart.llm import queries
+from storemart.llm.html_article import article_blocks
 from storemart.llm.html_tree import Page
 from storemart.llm.site_templates import extract_main_text, host_of, learn_templates
 from storemart.session import small_frame
@@ -19,7 +20,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def _by_markup(source):
-    return " ".join(block.text for block in Page(source).article_blocks())
+    return " ".join(block.text for block in article_blocks(Page(source)))
 
 
 def _texts(spark, rows, **options):
@@ -43,6 +44,12 @@ def _texts(spark, rows, **options):
         ),
         ("<h1>Title</h1><p>story</p><h3>2 Comments</h3><p>first!</p>", "Title story"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></article>", "a b c d e"),
+        ("<div class=a><h1>Title</h1><div class=b><p>the story</div></div><div class=c><p>nice!", "Title the story"),
+        ("<section><h1>Title</h1><p>part one</section><section><p>two</section><div>x</div>", "Title part one two"),
+        ("<div class=a>lead</div><div class=b><p>a story without a headline", "lead a story without a headline"),
+        ("<div><h1>Title</h1><p>the whole story</div><div class=c><article>teaser</article>", "Title the whole story"),
+        ("<article><h1>Title</h1></article><div><article>a long remark by a reader</article>", "Title"),
+        ("<div><h3>Comments</h3><p>latest remark</div><div class=b>story</div>", "story"),
         ("plain text", "plain text"),
     ],
 )
@@ -58,7 +65,10 @@ def test_any_markup_gives_a_trimmed_text(parts):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<p>x</i>", "<", "<a b='", "<!--", "<div class=a ", "&#1", "<div>x</p>"])
+@pytest.mark.parametrize(
+    "unit",
+    ["<div>x", "<p>x</i>", "<", "<a b='", "<!--", "<div class=a ", "&#1", "<div>x</p>", "<div><h2>Comments</h2>"],
+)
 def test_hostile_pages_take_linear_time(unit):
     began = time.process_time()
     _by_markup(unit * 40_000 + "&#" + "1" * 5_000)
@@ -88,6 +98,12 @@ def test_a_much_copied_article_is_no_template_but_a_notice_in_every_article_is(s
     assert _texts(spark, [(n, "http://one.example/", page) for n, page in enumerate(pages)]) == stories
 
 
+def test_reader_comments_go_although_their_heading_is_part_of_the_template(spark):
+    stories = [prose(n, 20) for n in range(10)]
+    pages = [f"<div>Menu</div><p>{story}</p><h3>Comments</h3><p>Remark {n}</p>" for n, story in enumerate(stories)]
+    assert _texts(spark, [(n, "http://one.example/", page) for n, page in enumerate(pages)]) == stories
+
+
 def test_hosts(spark):
     urls = ["HTTPS://www.A.example:8/x", "//u:p@a.example?q", "a.example/x", "a.example:80", "/path", "", None]
     hosts = small_frame(spark, list(enumerate(urls)), "n int, url string").select("n", host_of("url"))
