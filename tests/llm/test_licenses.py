@@ -64,7 +64,7 @@ def test_the_query_finds_every_place_of_the_family_names_without_python(spark, s
         "cc by cc by CC-BY", "mit", "MİT license, mit licenses, mit_license", LONG_TEXT + " Apache\nLicense", "", None
     ]
     corpus(spark, enumerate(edges)).write.parquet(str(tmp_path / "documents.parquet"))
-    sql = files("storemart.llm").joinpath("sql/license_family_names.sql").read_text()
+    sql = files("storemart.llm").joinpath("license_family_names.sql").read_text()
     for folder in (str(tmp_path), sample_dir):
         result = queries.license_scan(spark, folder)
         assert_matches_sql(result.drop("labels", "score"), folder, sql)
