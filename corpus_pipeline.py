@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of their input. The operators say what becomes of nulls, empty texts and repeated rows, and an
-empty input gives an empty output at every stage.
+return the columns of their input, whatever these are called. Every stage reads texts of any length whole, and
+gives an empty output for an empty input.
 
     python corpus_pipeline.py <data folder> <new folder for the shards>
 """
@@ -22,27 +22,43 @@ from storemart.sources.parquet import read_as_found
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the folder's labels rejects."""
+    """Drop the documents that a model learnt from the folder's labels rejects.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts hold no toxic word and stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of lines that stand earlier in the corpus, and the documents that consist of nothing else."""
+    """Remove runs of lines that stand earlier in the corpus, and the documents that consist of nothing else.
+
+    Null, empty and one-line texts stay as they are. A null id counts as the latest, and equal rows are treated alike.
+    """
     return remove_repeated_chunks(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are chained by a similarity of 0.8."""
+    """Keep one document of each group whose five-word shingles are chained by a similarity of 0.8.
+
+    The least id stays, null last. Texts without words join no group. Of rows that agree in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, and null items match nothing.
+    """
     return drop_contaminated(docs, read_as_found(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into blocks and deal them to shards by the target weights. Returns one row per slot."""
+    """Pack the documents into blocks and deal them to shards by the target weights. Returns one row per slot.
+
+    Every row is packed, also with a null or repeated id. A null source sorts last, and a text without words is in
+    no block.
+    """
     packed = mixing.pack(mixing.with_sizes(docs))
     return packed.blocks(mix_targets(packed.sizes))
 

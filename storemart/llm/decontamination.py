@@ -197,6 +197,7 @@ def find_leaks(
     A leak has the `item_id`, the fewest word `edits` of any copy, and the `start` and `end` of the first copy
     with so few, in code points. Null and empty texts have none, nor has any text if the benchmark is empty. Null
     and repeated ids on either side are passed through, and a repeated benchmark row counts once.
+    An empty table gives an empty result, and further columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     rows, leaks = _with_leaks(texts, benchmark, tolerance, block_bytes)

@@ -112,7 +112,10 @@ def from_hex(text: ColumnOrName) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `fingerprint` for every row, whether its id is null or repeated. Needs no shuffle."""
+    """`doc_id` and `fingerprint` for every row, whether its id is null or repeated. Needs no shuffle.
+
+    Null and empty texts give all zeros. An empty table gives an empty result, and further columns are ignored.
+    """
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 

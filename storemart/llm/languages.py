@@ -142,5 +142,8 @@ def learn_profiles(docs: DataFrame, size: int = 1_000) -> LanguageProfiles:
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """`doc_id`, `lang`, `distance` and `score` for every row, whether its id is null or repeated."""
+    """`doc_id`, `lang`, `distance` and `score` for every row, whether its id is null or repeated.
+
+    Null and empty texts are `und`. An empty table gives an empty result, and further columns are ignored.
+    """
     return docs.select("doc_id", profiles.identify("text").alias("found")).select("doc_id", "found.*")

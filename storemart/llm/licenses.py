@@ -110,6 +110,7 @@ def find_licenses(
 
     Null and empty texts have no words and no spans. Rows that agree in id and text give one row; any other row,
     with a null id or a repeated one, gives its own.
+    An empty table gives an empty result, and further columns are ignored.
     """
     listed, template_grams, widths = _template_tables(docs.sparkSession, templates, k, max_drift)
     bands = _merge_diagonals(_votes(docs, template_grams, widths), listed)

@@ -172,7 +172,7 @@ def find_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_bytes: int = 4
 
     The first occurrence stays: that in the smallest id, null ids last, and within a text the earliest. Rows that
     share an id are ordered by a hash. Rows that are equal throughout are one document and get the same result. A
-    text that is repeated whole becomes empty.
+    text that is repeated whole becomes empty. An empty table gives an empty result, and further columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     rows, outcome = _without_repeats(texts, min_lines, min_bytes)

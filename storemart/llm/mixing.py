@@ -29,6 +29,7 @@ MAX_SOURCES = 100_000
 _TOKEN = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 # Every so many shards, each source has had exactly its share. Runs of shards can thus be drawn independently.
 _SHARDS_PER_RUN = 32
+_RUNS_PER_TASK = 32
 _FEISTEL_STEPS = 4
 _SLOTS = "shard long, slot long, source_no long, epoch long, block long, n_tokens long"
 
@@ -136,7 +137,7 @@ def _draw_slots(spark: SparkSession, sizes: Sequence[int], targets: Sequence[flo
                     }
                 )
 
-    return spark.range(0, runs, numPartitions=max(runs, 1)).mapInArrow(fill, _SLOTS)
+    return spark.range(0, runs, numPartitions=runs // _RUNS_PER_TASK + 1).mapInArrow(fill, _SLOTS)
 
 
 @dataclass(frozen=True)
@@ -204,7 +205,7 @@ def pack(sized: DataFrame, layout: Layout = Layout()) -> PackedCorpus:
 
     A null source is a source like any other. Every row is packed, whether its id is null or repeated. A source of
     n documents is dealt by a hash of the id into about √n lanes, and offsets are summed within lanes and across
-    them, so no task sees more than that many rows of it.
+    them, so no task sees more than that many rows of it. An empty table gives an empty mix.
     """
     counts = collect_at_most(sized.groupBy("source").count(), MAX_SOURCES, "sources").sort_by("source").to_pylist()
     numbered = [(row["source"], number, isqrt(row["count"])) for number, row in enumerate(counts)]

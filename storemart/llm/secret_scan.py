@@ -124,5 +124,6 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """`doc_id` and `spans` for every row, whether its id is null or repeated.
 
     Whole texts are scanned, in time linear in their length. Null and empty texts have no spans.
+    An empty table gives an empty result, and further columns are ignored.
     """
     return docs.select("doc_id", secret_spans("text", min_score).alias("spans"))

@@ -114,6 +114,7 @@ def extract_main_text(
     Character references are decoded, white space becomes one space, and blocks are joined in page order by one
     space. Null or empty HTML gives an empty text. A page whose URL is null or has no host has no template. Null
     and repeated ids are passed through. Without `use_markup`, only the template, scripts and styles are removed.
+    An empty table gives an empty result, and further columns are ignored.
 
     The templates are measured and broadcast if they fit into `max_broadcast_bytes`. Otherwise the pages are
     shuffled to them, and adaptive execution splits a large host.

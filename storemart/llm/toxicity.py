@@ -209,7 +209,11 @@ def learn_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` for every row, whether its id is null or repeated and however long its text is."""
+    """`doc_id` and `score` for every row, whether its id is null or repeated and however long its text is.
+
+    Null and empty texts score like any text without a toxic word. An empty table gives an empty result, and further
+    columns are ignored.
+    """
     return docs.select("doc_id", model.score("text").alias("score"))
 
 
