@@ -180,7 +180,8 @@ def _tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
         attach(entries, counts.where(strays > 0), "bucket")
         .withColumn("part", F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)))
-        .groupBy("bucket", F.least(part, "other"), F.greatest(part, "other"))
+        # One key for all three, or Spark would keep the join's partitioning and give a task the whole bucket.
+        .groupBy(F.array("bucket", F.least(part, "other"), F.greatest(part, "other")))
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"), _differs("component").alias("open"))
         .where("open")
         .select(F.md5(F.col("nodes").cast("string")).alias("block"), F.explode("nodes").alias("node"))
