@@ -3,11 +3,15 @@
 import random
 from collections.abc import Iterable, Sequence
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.session import small_frame
 
+# Generated examples are the same in every run, however busy the machine is.
+steady = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 _SYLLABLES = "an ber cho dal en fi gor ha ist jun ka lem mon nu or pel qui ras sto tu ve wen yl zo".split()
 
 # Names that the operators use for their own working columns.

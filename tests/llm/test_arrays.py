@@ -5,8 +5,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from storemart.llm.arrays import SLICE_ROWS, slices, split_words
+from tests.llm.corpora import steady
 
 
+@steady
 @given(st.lists(st.text(alphabet="ab é😀\n", max_size=12), max_size=5))
 def test_words_have_their_places_and_equal_hashes_only_if_they_are_equal(texts):
     words = split_words(texts, lambda character: 0 if character.isspace() else ord(character))

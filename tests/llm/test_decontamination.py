@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from storemart.llm import queries
 from storemart.llm.decontamination import best_match, drop_contaminated, find_leaks
 from storemart.session import small_frame
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose, steady, with_clashing_columns
 from tests.support import edit_distance, fetch, plan_of, rows_of
 
 ITEMS = "item_id long, text string"
@@ -25,6 +25,7 @@ def _closest(pattern, text):
     return min(costs), costs.index(min(costs))
 
 
+@steady
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=90), st.lists(st.integers(0, 3), max_size=120))
 def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert best_match(pattern, text) == _closest(pattern, text)

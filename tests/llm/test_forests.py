@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from storemart.llm.forests import EDGES, local_stars, stars_of
 from storemart.session import small_frame
+from tests.llm.corpora import steady
 from tests.support import rows_of
 
 
@@ -20,6 +21,7 @@ def _least_of_components(edges):
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@steady
 @given(st.lists(st.tuples(st.integers(-5, 30), st.integers(-5, 30))))
 def test_local_stars_point_to_the_least_node(edges):
     stars = local_stars(*np.array(edges, np.int64).reshape(-1, 2).T)

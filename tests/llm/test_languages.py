@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storemart.llm import queries
 from storemart.llm.languages import count_ngrams, identify_languages, learn_profiles
 from storemart.sources.parquet import read_as_found
-from tests.llm.corpora import ODD_ROWS, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, corpus, steady, with_clashing_columns
 from tests.support import rows_of
 
 SAMPLES = {
@@ -37,6 +37,7 @@ def profiles(spark):
     return learn_profiles(with_clashing_columns(corpus(spark, rows, "lang string")), size=120)
 
 
+@steady
 @given(st.lists(st.text(alphabet="aBé 1.\n", max_size=12), min_size=1, max_size=4))
 def test_ngram_counts_equal_plain_counting(texts):
     found = {(text, _spelt(gram)): count for text, gram, count in zip(*count_ngrams(texts))}

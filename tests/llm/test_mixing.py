@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storemart.llm import mixing, queries
 from storemart.llm.mixing import Layout, capped_targets, pack, permute, with_sizes
-from tests.llm.corpora import ODD_ROWS, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, corpus, steady, with_clashing_columns
 from tests.support import fetch, rows_of
 
 SOURCES = ["a", "b", None]
@@ -20,6 +20,7 @@ TARGETS = {"a": 1500.4, "b": 301, None: 780}
 LAYOUT = Layout(block_tokens=8, shard_blocks=5)
 
 
+@steady
 @given(st.integers(1, 700), st.integers(0, 2**63))
 def test_the_permutation_is_a_bijection(count, key):
     permuted = permute(np.arange(count + 1), np.full(count + 1, count), np.full(count + 1, key, np.uint64))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from storemart.llm import queries
 from storemart.llm.secret_scan import PATTERNS, find_secrets, scan_text, sensitivity
-from tests.llm.corpora import ODD_ROWS, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, corpus, steady, with_clashing_columns
 from tests.support import fetch, rows_of
 
 
@@ -86,6 +86,7 @@ def test_names_are_read_from_their_end():
     assert sensitivity("token_count") == sensitivity("compass") == sensitivity("monkey") == sensitivity("_") == 0
 
 
+@steady
 @given(st.lists(st.sampled_from(["token", "a", "=", ":", "+", '"', "'", " ", "\n", "(", "${", "}", "<", "k3Vq9zLm"])))
 def test_any_text_gives_spans_inside_it(parts):
     text = "".join(parts)

@@ -13,7 +13,7 @@ from storemart.llm.html_article import article_blocks
 from storemart.llm.html_tree import Page
 from storemart.llm.site_templates import extract_main_text, host_of, learn_templates
 from storemart.session import small_frame
-from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, prose, steady, with_clashing_columns
 from tests.support import fetch, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -57,6 +57,7 @@ def test_what_the_markup_alone_leaves(source, text):
     assert _by_markup(source) == text
 
 
+@steady
 @given(st.lists(
     st.sampled_from(["<p>", "</p>", "<div", ">", "</div>", "<!--", '="', "<a href>", "&#x0;", "x", " ", "<li>"])
 ))
