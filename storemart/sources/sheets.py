@@ -79,10 +79,14 @@ def load_sheet(grid: DataFrame, header_row: int) -> DataFrame | None:
 def load_sheets(warehouse: Warehouse, sheets_dir: str) -> list[str]:
     """Replace the raw table of each of the three tabs and return the names of those replaced.
 
-    A tab that someone has emptied keeps its old table.
+    A tab that someone has emptied keeps its old table. If `sheets_dir` is a warehouse with no file for a tab, the
+    tab is taken as it was loaded there.
     """
+    files, loaded = Folder(warehouse.spark, sheets_dir).names(), Warehouse(warehouse.spark, sheets_dir)
 
     def read(tab: str) -> DataFrame | None:
+        if {f"{tab}.csv", f"{tab}.parquet"}.isdisjoint(files) and loaded.exists(tab):
+            return loaded.read(tab)
         return load_sheet(read_grid(warehouse.spark, sheets_dir, tab), HEADER_ROWS[tab])
 
     return load_in_order(warehouse, list(TABS), read)

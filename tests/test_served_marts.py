@@ -15,7 +15,7 @@ from storemart.quality.audit import audit
 from storemart.reports import queries as reports
 from storemart.sources.exports import draft_by_load_date
 from storemart.sources.schemas import EXPORTS
-from storemart.sources.sheets import load_sheets
+from storemart.sources.sheets import load_sheets, stored_cells
 from storemart.sources.warehouse import MissingTableError, Warehouse
 from storemart.streaming import jobs as streams
 from tests.shops import clean_shop
@@ -112,6 +112,7 @@ def test_jobs_that_inspect_or_stream_the_sources_run_on_a_loaded_warehouse(spark
         quality.source_contract_check(spark, warehouse.root)
     ) == rows_of(quality.source_contract_check(spark, clean_dir))
     assert rows_of(streams.stream_order_metrics(spark, warehouse.root), "total_orders") == [(1,), (1,)]
+    assert rows_of(jobs.load_ops_sheets(spark, warehouse.root)) == rows_of(stored_cells(warehouse))
 
 
 def test_a_quarantined_order_takes_its_rows_along_and_the_rest_passes_the_gate(spark, warehouse, tmp_path):
