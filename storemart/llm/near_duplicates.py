@@ -6,14 +6,18 @@ A bucket of candidates may hold a large part of the corpus, so buckets are never
 2. Each node with a candidate goes to the most central node that it shares a bucket with, its anchor. An anchor's
    nodes are dealt into blocks of bounded size, and each block is compared exactly and reports a spanning forest.
    This moves every text once and settles nearly all buckets.
-3. A bucket stays open if it spans several blocks and several components. Nodes that have too few shingles in
-   common with any other component are ruled out by counting. The rest are compared block against block.
+3. A bucket stays open if it spans several blocks and several components. Where many nodes are outside the
+   component of its most central one, they are dealt anew around that, for as long as this keeps merging them.
+4. Counting the shingles that such a node shares with any other component shows how large its partners can be,
+   which rules most of them out. The rest are compared block against block, where their sizes allow a link.
 
 So no bucket is capped, and the components are those that comparing all pairs of every bucket would give.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +26,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.llm.arrays import records, slices, text_function
+from storemart.llm.forests import EDGES, local_stars, stars_of
 from storemart.llm.frames import own_columns, row_hash
 from storemart.llm.minmax_hash import band_keys, bands_needed, overlaps, shingle_sets
-from storemart.operators.components import as_stars
 from storemart.operators.joins import attach, splittable
 from storemart.session import materialize
 
-# A node counts as at least this many shingles towards the size of a block.
+# A node counts as at least this many shingles towards the size of a block, and of a tile's side.
 _NODE_SHINGLES = 4096
+_TILED_NODE_SHINGLES = 1024
+# A group that would fit into a few tiles is cut finer, into up to this many parts a side, to occupy more tasks.
+_PARALLEL_PARTS = 16
+# Strays are dealt anew if they fill more blocks than this, and again if that left no more than this share of them.
+_CROWDED_BLOCKS = 8
+_WORTH_REPEATING = 0.75
 
 
 @dataclass(frozen=True)
@@ -50,10 +60,10 @@ class Similarity:
         """The threshold as two integers, so that a pair exactly on it is not lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
-    def blocks_for(self, counted: Column) -> Column:
-        """An aggregate: the number of blocks that the nodes for which `counted` holds need."""
-        load = F.sum(F.when(counted, F.greatest("size", F.lit(_NODE_SHINGLES))).otherwise(0))
-        return F.ceil(load / (self.block_nodes * _NODE_SHINGLES))
+    @property
+    def block_shingles(self) -> int:
+        """The load that fills a block."""
+        return self.block_nodes * _NODE_SHINGLES
 
 
 def _identity(docs: DataFrame) -> Column:
@@ -93,16 +103,26 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _deal_to_anchors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's `block`, a struct of its anchor and a part number."""
+def _anchored(candidates: DataFrame) -> DataFrame:
+    """Each node with its `anchor`."""
     entries = candidates.withColumn("bucket", F.explode("buckets"))
     centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    anchored = attach(entries, centres, "bucket").groupBy("node", "size").agg(F.max("centre")["node"].alias("anchor"))
-    parts = anchored.groupBy("anchor").agg(similarity.blocks_for(F.lit(True)).alias("parts"))
-    block = F.struct("anchor", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    return attach(entries, centres, "bucket").groupBy("node", "size").agg(F.max("centre")["node"].alias("anchor"))
+
+
+def _deal(anchored: DataFrame, similarity: Similarity, seed: int = 0, more_than: int = 0) -> DataFrame:
+    """Each node's `block`, a struct of its anchor and a part number, for anchors that fill `more_than` blocks."""
+    blocks = F.ceil(F.sum(F.greatest("size", F.lit(_NODE_SHINGLES))) / similarity.block_shingles)
+    parts = anchored.groupBy("anchor").agg(blocks.alias("parts")).where(F.col("parts") > more_than)
+    block = F.struct("anchor", F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts")).alias("part"))
     return attach(anchored, parts, "anchor").select("node", block.alias("block"))
 
 
+def _with_anchors(dealt: DataFrame) -> DataFrame:
+    """Put each anchor into all of its blocks."""
+    return dealt.union(dealt.select(F.col("block.anchor").alias("node"), "block")).distinct()
+
+
 def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets of the nodes of each `block`, and tie every node to the least one it is chained to."""
     width, (numerator, denominator) = similarity.shingle_words, similarity.ratio
@@ -111,12 +131,9 @@ def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         sets = [shingles for part in slices(block["text"].combine_chunks()) for shingles in shingle_sets(part, width)]
         common = overlaps(sets)
         linked = denominator * common >= numerator * (common.diagonal() + common.diagonal()[:, None] - common)
-        nodes = least = block["node"].to_numpy()
-        while not np.array_equal(least, lower := np.where(linked, least, nodes.max()).min(axis=1)):
-            least = lower
-        return pa.table({"high": nodes[nodes != least], "low": least[nodes != least]})
+        return local_stars(*block["node"].to_numpy()[np.argwhere(np.triu(linked, 1)).T])
 
-    return attach(texts, members, "node").groupBy("block").applyInArrow(spanning_forest, "high long, low long")
+    return attach(texts, members, "node").groupBy("block").applyInArrow(spanning_forest, EDGES)
 
 
 def _with_component(df: DataFrame, stars: DataFrame) -> DataFrame:
@@ -124,87 +141,105 @@ def _with_component(df: DataFrame, stars: DataFrame) -> DataFrame:
     return df.join(centres, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_entries(candidates: DataFrame, dealt: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of unsettled buckets. A `stray` is outside the component of its bucket's most central node."""
+def _open_groups(candidates: DataFrame, dealt: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of unsettled buckets, by the bucket's most central node. A `stray` is outside that one's component.
+
+    Buckets with the same `centre` hold much the same nodes, so they become one group and no pair is compared twice.
+    """
     entries = _with_component(candidates.join(dealt, "node"), stars).withColumn("bucket", F.explode("buckets"))
-    main = F.max(F.struct((F.col("node") != F.col("component")).alias("linked"), "centrality", "component"))
     unsettled = (
         entries.groupBy("bucket")
-        .agg(main["component"].alias("main"), (_differs("component") & _differs("block")).alias("open"))
+        .agg(
+            F.max(F.struct("centrality", "node", "component")).alias("main"),
+            (_differs("component") & _differs("block")).alias("open"),
+        )
         .where("open")
     )
-    stray = F.col("component") != F.col("main")
-    return attach(entries, unsettled, "bucket").select("bucket", "node", "size", "component", stray.alias("stray"))
+    centre, stray = F.col("main.node").alias("centre"), (F.col("component") != F.col("main.component")).alias("stray")
+    return attach(entries, unsettled, "bucket").select(centre, "node", "size", "component", stray).distinct()
 
 
-def _still_possible(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries that might yet link two components.
+def _with_reach(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each stray its `reach`, the size of the largest set that it could be linked to; drop it if there is none.
 
-    A stray has at most as many shingles in common with a partner as occur in any other component at all. That
-    caps the size of its partners, its `reach`. An entry is dropped if no size in its bucket fits.
+    It has at most as many shingles in common with a new partner as occur in any other component at all.
     """
     width, (numerator, denominator) = similarity.shingle_words, similarity.ratio
 
     def shingle_lists(part: list[str]) -> pa.Array:
         return pa.array([shingles.view(np.int64) for shingles in shingle_sets(part, width)], pa.list_(pa.int64()))
 
-    nodes = entries.groupBy("node", "component").agg(F.max("stray").alias("stray"))
+    nodes = groups.groupBy("node", "component").agg(F.max("stray").alias("stray"))
     shingles = attach(texts, nodes, "node").withColumn(
         "shingle", F.explode_outer(text_function(shingle_lists, "array<long>")("text"))
     )
     bridging = shingles.groupBy("shingle").agg(_differs("component").alias("bridges")).where("bridges")
     bounds = attach(shingles.where("stray"), bridging, "shingle").groupBy("node").count()
-    reach = F.ceil(F.coalesce("count", F.lit(0)) * (numerator + denominator) / numerator) - F.col("size")
-    hopeful = materialize(
-        attach(entries, bounds, "node", "left")
+    reach = F.floor(F.coalesce("count", F.lit(0)) * (numerator + denominator) / numerator) - F.col("size")
+    return (
+        attach(groups, bounds, "node", "left")
         .withColumn("reach", F.when(F.col("stray"), reach))
         .where(~F.col("stray") | (F.col("reach") * denominator >= F.col("size") * numerator))
     )
-    limits = hopeful.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("reach").alias("widest"))
-    fits = F.when(F.col("stray"), F.col("reach") >= F.col("smallest")).otherwise(F.col("size") <= F.col("widest"))
-    return attach(hopeful, limits, "bucket").where(fits).select(entries.columns)
 
 
-def _tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks in which every stray of a bucket meets every other member.
+def _in_parts(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each group twice into parts of bounded load: its strays in order of `reach`, and all in order of `size`.
 
-    The strays fill a bucket's first parts and the other members the rest. A block is two parts, at least one of
-    strays. Blocks that hold the same nodes, as the bands of one pair do, are compared once.
+    `side` names the order and `level` is the node's value in it. Only a histogram of those values is sorted.
     """
-    stray, part = F.col("stray"), F.col("part")
-    counts = entries.groupBy("bucket").agg(
-        similarity.blocks_for(stray).alias("stray_parts"), similarity.blocks_for(~stray).alias("main_parts")
+    weighed = groups.withColumn("load", F.greatest("size", F.lit(_TILED_NODE_SHINGLES)))
+    sides = weighed.unpivot(["centre", "node", "load"], ["reach", "size"], "side", "level").dropna()
+    whole, load = Window.partitionBy("centre", "side"), F.col("load")
+    for_tasks = F.least(F.ceil(4 * F.sum("nodes").over(whole) / similarity.block_nodes), F.lit(_PARALLEL_PARTS))
+    levels = (
+        sides.groupBy("centre", "side", "level")
+        .agg(F.sum(load).alias("load"), F.count("*").alias("nodes"))
+        .withColumn("below", F.sum(load).over(whole.orderBy("level")) - load)
+        .withColumn("capacity", F.least(F.sum(load).over(whole) / for_tasks, F.lit(similarity.block_shingles)))
     )
-    strays, mains, lot = F.col("stray_parts"), F.col("main_parts"), F.xxhash64("node")
-    return (
-        attach(entries, counts.where(strays > 0), "bucket")
-        .withColumn("part", F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)))
-        # One key for all three, or Spark would keep the join's partitioning and give a task the whole bucket.
-        .groupBy(F.array("bucket", F.least(part, "other"), F.greatest(part, "other")))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), _differs("component").alias("open"))
-        .where("open")
-        .select(F.md5(F.col("nodes").cast("string")).alias("block"), F.explode("nodes").alias("node"))
-        .distinct()
+    part = F.floor((F.col("below") + F.pmod(F.xxhash64("node"), load)) / F.col("capacity"))
+    placed = attach(sides.drop("load"), levels, ["centre", "side", "level"])
+    return placed.select("centre", "side", "level", "node", part.alias("part"))
+
+
+def _tiles(parts: DataFrame) -> DataFrame:
+    """Blocks of two parts each, in which every stray meets all members of its group that are within its reach."""
+    rows = parts.where(F.col("side") == "reach").withColumnRenamed("part", "row")
+    columns = parts.where(F.col("side") == "size").withColumnRenamed("part", "column")
+    level, widest, smallest = F.col("level"), F.col("widest"), F.col("smallest")
+    tiles = (
+        rows.groupBy("centre", "row")
+        .agg(F.max(level).alias("widest"))
+        .join(columns.groupBy("centre", "column").agg(F.min(level).alias("smallest")), "centre")
+        .where(widest >= smallest)
     )
+    strays = attach(rows, tiles, ["centre", "row"]).where(level >= smallest)
+    partners = attach(columns, tiles, ["centre", "column"]).where(level <= widest)
+    return strays.unionByName(partners).select("node", F.struct("centre", "row", "column").alias("block")).distinct()
 
 
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """An edge from every linked node to the least node of its component."""
     candidates = materialize(_candidates(nodes))
-    dealt = materialize(_deal_to_anchors(candidates, similarity))
+    dealt = materialize(_deal(_anchored(candidates), similarity))
     wanted = nodes.join(dealt, "node", "left_semi").select("identity", "node")
     texts = docs.select(_identity(docs).alias("identity"), "text").join(wanted.hint("shuffle_hash"), "identity")
     texts = materialize(texts.select("node", "text").distinct())
 
-    anchors = dealt.select(F.col("block.anchor").alias("node"), "block")
-    stars = as_stars(_confirm(dealt.union(anchors).distinct(), texts, similarity))
-    entries = materialize(_open_entries(candidates, dealt, stars))
-    if entries.isEmpty():
+    stars, crowd = stars_of(_confirm(_with_anchors(dealt), texts, similarity)), inf
+    for seed in count(1):
+        groups = materialize(_open_groups(candidates, dealt, stars))
+        again = _deal(groups.where("stray").withColumnRenamed("centre", "anchor"), similarity, seed, _CROWDED_BLOCKS)
+        before, crowd = crowd, again.count()
+        if not 0 < crowd <= _WORTH_REPEATING * before:
+            break
+        stars = stars_of(stars.union(_confirm(_with_anchors(again), texts, similarity)))
+    if groups.isEmpty():
         return stars
-    entries = materialize(_still_possible(entries, texts, similarity))
-    bridges = materialize(_confirm(_tiles(entries, similarity), texts, similarity))
-    return stars if bridges.isEmpty() else as_stars(stars.union(bridges))
+    parts = materialize(_in_parts(materialize(_with_reach(groups, texts, similarity)), similarity))
+    bridges = materialize(_confirm(_tiles(parts), texts, similarity))
+    return stars if bridges.isEmpty() else stars_of(stars.union(bridges))
 
 
 def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -228,6 +263,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A text that is null or has no words is linked with nothing and kept. Of each component the document with the
     least id is kept; a null id loses to any other, and texts under one id are ordered by a hash. Rows that agree
     in id and text are one document and get the same result.
+    An empty table gives an empty result, and further columns are ignored.
     """
     sketched, firsts = _group(docs, similarity)
     first = F.coalesce("first", "identity")

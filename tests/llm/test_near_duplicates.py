@@ -3,11 +3,12 @@
 import re
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from storemart.llm import queries
+from storemart.llm import near_duplicates, queries
 from storemart.llm.minmax_hash import overlaps, shingle_sets, signatures
 from storemart.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, edited, prose, with_clashing_columns
@@ -57,6 +58,7 @@ def test_large_groups_chains_and_shared_passages_lose_no_link_in_tiny_blocks(spa
     original, long_words = prose(3, 120), prose(4, 400).split()
     texts = [edited(original, n, n % 5) for n in range(60)]
     texts += [edited(texts[n], 100 + n, 1) for n in range(0, 60, 3)]
+    texts += [" ".join(word for place, word in enumerate(original.split()) if place % 41 != n) for n in range(30)]
     texts += [" ".join(long_words[start : start + 100]) for start in range(0, 300, 7)]
     texts += [f"{prose(5, 100)} {prose(200 + n, 5 + n)}" for n in range(30)]
     rows = [(n * 37 % 211, text) for n, text in enumerate(texts)]
@@ -65,6 +67,27 @@ def test_large_groups_chains_and_shared_passages_lose_no_link_in_tiny_blocks(spa
     assert 10 < sum(row[3] for row in expected) < 60
 
 
+def _near_misses_and_short_copies():
+    original = prose(6, 150)
+    return [original, *(edited(original, n, 3) for n in range(1500)), *(original[: -9 * n] for n in range(1, 12))]
+
+
+def _two_dense_groups_that_share_buckets():
+    return [edited(f"{prose(7, 170)} {prose(8 + n % 2, 30)}", n, 1) for n in range(3000)]
+
+
+@pytest.mark.parametrize(
+    ("make", "kept"), [(_near_misses_and_short_copies, range(900, 1500)), (_two_dense_groups_that_share_buckets, [2])]
+)
+def test_large_groups_are_not_compared_block_against_block(spark, make, kept):
+    texts = make()
+    with patch.object(near_duplicates, "_confirm", side_effect=near_duplicates._confirm) as confirm:
+        found = rows_of(find_near_duplicates(corpus(spark, enumerate(texts)), Similarity(0.85, block_nodes=8)))
+    assert sum(row[3] for row in found) in kept
+    # That would move each text over 70 times.
+    assert sum(call.args[0].count() for call in confirm.call_args_list) < 15 * len(texts)
+
+
 def test_odd_rows(spark):
     more = [(None, "This row comes TWICE"), (9, edited(LONG_TEXT, 1, 100)), (10, ""), (11, "A b"), (11, "a B")]
     docs = with_clashing_columns(corpus(spark, ODD_ROWS + more))
