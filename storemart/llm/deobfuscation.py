@@ -48,7 +48,7 @@ DOUBLING_COST = 5 * _NAT
 STRETCHING_COST = _NAT // 2
 
 # A word is decoded once per slice, so larger slices repeat less work.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**20
 
 # The language model predicts one of 32 symbols from up to five before it, back to the break before the word.
 # A run of symbols is written as one number in base 32 behind a leading 1, so that 1 is the empty context.
@@ -137,6 +137,16 @@ def _suffix(runs: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     return runs & (lead - 1) | lead
 
 
+def _longest_context(runs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For each run, the index of the longest of the sorted `contexts` that it ends with."""
+    longest = np.zeros(len(runs), np.intp)
+    for length in range(1, _HISTORY + 1):
+        wanted = _suffix(runs, length)
+        found = np.searchsorted(contexts, wanted) % len(contexts)
+        longest = np.where((contexts[found] == wanted) & (runs >= _SYMBOLS**length), found, longest)
+    return longest
+
+
 def _readings(character: str, repeats: int) -> dict[str, int]:
     """What a typed character may stand for, with the cost of each reading. `repeats` of its like precede it."""
     readings = {character: 0} if _symbol(character) != _BREAK else {" ": BREAK_COST, "": SPACING_COST}
@@ -193,25 +203,20 @@ class CharacterModel:
     def from_counts(grams: np.ndarray, uses: np.ndarray) -> "CharacterModel":
         """Smooth by Witten-Bell interpolation. Along with any context, `grams` must hold its shorter ones."""
         contexts = np.union1d(grams // _SYMBOLS, [_NO_CONTEXT, _WORD_START])
-        seen = np.zeros((len(contexts), _SYMBOLS), np.float32)
-        seen[np.searchsorted(contexts, grams // _SYMBOLS), grams % _SYMBOLS] = uses
-        variety = np.maximum((seen > 0).sum(axis=1, keepdims=True, dtype=np.float32), 1)
-        total = seen.sum(axis=1, keepdims=True) + variety
-
-        probability = (seen + variety / _SYMBOLS) / total
-        extended = contexts[:, None] * _SYMBOLS + np.arange(_SYMBOLS)
-        next_state = np.zeros(extended.shape, np.uint16)
-        for length in range(1, _HISTORY + 1):
-            rows = contexts // _SYMBOLS**length == 1
-            shorter = probability[np.searchsorted(contexts, _suffix(contexts[rows], length - 1))]
-            probability[rows] = (seen[rows] + variety[rows] * shorter) / total[rows]
-            wanted = _suffix(extended, length)
-            found = np.searchsorted(contexts, wanted) % len(contexts)
-            known = (contexts[found] == wanted) & (extended >= _SYMBOLS**length)
-            next_state[known] = found[known]
-        word_start = int(np.searchsorted(contexts, _WORD_START))
-        surprise = np.minimum(np.rint(-np.log(np.maximum(probability, 1e-30)) * _NAT), 255).astype(np.uint8)
-        return CharacterModel(surprise.ravel(), next_state.ravel(), word_start)
+        # The counts are turned into probabilities in place, from the shortest contexts up.
+        table = np.zeros((len(contexts), _SYMBOLS), np.float32)
+        table[np.searchsorted(contexts, grams // _SYMBOLS), grams % _SYMBOLS] = uses
+        for length in range(_HISTORY + 1):
+            rows = slice(*np.searchsorted(contexts, [_SYMBOLS**length, 2 * _SYMBOLS**length]))
+            shorter = table[np.searchsorted(contexts, _suffix(contexts[rows], length - 1))] if length else 1 / _SYMBOLS
+            table[rows] += shorter * np.maximum((table[rows] > 0).sum(axis=1, keepdims=True, dtype=np.float32), 1)
+            table[rows] /= table[rows].sum(axis=1, keepdims=True)
+
+        surprise, next_state = np.empty(table.shape, np.uint8), np.empty(table.shape, np.uint16)
+        for symbol in range(_SYMBOLS):
+            surprise[:, symbol] = np.minimum(np.rint(-np.log(np.maximum(table[:, symbol], 1e-30)) * _NAT), 255)
+            next_state[:, symbol] = _longest_context(contexts * _SYMBOLS + symbol, contexts)
+        return CharacterModel(surprise.ravel(), next_state.ravel(), int(np.searchsorted(contexts, _WORD_START)))
 
     def restore_texts(self, texts: Sequence[str]) -> pa.Array:
         """The likeliest intended words of each text, in lower case and separated by spaces."""
