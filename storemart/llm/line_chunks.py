@@ -5,6 +5,9 @@ depends on two lines only, and a passage is cut alike wherever it stands. From e
 cut that makes it large enough, so that this least size does not tie a chunk to what came before it either. Chunks
 are grouped by hash across the corpus, and each is compared byte by byte with the first of its group.
 
+Where lines are whole paragraphs, a passage has too few line breaks to leave its cuts to chance. A long line is
+therefore always cut off on both sides, and one that is a passage by itself needs no second line to be a chunk.
+
 A passage seldom begins and ends on a cut. Once a chunk is confirmed, the comparison therefore carries on line by
 line into the chunks on either side, so that the ragged ends of the passage go with it.
 """
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from storemart.llm.frames import let, own_columns, row_hash
 from storemart.operators.joins import splittable
 
+PASSAGE_WORDS = 50
+
 
 def _count_to(count: Column) -> Column:
     """The integers from 0 up to, but without, `count`."""
@@ -29,36 +34,50 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def cuts(lines: Column) -> Column:
-    """0, the index of every line that follows a cut, and the number of lines. No cut lies before a blank line.
+def _has_more_words(text: Column, words: int) -> Column:
+    return text.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
+
 
-    The rolling hash at a line break is a cyclic polynomial over the two lines that meet there.
+def cuts(lines: Column, passage_words: int = PASSAGE_WORDS) -> Column:
+    """0, the index of every line that follows a cut, and the number of lines.
+
+    The rolling hash at a line break is a cyclic polynomial over the two lines that meet there. It makes no cut
+    before a blank line. A line with over half of `passage_words` words has a cut on either side in any case.
     """
 
-    def inner_cuts(hashes: Column) -> Column:
+    def inner_cuts(marks: Column) -> Column:
         def is_cut(gap: Column) -> Column:
-            rotated = F.shiftleft(hashes[gap], 1).bitwiseOR(F.shiftrightunsigned(hashes[gap], 63))
-            return (rotated.bitwiseXOR(hashes[gap + 1]) % 2 == 0) & _is_filled(lines[gap + 1])
+            above, below = marks[gap], marks[gap + 1]
+            rotated = F.shiftleft(above["hash"], 1).bitwiseOR(F.shiftrightunsigned(above["hash"], 63))
+            by_hash = (rotated.bitwiseXOR(below["hash"]) % 2 == 0) & _is_filled(lines[gap + 1])
+            return above["long"] | below["long"] | by_hash
+
+        return F.transform(F.filter(_count_to(F.size(marks) - 1), is_cut), lambda gap: gap + 1)
 
-        return F.transform(F.filter(_count_to(F.size(hashes) - 1), is_cut), lambda gap: gap + 1)
+    def mark(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), _has_more_words(line, passage_words // 2).alias("long"))
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return F.concat(F.array(F.lit(0)), let(hashes, inner_cuts), F.array(F.size(lines)))
+    return F.concat(F.array(F.lit(0)), let(F.transform(lines, mark), inner_cuts), F.array(F.size(lines)))
 
 
-def _chunks(lines: Column, min_lines: int, min_bytes: int) -> Column:
+def _chunks(lines: Column, min_lines: int, min_bytes: int, passage_words: int) -> Column:
     """The hash and line range of the chunk that starts at each cut, and how far its comparison may carry on."""
 
     def from_cuts(bounds: Column) -> Column:
         def closing_cut(first: Column) -> Column:
-            """The number of the first cut that ends a large enough chunk, if any. Each cut adds a filled line."""
+            """The number of the first cut that ends a large enough chunk, if any.
+
+            Each cut adds a filled line, except that blank lines may follow a long one.
+            """
 
             def search(found: Column, step: Column) -> Column:
                 content = _between(lines, bounds[first], bounds[first + step + 1])
                 large = F.octet_length(F.array_join(content, "")) >= min_bytes
-                return F.coalesce(found, F.when(large & (F.size(F.filter(content, _is_filled)) >= min_lines), step))
+                enough_lines = F.size(F.filter(content, _is_filled)) >= min_lines
+                is_passage = _has_more_words(F.array_join(content, " "), passage_words)
+                return F.coalesce(found, F.when(large & (enough_lines | is_passage), step))
 
-            steps = _count_to(F.least(F.size(bounds) - 1 - first, F.lit(max(min_lines, min_bytes) + 1)))
+            steps = _count_to(F.least(F.size(bounds) - 1 - first, F.lit(max(2 * min_lines, min_bytes) + 1)))
             return first + 1 + F.aggregate(steps, F.lit(None).cast("int"), search)
 
         def chunks(closing: Column) -> Column:
@@ -74,7 +93,7 @@ def _chunks(lines: Column, min_lines: int, min_bytes: int) -> Column:
 
         return let(F.transform(_count_to(F.size(bounds)), closing_cut), chunks)
 
-    return let(cuts(lines), from_cuts)
+    return let(cuts(lines, passage_words), from_cuts)
 
 
 def _beside(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
@@ -83,9 +102,9 @@ def _beside(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
     return docs.join(splittable(per_row).hint("shuffle_hash"), same_row, how)
 
 
-def _suspects(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+def _suspects(docs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
     """Per row, its chunks whose hash occurs elsewhere too, and whether each is the first to have that hash."""
-    chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, min_lines, min_bytes))
+    chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, min_lines, min_bytes, passage_words))
     hashed = docs.select(F.col("doc_id").alias("row_id"), row_hash(docs).alias("row_hash"), F.inline(chunks))
     place = F.struct(F.col("row_id").isNull().alias("unnamed"), "row_id", "row_hash", "extent.start")
     repeated = (
@@ -143,11 +162,11 @@ def _confirmed_ranges(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _without_repeats(docs: DataFrame, min_lines: int, min_bytes: int) -> tuple[DataFrame, Column]:
+def _without_repeats(docs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> tuple[DataFrame, Column]:
     """The rows of `docs`, and a struct column with what remains of each text and which lines were removed."""
-    if min_lines < 2:
-        raise ValueError("A chunk has at least two lines.")
-    found = _confirmed_ranges(docs, _suspects(docs, min_lines, min_bytes))
+    if min_lines < 2 or passage_words < 2:
+        raise ValueError("min_lines and passage_words must be at least 2.")
+    found = _confirmed_ranges(docs, _suspects(docs, min_lines, min_bytes, passage_words))
     numbers = F.flatten(F.transform(found["ranges"], lambda span: F.sequence(span["start"], span["end"] - 1)))
 
     def outcome(text: Column, removed: Column) -> Column:
@@ -163,28 +182,34 @@ def _without_repeats(docs: DataFrame, min_lines: int, min_bytes: int) -> tuple[D
     return _beside(docs, found, "left"), F.when(F.size(found["ranges"]) > 0, shortened).otherwise(untouched)
 
 
-def find_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_bytes: int = 40) -> DataFrame:
+def find_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, min_bytes: int = 40, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """`doc_id`, the remaining `text`, and the numbers from 0 of its `removed_lines`, for every row.
 
-    Lines end at a line feed. A chunk has at least `min_lines` lines that are not blank and `min_bytes` bytes
-    without the line feeds, so null, empty and one-line texts never change. A passage is found if it holds a whole
-    chunk. Between other lines, that is so for half of those of five lines and 96% of those of ten.
+    Lines end at a line feed. A chunk has at least `min_bytes` bytes without the line feeds, and either `min_lines`
+    lines that are not blank or over `passage_words` words. So null and empty texts never change, and nor does a text
+    of one shorter line. A passage is found if it holds a whole chunk. With the defaults that is certain if it has a
+    line of over 50 words, or two of over 25. Of passages of short lines that stand between other lines, it is so
+    for half of those of five lines and 96% of those of ten.
 
     The first occurrence stays: that in the smallest id, null ids last, and within a text the earliest. Rows that
     share an id are ordered by a hash. Rows that are equal throughout are one document and get the same result. A
     text that is repeated whole becomes empty. An empty table gives an empty result, and further columns are ignored.
     """
     texts = docs.select("doc_id", "text")
-    rows, outcome = _without_repeats(texts, min_lines, min_bytes)
+    rows, outcome = _without_repeats(texts, min_lines, min_bytes, passage_words)
     return rows.select("doc_id", outcome.alias("outcome")).select("doc_id", "outcome.*")
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_bytes: int = 40) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, min_bytes: int = 40, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """`docs` with the texts that `find_repeated_chunks` leaves, less the rows of which it leaves only white space.
 
     A column `n_chars` is brought up to date where a text changed. All other columns stay as they are.
     """
-    rows, outcome = _without_repeats(docs, min_lines, min_bytes)
+    rows, outcome = _without_repeats(docs, min_lines, min_bytes, passage_words)
     packed = rows.select(F.struct(own_columns(docs)).alias("row"), F.inline(F.array(outcome)))
     changed, row = F.size("removed_lines") > 0, F.col("row").withField("text", F.col("text"))
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):

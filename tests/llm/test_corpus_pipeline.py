@@ -15,6 +15,8 @@ PLANTED = {
     503: prose(101, 60),
     504: edited(prose(102, 60), 1, 1),
     505: f"{prose(505, 60)} {edited(ITEM, 2, 3).upper()}",
+    506: prose(506, 40),
+    507: prose(506, 40),
 }
 
 
@@ -39,8 +41,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         removed[name] = [row[0] for row in rows_of(before.select("doc_id").exceptAll(docs.select("doc_id")))]
     assert removed == {
         "toxicity": [*range(100, 400, 10), 500],
-        "line_dedup": [],
-        "near_dedup": [4, 503, 504],
+        "line_dedup": [503],
+        "near_dedup": [4, 504, 507],
         "decontamination": [505],
     }
     assert rows_of(docs.where("doc_id = 502"), "text", "n_chars") == [(prose(502, 60), len(prose(502, 60)))]

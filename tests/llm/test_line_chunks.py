@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from storemart.llm import line_chunks, queries
@@ -41,6 +42,22 @@ def test_a_passage_goes_whole_at_any_offset_and_its_first_copy_stays(spark):
         assert text == "\n".join(before + after) and removed == list(range(len(before), len(before) + 16))
 
 
+@pytest.mark.parametrize("lengths", [(51,), (26, 26), (26, 3, 26), (3, 51, 3), (26, 0, 26)])
+def test_a_passage_of_a_few_paragraphs_goes_wherever_it_stands(spark, lengths):
+    passage = [prose(number, words) for number, words in enumerate(lengths)]
+    surroundings = [(_lines(100 * n, n % 5), _lines(100 * n + 50, n % 3)) for n in range(1, 30)]
+    texts = ["\n".join(before + passage + after) for before, after in surroundings]
+    found = [text for _, text, _ in rows_of(find_repeated_chunks(corpus(spark, enumerate(texts))))]
+    assert found == [texts[0], *["\n".join(before + after) for before, after in surroundings[1:]]]
+
+
+def test_a_lone_line_goes_only_if_it_has_over_fifty_words(spark):
+    fifty, padded, longer = prose(1, 50), prose(2, 20).replace(" ", " \t  "), prose(3, 51)
+    texts = [fifty, fifty, padded, padded, longer, f"{longer}\n\nstory", longer]
+    found = [text for _, text, _ in rows_of(find_repeated_chunks(corpus(spark, enumerate(texts))))]
+    assert found == [*texts[:5], "\nstory", ""]
+
+
 def test_a_repeat_within_one_text_goes_but_single_lines_stay(spark):
     texts = [
         "\n".join([*PASSAGE, "between", *PASSAGE]), "\n".join([PASSAGE[3], *_lines(70, 4), PASSAGE[9]]), PASSAGE[3]
@@ -78,7 +95,8 @@ def test_the_sample_corpus_matches_a_sequential_version(spark, sample_dir):
     seen, expected = {}, []
     for doc_id, text, bounds in rows_of(docs.select("doc_id", "text", cuts(F.split("text", "\n")))):
         lines = text.split("\n")
-        spans = [(start, end, tuple(lines[start:end])) for start in bounds for end in bounds[::-1] if end - start >= 2]
+        spans = [(start, end, tuple(lines[start:end])) for start in bounds for end in bounds[::-1] if end > start]
+        spans = [span for span in spans if len(span[2]) >= 2 or len(span[2][0].encode().split()) > 50]
         large = {span[0]: span for span in spans if len("".join(span[2]).encode()) >= 40}.values()
         repeated = set()
         for start, end, content in large:
