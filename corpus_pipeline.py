@@ -32,7 +32,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove runs of lines that stand earlier in the corpus, and the documents that consist of nothing else.
 
-    Null, empty and one-line texts stay as they are. A null id counts as the latest, and equal rows are treated alike.
+    A single line goes only if it has over 50 words, so null, empty and shorter one-line texts stay as they are. A null
+    id counts as the latest, and equal rows are treated alike.
     """
     return remove_repeated_chunks(docs)
 
