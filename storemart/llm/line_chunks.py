@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storemart.llm.frames import let, own_columns, row_hash
 from storemart.operators.joins import splittable
+from storemart.session import materialize
 
 PASSAGE_WORDS = 50
 
@@ -105,7 +106,9 @@ def _beside(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
 def _suspects(docs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
     """Per row, its chunks whose hash occurs elsewhere too, and whether each is the first to have that hash."""
     chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, min_lines, min_bytes, passage_words))
-    hashed = docs.select(F.col("doc_id").alias("row_id"), row_hash(docs).alias("row_hash"), F.inline(chunks))
+    # Selected together with the chunks, the hash of the whole row would be computed again for each of them.
+    rows = docs.select(F.col("doc_id").alias("row_id"), row_hash(docs).alias("row_hash"), "text")
+    hashed = materialize(rows.select("row_id", "row_hash", F.inline(chunks)))
     place = F.struct(F.col("row_id").isNull().alias("unnamed"), "row_id", "row_hash", "extent.start")
     repeated = (
         hashed.groupBy("chunk_hash")
