@@ -103,6 +103,26 @@ def _beside(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
     return docs.join(splittable(per_row).hint("shuffle_hash"), same_row, how)
 
 
+def _narrowed(suspects: Column, look_ahead: int) -> Column:
+    """A row's suspects, given in text order, with no repeat compared on into a neighbour that is a repeat too.
+
+    Such a neighbour is compared in its own right, so only the two ends of a long passage need their surroundings.
+    """
+
+    def narrow(suspect: Column, index: Column) -> Column:
+        extent, nearby = suspect["extent"], F.slice(suspects, F.greatest(index, F.lit(1)), look_ahead + 2)
+
+        def is_repeat_at(line: Column) -> Column:
+            found = F.exists(nearby, lambda other: (other["extent"]["start"] == line) & ~other["is_first"])
+            return ~suspect["is_first"] & found
+
+        floor = F.when(is_repeat_at(extent["floor"]), extent["start"]).otherwise(extent["floor"])
+        ceiling = F.when(is_repeat_at(extent["end"]), extent["end"]).otherwise(extent["ceiling"])
+        return suspect.withField("extent", extent.withField("floor", floor).withField("ceiling", ceiling))
+
+    return F.transform(suspects, narrow)
+
+
 def _suspects(docs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
     """Per row, its chunks whose hash occurs elsewhere too, and whether each is the first to have that hash."""
     chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, min_lines, min_bytes, passage_words))
@@ -115,11 +135,12 @@ def _suspects(docs: DataFrame, min_lines: int, min_bytes: int, passage_words: in
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    suspect = F.struct("chunk_hash", "extent", (place == F.col("first")).alias("is_first"))
+    suspect = F.struct("extent", "chunk_hash", (place == F.col("first")).alias("is_first"))
     return (
         hashed.join(splittable(repeated), "chunk_hash")
         .groupBy("row_id", "row_hash")
         .agg(F.collect_set(suspect).alias("suspects"))
+        .withColumn("suspects", let(F.sort_array("suspects"), lambda ordered: _narrowed(ordered, min_lines)))
     )
 
 

@@ -66,6 +66,14 @@ def test_a_repeat_within_one_text_goes_but_single_lines_stay(spark):
     assert found == [(0, "\n".join([*PASSAGE, "between"])), (1, texts[1]), (2, texts[2])]
 
 
+def test_only_the_ends_of_a_long_repeat_are_compared_with_their_surroundings(spark):
+    paragraphs = [prose(number, 60) for number in range(8)]
+    docs = corpus(spark, enumerate(["\n".join(paragraphs), "\n".join(["opening", *paragraphs, "closing"])]))
+    ((suspects,),) = rows_of(line_chunks._suspects(docs, 2, 40, 50).where("row_id = 1"), "suspects")
+    reach = [(extent.start - extent.floor, extent.ceiling - extent.end) for extent, *_ in suspects]
+    assert reach == [(1, 0), *[(0, 0)] * 6, (0, 1)]
+
+
 def test_chunks_with_one_hash_but_other_bytes_stay(spark):
     chunks = line_chunks._chunks
 
