@@ -83,11 +83,15 @@ def top_products(orders: DataFrame, lines: DataFrame, products: DataFrame, count
 
 
 def pair_affinity(lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """The product pairs that share at least `min_orders` baskets, with their confidence and lift."""
+    """The product pairs that share at least `min_orders` baskets, with their confidence and lift.
+
+    A product that is in fewer baskets than that can be in no such pair, so it is left out before pairs are made.
+    """
     members = materialize(lines.select("order_id", "product_id").dropna().distinct().toDF("basket", "item"))
     all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
-    holding = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders")
+    holding = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
+    common = members.join(holding, "item", "left_semi")
+    pairs = frequent_pairs(common, min_orders).toDF("product_a", "product_b", "pair_orders")
     with_a = attach(pairs, holding.toDF("product_a", "orders_a"), "product_a")
     return attach(with_a, holding.toDF("product_b", "orders_b"), "product_b").select(
         *pairs.columns,
