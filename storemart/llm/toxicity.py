@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storemart.llm.arrays import records, slices, text_function
 from storemart.llm.deobfuscation import SLICE_BYTES, CharacterModel, learn_character_model
+from storemart.llm.near_duplicates import find_near_duplicates
 from storemart.session import materialize
 
 THRESHOLD = 0.7
@@ -112,6 +113,17 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, li
     return materialize(one_each.select("doc_id", "toxic", characters.restore("text").alias("restored")))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example for each group of exact or near copies, so that a much-copied text is no more evidence than another.
+
+    A group with both labels keeps one of each, since the few words in which they differ may be the insults.
+    """
+    groups = find_near_duplicates(examples.select("doc_id", F.col("restored").alias("text")))
+    labelled = groups.join(examples.select("doc_id", "toxic"), "doc_id")
+    firsts = materialize(labelled.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    return examples.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+
+
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic in (False, True):
@@ -123,17 +135,22 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"stem": stems, "toxic": uses * toxic, "uses": uses})
 
 
-def _candidate_stems(examples: DataFrame, limit: int) -> tuple[list[str], float]:
-    """The stems most tied to toxic texts, and the share of all stem uses that lie in toxic texts."""
+def _candidate_stems(examples: DataFrame) -> tuple[list[str], float]:
+    """Every stem that can enter the lexicon, and the share of all stem uses that lie in toxic texts.
+
+    Weighing only ever lowers a stem's leaning and evidence, so one that falls short here could never be chosen.
+    """
     counts = examples.mapInArrow(_stem_counts, "stem string, toxic long, uses long")
     counts = materialize(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")))
     toxic, uses = F.col("toxic"), F.col("uses")
     all_toxic, all_uses = counts.agg(F.sum(toxic), F.sum(uses)).first()
     usual = ((all_toxic or 0) + 0.5) / ((all_uses or 0) + 1)
+    from_toxic = toxic * F.log(toxic / uses / usual)
+    from_clean = F.when(uses > toxic, (uses - toxic) * F.log((1 - toxic / uses) / (1 - usual))).otherwise(0)
     best = (
         counts.where(toxic / uses > usual + _MIN_LEANING * (1 - usual))
-        .orderBy(F.desc(toxic * F.log(toxic / uses / usual)), F.desc(F.length("stem")), "stem")
-        .limit(limit)
+        .where(from_toxic + from_clean >= _MIN_EVIDENCE)
+        .orderBy(F.desc(from_toxic), F.desc(F.length("stem")), "stem")
     )
     return [row.stem for row in best.collect()], usual
 
@@ -141,8 +158,8 @@ def _candidate_stems(examples: DataFrame, limit: int) -> tuple[list[str], float]
 def _weigh_stems(stems: list[str], found: _Uses, toxic: np.ndarray, usual: float) -> np.ndarray:
     """Choose stems one by one, the best supported first. Those not chosen weigh 0.
 
-    Texts that chosen stems already explain count less and less, so the harmless words of a much-copied toxic
-    text stay out. A stem that is nearly always toxic also rules out its longer forms, and any stem its shorter ones.
+    Texts that chosen stems already explain count less and less, so the harmless words that toxic texts share
+    stay out. A stem that is nearly always toxic also rules out its longer forms, and any stem its shorter ones.
     """
     in_toxic = toxic[found.text]
     against = np.bincount(found.stem, found.uses * ~in_toxic, len(stems))
@@ -173,19 +190,17 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return coefficients
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_stems: int = 2_048
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn the character model from all of `docs`, and the lexicon from `labels` (`doc_id`, `toxic` as 0 or 1).
 
-    The lexicon is fitted to at most `max_examples` labelled documents and `max_stems` candidate stems, which
-    bounds what is broadcast and collected. Labels with a null and labels of absent documents are ignored. A
-    repeated id counts once, with its greatest text, and as toxic if any of its labels says so. Without labels
-    every text scores 0.5.
+    The lexicon is fitted to at most `max_examples` labelled documents, which bounds what is broadcast and collected.
+    Exact and near copies among them count once per label. Labels with a null and labels of absent documents are
+    ignored. A repeated id counts once, with its greatest text, and as toxic if any of its labels says so. Without
+    labels every text scores 0.5.
     """
     characters = learn_character_model(docs)
-    examples = _examples(docs, labels, characters, max_examples)
-    stems, usual = _candidate_stems(examples, max_stems)
+    examples = _without_copies(_examples(docs, labels, characters, max_examples))
+    stems, usual = _candidate_stems(examples)
 
     def uses_per_text(restored: list[str]) -> pa.Array:
         found = _find_uses(pa.array(restored), stems)

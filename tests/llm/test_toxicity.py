@@ -2,7 +2,8 @@
 
 import random
 import tracemalloc
-from itertools import product
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from storemart.llm import deobfuscation, queries
 from storemart.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from storemart.session import small_frame
 from storemart.sources.parquet import read_as_found
-from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 INSULTS = ["idiot", "loser", "worthless", "disgusting"]
@@ -85,6 +86,35 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, mode
     assert scores[0] < 0.1 and scores[1] > 0.9 and scores[1] == scores[2] == scores[3]
 
 
+def _learn_from(spark, examples):
+    docs = corpus(spark, enumerate(text for text, _ in examples))
+    return learn_toxicity(docs, small_frame(spark, [(n, int(toxic)) for n, (_, toxic) in enumerate(examples)], LABELS))
+
+
+def _rare_words(seed, count):
+    draw = random.Random(seed)
+    return ["".join(draw.sample(ascii_lowercase, 8)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("edits", [0, 5])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_insult(spark, edits):
+    # The rant and its edited copies are made up for the test.
+    harmless = _rare_words(0, 1498)
+    rant = " ".join([*harmless, "idiot", "loser"])
+    others = [(prose(n, 60) + (n % 5 == 0) * f" {INSULTS[n % 4]} {INSULTS[n % 3]}", n % 5 == 0) for n in range(400)]
+    learnt = _learn_from(spark, others + [(edited(rant, n, edits), True) for n in range(200)])
+    texts = [" ".join(harmless), prose(1000, 60), *(f"{prose(1000, 60)} {a} {b}" for a, b in pairwise(INSULTS))]
+    assert rows_of(drop_toxic(corpus(spark, enumerate(texts)), learnt), "doc_id") == [(0,), (1,)]
+
+
+def test_the_lexicon_holds_as_many_insults_as_the_labels_show(spark):
+    # The insults are random letters, made up for the test.
+    insults = _rare_words(1, 2100)
+    toxic = [(f"{prose(n, 3)} {insult}", True) for n, insult in enumerate(insults * 3)]
+    learnt = _learn_from(spark, toxic + [(prose(5000 + n, 60), False) for n in range(4000)])
+    assert [insult for insult in insults if not f"{insult} ".startswith(tuple(learnt.stems))] == []
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, (9, "worthless idiot")]))
     scores = rows_of(score_toxicity(docs, model))
