@@ -52,11 +52,12 @@ SLICE_BYTES = 2**20
 
 # The language model predicts one of 32 symbols from up to five before it, back to the break before the word.
 # A run of symbols is written as one number in base 32 behind a leading 1, so that 1 is the empty context.
-MAX_CONTEXTS = 2**16
 _HISTORY = 5
 _SYMBOLS = 32
 _BREAK, _DIGIT, _OTHER_LETTERS, _NOTHING = 0, 27, 28, -1
 _NO_CONTEXT, _WORD_START = 1, _SYMBOLS + _BREAK
+# So many n-grams are smoothed at once.
+_PIECE = 2**16
 
 # A longer span is decoded in stretches of this many characters, which bounds the number of array steps.
 _LATTICE_LENGTH = 96
@@ -191,32 +192,67 @@ def _within_beam(lattice: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return np.argsort(lattice << 16 | cost, kind="stable")[places_in_runs(states) < _BEAM]
 
 
+def _of_length(runs: np.ndarray, length: int) -> list[slice]:
+    """Where the sorted `runs` have `length` symbols, in pieces that keep the working arrays small."""
+    start, stop = np.searchsorted(runs, np.array([1, 2]) * _SYMBOLS**length)
+    return [slice(first, min(first + _PIECE, stop)) for first in range(start, stop, _PIECE)]
+
+
 @dataclass(frozen=True)
 class CharacterModel:
-    """A character n-gram model as an automaton, with a row per context and a column per symbol: 6 MiB at most."""
+    """A character n-gram model as an automaton with a state per context: 16 bytes a context and 8 an n-gram.
+
+    The bits of `seen[state]` are the symbols that the state has a `surprise` and a `next_state` for, stored in order
+    from `first[state]` on. Any other symbol is looked up in the `shorter` context, at the added cost of `backoff`.
+    """
 
+    seen: np.ndarray
+    first: np.ndarray
+    shorter: np.ndarray
+    backoff: np.ndarray
     surprise: np.ndarray
     next_state: np.ndarray
     word_start: int
 
     @staticmethod
     def from_counts(grams: np.ndarray, uses: np.ndarray) -> "CharacterModel":
-        """Smooth by Witten-Bell interpolation. Along with any context, `grams` must hold its shorter ones."""
-        contexts = np.union1d(grams // _SYMBOLS, [_NO_CONTEXT, _WORD_START])
-        # The counts are turned into probabilities in place, from the shortest contexts up.
-        table = np.zeros((len(contexts), _SYMBOLS), np.float32)
-        table[np.searchsorted(contexts, grams // _SYMBOLS), grams % _SYMBOLS] = uses
+        """Smooth by Witten-Bell interpolation. Along with any n-gram, `grams` must hold its shorter ones."""
+        # The empty context stores every symbol, so that each lookup ends there at the latest.
+        unused = np.setdiff1d(_NO_CONTEXT * _SYMBOLS + np.arange(_SYMBOLS), grams[grams < _SYMBOLS**2])
+        grams = np.concatenate([grams, unused], dtype=np.int32)
+        uses = np.pad(uses.astype(np.float32), (0, len(unused)))[np.argsort(grams)]
+        grams.sort()
+        contexts = np.union1d(grams[run_starts(grams // _SYMBOLS)] // _SYMBOLS, np.int32([_WORD_START]))
+        state = np.searchsorted(contexts, grams // _SYMBOLS)
+        followers = np.maximum(np.bincount(state, uses > 0, len(contexts)), 1)
+        total = np.bincount(state, uses, len(contexts)) + followers
+
+        seen, shorter = np.zeros(len(contexts), np.uint32), np.zeros(len(contexts), np.int32)
+        chance, next_state = np.empty(len(grams), np.float32), np.empty(len(grams), np.int32)
         for length in range(_HISTORY + 1):
-            rows = slice(*np.searchsorted(contexts, [_SYMBOLS**length, 2 * _SYMBOLS**length]))
-            shorter = table[np.searchsorted(contexts, _suffix(contexts[rows], length - 1))] if length else 1 / _SYMBOLS
-            table[rows] += shorter * np.maximum((table[rows] > 0).sum(axis=1, keepdims=True, dtype=np.float32), 1)
-            table[rows] /= table[rows].sum(axis=1, keepdims=True)
-
-        surprise, next_state = np.empty(table.shape, np.uint8), np.empty(table.shape, np.uint16)
-        for symbol in range(_SYMBOLS):
-            surprise[:, symbol] = np.minimum(np.rint(-np.log(np.maximum(table[:, symbol], 1e-30)) * _NAT), 255)
-            next_state[:, symbol] = _longest_context(contexts * _SYMBOLS + symbol, contexts)
-        return CharacterModel(surprise.ravel(), next_state.ravel(), int(np.searchsorted(contexts, _WORD_START)))
+            for rows in _of_length(grams, length + 1):
+                own, fallback = state[rows], 1 / _SYMBOLS
+                if length:
+                    ending = np.searchsorted(grams, _suffix(grams[rows], length))
+                    shorter[own], fallback = state[ending], chance[ending]
+                chance[rows] = (uses[rows] + followers[own] * fallback) / total[own]
+                next_state[rows] = _longest_context(grams[rows], contexts)
+                np.bitwise_or.at(seen, own, 1 << (grams[rows] % _SYMBOLS).astype(np.uint32))
+
+        first = np.searchsorted(grams, contexts * _SYMBOLS).astype(np.int32)
+        backoff = (np.log(total / followers) * _NAT).astype(np.float32)
+        word_start = int(np.searchsorted(contexts, _WORD_START))
+        return CharacterModel(seen, first, shorter, backoff, np.log(chance) * -_NAT, next_state, word_start)
+
+    def advance(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each symbol in its state, from 0 to 255, and the state that follows it."""
+        state, bit, cost = state.copy(), 1 << symbol, np.zeros(len(state), np.float32)
+        unseen = np.arange(len(state))
+        while len(unseen := unseen[(self.seen[state[unseen]] & bit[unseen]) == 0]):
+            cost[unseen] += self.backoff[state[unseen]]
+            state[unseen] = self.shorter[state[unseen]]
+        gram = self.first[state] + np.bitwise_count(self.seen[state] & (bit - 1))
+        return np.minimum(np.rint(cost + self.surprise[gram]), 255).astype(np.intp), self.next_state[gram]
 
     def restore_texts(self, texts: Sequence[str]) -> pa.Array:
         """The likeliest intended words of each text, in lower case and separated by spaces."""
@@ -256,11 +292,11 @@ class CharacterModel:
 
             before, symbol = state[parent], arcs.symbol[arc]
             silent = (symbol == _NOTHING) | ((symbol == _BREAK) & (before == self.word_start))
-            gram = before * _SYMBOLS + symbol
-            total = cost[parent] + arcs.cost[arc] + np.where(silent, 0, self.surprise[gram])
-            after = np.where(silent, before, self.next_state[gram])
+            surprise, following = self.advance(before, np.maximum(symbol, _BREAK))
+            total = cost[parent] + arcs.cost[arc] + np.where(silent, 0, surprise)
+            after = np.where(silent, before, following)
 
-            node = lattice[parent] * MAX_CONTEXTS + after
+            node = lattice[parent] * len(self.seen) + after
             cheapest_first = np.argsort(node << 16 | total, kind="stable")
             best = cheapest_first[run_starts(node[cheapest_first])]
             best = best[_within_beam(lattice[parent[best]], total[best])]
@@ -283,10 +319,7 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def learn_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the character n-grams of every whole text.
-
-    The most frequent contexts become the model's states, and a rarer one is counted under its shorter ones.
-    """
+    """Count the character n-grams of every whole text. Every context becomes a state, however rare it is."""
     longest = docs.select("text").mapInArrow(_batch_counts, "gram long, uses long")
     longest = longest.groupBy("gram").agg(F.sum("uses").alias("uses"))
     leads = F.array(*[F.lit(_SYMBOLS**length) for length in range(1, _HISTORY + 2)])
@@ -294,13 +327,8 @@ def learn_character_model(docs: DataFrame) -> CharacterModel:
     table = (
         longest.withColumn("lead", F.explode(leads))
         .where(gram >= lead)
-        .groupBy((gram % lead + lead).alias("gram"))
+        .groupBy((gram % lead + lead).cast("int").alias("gram"))
         .agg(F.sum("uses").alias("uses"))
-        .groupBy(F.floor(gram / _SYMBOLS).alias("context"))
-        .agg(F.sum("uses").alias("total"), F.collect_list(F.struct("gram", "uses")).alias("grams"))
-        .orderBy(F.desc("total"), "context")
-        .limit(MAX_CONTEXTS)
-        .select(F.inline("grams"))
         .toArrow()
     )
     return CharacterModel.from_counts(table["gram"].to_numpy(), table["uses"].to_numpy())

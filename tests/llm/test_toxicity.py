@@ -5,6 +5,7 @@ import tracemalloc
 from itertools import pairwise, product
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,8 +57,8 @@ def _cheapest_readings(characters, typed):
         text = " ".join("".join(reading for reading, _ in path).split())
         cost, state = sum(cost for _, cost in path), characters.word_start
         for character in text and text + " ":
-            cell = state * 32 + deobfuscation._symbol(character)
-            cost, state = cost + int(characters.surprise[cell]), int(characters.next_state[cell])
+            (surprise,), (state,) = characters.advance(np.array([state]), np.array([deobfuscation._symbol(character)]))
+            cost += int(surprise)
         costs[text] = min(cost, costs.get(text, cost))
     return {text for text, cost in costs.items() if cost == min(costs.values())}
 
@@ -115,6 +116,14 @@ def test_the_lexicon_holds_as_many_insults_as_the_labels_show(spark):
     assert [insult for insult in insults if not f"{insult} ".startswith(tuple(learnt.stems))] == []
 
 
+def test_rare_words_are_restored_among_very_many_commoner_contexts(spark):
+    # The words and their disguises are made up for the test.
+    rare = [word[:5] + "aeiou"[n % 5] + word[5:] for n, word in enumerate(_rare_words(2, 20))]
+    text = " ".join(_rare_words(3, 30_000) * 4 + rare * 3)
+    characters = deobfuscation.learn_character_model(corpus(spark, [(1, text)]))
+    assert characters.restore_texts([f"{word[:5]}*{word[6:]}" for word in rare]).to_pylist() == rare
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, (9, "worthless idiot")]))
     scores = rows_of(score_toxicity(docs, model))
