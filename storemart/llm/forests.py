@@ -35,7 +35,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def stars_of(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """An edge from every node to the least node of its component.
 
-    Each task first contracts its own share of the edges, which leaves fewer steps to be made by shuffles.
+    Each task first contracts its own share of the edges, which leaves fewer steps to be made by shuffles. Even a few
+    edges are spread over all cores, so components are joined in the same way at every size.
     """
     stored = materialize(edges)
-    return as_stars(stored.repartition(stored.count() // edges_per_task + 1).mapInArrow(_contract, EDGES))
+    tasks = max(stored.count() // edges_per_task + 1, edges.sparkSession.sparkContext.defaultParallelism)
+    return as_stars(stored.repartition(tasks).mapInArrow(_contract, EDGES))

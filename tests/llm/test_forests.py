@@ -6,8 +6,11 @@ from itertools import pairwise
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from storemart.llm import forests
 from storemart.llm.forests import EDGES, local_stars, stars_of
+from storemart.operators.components import as_stars
 from storemart.session import small_frame
 from tests.llm.corpora import steady
 from tests.support import rows_of
@@ -32,3 +35,16 @@ def test_chains_that_are_spread_over_many_tasks_are_joined(spark):
     nodes = random.Random(0).sample(range(60), 60)
     edges = [*pairwise(nodes[:40]), *pairwise(nodes[40:])]
     assert rows_of(stars_of(small_frame(spark, edges, EDGES), edges_per_task=20)) == _least_of_components(edges)
+
+
+def test_few_edges_are_spread_over_all_cores(spark, monkeypatch):
+    cores, busy_tasks = spark.sparkContext.defaultParallelism, []
+
+    def counting_tasks(contracted):
+        busy_tasks.append(contracted.select(F.spark_partition_id()).distinct().count())
+        return as_stars(contracted)
+
+    monkeypatch.setattr(forests, "as_stars", counting_tasks)
+    edges = [(node, node - 1) for node in range(20 * cores) if node % 5]
+    assert rows_of(stars_of(small_frame(spark, edges, EDGES))) == _least_of_components(edges)
+    assert busy_tasks == [cores]
