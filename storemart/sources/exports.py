@@ -32,6 +32,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file is read by a single task, so a part must not grow with its table.
+GZIP_PART_ROWS = 250_000
+
 _PREVIEW_ROWS = 100
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
@@ -54,9 +57,10 @@ def export_name(table: str) -> str:
     return f"{table.removeprefix('raw_')}.csv"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as a new folder of CSV part files that `load_csv` reads back."""
-    df.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write a table as a new folder of CSV part files, plain or gzipped, that `load_csv` reads back."""
+    packing = {"compression": "gzip", "maxRecordsPerFile": GZIP_PART_ROWS} if gzip else {}
+    df.write.options(**CSV_DIALECT, **packing, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def _text_columns(spark: SparkSession, path: str, declared: list[str] | None) -> DataFrame:

@@ -3,13 +3,13 @@
 Spark's CSV reader either gives a whole file to one task or cuts values at their line breaks, and it rewrites
 line ends inside values. Here files are read as lines, block by block. A line with an odd number of quotes opens
 or closes a value that spans lines, so counting such lines in the blocks before tells each block where it stands.
-Only the blocks that hold part of such a value are shuffled.
+Only the blocks that hold part of such a value are stored and shuffled; all others are parsed straight from the files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storemart.session import materialize
+from storemart.session import materialize, pin_partitions
 
 _OPENED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPENED}"|(?!")[^,]*+)'
@@ -28,18 +28,17 @@ def _require(pattern: str, value: Column) -> Column:
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its number in its file, and the odd lines in and before its block."""
-    text = F.col("value")
+    text = F.col("text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    # Stored, because another scan might cut the files into other blocks.
-    lines = materialize(
+    # Pinned, because another scan might cut the files into other blocks.
+    lines = pin_partitions(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
-            text.alias("text"),
-            (quotes % 2).alias("odd"),
+            F.col("value").alias("text"),
         )
-    )
+    ).withColumn("odd", quotes % 2)
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = (
         lines.groupBy(*_BLOCK)
@@ -47,7 +46,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumns({"lines_before": _before("lines", in_file), "odd_before": _before("odd_lines", in_file)})
     )
     number = F.col("lines_before") + F.col("serial") - F.col("first")
-    return lines.join(materialize(blocks), _BLOCK).withColumn("line", number)
+    return lines.join(F.broadcast(materialize(blocks)), _BLOCK).withColumn("line", number)
 
 
 def _cells() -> Column:
@@ -67,12 +66,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The `file`, first `line` (from 0) and `cells` of every record of a UTF-8 file or a folder of them.
 
     Records end at LF or CRLF, and an empty line is a record of one empty cell. A value that holds a quote must be
-    quoted; a quote that is left open fails the read.
+    quoted; a quote that is left open fails the read. The files must stay as they are while the result is in use.
     """
     lines = _numbered_lines(spark, path)
     tangled = (F.col("odd_lines") > 0) | (F.col("odd_before") % 2 == 1)
     odd_so_far = F.col("odd_before") + _before("odd", Window.partitionBy(*_BLOCK).orderBy("line"))
-    counted = lines.where(tangled).withColumn("odd_before", odd_so_far)
+    # Stored, because each use would otherwise search all files for these blocks.
+    counted = materialize(lines.where(tangled)).withColumn("odd_before", odd_so_far)
 
     continues = F.col("odd_before") % 2 == 1
     spans_lines = continues | (F.col("odd") == 1)

@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from storemart.plans import jobs
 from storemart.session import settings, small_frame
-from storemart.sources.exports import LoadError, control_totals, load_csv, load_exports, write_csv
+from storemart.sources.exports import GZIP_PART_ROWS, LoadError, control_totals, load_csv, load_exports, write_csv
 from storemart.sources.schemas import EXPORTS, SchemaError, conform, require_values_fit
 from tests.support import rows_of, source
 
@@ -45,6 +47,38 @@ def test_a_file_reads_alike_in_one_block_and_in_many_even_if_values_span_them(sp
     assert (len(loaded.inputFiles()) > 10) == (block_bytes == "700")
 
 
+@pytest.mark.parametrize("middle", ["one line", "two\nlines"])
+def test_a_read_stores_no_copy_of_the_blocks_whose_lines_are_whole_records(spark, tmp_path, middle):
+    values = ["a, b"] * 1000 + [middle] + ["plain"] * 1000
+    lines = [f'{number},"{value}"\n' for number, value in enumerate(values)]
+    (tmp_path / "t.csv").write_text("".join(["number,value\n", *lines]))
+    shared = tmp_path / "shared"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("storemart.session.scratch_folder", lambda *_: str(shared / uuid4().hex))
+        loaded = load_csv(spark, str(tmp_path / "t.csv"))
+    assert rows_of(loaded) == list(enumerate(values))
+    assert 0 < sum(pq.read_metadata(part).num_rows for part in shared.rglob("*.parquet")) < len(values) / 10
+
+
+def test_a_short_row_is_reported_by_its_line_even_if_the_block_size_changes_meanwhile(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n" + "1,2\n" * 1000 + "3\n" + "1,2\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        loaded = load_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, b int"))
+    with pytest.raises(PySparkException, match="line 1002: 1 cells, not 2"):
+        loaded.collect()
+
+
+def test_a_gzipped_export_is_small_comes_in_bounded_parts_and_loads_whole(spark, tmp_path):
+    awkward = small_frame(spark, list(enumerate(AWKWARD_TEXTS)), "id bigint, text string")
+    table = spark.range(GZIP_PART_ROWS).withColumn("text", F.lit("delivered")).unionByName(awkward).coalesce(1)
+    write_csv(table, str(tmp_path / "plain.csv"))
+    write_csv(table, str(tmp_path / "packed.csv"), gzip=True)
+    plain, packed = ([part.stat().st_size for part in tmp_path.glob(f"*/part-*.{end}")] for end in ("csv", "gz"))
+    assert len(packed) == 2 and sum(packed) < sum(plain) / 3
+    loaded = load_csv(spark, str(tmp_path / "packed.csv"), table.schema)
+    assert loaded.count() == table.count() and table.exceptAll(loaded).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("kind", "cell"),
     [
