@@ -1,6 +1,8 @@
 """From dirty exports to sound sources: each key's latest row, less the faulty ones and what refers to them."""
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from storemart.operators.dedupe import latest_rows
 from storemart.operators.joins import attach
 from storemart.plans.build import CONTROL_COLUMNS, mart_summary
 from storemart.quality import rules
-from storemart.session import concurrently, materialize, small_frame, temporary_copies
+from storemart.session import concurrently, materialize, settings, small_frame, temporary_copies
+from storemart.sources.files import Folder
 from storemart.sources.schemas import EXPORTS, FEEDS, FOREIGN_KEYS, KEYS, SOURCES, STOCK_QUANTITIES, TAB_COLUMNS, TABS
 from storemart.sources.sheets import SHEET_ROW
 from storemart.sources.warehouse import Warehouse
@@ -19,6 +22,9 @@ from storemart.sources.warehouse import Warehouse
 # What the business rules need to know about a row's order.
 _ORDER_DETAILS = ("order_timestamp", "net_revenue")
 
+# A task writes one file of sound rows and one of faulty rows. It sorts them only if it reaches this many open files.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def _broken_rule(table: str) -> tuple[Column, str] | None:
     return {
@@ -43,7 +49,8 @@ def _parents_first() -> Iterator[list[str]]:
 
 def with_reasons(rows: DataFrame, table: str, accepted: Warehouse) -> DataFrame:
     """An export's rows that are not superseded, each with the first `reason` to quarantine it, or null."""
-    keyless = F.array_contains(F.array(*[F.col(name).isNull() for name in KEYS[table]]), True)
+    # Plain null tests reach the scan, which then skips the row groups that have no null key.
+    keyless = reduce(operator.or_, [F.col(name).isNull() for name in KEYS[table]])
     current = latest_rows(rows, *KEYS[table]).unionByName(rows.where(keyless)) if table in FEEDS else rows
     reason = F.when(keyless, "missing_key")
     for column, parent in _parents(table).items():
@@ -57,6 +64,17 @@ def with_reasons(rows: DataFrame, table: str, accepted: Warehouse) -> DataFrame:
     return current.select(*rows.columns, reason.alias("reason"))
 
 
+def _sort_out(rows: DataFrame, table: str, accepted: Warehouse, quarantine: Warehouse) -> None:
+    """Write an export's sound and faulty rows apart in one pass, then hand each warehouse its files."""
+    spark, faulty = rows.sparkSession, F.col("faulty")
+    judged = with_reasons(rows, table, accepted).withColumn("faulty", F.col("reason").isNotNull())
+    with temporary_copies(spark) as copies:
+        stored = materialize(judged, partition_by="faulty")
+        faulty_files, sound_files = (Folder(spark, f"{copies[-1]}/faulty={value}") for value in ("true", "false"))
+        quarantine.adopt(table, stored.where(faulty).drop("faulty"), faulty_files)
+        accepted.adopt(table, stored.where(~faulty).drop("faulty", "reason"), sound_files)
+
+
 def repair_sources(tables: Tables, accepted: Warehouse, quarantine: Warehouse) -> None:
     """Store each export's sound rows and the whole tabs in `accepted`, and the faulty rows in `quarantine`.
 
@@ -67,14 +85,12 @@ def repair_sources(tables: Tables, accepted: Warehouse, quarantine: Warehouse) -
     def repair(table: str) -> None:
         if table in TABS:
             accepted.replace(table, tables[table].select(F.col("row_no").alias(SHEET_ROW), *TAB_COLUMNS[table]))
-            return
-        with temporary_copies(tables.spark):
-            judged = materialize(with_reasons(tables[table], table, accepted))
-            quarantine.replace(table, judged.where(F.col("reason").isNotNull()))
-            accepted.replace(table, judged.where(F.col("reason").isNull()).drop("reason"))
-
-    for layer in _parents_first():
-        list(concurrently(tables.spark, repair, layer))
+        else:
+            _sort_out(tables[table], table, accepted, quarantine)
+
+    with settings(tables.spark, _UNSORTED_WRITES):
+        for layer in _parents_first():
+            list(concurrently(tables.spark, repair, layer))
 
 
 def repair_summary(tables: Tables, accepted: Warehouse, quarantine: Warehouse, marts: Tables) -> DataFrame:

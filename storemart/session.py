repair_and_build_marts: write each judged row once

Symptom: Sorting an export into accepted and quarantined rows read a feed's rows four times and wrote them twice.
Evidence: At ten times sf0.1 (5.5M export rows) the job read 59,970,101 rows in 104 scans and 144 stages. Each judged copy was scanned once per destination and written again, and the search for null keys did not reach the Parquet reader.
Fix: The copy is written in a sound and a faulty part, without a sort, and the parts are moved into their tables; they are written again only where they cannot be moved. Null keys are found by plain null tests, so row groups without any are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1794 -> 1590 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.59 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6767 -> 6025 s, shuffle 36.67 -> 36.67 GB, spill 0.00 -> 0.00 GB, read 32.83 -> 16.72 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1900 -> 1490 s, shuffle 5.89 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.95 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 714 -> 714 MB.

@@ -72,14 +72,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/storemart-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder and return a scan of it, in `spark` if one is given.
 
-    Unlike a cache, the copy outlives a lost executor and gives the optimizer its true size.
+    Unlike a cache, the copy outlives a lost executor and gives the optimizer its true size. With `partition_by`,
+    the rows of each value of that column get a subfolder `<column>=<value>`.
     """
     spark = spark or df.sparkSession
     folder = scratch_folder(spark, "step")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     _temporary_copies.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
@@ -94,12 +95,15 @@ def pin_partitions(scan: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_copies(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the copies that this thread made in it with `materialize`, and nothing else."""
+def temporary_copies(spark: SparkSession) -> Iterator[Sequence[str]]:
+    """When the block ends, remove the copies that this thread made in it with `materialize`, and nothing else.
+
+    The block is given the folders of the copies made so far, the newest last.
+    """
     made: list[str] = []
     token = _temporary_copies.set(made)
     try:
-        yield
+        yield made
     finally:
         _temporary_copies.reset(token)
         for folder in made:

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,21 @@ class Folder:
         """Delete the folder with all that is in it. Only for a folder that this very run has written."""
         self._files.delete(self._path, True)
 
+    def move_to(self, path: str) -> bool:
+        """Rename the folder to a new path, and say if that worked. Only for a folder that this very run has written.
+
+        It does not work if the folder is missing, or across file systems, mount points or encryption zones.
+        """
+        target = self._hadoop_path(path)
+        same_system = target.getFileSystem(self._files.getConf()).getUri() == self._files.getUri()
+        if not same_system or not self._files.exists(self._path) or self._files.exists(target):
+            return False
+        self._files.mkdirs(target.getParent())
+        try:
+            return self._files.rename(self._path, target)
+        except Py4JJavaError:
+            return False
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._path, name))

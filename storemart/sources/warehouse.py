@@ -41,6 +41,10 @@ def day_folder(column: str, day: date | None) -> str:
     return f"{column}={day or _NO_DAY}"
 
 
+def _new_write() -> str:
+    return f"write_id=w{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `notes` is published with the data, for a job to record its progress in."""
@@ -122,7 +126,7 @@ class Warehouse:
         `partition_by` names a date column. With `cluster_by`, rows are spread by ranges of day and that key,
         which gives a small day one file and a hot day or key many, and lets readers skip row groups by the key.
         """
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        folder = _new_write()
         path = f"{self._data(table)}/{folder}"
         if partition_by is None:
             df.write.parquet(path)
@@ -171,6 +175,19 @@ class Warehouse:
         self.publish(version)
         return self.open(version)
 
+    def adopt(self, table: str, rows: DataFrame, copy: Folder) -> None:
+        """Replace a table by `rows`, which are all the rows in `copy`, a working copy that this run has written.
+
+        The files are moved into the table if they can be, and else written again. Readers see the columns of `rows`.
+        """
+        folder = _new_write()
+        path = f"{self._data(table)}/{folder}"
+        if copy.move_to(path):
+            self._written.add(path)
+            self.publish(Version(table, rows.schema.jsonValue(), [folder]))
+        else:
+            self.replace(table, rows)
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders that the published version has no rows in: old versions, replaced days and drafts."""
         version = self.current(table)

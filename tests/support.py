@@ -2,13 +2,14 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -122,6 +123,20 @@ def assert_scalable_plan(df: DataFrame) -> None:
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|BroadcastExchange", plan_of(df))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many rows its tasks read from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for number in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(number).get().stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
