@@ -63,21 +63,36 @@ def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     df.write.options(**CSV_DIALECT, **packing, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
+def _header_check(names: list[str]) -> Column:
+    """Fails the read unless a record's cells are these names, in any case; null if they are."""
+    cells = F.col("cells")
+    lowered = F.array(*[F.lower(F.get(cells, number)) for number in range(len(names))])
+    alike = (F.size(cells) == len(names)) & (lowered == F.lit([name.lower() for name in names]))
+    message = F.concat("file", F.lit(" has the header "), cells.cast("string"), F.lit(f" where {names} is expected"))
+    return F.when((cells != F.lit(names)) & ~alike, F.raise_error(message))
+
+
 def _text_columns(spark: SparkSession, path: str, declared: list[str] | None) -> DataFrame:
-    """The records below the headers, with a text column per header cell."""
-    records, cells = read_records(spark, path), F.col("cells")
-    headers = [row.cells for row in records.where(F.col("line") == 0).select(cells).distinct().take(2)]
-    if not headers:
+    """The records below the headers, with a text column per header cell.
+
+    Only one header is fetched beforehand. Those of further part files are checked as their rows are read.
+    """
+    records, cells, is_header = read_records(spark, path), F.col("cells"), F.col("line") == 0
+    header = records.where(is_header).select(cells).first()
+    if header is None:
         raise LoadError(f"{path} has no header")
-    names = declared or headers[0]
-    for header in headers:
-        if [name.lower() for name in header] != [name.lower() for name in names]:
-            raise LoadError(f"{path} has the header {header} where {names} is expected")
+    names = declared or header.cells
+    if [name.lower() for name in header.cells] != [name.lower() for name in names]:
+        raise LoadError(f"{path} has the header {header.cells} where {names} is expected")
 
     message = F.format_string(f"%s, line %d: %d cells, not {len(names)}", "file", F.col("line") + 1, F.size(cells))
     blank = (F.size(cells) == 1) & (F.trim(cells[0]) == "")
-    row = F.when(F.size(cells) == len(names), F.array(cells)).when(~blank, F.raise_error(message))
-    rows = records.where(F.col("line") > 0).select(F.explode(row).alias("cells"))
+    row = (
+        F.when(is_header, _header_check(names))
+        .when(F.size(cells) == len(names), F.array(cells))
+        .when(~blank, F.raise_error(message))
+    )
+    rows = records.select(F.explode(row).alias("cells"))
     return rows.select([F.nullif(cells[number], F.lit("")).alias(name) for number, name in enumerate(names)])
 
 

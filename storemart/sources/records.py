@@ -26,8 +26,8 @@ def _require(pattern: str, value: Column) -> Column:
     return F.when(F.col("text").rlike(rf"\A{pattern}\z"), value).otherwise(F.raise_error(message))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its number in its file, and the odd lines in and before its block."""
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Every line with its number in its file and the odd lines in and before its block, and the stored blocks."""
     text = F.col("text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     # Pinned, because another scan might cut the files into other blocks.
@@ -40,13 +40,13 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     ).withColumn("odd", quotes % 2)
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = (
+    blocks = materialize(
         lines.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd_lines"), F.min("serial").alias("first"))
         .withColumns({"lines_before": _before("lines", in_file), "odd_before": _before("odd_lines", in_file)})
     )
     number = F.col("lines_before") + F.col("serial") - F.col("first")
-    return lines.join(F.broadcast(materialize(blocks)), _BLOCK).withColumn("line", number)
+    return lines.join(F.broadcast(blocks), _BLOCK).withColumn("line", number), blocks
 
 
 def _cells() -> Column:
@@ -68,8 +68,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Records end at LF or CRLF, and an empty line is a record of one empty cell. A value that holds a quote must be
     quoted; a quote that is left open fails the read. The files must stay as they are while the result is in use.
     """
-    lines = _numbered_lines(spark, path)
+    lines, blocks = _numbered_lines(spark, path)
     tangled = (F.col("odd_lines") > 0) | (F.col("odd_before") % 2 == 1)
+    if blocks.where(tangled).isEmpty():
+        return lines.select("file", "line", _cells().alias("cells"))
+
     odd_so_far = F.col("odd_before") + _before("odd", Window.partitionBy(*_BLOCK).orderBy("line"))
     # Stored, because each use would otherwise search all files for these blocks.
     counted = materialize(lines.where(tangled)).withColumn("odd_before", odd_so_far)
@@ -83,6 +86,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file", F.floor(F.col("odd_before") / 2))
         .agg(F.min("line").alias("line"), F.array_join(parts["text"], "\n").alias("text"))
     )
-    whole = lines.where(~tangled).unionByName(counted.where(~spans_lines))
-    records = whole.select("file", "line", "text").unionByName(joined.select("file", "line", "text"))
+    columns = ["file", "line", "text"]
+    stored = counted.where(~spans_lines).select(columns).unionByName(joined.select(columns))
+    # The stored records come first, so that a search for a header among them does not go through the files.
+    records = stored.unionByName(lines.where(~tangled).select(columns))
     return records.select("file", "line", _cells().alias("cells"))

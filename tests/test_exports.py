@@ -14,7 +14,7 @@ from storemart.plans import jobs
 from storemart.session import settings, small_frame
 from storemart.sources.exports import GZIP_PART_ROWS, LoadError, control_totals, load_csv, load_exports, write_csv
 from storemart.sources.schemas import EXPORTS, SchemaError, conform, require_values_fit
-from tests.support import rows_of, source
+from tests.support import rows_of, rows_read, source
 
 SUPPLIERS = "supplier_id,supplier_name,lead_time_days,payment_terms,country\n"
 PAYMENTS = "payment_id,order_id,method,amount,status,paid_at,loaded_at\n"
@@ -60,6 +60,47 @@ def test_a_read_stores_no_copy_of_the_blocks_whose_lines_are_whole_records(spark
     assert 0 < sum(pq.read_metadata(part).num_rows for part in shared.rglob("*.parquet")) < len(values) / 10
 
 
+@pytest.mark.parametrize("first", ["one line", "two\nlines"])
+def test_a_load_does_not_go_through_a_whole_file_for_its_header(spark, warehouse, tmp_path, first):
+    count = 5000
+    (tmp_path / "suppliers.csv").write_text(SUPPLIERS + f'S0,"{first}",1,,\n' + "S1,Plain,2,,\n" * (count - 1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = rows_read(spark, lambda: load_exports(warehouse, str(tmp_path)))
+    # One pass counts the blocks and one parses them. A third stores those in which a value spans lines.
+    assert round(read / count) == 2 + ("\n" in first)
+    assert warehouse.read("raw_suppliers").count() == count
+
+
+def test_parts_may_be_empty_repeat_rows_and_spell_the_header_in_any_case(warehouse, tmp_path):
+    (tmp_path / "suppliers.csv").mkdir()
+    parts = ["", SUPPLIERS, SUPPLIERS + "S1,,1,,\n\n,,,,\n", SUPPLIERS.upper() + 'S1,"",1,,\n']
+    for number, text in enumerate(parts):
+        (tmp_path / f"suppliers.csv/{number}.csv").write_text(text)
+    load_exports(warehouse, str(tmp_path))
+    assert rows_of(warehouse.read("raw_suppliers")) == [("S1", None, 1, None, None)] * 2 + [(None,) * 5]
+
+
+@pytest.mark.parametrize(
+    ("header", "detect"),
+    [(SUPPLIERS.replace("country", "county"), False), (SUPPLIERS.replace("\n", ",notes\n"), True), ("\n", False)],
+    ids=["renamed", "longer", "blank"],
+)
+def test_another_header_in_any_part_fails_the_load(warehouse, tmp_path, header, detect):
+    (tmp_path / "suppliers.csv").mkdir()
+    (tmp_path / "suppliers.csv/0.csv").write_text(SUPPLIERS + "S1,,1,,\n" * 200)
+    (tmp_path / "suppliers.csv/1.csv").write_text(header)
+    with pytest.raises(LoadError, match="raw_suppliers") as failure:
+        load_exports(warehouse, str(tmp_path), detect)
+    assert "has the header" in str(failure.value.__cause__)
+    assert not warehouse.exists("raw_suppliers")
+
+
+def test_an_empty_file_has_no_header(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("")
+    with pytest.raises(LoadError, match="has no header"):
+        load_csv(spark, str(tmp_path / "t.csv"))
+
+
 def test_a_short_row_is_reported_by_its_line_even_if_the_block_size_changes_meanwhile(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b\n" + "1,2\n" * 1000 + "3\n" + "1,2\n" * 100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
