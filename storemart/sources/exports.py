@@ -1,8 +1,11 @@
 """The nine CSV exports: loading them into raw tables, with declared or detected types."""
 
 import logging
+import operator
 import re
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
+from functools import reduce
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +50,9 @@ DETECTABLE_TYPES = {
     "timestamp_ntz": _DATE + r"T\d{2}:\d{2}:\d{2}(?:\.\d++)?",
 }
 
+# Writes rows and returns a scan of what it wrote.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class LoadError(RuntimeError):
     """A file or tab could not be loaded. Its table, and those after it, are as they were."""
@@ -96,16 +102,18 @@ def _text_columns(spark: SparkSession, path: str, declared: list[str] | None) ->
     return rows.select([F.nullif(cells[number], F.lit("")).alias(name) for number, name in enumerate(names)])
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, store: Store | None = None
+) -> DataFrame:
     """Read a headed CSV file, or a folder of them, with a declared schema or else with detected types.
 
     Empty text is null, and blank lines are skipped. A malformed row, a value that its type cannot hold exactly
-    or a header that differs from the schema fails the read.
+    or a header that differs from the schema fails the read. `store` is passed to `detect_types`.
     """
     text = _text_columns(spark, path, schema and schema.names)
     if schema:
         return text.select([strict_cast(text, field, path) for field in schema])
-    return text.select([quoted(name).cast(kind).alias(name) for name, kind in detect_types(text).items()])
+    return text.select([quoted(name).cast(kind).alias(name) for name, kind in detect_types(text, store).items()])
 
 
 def _fits(name: str, kind: str) -> Column:
@@ -114,11 +122,14 @@ def _fits(name: str, kind: str) -> Column:
     return F.when(text != "", text.rlike(rf"\A{DETECTABLE_TYPES[kind]}\z") & text.try_cast(kind).isNotNull())
 
 
-def detect_types(text: DataFrame) -> dict[str, str]:
+def detect_types(text: DataFrame, store: Store | None = None) -> dict[str, str]:
     """For each text column, the first type that all of its values fit, or `string`.
 
     A look at the first rows rules out most types. Those left are then tested against every row in one pass.
     Spark's own inference is not used because it also takes `NaN`, `1d` and `12:30` for numbers and times.
+
+    With `store`, that pass also writes all rows in the types that the first rows suggest, followed by a flag for
+    each test. Unless a later row changes a type, the caller then has no need to parse the text again.
     """
     first_rows = text.take(_PREVIEW_ROWS)
     candidates = [
@@ -127,9 +138,42 @@ def detect_types(text: DataFrame) -> dict[str, str]:
         for kind, pattern in DETECTABLE_TYPES.items()
         if all(re.fullmatch(pattern, row[name], re.ASCII) for row in first_rows if row[name])
     ]
-    verdicts = text.agg(*[F.every(_fits(*candidate)) for candidate in candidates]).first() if candidates else []
-    confirmed = list(compress(candidates, verdicts))
-    return {name: next((kind for column, kind in confirmed if column == name), "string") for name in text.columns}
+
+    def first_types(verdicts: list[bool]) -> dict[str, str]:
+        confirmed = list(compress(candidates, verdicts))
+        return {name: next((kind for column, kind in confirmed if column == name), "string") for name in text.columns}
+
+    seen = [any(row[name] for row in first_rows) for name, _ in candidates]
+    # A flag's name is longer than any in the header, so that it cannot clash.
+    flags = ["_misfit".ljust(max(map(len, text.columns)), "_") + str(number) for number in range(len(candidates))]
+    tested = text.select(
+        *[quoted(name).try_cast(kind).alias(name) for name, kind in first_types(seen).items()],
+        *[(~_fits(*candidate)).alias(flag) for candidate, flag in zip(candidates, flags, strict=True)],
+    )
+    if store:
+        tested = store(tested)
+
+    # Only a misfit, or a value in a column that looked empty, can change a type. Row groups without one are skipped.
+    telling = [F.col(flag) if filled else F.col(flag).isNotNull() for flag, filled in zip(flags, seen, strict=True)]
+    misfits = tested.where(reduce(operator.or_, telling)).agg(*map(F.some, flags)).first() if candidates else []
+    return first_types([filled if misfit is None else not misfit for filled, misfit in zip(seen, misfits, strict=True)])
+
+
+def _draft_detected(warehouse: Warehouse, table: str, path: str) -> Version:
+    """Write an export while its types are detected, and once more only if its first rows suggested others."""
+    trials = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        trials.append(warehouse.draft(table, rows))
+        return warehouse.open(trials[-1])
+
+    rows = load_csv(warehouse.spark, path, store=store)
+    (trial,) = trials
+    if set(rows.dtypes) <= set(warehouse.open(trial).dtypes):
+        # Readers get the columns of the version's schema, and so not the flags.
+        return replace(trial, schema=rows.schema.jsonValue())
+    warehouse.discard(trial)
+    return warehouse.draft(table, rows)
 
 
 def draft_by_load_date(warehouse: Warehouse, feed: str, rows: DataFrame) -> Version:
@@ -139,9 +183,12 @@ def draft_by_load_date(warehouse: Warehouse, feed: str, rows: DataFrame) -> Vers
 
 
 def load_in_order(
-    warehouse: Warehouse, tables: list[str], read: Callable[[str], DataFrame | None], by_date: Collection[str] = ()
+    warehouse: Warehouse,
+    tables: list[str],
+    read: Callable[[str], DataFrame | Version | None],
+    by_date: Collection[str] = (),
 ) -> list[str]:
-    """Replace each table by what `read` returns for it, and return the names of those replaced.
+    """Replace each table by the rows or draft that `read` returns for it, and return the names of those replaced.
 
     The tables are written side by side but published in order, up to the first that fails. One for which
     `read` returns None is passed over. Those in `by_date` are stored by load date.
@@ -150,8 +197,8 @@ def load_in_order(
     def draft(table: str) -> Version | None:
         try:
             with temporary_copies(warehouse.spark):
-                if (rows := read(table)) is None:
-                    return None
+                if not isinstance(rows := read(table), DataFrame):
+                    return rows
                 return draft_by_load_date(warehouse, table, rows) if table in by_date else warehouse.draft(table, rows)
         except Exception as error:
             raise LoadError(f"Could not load {table}") from error
@@ -178,10 +225,13 @@ def load_exports(warehouse: Warehouse, csv_dir: str, detect: bool = False, by_da
     if not present:
         raise LoadError(f"{csv_dir} holds none of the exports")
 
-    def read(table: str) -> DataFrame | None:
+    def read(table: str) -> DataFrame | Version | None:
         if table not in present:
             return None
-        return load_csv(spark, f"{csv_dir}/{export_name(table)}", None if detect else EXPORTS[table])
+        path = f"{csv_dir}/{export_name(table)}"
+        if detect and not by_date:
+            return _draft_detected(warehouse, table, path)
+        return load_csv(spark, path, None if detect else EXPORTS[table])
 
     return load_in_order(warehouse, list(EXPORTS), read, FEEDS if by_date else ())
 

@@ -188,6 +188,12 @@ class Warehouse:
         else:
             self.replace(table, rows)
 
+    def discard(self, draft: Version) -> None:
+        """Delete the folders of an unpublished draft that this very object wrote."""
+        paths = [f"{self._data(draft.table)}/{folder}" for folder in draft.folders]
+        for path in self._written.intersection(paths, self.unused_folders(draft.table)):
+            Folder(self.spark, path).remove()
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders that the published version has no rows in: old versions, replaced days and drafts."""
         version = self.current(table)

@@ -187,6 +187,36 @@ def test_a_type_is_detected_only_if_every_value_fits(spark, tmp_path):
     assert rows_of(found, "column_no", "column_name", "inferred_type") == expected
 
 
+def test_types_are_detected_in_the_pass_that_stores_the_rows(spark, warehouse, tmp_path):
+    count = 5000
+    (tmp_path / "orders.csv").write_text("id,amount,day,_misfit0\n" + "O1,1.50,2026-09-01,\n,,,\n" * (count // 2))
+    read = rows_read(spark, lambda: load_exports(warehouse, str(tmp_path), detect=True))
+    assert round(read / count) == 2
+    stored = warehouse.read("raw_orders")
+    assert stored.dtypes == [("id", "string"), ("amount", "double"), ("day", "date"), ("_misfit0", "string")]
+    assert rows_of(stored) == [("O1", 1.5, date(2026, 9, 1), None)] * (count // 2) + [(None,) * 4] * (count // 2)
+
+
+@pytest.mark.parametrize(
+    ("early", "late", "kind", "values"),
+    [
+        ("007", "n/a", "string", ("007", "n/a")),
+        ("1", "1.5", "double", (1.0, 1.5)),
+        ("", "true", "boolean", (None, True)),
+        ("", "text", "string", (None, "text")),
+        ("2026-02-30", "", "string", ("2026-02-30", None)),
+        ("text", "1", "string", ("text", "1")),
+    ],
+)
+def test_no_value_is_lost_when_the_first_rows_mislead(warehouse, tmp_path, early, late, kind, values):
+    (tmp_path / "orders.csv").write_text("id,value\n" + f"O1,{early}\n" * 500 + f"O2,{late}\n")
+    load_exports(warehouse, str(tmp_path), detect=True)
+    stored = warehouse.read("raw_orders")
+    assert stored.dtypes == [("id", "string"), ("value", kind)]
+    assert rows_of(stored) == [("O1", values[0])] * 500 + [("O2", values[1])]
+    assert not warehouse.unused_folders("raw_orders")
+
+
 def test_a_load_replaces_tables_and_keeps_those_whose_file_is_missing(warehouse, tmp_path):
     for name in ("monday", "tuesday"):
         (tmp_path / name).mkdir()
